@@ -5,8 +5,6 @@ import secrets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UUID_PATTERN = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
-
 
 def fresh_id(*identity: Column | str) -> Column:
     """A new version 4 UUID for each distinct value of `identity`, such as a request's `seq`.

@@ -6,6 +6,8 @@ also respells numbers ('1.0' becomes '1'), while a value in a feed counts by its
 travel through it as tagged strings.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,20 +22,20 @@ def is_valid_json(text: Column) -> Column:
     return _in_array(text).isNotNull() & _in_object(text).isNotNull()
 
 
-def json_fields(text: Column) -> Column:
+def json_fields(text: Column, json_keys: Sequence[str] = ()) -> Column:
     """A JSON object as a map from each key to the text of its value; null for any other input.
 
-    Strings lose their quotes, numbers keep their spelling, nested values stay JSON, and a JSON null
-    is a null value under a key that is present.
+    Numbers keep their spelling, nested values stay JSON, and a JSON null is a null value under a key
+    that is present. Strings lose their quotes, except under `json_keys`, whose values stay JSON too.
     """
-    tagged = F.try_variant_get(_in_object(_tag_numbers(text)), "$.value", "map<string,string>")
-    return F.when(_in_array(text).isNotNull(), _untag_numbers(tagged))
+    members = F.try_variant_get(_in_object(_tag_numbers(text)), "$.value", "map<string,variant>")
+    return F.when(_in_array(text).isNotNull(), _as_texts(members, json_keys))
 
 
-def json_field_lists(text: Column) -> Column:
+def json_field_lists(text: Column, json_keys: Sequence[str] = ()) -> Column:
     """A valid JSON array as one `json_fields` map per element; null if the value is no array."""
-    tagged = F.try_variant_get(F.try_parse_json(_tag_numbers(text)), "$", "array<map<string,string>>")
-    return F.transform(tagged, _untag_numbers)
+    elements = F.try_variant_get(F.try_parse_json(_tag_numbers(text)), "$", "array<map<string,variant>>")
+    return F.transform(elements, lambda members: _as_texts(members, json_keys))
 
 
 def json_members(text: Column) -> Column:
@@ -77,5 +79,10 @@ def _tag_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
 
 
-def _untag_numbers(fields: Column) -> Column:
-    return F.transform_values(fields, lambda _, value: F.regexp_replace(value, _TAGGED_NUMBER, "$1"))
+def _as_texts(members: Column, json_keys: Sequence[str]) -> Column:
+    def as_text(key: Column, value: Column) -> Column:
+        stays_json = key.isin(list(json_keys)) & ~F.is_variant_null(value)
+        tagged = F.when(stays_json, F.to_json(value)).otherwise(value.cast("string"))
+        return F.regexp_replace(tagged, _TAGGED_NUMBER, "$1")
+
+    return F.transform_values(members, as_text)

@@ -1,0 +1,81 @@
+"""Ranking orders by how unlike the rest they look, to catch typing errors and fraud."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ordermill.functions.logic import count_or_zero
+from ordermill.functions.money import line_total, or_zero, total
+from ordermill.operators.keyed import join_summary
+from ordermill.operators.running import numbered
+from ordermill.reports.orders import paid_totals
+from ordermill.shop import Shop
+from ordermill.sources.scratch import materialize
+
+# A product's own sales define its usual price and quantity once it has this many lines. Until then the
+# list price and a single piece do.
+LINES_TO_KNOW_PRODUCT = 5
+
+# A signal on which nearly all orders agree is still given this spread, so that trifles do not stand out.
+SMALLEST_SPREAD = 0.25
+
+
+def unusual_orders(shop: Shop) -> DataFrame:
+    """All orders by descending `score`, with their `place` and the signal that stands out most as `reason`.
+
+    Signals are logarithms, so that ten times too much and a tenth are equally far off. Each is measured
+    from its median over all orders in units of its spread, and the score is the length of those
+    distances taken together. Orders with nothing unusual score 0 and have no reason.
+    """
+    signals = {
+        "quantity": F.col("quantity_excess"),
+        "price": F.col("price_gap"),
+        "line_count": F.log1p("line_count"),
+        "order_total": F.log1p("order_total"),
+        "overpayment": F.greatest(F.log1p("paid_total") - F.log1p("order_total"), F.lit(0.0)),
+        "payment_count": F.log1p("payment_count"),
+    }
+    orders = materialize(_order_features(shop))
+    # The median and the 97.7th percentile, which lie two standard deviations apart in a normal spread.
+    norms = orders.agg(*[F.percentile_approx(value, [0.5, 0.977]).alias(n) for n, value in signals.items()]).first()
+
+    def distance(name: str) -> Column:
+        median, high = norms[name] or (0.0, 0.0)
+        return F.greatest((signals[name] - median) / max((high - median) / 2, SMALLEST_SPREAD), F.lit(0.0))
+
+    score = F.sqrt(sum(distance(name) ** 2 for name in signals))
+    strongest = F.greatest(*[F.struct(distance(name).alias("by"), F.lit(name).alias("name")) for name in signals])
+    shown = ["order_id", "customer_id", "order_date", "line_count", "order_total", "payment_count", "paid_total"]
+    scored = orders.select(*shown, score.alias("score"), F.when(score > 0, strongest["name"]).alias("reason"))
+    return numbered(scored, [F.desc("score"), "order_id"], "place").orderBy("place")
+
+
+def _order_features(shop: Shop) -> DataFrame:
+    """Every order with its totals and how far its oddest lines are from what is usual for their product."""
+    habits = shop.lines.groupBy("product_id").agg(
+        (F.count("*") >= LINES_TO_KNOW_PRODUCT).alias("is_known"),
+        F.percentile_approx("unit_price", 0.5, 1000).alias("median_price"),
+        F.percentile_approx("quantity", 0.5, 1000).alias("median_quantity"),
+    )
+    usual = habits.join(shop.products, "product_id").select(
+        "product_id",
+        F.when(F.col("is_known"), F.col("median_price")).otherwise(F.col("base_price")).alias("usual_price"),
+        F.when(F.col("is_known"), F.col("median_quantity")).otherwise(1).alias("usual_quantity"),
+    )
+    contents = (
+        join_summary(shop.lines, usual, "product_id")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            total(line_total()).alias("order_total"),
+            F.max(F.log("quantity") - F.log("usual_quantity")).alias("quantity_excess"),
+            F.max(F.abs(F.log1p("unit_price") - F.log1p("usual_price"))).alias("price_gap"),
+        )
+    )
+    return (
+        shop.orders.select("order_id", "customer_id", "order_date")
+        .join(contents, "order_id", "left")
+        .join(paid_totals(shop.payments), "order_id", "left")
+        .fillna(0.0, ["quantity_excess", "price_gap"])
+        .withColumns({name: count_or_zero(name) for name in ("line_count", "payment_count")})
+        .withColumns({name: or_zero(name) for name in ("order_total", "paid_total")})
+    )

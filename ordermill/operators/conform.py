@@ -15,11 +15,13 @@ from ordermill.functions.json_text import json_fields
 from ordermill.functions.logic import any_of, first_that_applies
 from ordermill.functions.parsing import parse
 from ordermill.operators.constraints import value_fault
-from ordermill.schema import Field, Generated, Kind
+from ordermill.schema import TABLES, Field, Generated, Kind
 
 # A JSON body may put any value into a column of these kinds.
 ANY_VALUE_KINDS = (Kind.TEXT, Kind.JSON)
 
+JSON_COLUMNS = tuple(field.name for table in TABLES for field in table.fields if field.kind is Kind.JSON)
+
 
 def default_value(field: Field, now: Column) -> Column:
     """What a write that omits the field stores. A generated id depends on the row's `seq`."""
@@ -49,10 +51,10 @@ def conform_columns(rows: DataFrame, fields: Sequence[Field], now: Column) -> Da
     return typed.withColumn("fault", F.coalesce("fault", value_fault(fields)))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
+def with_fields(records: DataFrame, json_keys: Sequence[str] = JSON_COLUMNS) -> DataFrame:
     """Read each record's JSON `body` into the map `fields`, which is null if the body is malformed."""
     # A generator keeps the optimizer from copying the parse into every later filter on `fields`.
-    return records.withColumn("fields", F.explode(F.array(json_fields(F.col("body")))))
+    return records.withColumn("fields", F.explode(F.array(json_fields(F.col("body"), json_keys))))
 
 
 def given_text(name: str) -> Column:

@@ -1,7 +1,7 @@
 """The declared rules of a table as conditions on its rows, and audits of whole tables against them.
 
 Every audit returns one row per violation: `table_name`, `rule`, `column_name` and the `row_key` of the
-offending row.
+offending row. That is the table's key, unless the caller names another column for rows that have none yet.
 """
 
 from collections.abc import Iterable
@@ -42,32 +42,33 @@ def uniqueness_rule(table: Table, column: str) -> str:
     return "primary_key" if column == table.key else "unique"
 
 
-def value_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """Required columns that are null and values out of range, from one pass without a shuffle."""
+def value_violations(rows: DataFrame, table: Table, row_key: str | None = None) -> DataFrame:
+    """Nulls in required columns and values out of range, among the table's columns that `rows` have."""
     found = [
-        F.when(broken(field), _violation(table, rule, field.name))
+        F.when(broken(field), F.struct(_violation(table, rule, field.name, row_key)))
         for rule, broken in (("not_null", is_missing), ("check", is_out_of_range))
         for field in table.fields
+        if field.name in rows.columns
     ]
     return rows.select(F.inline(F.array_compact(F.array(found))))
 
 
-def key_violations(rows: DataFrame, table: Table, column: str) -> DataFrame:
+def key_violations(rows: DataFrame, table: Table, column: str, row_key: str | None = None) -> DataFrame:
     """All rows that share their non-null value of a unique column with another row."""
     repeated = rows.groupBy(column).count().where(F.col("count") > 1)
-    violation = _violation(table, uniqueness_rule(table, column), column)
-    return join_summary(rows, repeated, column, "left_semi").select(F.inline(F.array(violation)))
+    violation = _violation(table, uniqueness_rule(table, column), column, row_key)
+    return join_summary(rows, repeated, column, "left_semi").select(violation)
 
 
-def link_violations(rows: DataFrame, table: Table, link: Field, parents: DataFrame) -> DataFrame:
-    """Rows that name a parent that is not among `parents`."""
-    orphans = rows.dropna(subset=[link.name]).join(parents, link.name, "left_anti")
-    return orphans.select(F.inline(F.array(_violation(table, "foreign_key", link.name))))
+def link_violations(rows: DataFrame, table: Table, link: Field, shop: Shop, row_key: str | None = None) -> DataFrame:
+    """Rows that name a parent that the shop does not have."""
+    parentless = rows.dropna(subset=[link.name]).join(shop[link.parent], link.name, "left_anti")
+    return parentless.select(_violation(table, "foreign_key", link.name, row_key))
 
 
 def orphans(shop: Shop) -> DataFrame:
     """The rows of all tables that lack their parent."""
-    return stack(link_violations(shop[t], t, link, shop[link.parent]) for t in TABLES for link in t.links)
+    return stack(link_violations(shop[t], t, link, shop) for t in TABLES for link in t.links)
 
 
 def audit(shop: Shop) -> DataFrame:
@@ -84,10 +85,10 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise RuleViolation(f"{problem}, for example {examples}")
 
 
-def _violation(table: Table, rule: str, column: str) -> Column:
-    return F.struct(
+def _violation(table: Table, rule: str, column: str, row_key: str | None) -> list[Column]:
+    return [
         F.lit(table.name).alias("table_name"),
         F.lit(rule).alias("rule"),
         F.lit(column).alias("column_name"),
-        F.col(table.key).alias("row_key"),
-    )
+        F.col(row_key or table.key).alias("row_key"),
+    ]

@@ -30,7 +30,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     it measure the summary and broadcast it if it turns out small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    reshuffled = summary.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
+    reshuffled = summary.withColumns({key: F.element_at(F.array(key), 1) for key in keys})
     return rows.join(reshuffled, keys, how)
 
 

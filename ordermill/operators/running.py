@@ -97,18 +97,22 @@ class _Scan:
         sliced = materialize(
             rows.repartitionByRange(*self.keys, *self.order)
             .sortWithinPartitions(*self.keys, *self.order)
-            .withColumn("_slice", F.struct(F.spark_partition_id().alias("_number"), *self.keys))
-            .withColumn("_place", F.monotonically_increasing_id())
-        )
-        within = sliced.withColumns(self._over(Window.partitionBy("_slice").orderBy("_place"), last_row=0))
+            .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        ).withColumn("_slice", F.struct("_range", *self.keys))
+        within = Window.partitionBy("_range", *self.keys).orderBy("_place")
         carried = F.col("_carried")
         corrected = {
             **{name: F.coalesce(F.col(name) + carried[name], name) for name in self.sums},
             **{name: carried[name] for name in self.totals},
             **{name: F.coalesce(name, carried[name]) for name in self.previous},
         }
-        joined = join_summary(within, self._carried_into_slices(sliced), "_slice")
-        return joined.withColumns(corrected).select(rows.columns)
+        return (
+            sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+            .withColumns(self._over(within, last_row=0))
+            .join(materialize(self._carried_into_slices(sliced)), "_slice")
+            .withColumns(corrected)
+            .select(rows.columns)
+        )
 
     def _carried_into_slices(self, sliced: DataFrame) -> DataFrame:
         """Per slice, what the group's other slices contribute. A group has at most one per partition."""

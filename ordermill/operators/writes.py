@@ -24,6 +24,8 @@ from ordermill.schema import Field, Table, children_of
 from ordermill.shop import Change, Shop
 from ordermill.sources.scratch import materialize
 
+_AS_GIVEN = ["_given.*"]
+
 
 @dataclass(frozen=True)
 class Write:
@@ -61,7 +63,7 @@ def insert(shop: Shop, table: Table, rows: DataFrame, now: datetime | None = Non
     unique = [column for column in table.unique_columns if column in rows.columns]
     judged = _judged(shop, table, rows, table.fields, unique, now)
     added = accepted(judged)
-    return Write({table.name: Change(added=added.select(table.columns))}, added, rejected(judged, rows.columns))
+    return Write({table.name: Change(added=added.select(table.columns))}, added, rejected(judged, _AS_GIVEN))
 
 
 def upsert(
@@ -91,7 +93,7 @@ def upsert(
     )
     replaced = written.where(F.col("action") == "updated").select(table.key)
     change = Change(added=written.drop("action"), removed=replaced)
-    return Write({table.name: change}, written, rejected(judged, rows.columns))
+    return Write({table.name: change}, written, rejected(judged, _AS_GIVEN))
 
 
 def update(shop: Shop, table: Table, rows: DataFrame, columns: Sequence[str]) -> Write:
@@ -109,7 +111,7 @@ def update(shop: Shop, table: Table, rows: DataFrame, columns: Sequence[str]) ->
         .select(*table.columns, "previous")
     )
     change = Change(added=written.drop("previous"), removed=written.select(table.key))
-    return Write({table.name: change}, written, rejected(judged, rows.columns))
+    return Write({table.name: change}, written, rejected(judged, _AS_GIVEN))
 
 
 def update_where(shop: Shop, table: Table, condition: Column, values: Mapping[str, Column]) -> Write:
@@ -156,9 +158,9 @@ def _judged(
     unique: Sequence[str] = (),
     now: datetime | None = None,
 ) -> DataFrame:
-    """The batch with a `seq`, typed `fields` and each row's `fault`."""
-    rows = once(rows) if "seq" in rows.columns else rows.withColumn("seq", F.monotonically_increasing_id())
-    typed = materialize(conform_columns(rows, fields, instant(now)))
+    """The batch with a `seq`, typed `fields`, each row's `fault` and its original values in `_given`."""
+    batch = once(rows) if "seq" in rows.columns else rows.withColumn("seq", F.monotonically_increasing_id())
+    typed = conform_columns(materialize(batch).withColumn("_given", F.struct(*rows.columns)), fields, instant(now))
     return with_key_faults(shop, table, typed, unique, [field for field in fields if field.parent])
 
 

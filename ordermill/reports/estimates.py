@@ -9,6 +9,7 @@ from ordermill.functions import times
 from ordermill.functions.logic import count_or_zero
 from ordermill.functions.text import folded
 from ordermill.operators.calendar import without_gaps
+from ordermill.operators.keyed import join_summary
 from ordermill.reports.orders import order_totals
 from ordermill.shop import Shop
 
@@ -74,15 +75,20 @@ def _with_sliding_estimate(series: DataFrame, span: int) -> DataFrame:
 
 def order_value_quantiles(shop: Shop) -> DataFrame:
     """Per month, the number of orders with lines, their largest total and estimated percentiles of it."""
-    quantiles = F.percentile_approx("order_total", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    totals = shop.orders.join(order_totals(shop.lines), "order_id").select(
+        times.month_of("order_date").alias("month"), "order_total"
+    )
+    sketched = F.percentile_approx("order_total", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = totals.groupBy("month").agg(sketched.alias("estimates"))
+    # The sketch works in floating point, so each estimate is replaced by the nearest real total.
+    nearest = [
+        F.min_by("order_total", F.abs(F.col("order_total") - F.col("estimates")[position])).alias(name)
+        for position, name in enumerate(QUANTILES)
+    ]
     return (
-        shop.orders.join(order_totals(shop.lines), "order_id")
-        .groupBy(times.month_of("order_date").alias("month"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.max("order_total").alias("max_total"),
-            *[quantiles[position].alias(name) for position, name in enumerate(QUANTILES)],
-        )
+        join_summary(totals, estimates, "month")
+        .groupBy("month")
+        .agg(F.count("*").alias("order_count"), F.max("order_total").alias("max_total"), *nearest)
     )
 
 

@@ -4,7 +4,7 @@ Lines and payments are each summed per order before any join. They therefore nev
 other, a huge order shrinks to one row before it is shuffled, and all sides meet on one partitioning.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.logic import count_or_zero, first_that_applies
@@ -109,6 +109,11 @@ def order_balances(shop: Shop) -> DataFrame:
     )
 
 
+def newest_order_id(orders: DataFrame) -> Column:
+    """The id of the newest of `orders` as a scalar subquery; null if there are none."""
+    return orders.orderBy(recency().desc()).limit(1).select("order_id").scalar()
+
+
 def newest_orders(orders: DataFrame) -> DataFrame:
     """The id, date and status of each customer's newest order."""
     headers = orders.select("customer_id", "order_id", "order_date", "status")

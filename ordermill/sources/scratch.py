@@ -3,7 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ordermill.session import is_local
 from ordermill.sources.files import Folder
@@ -43,6 +43,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the values of some aggregates over the rows, taken in the same pass."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return written, observation.get
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, inside a folder that is removed when the application ends."""
     shared = shared_folder(spark)

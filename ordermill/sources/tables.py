@@ -64,11 +64,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def clustered(rows: DataFrame, table: Table) -> DataFrame:
-    """Arrange rows so that each written file holds one narrow, sorted range of the table's layout.
+def clustered(rows: DataFrame, table: Table, by: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows so that each written file holds one narrow, sorted range of `by`, or of the table's layout.
 
     This stands in for an index: a lookup by the leading layout column skips every row group whose
     statistics exclude the value. The key takes part so that one huge customer or order spans many files.
     """
-    order = [*table.layout, table.key]
+    order = [*(by or table.layout), table.key]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)

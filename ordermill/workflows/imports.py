@@ -13,7 +13,7 @@ from ordermill.functions.ids import fresh_id
 from ordermill.functions.json_text import json_field_lists
 from ordermill.functions.times import instant
 from ordermill.operators.claims import with_key_faults
-from ordermill.operators.conform import conform_fields, given_text, with_fields
+from ordermill.operators.conform import JSON_COLUMNS, conform_fields, given_text, with_fields
 from ordermill.operators.keyed import stack
 from ordermill.operators.writes import Write, accepted, rejected
 from ordermill.schema import CUSTOMERS, IMPORT_RECORDS, LINES, ORDERS, PAYMENTS, PRODUCTS, Field, Table
@@ -47,7 +47,8 @@ def load_sales(shop: Shop, records: DataFrame, loaded_at: datetime | None = None
     Returns each record's `outcome` and the `row_id` of the customer, product or order that it became.
     """
     spark, now = records.sparkSession, instant(loaded_at)
-    parsed = materialize(with_fields(records).withColumn("type", given_text("type")).drop("body"))
+    parsed = with_fields(records, json_keys=[*SALE_LISTS.values()])
+    parsed = materialize(parsed.withColumn("type", given_text("type")).drop("body"))
     customers, products = side_by_side(spark, partial(_judge_entries, shop, parsed, now), [CUSTOMERS, PRODUCTS])
     changes = {
         CUSTOMERS.name: Change(added=_stored_rows(customers, CUSTOMERS)),
@@ -108,7 +109,7 @@ def _listed_rows(sales: DataFrame, now: Column, table: Table) -> DataFrame:
     """The elements of the sales' line or payment lists as typed rows with `position` and `fault`."""
     text = F.coalesce(given_text(SALE_LISTS[table]), F.lit("[]"))
     # A value that is no array stands as one malformed element.
-    elements = F.coalesce(json_field_lists(text), F.array(F.lit(None)))
+    elements = F.coalesce(json_field_lists(text, JSON_COLUMNS), F.array(F.lit(None)))
     exploded = sales.select("seq", F.posexplode(elements).alias("position", "fields"))
     return materialize(conform_fields(exploded, RECORD_FIELDS[table], now).drop("fields"))
 
