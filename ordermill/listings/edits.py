@@ -80,8 +80,8 @@ def retire_old_products(spark: SparkSession, data_dir: str) -> DataFrame:
     version = trial_store(spark, data_dir, "retired").latest()
     write = writes.delete_where(version.shop, PRODUCTS, F.col("created_at") < utc("2023-01-01"))
     version.commit(write.changes)
-    judged = stack([write.returned.withColumn("reason", F.lit("deleted")), write.rejected])
-    return judged.select("product_id", "name", F.col("reason").alias("outcome"))
+    checked = stack([write.returned.withColumn("reason", F.lit("deleted")), write.rejected])
+    return checked.select("product_id", "name", F.col("reason").alias("outcome"))
 
 
 def drop_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding the accounts of one person, which the exact-match email key lets through."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import folded, phone_digits, trigrams
@@ -76,11 +76,16 @@ def similar_customers(shop: Shop, min_similarity: float = 0.8) -> DataFrame:
 
 def _candidates(names: DataFrame) -> DataFrame:
     """The distinct pairs `name_id_a` < `name_id_b` that fall into the same bucket of some band."""
+    min_hashes = [F.min(F.xxhash64("seed", F.lit(number))) for number in range(HASHES_PER_BAND)]
+    # Partitioning by name first keeps the rows per trigram and band inside their task.
     buckets = materialize(
-        names.repartition(shuffle_partitions(names.sparkSession))
-        .select("name_id", F.transform("trigrams", lambda trigram: F.xxhash64(trigram)).alias("hashes"))
+        names.repartition(shuffle_partitions(names.sparkSession), "name_id")
+        .select("name_id", F.explode("trigrams").alias("trigram"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .select("name_id", _bucket(F.col("hashes"), F.col("band")).alias("bucket"))
+        .withColumn("seed", F.xxhash64("band", "trigram"))
+        .groupBy("name_id", "band")
+        .agg(F.xxhash64(*min_hashes).alias("bucket"))
+        .drop("band")
     )
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     colliding = join_summary(buckets, sizes, "bucket", "inner")
@@ -89,12 +94,5 @@ def _candidates(names: DataFrame) -> DataFrame:
     return pairs.select("name_id_a", "name_id_b").distinct()
 
 
-def _bucket(hashes: Column, band: Column) -> Column:
-    def min_hash(number: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda value: F.xxhash64(value, band, F.lit(number))))
-
-    return F.xxhash64(*[min_hash(number) for number in range(HASHES_PER_BAND)])
-
-
 def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     return rows.select([F.col(column).alias(f"{column}_{side}") for column in ("name_id", *columns)])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.mining.graph import ProductGraph
@@ -103,19 +103,20 @@ class _Level:
 
         A bulk order pulls its members toward their own community, exactly, and toward its largest one.
         """
-        members = self.cliques.join(division, "node")
-        blocks = members.groupBy("order_id", "community").agg(F.sum("share").alias("block"))
-        largest = blocks.groupBy("order_id").agg(F.max(F.struct("block", "community")).alias("largest"))
-        share = F.col("share")
+        share, own, largest = F.col("share"), F.col("community"), F.col("largest")
+        pulls = [
+            (own, share * (F.col("block") - share)),
+            (largest.community, F.when(largest.community != own, share * largest.block).otherwise(0)),
+        ]
+        pull_rows = F.array([F.struct(option.alias("option"), weight.alias("weight")) for option, weight in pulls])
+        clique = Window.partitionBy("order_id")
         weights = [
             division.select("node", "community", F.lit(0)),
             _renumbered(self.links, division, "neighbour").select("node", "neighbour", "weight"),
-            join_summary(members, blocks, ["order_id", "community"]).select(
-                "node", "community", share * (F.col("block") - share)
-            ),
-            join_summary(members, largest, "order_id")
-            .where(F.col("largest.community") != F.col("community"))
-            .select("node", "largest.community", share * F.col("largest.block")),
+            self.cliques.join(division, "node")
+            .withColumn("block", F.sum(share).over(clique.orderBy(own).rangeBetween(0, 0)))
+            .withColumn("largest", F.max(F.struct("block", own)).over(clique))
+            .select("node", F.inline(pull_rows)),
         ]
         return _summed(stack(rows.toDF("node", "option", "weight") for rows in weights), ["node", "option"], "weight")
 

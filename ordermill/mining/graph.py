@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.mining.baskets import Baskets
@@ -23,6 +23,7 @@ class ProductGraph:
         nodes: each linked `product_id` with a dense number, `node`, and `strength`, its total link weight.
         links: `node`, `neighbour` and `weight` from ordinary orders, in both directions.
         cliques: `order_id`, `node` and the order's `size`. A bulk order adds 1 to each link among its nodes.
+            However many lines it has, it holds each catalogue product once at most.
         size: the number of nodes.
         strength: the sum of all nodes' strengths.
     """
@@ -50,16 +51,16 @@ class ProductGraph:
         links = links.join(numbers, "product_id").join(numbers.toDF("to", "neighbour"), "to")
         cliques = cliques.join(numbers, "product_id")
         edges = [links.select("node", "neighbour", "weight"), cliques.select("order_id", "node", "size")]
-        return cls(nodes, *side_by_side(nodes.sparkSession, materialize, edges), totals["size"], totals["strength"] or 0)
+        links, cliques = side_by_side(nodes.sparkSession, materialize, edges)
+        return cls(nodes, links, cliques, totals["size"], totals["strength"] or 0)
 
     def neighbour_sums(self, values: DataFrame) -> DataFrame:
         """Given each `node` and its `value`, each node's `inflow`: its neighbours' values times link weights."""
         over_links = self.links.join(values.toDF("neighbour", "value"), "neighbour").select(
             "node", (F.col("weight") * F.col("value")).alias("inflow")
         )
-        members = self.cliques.join(values, "node")
-        clique_sums = members.groupBy("order_id").agg(F.sum("value").alias("sum"))
-        over_cliques = join_summary(members, clique_sums, "order_id").select("node", F.col("sum") - F.col("value"))
+        others = F.sum("value").over(Window.partitionBy("order_id")) - F.col("value")
+        over_cliques = self.cliques.join(values, "node").select("node", others)
         return over_links.union(over_cliques).groupBy("node").agg(F.sum("inflow").alias("inflow"))
 
     def neighbour_counts(self) -> DataFrame:

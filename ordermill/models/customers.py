@@ -6,12 +6,11 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import times
-from ordermill.models.runs import area_under_roc, fit_and_save, publish_run, score
+from ordermill.models.runs import EVEN_ODDS, area_under_roc, fit_and_save, publish_run, score, score_chance
 from ordermill.reports.customers import recency_frequency_spend
 from ordermill.reports.orders import with_totals
 from ordermill.shop import Shop
@@ -56,11 +55,9 @@ def predict_repeat_purchase(shop: Shop, cutoff: datetime, output: Store, within_
         LogisticRegression(family="binomial", regParam=0.001, maxIter=25),
     ]
     is_current = F.col("moment") == moments[0]
-    model_path = fit_and_save(stages, examples.where(~is_current), output)
-    predictions = score(model_path, examples.where(is_current)).select(
-        "customer_id",
-        (F.col("label") == 1).alias("ordered_again"),
-        vector_to_array("probability")[1].alias("probability"),
+    model_path = fit_and_save(stages, examples.where(~is_current), output, EVEN_ODDS)
+    predictions = score_chance(model_path, examples.where(is_current)).select(
+        "customer_id", (F.col("label") == 1).alias("ordered_again"), "probability"
     )
     return publish_run(output, predictions, partial(area_under_roc, outcome="ordered_again"), model_path)
 
@@ -71,7 +68,11 @@ def segment_customers(shop: Shop, as_of: datetime, output: Store, segments: int
     The saved pipeline holds the scaling and the centres: `score` assigns any new rows of
     `recency_frequency_spend` with it.
     """
-    customers = materialize(recency_frequency_spend(shop, as_of))
+    point = F.struct(*SEGMENT_MEASURES)
+    customers, spread = materialize_and_measure(
+        recency_frequency_spend(shop, as_of), varied=F.min(point) != F.max(point)
+    )
+    training = customers if spread["varied"] else customers.limit(0)
     logs = [f"log_{measure}" for measure in SEGMENT_MEASURES]
     taking_logs = ", ".join(f"log1p({measure}) AS log_{measure}" for measure in SEGMENT_MEASURES)
     stages = [
@@ -80,7 +81,7 @@ def segment_customers(shop: Shop, as_of: datetime, output: Store, segments: int
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", seed=1, initSteps=4, maxIter=30, tol=0.01),
     ]
-    model_path = fit_and_save(stages, customers, output)
+    model_path = fit_and_save(stages, training, output, guess="0 AS segment")
     predictions = score(model_path, customers).select(*customers.columns, "segment")
     return publish_run(output, predictions, _unexplained_variance, model_path)
 

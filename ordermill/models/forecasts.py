@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.logic import count_or_zero
 from ordermill.functions.money import or_zero
-from ordermill.models.runs import NothingToLearn, fit_and_save, publish_run, score
+from ordermill.models.runs import fit_and_save, publish_run, score
 from ordermill.reports.revenue import daily_revenue
 from ordermill.shop import Shop
 from ordermill.sources.scratch import materialize_and_measure
@@ -36,10 +36,9 @@ def forecast_daily_revenue(shop: Shop, start: date, output: Store, days: int = 2
 
     The logarithm of daily revenue before `start` is regressed on trend, weekday and time of year.
     """
-    known, span = materialize_and_measure(daily_revenue(shop.payments), first_day=F.min(F.datediff("day", F.lit(start))))
-    history_days = -(span["first_day"] or 0)
-    if history_days <= 0:
-        raise NothingToLearn(f"There are no payments before {start}")
+    days_before = F.datediff(F.lit(start), "day")
+    known, span = materialize_and_measure(daily_revenue(shop.payments), history_days=F.max(days_before))
+    history_days = max(span["history_days"] or 0, 0)
     terms = _calendar_terms(YEARLY_WAVES if history_days >= DAYS_TO_LEARN_SEASONS else 0)
     series = (
         output.spark.range(-history_days, days, numPartitions=1)
@@ -50,12 +49,12 @@ def forecast_daily_revenue(shop: Shop, start: date, output: Store, days: int = 2
     )
     history = series.where(F.col("offset") < 0)
     stages = [VectorAssembler(inputCols=list(terms), outputCol="features"), LinearRegression(regParam=0.01)]
-    model_path = fit_and_save(stages, history, output)
-    predictions = score(model_path, series.where(F.col("offset") >= 0)).select(
-        "day", "actual", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("forecast")
-    )
+    model_path = fit_and_save(stages, history, output, guess="0d AS prediction")
     actual = F.col("actual").cast("double")
-    (recent_mean,) = history.where(F.col("offset") >= -BASELINE_DAYS).agg(F.avg(actual)).first()
+    best_day, recent_mean = history.agg(F.max(actual), F.avg(F.when(days_before <= BASELINE_DAYS, actual))).first()
+    # A trend fitted to a short history could otherwise run away.
+    forecast = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(best_day))
+    predictions = score(model_path, series.where(days_before <= 0)).select("day", "actual", forecast.alias("forecast"))
 
     def evaluate(rows: DataFrame) -> DataFrame:
         return rows.agg(

@@ -37,7 +37,7 @@ def classify_event_type(shop: Shop, cutoff: datetime, output: Store) -> Version:
         NaiveBayes(labelCol="label_number", smoothing=0.3),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
-    model_path = fit_and_save(stages, labels.transform(training), output)
+    model_path = fit_and_save(stages, labels.transform(training), output, guess="'unknown' AS predicted")
     predictions = score(model_path, lines.where(~F.col("is_training"))).select("order_item_id", "label", "predicted")
     return publish_run(output, predictions, _accuracy, model_path)
 

@@ -1,4 +1,4 @@
-"""What will become of an order, judged an hour after it was placed."""
+"""What will become of an order, as seen an hour after it was placed."""
 
 from datetime import datetime
 from functools import partial
@@ -6,14 +6,13 @@ from functools import partial
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import times
 from ordermill.functions.text import words
-from ordermill.models.runs import area_under_roc, fit_and_save, publish_run, score
+from ordermill.models.runs import EVEN_ODDS, area_under_roc, fit_and_save, publish_run, score, score_chance
 from ordermill.operators.keyed import join_summary, stack
 from ordermill.operators.running import running
 from ordermill.reports.orders import with_balances
@@ -53,10 +52,10 @@ def predict_cancellation(shop: Shop, cutoff: datetime, output: Store) -> Version
             (other_orders / (other_orders + CANCELLATION_PRIOR)).alias("record_weight"),
         )
     )
-    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=25)
-    model_path = fit_and_save([*_feature_stages(4096), regression], examples.where(is_training), output)
-    predictions = score(model_path, examples.where(~is_training)).select(
-        "order_id", (F.col("label") == 1).alias("cancelled"), vector_to_array("probability")[1].alias("probability")
+    stages = [*_feature_stages(4096), LogisticRegression(family="binomial", regParam=0.01, maxIter=25)]
+    model_path = fit_and_save(stages, examples.where(is_training), output, EVEN_ODDS)
+    predictions = score_chance(model_path, examples.where(~is_training)).select(
+        "order_id", (F.col("label") == 1).alias("cancelled"), "probability"
     )
     return publish_run(output, predictions, partial(area_under_roc, outcome="cancelled"), model_path)
 
@@ -74,11 +73,12 @@ def predict_days_to_settle(shop: Shop, cutoff: datetime, output: Store) -> Versi
         _after_first_hour(shop, _with_settling_record(slow)).withColumn("label", F.log("actual_days"))
     )
     training = examples.where(F.col("settled_at") < times.instant(cutoff))
-    model_path = fit_and_save([*_feature_stages(256), LinearRegression(regParam=0.001)], training, output)
+    stages = [*_feature_stages(256), LinearRegression(regParam=0.001)]
+    model_path = fit_and_save(stages, training, output, guess="0d AS prediction")
     predictions = score(model_path, examples.where(F.col("order_date") >= times.instant(cutoff))).select(
         "order_id", "actual_days", F.exp("prediction").alias("predicted_days")
     )
-    (usual_days,) = training.approxQuantile("actual_days", [0.5], 0.0001)
+    (usual_days,) = training.agg(F.percentile_approx("actual_days", 0.5)).first()
 
     def evaluate(rows: DataFrame) -> DataFrame:
         return rows.agg(

@@ -20,6 +20,8 @@ COMPANIONS = 20
 MIN_SHARED_ORDERS = 2
 # Shared orders added to every product's count, which weakens the votes of rarely sold products.
 VOTE_PRIOR = 3
+# Votes are counted in millionths, because sums of integers do not depend on their order.
+WHOLE_VOTE = 1_000_000
 
 
 def recommend_products(shop: Shop, cutoff: datetime, output: Store, places: int = 10) -> Version:
@@ -29,36 +31,56 @@ def recommend_products(shop: Shop, cutoff: datetime, output: Store, places: int
     purchases, so popular products fill the list where the votes run out. The evaluation counts the
     recommendations ordered from the cut-off on, beside the hits of popularity alone.
     """
-    sold = shop.lines.join(shop.orders, "order_id").select("order_id", "customer_id", "product_id", "order_date")
-    sold, is_training = materialize(sold), F.col("order_date") < instant(cutoff)
-    owned = materialize(sold.where(is_training).select("customer_id", "product_id").distinct())
+    sales = shop.lines.join(shop.orders, "order_id").select("order_id", "customer_id", "product_id", "order_date")
+    sales, is_training = materialize(sales), F.col("order_date") < instant(cutoff)
+    owned = materialize(sales.where(is_training).select("customer_id", "product_id").distinct())
     popularity = _popularity(owned)
-    fillers = _popular_candidates(owned, popularity, places)
-    votes = owned.join(_companions(sold.where(is_training)), "product_id").select(
-        "customer_id", F.col("companion").alias("product_id"), "vote"
-    )
-
-    def best(candidates: DataFrame) -> DataFrame:
-        by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-        return (
-            stack([candidates, owned.withColumn("is_owned", F.lit(True))])
-            .groupBy("customer_id", "product_id")
-            .agg(F.sum("vote").alias("votes"), F.count("is_owned").alias("owned"))
-            .where(F.col("owned") == 0)
-            .join(popularity, "product_id")
-            .withColumn("score", F.col("votes") + F.col("share"))
-            .select("customer_id", F.row_number().over(by_score).alias("place"), "product_id", "score")
-            .where(F.col("place") <= places)
-        )
+    companions = _companions(sales.where(is_training))
 
     def evaluate(recommended: DataFrame) -> DataFrame:
-        lists = stack([recommended.withColumn("is_model", F.lit(True)), best(fillers)])
-        hits = lists.join(sold.where(~is_training), ["customer_id", "product_id"], "left_semi")
-        return hits.agg(
-            F.count("is_model").alias("hits"), F.count_if(F.col("is_model").isNull()).alias("hits_of_popularity")
-        )
+        popular = _best_candidates(owned, popularity, companions.limit(0), places)
+        lists = stack([recommended.withColumn("is_model", F.lit(True)), popular.withColumn("is_model", F.lit(False))])
+        hits = lists.join(sales.where(~is_training), ["customer_id", "product_id"], "left_semi")
+        return hits.agg(F.count_if("is_model").alias("hits"), F.count_if(~hits.is_model).alias("hits_of_popularity"))
+
+    return publish_run(output, _best_candidates(owned, popularity, companions, places), evaluate)
+
 
-    return publish_run(output, best(stack([votes, fillers])), evaluate)
+def _best_candidates(owned: DataFrame, popularity: DataFrame, companions: DataFrame, places: int) -> DataFrame:
+    """Each customer's best products that they do not own, with `place` and `score`.
+
+    Products go by their rank in popularity, and only the owned ones are shuffled, a catalogue's worth per
+    customer at most. The votes, many times as numerous, are cast and counted within the customer's task.
+    """
+    ranks = popularity.select("product_id", "rank")
+    ballots = materialize(
+        companions.join(ranks.toDF("companion", "rank"), "companion")
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("rank", "vote")).alias("ballot"))
+        .join(ranks, "product_id", "right")
+    )
+    by_customer = Window.partitionBy("customer_id")
+    # Whoever owns n products finds `places` others among the n + `places` most popular.
+    nth = F.col("nth").cast("bigint")
+    fillers = F.sequence(F.when(nth == 1, 1).otherwise(nth + places), nth + places)
+    entries = F.concat(
+        F.array(F.struct("rank", F.lit(None).alias("vote"))),
+        F.transform(fillers, lambda rank: F.struct(rank.alias("rank"), F.lit(0).alias("vote"))),
+        F.coalesce("ballot", F.array()),
+    )
+    return (
+        owned.withColumn("nth", F.row_number().over(by_customer.orderBy("product_id")))
+        .join(ballots, "product_id")
+        .select("customer_id", F.inline(entries))
+        .groupBy("customer_id", "rank")
+        .agg(F.sum("vote").alias("votes"), F.bool_or(F.col("vote").isNull()).alias("is_owned"))
+        .where(~F.col("is_owned"))
+        .join(popularity, "rank")
+        .withColumn("score", F.col("votes") / WHOLE_VOTE + F.col("share"))
+        .withColumn("place", F.row_number().over(by_customer.orderBy(F.desc("score"), "rank")))
+        .where(F.col("place") <= places)
+        .select("customer_id", "place", "product_id", "score")
+    )
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -68,20 +90,8 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return materialize(ranked.select("product_id", "rank", (F.col("buyers") / F.col("all")).alias("share")))
 
 
-def _popular_candidates(owned: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
-    """For each customer, enough of the most popular products that `places` remain without their own."""
-    ranks = F.sequence(F.lit(1), F.col("count") + places)
-    return (
-        owned.groupBy("customer_id")
-        .count()
-        .select("customer_id", F.explode(ranks).alias("rank"))
-        .join(popularity, "rank")
-        .select("customer_id", "product_id", F.lit(0).alias("vote"))
-    )
-
-
 def _companions(lines: DataFrame) -> DataFrame:
-    """Each product's `vote` for each `companion`, as a decimal so that sums do not depend on their order."""
+    """Each product's `vote` for each `companion`."""
     pairs = Baskets.of(lines).pair_counts(MIN_SHARED_ORDERS)
     directions = [("product_a", "product_b"), ("product_b", "product_a")]
     ends = [F.struct(F.col(one).alias("product_id"), F.col(other).alias("companion")) for one, other in directions]
@@ -91,5 +101,5 @@ def _companions(lines: DataFrame) -> DataFrame:
         pairs.select("order_count", F.inline(F.array(ends)))
         .withColumn("place", F.row_number().over(by_product.orderBy(F.desc("order_count"), "companion")))
         .where(F.col("place") <= COMPANIONS)
-        .select("product_id", "companion", vote.cast("decimal(8,7)").alias("vote"))
+        .select("product_id", "companion", F.floor(vote * WHOLE_VOTE).alias("vote"))
     )

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +18,19 @@ from ordermill.sources.store import Rewrite, Store, Version
 PREDICTIONS = "predictions"
 EVALUATION = "evaluation"
 
-logger = logging.getLogger(__name__)
+EVEN_ODDS = "0.5d AS probability"
 
+logger = logging.getLogger(__name__)
 
-class NothingToLearn(ValueError):
-    """The data before the cut-off holds no example for the model."""
 
+def fit_and_save(stages: Sequence[Estimator | Transformer], training: DataFrame, output: Store, guess: str) -> str:
+    """Fit a pipeline, save it in a new folder of the output store, and return that folder.
 
-def fit_and_save(stages: Sequence[Estimator | Transformer], training: DataFrame, output: Store) -> str:
-    """Fit a pipeline, save it in a new folder of the output store, and return that folder."""
+    A young shop may have no training rows. The model then adds the constant SQL columns `guess` instead.
+    """
     if training.isEmpty():
-        raise NothingToLearn("There are no training rows")
+        logger.warning("Nothing to learn from; the model in %s answers %s", output.root, guess)
+        stages = [SQLTransformer(statement=f"SELECT *, {guess} FROM __THIS__")]
     path = f"{output.root}/model/{uuid4().hex}"
     Pipeline(stages=list(stages)).fit(training).save(path)
     return path
@@ -36,6 +41,14 @@ def score(model_path: str, rows: DataFrame) -> DataFrame:
     return PipelineModel.load(model_path).transform(rows)
 
 
+def score_chance(model_path: str, rows: DataFrame) -> DataFrame:
+    """`score` with a binary classifier; `probability` is the chance of the label 1."""
+    scored = score(model_path, rows)
+    if isinstance(scored.schema["probability"].dataType, VectorUDT):
+        return scored.withColumn("probability", vector_to_array("probability")[1])
+    return scored
+
+
 def publish_run(
     output: Store,
     predictions: DataFrame,

@@ -1,6 +1,6 @@
 """Gap-free series of days and months."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,5 +10,12 @@ def without_gaps(series: DataFrame, period: str, step: Column) -> DataFrame:
     The result has one row per day or month whatever the size of the data behind it, so a window may
     run over all of it in one task.
     """
-    span = series.agg(F.sequence(F.min(period), F.max(period), step).alias("periods"))
-    return span.select(F.explode("periods").alias(period)).join(series, period, "left")
+    until = F.coalesce(F.lead(period).over(Window.orderBy(period)) - step, period)
+    steps = F.sequence(period, until.cast(series.schema[period].dataType), step)
+    is_given = F.col("_step") == F.col(period)
+    return (
+        series.withColumn("_steps", steps)
+        .withColumn("_step", F.explode("_steps"))
+        .withColumns({name: F.when(is_given, F.col(name)) for name in series.columns} | {period: F.col("_step")})
+        .select(series.columns)
+    )

@@ -51,8 +51,8 @@ def with_key_faults(
     clashes = {uniqueness_rule(table, column): _is_taken(column) for column in unique}
     fault = first_that_applies({**clashes, "foreign_key": orphaned})
     faults = materialize(flagged.select("seq", fault.alias("_key_fault")).dropna())
-    judged = rows.join(faults, "seq", "left").withColumn("fault", F.coalesce("fault", "_key_fault"))
-    return judged.select(rows.columns)
+    checked = rows.join(faults, "seq", "left").withColumn("fault", F.coalesce("fault", "_key_fault"))
+    return checked.select(rows.columns)
 
 
 def successful_claims(claims: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ Every audit returns one row per violation: `table_name`, `rule`, `column_name` a
 offending row. That is the table's key, unless the caller names another column for rows that have none yet.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +66,10 @@ def link_violations(rows: DataFrame, table: Table, link: Field, shop: Shop, row_
     return parentless.select(_violation(table, "foreign_key", link.name, row_key))
 
 
-def orphans(shop: Shop) -> DataFrame:
-    """The rows of all tables that lack their parent."""
-    return stack(link_violations(shop[t], t, link, shop) for t in TABLES for link in t.links)
+def orphans(shop: Shop, parents: Collection[Table] = TABLES) -> DataFrame:
+    """The rows of all tables that lack their parent in one of the tables `parents`."""
+    links = [(table, link) for table in TABLES for link in table.links if link.parent in parents]
+    return stack(link_violations(shop[table], table, link, shop) for table, link in links)
 
 
 def audit(shop: Shop) -> DataFrame:
@@ -85,6 +86,11 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise RuleViolation(f"{problem}, for example {examples}")
 
 
+def require_parents(shop: Shop, parents: Collection[Table] = TABLES) -> None:
+    """Raise RuleViolation if there are any `orphans`."""
+    require_none(orphans(shop, parents), "Rows lack their parent")
+
+
 def _violation(table: Table, rule: str, column: str, row_key: str | None) -> list[Column]:
     return [
         F.lit(table.name).alias("table_name"),

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordermill.operators.keyed import join_summary
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
@@ -38,6 +37,7 @@ def running(
     """Add columns that depend on a row's place within its group.
 
     Args:
+        rows: read more than once, so worth materializing if they come from a costly join.
         keys: the columns that form a group; none for a single group of all rows.
         order: the order within a group, which must leave no ties.
         number: name for the row's place in the group, from 1.

@@ -44,14 +44,14 @@ class Write:
         return self
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The rows without a `fault`."""
-    return judged.where(F.col("fault").isNull()).drop("fault")
+    return checked.where(F.col("fault").isNull()).drop("fault")
 
 
-def rejected(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
+def rejected(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
     """These columns of the rows with a `fault`, and the fault as their `reason`."""
-    return judged.where(F.col("fault").isNotNull()).select(*columns, F.col("fault").alias("reason"))
+    return checked.where(F.col("fault").isNotNull()).select(*columns, F.col("fault").alias("reason"))
 
 
 def insert(shop: Shop, table: Table, rows: DataFrame, now: datetime | None = None) -> Write:
@@ -61,9 +61,9 @@ def insert(shop: Shop, table: Table, rows: DataFrame, now: datetime | None = Non
     be derived from a parent's generated id.
     """
     unique = [column for column in table.unique_columns if column in rows.columns]
-    judged = _judged(shop, table, rows, table.fields, unique, now)
-    added = accepted(judged)
-    return Write({table.name: Change(added=added.select(table.columns))}, added, rejected(judged, _AS_GIVEN))
+    checked = _checked(shop, table, rows, table.fields, unique, now)
+    added = accepted(checked)
+    return Write({table.name: Change(added=added.select(table.columns))}, added, rejected(checked, _AS_GIVEN))
 
 
 def upsert(
@@ -76,14 +76,14 @@ def upsert(
     if on not in table.unique_columns:
         raise ValueError(f"{on} is not unique in {table.name}")
     _refuse_unique(table, [*overwrite, *(column for column in rows.columns if column != on)])
-    judged = _judged(shop, table, rows, table.fields, now=now)
+    checked = _checked(shop, table, rows, table.fields, now=now)
     kept = F.struct([column for column in table.columns if column not in (on, *overwrite)])
     requested = (
-        accepted(judged)
+        accepted(checked)
         .groupBy(on)
         .agg(F.min_by(kept, "seq").alias("_first"), F.max_by(F.struct(*overwrite), "seq").alias("_last"))
     )
-    stored = restricted_to(shop[table], judged, on).select(on, kept.alias("_stored"))
+    stored = restricted_to(shop[table], checked, on).select(on, kept.alias("_stored"))
     action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
     written = materialize(
         requested.join(stored, on, "left")
@@ -93,7 +93,7 @@ def upsert(
     )
     replaced = written.where(F.col("action") == "updated").select(table.key)
     change = Change(added=written.drop("action"), removed=replaced)
-    return Write({table.name: change}, written, rejected(judged, _AS_GIVEN))
+    return Write({table.name: change}, written, rejected(checked, _AS_GIVEN))
 
 
 def update(shop: Shop, table: Table, rows: DataFrame, columns: Sequence[str]) -> Write:
@@ -102,8 +102,8 @@ def update(shop: Shop, table: Table, rows: DataFrame, columns: Sequence[str]) ->
     Returns each updated row once, as written, with its old values in the struct `previous`.
     """
     _refuse_unique(table, columns)
-    judged = _judged(shop, table, rows, table.pick(*columns))
-    requested = accepted(judged).select(table.key, "seq", F.struct(*columns).alias("_new"))
+    checked = _checked(shop, table, rows, table.pick(*columns))
+    requested = accepted(checked).select(table.key, "seq", F.struct(*columns).alias("_new"))
     written = materialize(
         shop[table]
         .join(last_per_key(requested, table.key, "seq"), table.key)
@@ -111,7 +111,7 @@ def update(shop: Shop, table: Table, rows: DataFrame, columns: Sequence[str]) ->
         .select(*table.columns, "previous")
     )
     change = Change(added=written.drop("previous"), removed=written.select(table.key))
-    return Write({table.name: change}, written, rejected(judged, _AS_GIVEN))
+    return Write({table.name: change}, written, rejected(checked, _AS_GIVEN))
 
 
 def update_where(shop: Shop, table: Table, condition: Column, values: Mapping[str, Column]) -> Write:
@@ -141,16 +141,16 @@ def _delete(shop: Shop, table: Table, matches: DataFrame, usage: Sequence[Column
     if restricting:
         dependents = restricted_to(stack(restricting), matches, table.key)
         in_use = dependents.groupBy(table.key).agg(F.lit("restricted").alias("fault"), *usage)
-        judged = materialize(matches.join(in_use, table.key, "left"))
+        checked = materialize(matches.join(in_use, table.key, "left"))
     else:
-        judged = matches.withColumn("fault", F.lit(None).cast("string"))
-    deleted = accepted(judged).select(table.columns)
+        checked = matches.withColumn("fault", F.lit(None).cast("string"))
+    deleted = accepted(checked).select(table.columns)
     affected = [table, *(child for child, link in children_of(table) if link.cascade)]
     changes = {each.name: Change(removed=deleted.select(table.key)) for each in affected}
-    return Write(changes, deleted, rejected(judged, judged.drop("fault").columns))
+    return Write(changes, deleted, rejected(checked, checked.drop("fault").columns))
 
 
-def _judged(
+def _checked(
     shop: Shop,
     table: Table,
     rows: DataFrame,

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from ordermill.operators.keyed import stack
 from ordermill.plans import documents, lifecycle, loading, maintenance, publishing, reporting, summaries
 from ordermill.presets import SNAPSHOT_AT, WALK_IN_EMAIL, empty_store, trial_store
 from ordermill.reports.customers import accounts
+from ordermill.reports.orders import order_balances
 from ordermill.schema import DELETE_REQUESTS, IMPORT_RECORDS, ORDERS, PAYMENT_REQUESTS
 from ordermill.shop import Shop
 from ordermill.sources import csv_dump
+from ordermill.sources.catalog import save_bucketed
 from ordermill.sources.scratch import new_folder
 from ordermill.sources.store import Store
 from ordermill.sources.tables import literal_rows, read_shop, read_table, read_verified_table
@@ -36,6 +39,12 @@ def customer_orders_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.orders_of_customer(shop, WALK_IN_EMAIL, utc("2025-01-01"), utc("2025-10-31"))
 
 
+def bucketed_order_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the tables into the catalog, bucketed by order; every order's balance, computed without a shuffle."""
+    database, folder = f"shop_{uuid4().hex}", new_folder(spark, "bucketed")
+    return order_balances(save_bucketed(spark, read_shop(spark, data_dir), database, folder))
+
+
 def sample_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a tenth of the customers with all their data; what the sample holds of each."""
     sample = publishing.publish_sample(empty_store(spark, "sample"), read_shop(spark, data_dir), fraction=0.1)

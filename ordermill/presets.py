@@ -6,12 +6,13 @@ place under `spark.checkpoint.dir`.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.times import utc
+from ordermill.schema import TABLES, Table
 from ordermill.sources.scratch import new_folder
 from ordermill.sources.store import Rewrite, Store
 
@@ -29,10 +30,10 @@ def empty_store(spark: SparkSession, purpose: str) -> Store:
     return Store(spark, new_folder(spark, purpose))
 
 
-def trial_store(spark: SparkSession, data_dir: str, purpose: str) -> Store:
-    """A new store in the shared folder whose first version is the tables of `data_dir`."""
+def trial_store(spark: SparkSession, data_dir: str, purpose: str, tables: Iterable[Table] = TABLES) -> Store:
+    """A new store in the shared folder whose first version is these tables of `data_dir`."""
     store = empty_store(spark, purpose)
-    store.adopt(data_dir)
+    store.adopt(data_dir, tables)
     return store
 
 

@@ -8,6 +8,7 @@ from ordermill.functions.money import line_total, total
 from ordermill.functions.text import folded
 from ordermill.operators.running import running
 from ordermill.shop import Shop
+from ordermill.sources.scratch import materialize
 
 
 def duplicate_payments(shop: Shop, within_minutes: int = 10) -> DataFrame:
@@ -31,7 +32,7 @@ def duplicate_orders(shop: Shop, within_minutes: int = 10) -> DataFrame:
     )
     return (
         running(
-            shop.orders.select("order_id", "customer_id", "order_date").join(contents, "order_id"),
+            materialize(shop.orders.select("order_id", "customer_id", "order_date").join(contents, "order_id")),
             keys=["customer_id", "contents"],
             order=["order_date", "order_id"],
             previous={"previous_id": F.col("order_id"), "previous_date": F.col("order_date")},

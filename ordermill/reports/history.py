@@ -7,6 +7,7 @@ from ordermill.functions import times
 from ordermill.operators.keyed import once, stack
 from ordermill.operators.running import running
 from ordermill.shop import Shop
+from ordermill.sources.scratch import materialize
 
 
 def customer_history(shop: Shop, customer_requests: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def customer_history(shop: Shop, customer_requests: DataFrame) -> DataFrame:
 
 def status_transitions(shop: Shop, status_requests: DataFrame) -> DataFrame:
     """How often stored orders moved from one status to another, and the hours since their last move."""
-    requests = (
+    requests = materialize(
         once(status_requests.dropna(subset=["new_status"]))
         .join(shop.orders, "order_id")
         .select("order_id", "seq", "requested_at", "status", F.col("new_status").alias("to_status"))

@@ -14,6 +14,7 @@ from ordermill.operators.keyed import join_summary, stack
 from ordermill.operators.running import running
 from ordermill.reports.orders import order_totals, paid_totals, with_balances, with_totals
 from ordermill.shop import Shop
+from ordermill.sources.scratch import materialize
 
 
 def receivables_aging(shop: Shop, as_of: datetime | None = None) -> DataFrame:
@@ -62,7 +63,7 @@ def customer_statement(shop: Shop) -> DataFrame:
         (-F.col("amount")).cast(TOTAL).alias("amount"),
     )
     return running(
-        charges.unionByName(credits),
+        materialize(charges.unionByName(credits)),
         keys=["customer_id"],
         order=["entry_at", "entry_type", "entry_id"],
         number="entry_no",
@@ -152,12 +153,13 @@ def allocate_payments(shop: Shop) -> DataFrame:
     Shares are rounded down, and the cents left over go to the lines with the largest remainders, so an
     order's shares add up to exactly what was paid. All arithmetic is on whole cents.
     """
-    orders = order_totals(shop.lines).where(F.col("order_total") > 0).join(paid_totals(shop.payments), "order_id")
+    billed = order_totals(shop.lines).where(F.col("order_total") > 0)
+    orders = billed.join(paid_totals(shop.payments), "order_id").select("order_id", "order_total", "paid_total")
     lines = shop.lines.select("order_item_id", "order_id", "product_id", line_total().alias("line_total"))
     divisor = to_cents(F.col("order_total"))
     dividend = to_cents(F.col("paid_total")) * to_cents(F.col("line_total"))
     ranked = running(
-        join_summary(lines, orders, "order_id", "inner").withColumn("remainder", dividend % divisor),
+        materialize(join_summary(lines, orders, "order_id", "inner")).withColumn("remainder", dividend % divisor),
         keys=["order_id"],
         order=[F.desc("remainder"), "order_item_id"],
         number="place",

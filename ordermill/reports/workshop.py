@@ -9,6 +9,7 @@ from ordermill.functions.text import folded
 from ordermill.operators.running import running
 from ordermill.schema import IN_PRODUCTION
 from ordermill.shop import Shop
+from ordermill.sources.scratch import materialize
 
 CUSTOM_FIELDS = ("custom_text", "font", "color")
 
@@ -30,7 +31,7 @@ def production_queue(shop: Shop) -> DataFrame:
         folded(F.coalesce("color", F.lit(""))).alias("color"),
     )
     queued = running(
-        lines,
+        materialize(lines),
         keys=["material", "color"],
         order=[F.desc("started"), "order_date", "order_id", "order_item_id"],
         number="place",

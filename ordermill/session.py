@@ -1,6 +1,6 @@
 """Session settings that the library depends on, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -31,10 +31,19 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen by whoever starts the session.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A job runs hundreds of stages, and streams and iterations repeat them; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
-def build_session(app_name: str = "ordermill", master: str | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session and configure it. Without `master`, the one of spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("ordermill").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -1,10 +1,15 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+from threading import Lock
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# HDFS refuses a taken name atomically. Local disks and object stores check first and then rename, so the
+# writers within one application take turns.
+_renaming = Lock()
+
 
 class Folder:
     """A folder on a Hadoop file system, meant for small control files."""
@@ -43,7 +48,8 @@ class Folder:
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         no_options = self._gateway.new_array(self._hadoop.Options.Rename, 0)
         try:
-            context.rename(pending, self._file(name), no_options)
+            with _renaming:
+                context.rename(pending, self._file(name), no_options)
         except Py4JJavaError as error:
             if self.holds(name):
                 raise FileExistsError(f"{self.uri}/{name}") from error

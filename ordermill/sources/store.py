@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from urllib.parse import unquote
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.schema import TABLES, TABLES_BY_NAME
+from ordermill.schema import TABLES, TABLES_BY_NAME, Table
 from ordermill.session import configure, side_by_side
 from ordermill.shop import Change, Shop
 from ordermill.sources.files import Folder
@@ -36,6 +37,7 @@ FORMAT_OPTIONS = {
     "json": {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false", "mode": "FAILFAST"},
 }
 MONTH_FOLDER = "year_month"
+COMMIT_RETRIES = 10
 
 
 class ConcurrentWrite(RuntimeError):
@@ -91,11 +93,18 @@ class Store:
         tables = {name: TableFiles(**files) for name, files in listing["tables"].items()}
         return Version(self, number, tables, listing["progress"])
 
-    def adopt(self, folder: str) -> Version:
-        """Publish the five tables of a plain data folder where they lie, without copying or checking."""
+    def adopt(self, folder: str, tables: Iterable[Table] = TABLES) -> Version:
+        """Publish tables of a plain data folder where they lie, without copying or checking them."""
         source = Folder(self.spark, folder).uri
-        tables = {t.name: TableFiles(t.schema.jsonValue(), [table_path(source, t)]) for t in TABLES}
-        return self.latest().publish(tables)
+        adopted = {t.name: TableFiles(t.schema.jsonValue(), [table_path(source, t)]) for t in tables}
+        return self.latest().publish(adopted)
+
+    def advance(self, step: Callable[[Version], Version]) -> Version:
+        """Run `step` on the latest version, and again on the new one whenever another writer was faster."""
+        for _ in range(COMMIT_RETRIES):
+            with suppress(ConcurrentWrite):
+                return step(self.latest())
+        return step(self.latest())
 
     def create(self, version: Version) -> Version:
         """Make a version visible, unless its number is taken."""
@@ -135,10 +144,21 @@ class Version:
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         return self.read(name) if name in self.tables else no_rows(self.store.spark, schema)
 
-    def commit(self, changes: Changes, progress: Mapping[str, int] | None = None) -> Version:
-        """Write `changes`, given by table name, and publish them as the version after this one."""
-        written = side_by_side(self.store.spark, lambda name: self._write(name, changes[name]), changes)
-        return self.publish(dict(zip(changes, written, strict=True)), progress)
+    def commit(
+        self,
+        changes: Changes,
+        progress: Mapping[str, int] | None = None,
+        validate: Callable[[Shop], None] | None = None,
+    ) -> Version:
+        """Write `changes`, given by table name, and publish them as the version after this one.
+
+        `validate` is shown the shop as written, before anyone else sees it, and may raise to prevent that.
+        """
+        files = side_by_side(self.store.spark, lambda name: self._write(name, changes[name]), changes)
+        written = dict(zip(changes, files, strict=True))
+        if validate is not None:
+            validate(replace(self, tables={**self.tables, **written}).shop)
+        return self.publish(written, progress)
 
     def publish(self, tables: Mapping[str, TableFiles], progress: Mapping[str, int] | None = None) -> Version:
         """Publish tables that are already written as the version after this one."""

@@ -33,9 +33,9 @@ class StreamJob:
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Process the input at intervals such as '1 minute', or without `every` only what is there now."""
-        version = store.latest()
-        if self.name not in version.progress:
-            version.commit({name: Rewrite(rows) for name, rows in self.initial.items()}, {self.name: 0})
+        if self.name not in store.latest().progress:
+            initial = {name: Rewrite(rows) for name, rows in self.initial.items()}
+            store.advance(lambda version: version.commit(initial, {self.name: 0}))
         return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.root}/_streams/{self.name}")
@@ -53,9 +53,8 @@ class StreamJob:
         """Commit the batch with this number, counted from 0, unless the store already has it."""
         # Even a repeated batch must be computed in full, since that is what restores the stream's state.
         rows = materialize(batch, store.spark)
-        version = store.latest()
-        if number >= version.progress[self.name]:
-            version.commit(self.changes(version, rows), {self.name: number + 1})
+        if number >= store.latest().progress[self.name]:
+            store.advance(lambda version: version.commit(self.changes(version, rows), {self.name: number + 1}))
 
 
 def upsert_into(

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.presets import empty_store, trial_store
 from ordermill.schema import (
     CUSTOMER_REQUESTS,
+    CUSTOMERS,
     LINES,
     ORDER_REQUESTS,
     ORDERS,
     PAYMENT_REQUESTS,
     PAYMENTS,
+    PRODUCTS,
     STATUS_REQUESTS,
 )
 from ordermill.sources.tables import read_shop
@@ -57,14 +59,14 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_record_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments written from the stream of payment requests."""
     job = writes.payment_stream(replay(spark, data_dir, PAYMENT_REQUESTS))
-    version = job.catch_up(trial_store(spark, data_dir, job.name))
+    version = job.catch_up(trial_store(spark, data_dir, job.name, [CUSTOMERS, ORDERS]))
     return writes.streamed_payments(version).select("seq", *PAYMENTS.columns)
 
 
 def stream_place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and lines written from the stream of order requests."""
     job = writes.order_stream(replay(spark, data_dir, ORDER_REQUESTS))
-    version = job.catch_up(trial_store(spark, data_dir, job.name))
+    version = job.catch_up(trial_store(spark, data_dir, job.name, [CUSTOMERS, PRODUCTS]))
     return writes.streamed_orders(version).select(
         "seq", "order_id", "customer_id", "order_date", "status", "product_id", "quantity", "unit_price"
     )
@@ -73,7 +75,7 @@ def stream_place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after the stream of customer requests."""
     job = writes.customer_stream(replay(spark, data_dir, CUSTOMER_REQUESTS))
-    version = job.catch_up(trial_store(spark, data_dir, job.name))
+    version = job.catch_up(trial_store(spark, data_dir, job.name, [CUSTOMERS]))
     return writes.streamed_customers(version).select(
         "email", "customer_id", "name", "phone", "created_at", "last_seq"
     )

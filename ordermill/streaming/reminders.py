@@ -52,10 +52,10 @@ def live_reminders(orders: DataFrame, payments: DataFrame, early_hours: int = 24
 
 def _merge_reminders(_: Version, changed_slots: DataFrame) -> Changes:
     # An arriving order changes both its slots. One changed slot without a timely payment says nothing new.
-    verdicts = (
+    decisions = (
         changed_slots.groupBy("order_id", "customer_id", "order_date", "due_at")
         .agg((F.count_if("timely") > 0).alias("paid"), F.count("*").alias("slots"))
         .where(F.col("paid") | (F.col("slots") == 2))
     )
-    unpaid = verdicts.where(~F.col("paid")).drop("paid", "slots")
-    return {REMINDERS: Change(added=unpaid, removed=verdicts.select("order_id"))}
+    unpaid = decisions.where(~F.col("paid")).drop("paid", "slots")
+    return {REMINDERS: Change(added=unpaid, removed=decisions.select("order_id"))}

@@ -1,6 +1,6 @@
 """Streams of requests that change the shop's own tables, each request exactly once.
 
-The stream's state remembers every `seq` and drops redeliveries. Each batch is then judged like a
+The stream's state remembers every `seq` and drops redeliveries. Each batch is then checked like a
 batch write, against the store's latest version. Accepted rows go to the shop's tables and rejected ones
 to `<job>_rejected`, in the same version.
 """
@@ -84,9 +84,9 @@ def _customer_seqs(version: Version) -> DataFrame:
 
 
 def _merge_customers(version: Version, batch: DataFrame) -> Changes:
-    judged = batch.withColumn("fault", value_fault(CUSTOMERS.pick("name", "email")))
+    checked = batch.withColumn("fault", value_fault(CUSTOMERS.pick("name", "email")))
     first, last = F.min(F.struct("seq", "requested_at")), F.max(F.struct("seq", "name", "phone"))
-    requested = accepted(judged).groupBy("email").agg(first.alias("first"), last.alias("last"))
+    requested = accepted(checked).groupBy("email").agg(first.alias("first"), last.alias("last"))
     is_earliest = F.col("customer_id").isNull() | (F.col("first.seq") < F.col("first_seq"))
     is_latest = F.col("last_seq").isNull() | (F.col("last.seq") > F.col("last_seq"))
     from_first = {"created_at": "first.requested_at", "first_seq": "first.seq"}
@@ -105,5 +105,5 @@ def _merge_customers(version: Version, batch: DataFrame) -> Changes:
     return {
         CUSTOMERS.name: Change(added=merged.select(CUSTOMERS.columns), removed=emails),
         CUSTOMER_SEQS: Change(added=merged.select("email", "first_seq", "last_seq"), removed=emails),
-        f"{CUSTOMER_STREAM}_rejected": Change(added=rejected(judged, batch.columns)),
+        f"{CUSTOMER_STREAM}_rejected": Change(added=rejected(checked, batch.columns)),
     }

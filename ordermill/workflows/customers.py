@@ -1,10 +1,12 @@
 """Creating, overwriting and erasing customers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators import writes
-from ordermill.operators.constraints import orphans, require_none
+from ordermill.operators.constraints import require_parents
 from ordermill.operators.writes import Write
 from ordermill.reports.customers import accounts
 from ordermill.schema import CUSTOMER_REQUESTS, CUSTOMERS, DELETE_REQUESTS, ORDERS
@@ -33,15 +35,11 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Write:
 
 
 def purge_customers(shop: Shop, requests: DataFrame) -> Write:
-    """Erase customers with their orders, lines and payments. Returns how much went with each.
-
-    Raises RuleViolation if the tables that would remain hold a row without its parent.
-    """
+    """Erase customers with their orders, lines and payments. Returns how much went with each."""
     targets = targets_of(requests, "customer_id")
     orders = writes.delete(shop, ORDERS, targets)
     customers = writes.delete(shop.after(orders.changes), CUSTOMERS, targets)
     changes = {**orders.changes, **customers.changes}
-    require_none(orphans(shop.after(changes)), "The purge would leave rows without their parent")
     erased = accounts(shop.replacing({CUSTOMERS: customers.returned, ORDERS: orders.returned})).select(
         "customer_id",
         F.col("order_count").alias("orders_deleted"),
@@ -54,4 +52,10 @@ def purge_customers(shop: Shop, requests: DataFrame) -> Write:
 
 UPSERT_CUSTOMERS = Workflow("upsert_customers", CUSTOMER_REQUESTS, upsert_customers, last_wins_per="email")
 DELETE_CUSTOMERS = Workflow("delete_customers", DELETE_REQUESTS, delete_customers, {"kind": "customer"})
-PURGE_CUSTOMERS = Workflow("purge_customers", DELETE_REQUESTS, purge_customers, {"kind": "customer"})
+PURGE_CUSTOMERS = Workflow(
+    "purge_customers",
+    DELETE_REQUESTS,
+    purge_customers,
+    {"kind": "customer"},
+    validate=partial(require_parents, parents=(CUSTOMERS, ORDERS)),
+)

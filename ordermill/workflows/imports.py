@@ -49,22 +49,22 @@ def load_sales(shop: Shop, records: DataFrame, loaded_at: datetime | None = None
     spark, now = records.sparkSession, instant(loaded_at)
     parsed = with_fields(records, json_keys=[*SALE_LISTS.values()])
     parsed = materialize(parsed.withColumn("type", given_text("type")).drop("body"))
-    customers, products = side_by_side(spark, partial(_judge_entries, shop, parsed, now), [CUSTOMERS, PRODUCTS])
+    customers, products = side_by_side(spark, partial(_check_entries, shop, parsed, now), [CUSTOMERS, PRODUCTS])
     changes = {
         CUSTOMERS.name: Change(added=_stored_rows(customers, CUSTOMERS)),
         PRODUCTS.name: Change(added=_stored_rows(products, PRODUCTS)),
     }
     sales, sale_changes = _load_sale_records(shop.after(changes), _of_type(parsed, ORDERS), now)
-    verdicts = stack(rows.select("seq", "row_id", "fault") for rows in (customers, products, sales))
-    judged = materialize(stack([verdicts, _strays(parsed)]))
+    decisions = stack(rows.select("seq", "row_id", "fault") for rows in (customers, products, sales))
+    checked = materialize(stack([decisions, _strays(parsed)]))
     return Write(
         {**changes, **sale_changes},
-        outcomes(judged, "loaded", ["row_id"]),
-        rejected(records.join(judged, "seq"), records.columns),
+        outcomes(checked, "loaded", ["row_id"]),
+        rejected(records.join(checked, "seq"), records.columns),
     )
 
 
-def _judge_entries(shop: Shop, parsed: DataFrame, now: Column, table: Table) -> DataFrame:
+def _check_entries(shop: Shop, parsed: DataFrame, now: Column, table: Table) -> DataFrame:
     """The customer or product records as typed rows with `row_id` and `fault`."""
     typed = conform_fields(_of_type(parsed, table), RECORD_FIELDS[table], now).drop("fields")
     rows = materialize(typed.withColumns({"row_id": fresh_id("seq"), "created_at": now}))
@@ -87,19 +87,19 @@ def _load_sale_records(shop: Shop, sales: DataFrame, now: Column) -> tuple[DataF
     )
     headers = with_customer(shop, conform_fields(sales, RECORD_FIELDS[ORDERS], now).drop("fields"))
     fault = F.coalesce("fault", "list_fault", F.when(F.col("customer_id").isNull(), "unknown_customer"))
-    judged = materialize(
+    checked = materialize(
         headers.join(list_faults, "seq", "left").withColumns({"fault": fault, "row_id": fresh_id("seq")})
     )
 
-    order_ids = accepted(judged).select("seq", F.col("row_id").alias("order_id"))
+    order_ids = accepted(checked).select("seq", F.col("row_id").alias("order_id"))
     new_lines = (
         lines.join(order_ids, "seq")
         .join(price_list(shop), "product_name")
         .withColumn(LINES.key, fresh_id("seq", "position", "product_id"))
     )
     new_payments = payments.join(order_ids, "seq").withColumn(PAYMENTS.key, fresh_id("seq", "position"))
-    return judged, {
-        ORDERS.name: Change(added=_stored_rows(judged, ORDERS)),
+    return checked, {
+        ORDERS.name: Change(added=_stored_rows(checked, ORDERS)),
         LINES.name: Change(added=new_lines.select(LINES.columns)),
         PAYMENTS.name: Change(added=new_payments.select(PAYMENTS.columns)),
     }
@@ -125,5 +125,5 @@ def _of_type(parsed: DataFrame, table: Table) -> DataFrame:
     return parsed.where(F.col("type") == RECORD_TYPES[table])
 
 
-def _stored_rows(judged: DataFrame, table: Table) -> DataFrame:
-    return accepted(judged).withColumnRenamed("row_id", table.key).select(table.columns)
+def _stored_rows(checked: DataFrame, table: Table) -> DataFrame:
+    return accepted(checked).withColumnRenamed("row_id", table.key).select(table.columns)

@@ -19,7 +19,7 @@ from ordermill.workflows.workflow import Workflow
 # The fault of a row that is sound itself but belongs to a statement with a faulty row.
 UNDONE = "statement_failed"
 
-Judge = Callable[[Shop, Table, DataFrame], DataFrame]
+KeyCheck = Callable[[Shop, Table, DataFrame], DataFrame]
 
 
 def insert_rows(shop: Shop, requests: DataFrame) -> Write:
@@ -27,11 +27,11 @@ def insert_rows(shop: Shop, requests: DataFrame) -> Write:
 
     A rejected row claims no id or email and is nobody's parent.
     """
-    changes, judged = _load_parents_first(shop, requests, judge_rows)
+    changes, checked = _load_parents_first(shop, requests, check_rows)
     is_known = F.coalesce(F.col("table_name").isin(*TABLES_BY_NAME), F.lit(False))
-    judged = judged.unionByName(requests.where(~is_known).withColumn("fault", F.lit("unknown_table")))
-    returned = judged.select("seq", "table_name", F.coalesce("fault", F.lit("inserted")).alias("outcome"))
-    return Write(changes, returned, rejected(judged, requests.columns))
+    checked = checked.unionByName(requests.where(~is_known).withColumn("fault", F.lit("unknown_table")))
+    returned = checked.select("seq", "table_name", F.coalesce("fault", F.lit("inserted")).alias("outcome"))
+    return Write(changes, returned, rejected(checked, requests.columns))
 
 
 def insert_statements(shop: Shop, requests: DataFrame) -> Write:
@@ -39,13 +39,13 @@ def insert_statements(shop: Shop, requests: DataFrame) -> Write:
 
     A statement must arrive within one batch. Requests for unknown tables are ignored.
     """
-    changes, judged = _load_parents_first(shop, requests, _judge_statements)
+    changes, checked = _load_parents_first(shop, requests, _check_statements)
     statements = (
-        judged.groupBy("statement_id", "table_name")
+        checked.groupBy("statement_id", "table_name")
         .agg(F.count("*").alias("row_count"), F.count_if(F.col("fault") != UNDONE).alias("faulty_rows"))
         .withColumn("committed", F.col("faulty_rows") == 0)
     )
-    return Write(changes, statements, rejected(judged, requests.columns))
+    return Write(changes, statements, rejected(checked, requests.columns))
 
 
 def typed_rows(requests: DataFrame, table: Table) -> DataFrame:
@@ -54,30 +54,30 @@ def typed_rows(requests: DataFrame, table: Table) -> DataFrame:
     return materialize(conform_fields(records, table.fields, now=F.col("requested_at")).drop("fields"))
 
 
-def judge_rows(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
+def check_rows(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
     """Apply the table's key rules to `typed_rows`, each row on its own."""
     return with_key_faults(shop, table, rows, table.unique_columns, table.links)
 
 
-def _judge_statements(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    judged = with_key_faults(shop, table, rows, table.unique_columns, table.links, every_row_claims=True)
-    failed = materialize(judged.dropna(subset=["fault"]).select("statement_id").distinct())
-    flagged = flag_matches(judged, failed, "statement_id", "_failed")
+def _check_statements(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
+    checked = with_key_faults(shop, table, rows, table.unique_columns, table.links, every_row_claims=True)
+    failed = materialize(checked.dropna(subset=["fault"]).select("statement_id").distinct())
+    flagged = flag_matches(checked, failed, "statement_id", "_failed")
     return flagged.withColumn("fault", F.coalesce("fault", F.when(F.col("_failed"), UNDONE)))
 
 
-def _load_parents_first(shop: Shop, requests: DataFrame, judge: Judge) -> tuple[dict[str, Change], DataFrame]:
+def _load_parents_first(shop: Shop, requests: DataFrame, check: KeyCheck) -> tuple[dict[str, Change], DataFrame]:
     """The rows to add to each table, and the requests for known tables with their `fault`."""
     spark = requests.sparkSession
     rows = dict(zip(TABLES, side_by_side(spark, partial(typed_rows, requests), TABLES), strict=True))
     changes: dict[str, Change] = {}
-    verdicts = []
+    decisions = []
     for level in LOAD_LEVELS:
-        judged = side_by_side(spark, lambda table: judge(shop.after(changes), table, rows[table]), level)
-        for table, table_rows in zip(level, judged, strict=True):
+        checked = side_by_side(spark, lambda table: check(shop.after(changes), table, rows[table]), level)
+        for table, table_rows in zip(level, checked, strict=True):
             changes[table.name] = Change(added=accepted(table_rows).select(table.columns))
-            verdicts.append(table_rows.select(*requests.columns, "fault"))
-    return changes, stack(verdicts)
+            decisions.append(table_rows.select(*requests.columns, "fault"))
+    return changes, stack(decisions)
 
 
 INSERT_ROWS = Workflow("insert_rows", INSERT_REQUESTS, insert_rows)

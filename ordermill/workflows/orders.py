@@ -34,18 +34,18 @@ from ordermill.workflows.workflow import Workflow, outcomes
 def place_orders(shop: Shop, requests: DataFrame) -> Write:
     """Place a pending order with one line at list price for each request, by email and product name.
 
-    Header and line are judged together, so a bad quantity leaves no empty order behind. A request may
+    Header and line are checked together, so a bad quantity leaves no empty order behind. A request may
     choose its `order_id`; where that is null, or the column is absent, the order gets a fresh one.
     """
     resolved = with_product(shop, with_customer(shop, requests))
     fault = first_that_applies({"unknown_customer": F.col("customer_id").isNull(), **_line_faults()})
-    judged = materialize(resolved.withColumn("fault", fault))
+    checked = materialize(resolved.withColumn("fault", fault))
     order_id = fresh_id("seq")
     if "order_id" in requests.columns:
-        judged = with_key_faults(shop, ORDERS, judged, unique=["order_id"], links=[])
-        judged = judged.replace("primary_key", "duplicate_order", "fault")
+        checked = with_key_faults(shop, ORDERS, checked, unique=["order_id"], links=[])
+        checked = checked.replace("primary_key", "duplicate_order", "fault")
         order_id = F.coalesce("order_id", order_id)
-    placed = judged.withColumns(
+    placed = checked.withColumns(
         {
             "order_id": order_id,
             "order_date": F.col("requested_at"),
@@ -56,7 +56,7 @@ def place_orders(shop: Shop, requests: DataFrame) -> Write:
     )
     changes = {table.name: Change(added=accepted(placed).select(table.columns)) for table in (ORDERS, LINES)}
     shown = ["order_id", "customer_id", "order_date", "product_id", "quantity", "unit_price"]
-    return Write(changes, outcomes(placed, "placed", shown), rejected(judged, requests.columns))
+    return Write(changes, outcomes(placed, "placed", shown), rejected(checked, requests.columns))
 
 
 def add_items_to_latest_order(shop: Shop, requests: DataFrame) -> Write:
@@ -69,9 +69,9 @@ def add_items_to_latest_order(shop: Shop, requests: DataFrame) -> Write:
             **_line_faults(),
         }
     )
-    judged = materialize(resolved.select(*requests.columns, "target_id", fault.alias("fault")))
+    checked = materialize(resolved.select(*requests.columns, "target_id", fault.alias("fault")))
     lines = (
-        accepted(judged)
+        accepted(checked)
         .join(price_list(shop), "product_name")
         .withColumns({"order_item_id": fresh_id("seq", "product_id"), "order_id": F.col("target_id")})
     )
@@ -79,7 +79,7 @@ def add_items_to_latest_order(shop: Shop, requests: DataFrame) -> Write:
     return Write(
         {LINES.name: Change(added=lines.select(LINES.columns))},
         lines.select("seq", "product_id", *shown),
-        rejected(judged, requests.columns),
+        rejected(checked, requests.columns),
     )
 
 

@@ -61,8 +61,8 @@ def _has_bad_amount() -> Column:
 def _pay_targets(requests: DataFrame, resolved: DataFrame, faults: Mapping[str, Column]) -> Write:
     """Pay the order `target_id` of each `resolved` request to which none of `faults` applies."""
     fault = first_that_applies(faults).alias("fault")
-    judged = materialize(resolved.select(*requests.columns, "target_id", fault))
-    payments = judged.withColumns(
+    checked = materialize(resolved.select(*requests.columns, "target_id", fault))
+    payments = checked.withColumns(
         {
             "payment_id": fresh_id("seq"),
             "order_id": F.col("target_id"),
@@ -74,7 +74,7 @@ def _pay_targets(requests: DataFrame, resolved: DataFrame, faults: Mapping[str,
     return Write(
         {PAYMENTS.name: Change(added=accepted(payments).select(PAYMENTS.columns))},
         outcomes(payments, "recorded", PAYMENTS.columns),
-        rejected(judged, requests.columns),
+        rejected(checked, requests.columns),
     )
 
 

@@ -7,19 +7,19 @@ from ordermill.operators import writes
 from ordermill.operators.writes import Write, accepted, rejected
 from ordermill.schema import DELETE_REQUESTS, INSERT_REQUESTS, PRODUCTS
 from ordermill.shop import Change, Shop
-from ordermill.workflows.inserts import judge_rows, typed_rows
+from ordermill.workflows.inserts import check_rows, typed_rows
 from ordermill.workflows.targets import delete_outcomes, targets_of
 from ordermill.workflows.workflow import Workflow, outcomes
 
 
 def add_products(shop: Shop, requests: DataFrame) -> Write:
     """Add products from JSON bodies. Returns per request whether it was `added`, and the row as written."""
-    judged = judge_rows(shop, PRODUCTS, typed_rows(requests, PRODUCTS))
-    returned = outcomes(judged, "added", PRODUCTS.columns).select(
+    checked = check_rows(shop, PRODUCTS, typed_rows(requests, PRODUCTS))
+    returned = outcomes(checked, "added", PRODUCTS.columns).select(
         "seq", (F.col("outcome") == "added").alias("added"), *PRODUCTS.columns
     )
-    change = Change(added=accepted(judged).select(PRODUCTS.columns))
-    return Write({PRODUCTS.name: change}, returned, rejected(judged, requests.columns))
+    change = Change(added=accepted(checked).select(PRODUCTS.columns))
+    return Write({PRODUCTS.name: change}, returned, rejected(checked, requests.columns))
 
 
 def delete_products(shop: Shop, requests: DataFrame) -> Write:

@@ -26,6 +26,7 @@ class Workflow:
         write: computes the effect of a batch in which each `seq` occurs once.
         takes: column values that a request must have to belong to this workflow.
         last_wins_per: the column by which later requests overwrite earlier ones, if they do.
+        validate: a last check of the written tables, which raises to keep them from being published.
     """
 
     name: str
@@ -33,12 +34,16 @@ class Workflow:
     write: Callable[[Shop, DataFrame], Write]
     takes: Mapping[str, str] = field(default_factory=dict)
     last_wins_per: str | None = None
+    validate: Callable[[Shop], None] | None = None
 
     def run(self, store: Store, feed: DataFrame) -> Version:
         """Apply the feed's new requests, if there are any, and return the store's latest version."""
-        version = store.latest()
-        changes = self.changes(version, feed)
-        return version.commit(changes) if changes else version
+
+        def apply(version: Version) -> Version:
+            changes = self.changes(version, feed)
+            return version.commit(changes, validate=self.validate) if changes else version
+
+        return store.advance(apply)
 
     def changes(self, version: Version, feed: DataFrame) -> dict[str, Change]:
         """What `run` commits on top of `version`."""
@@ -84,10 +89,10 @@ class Workflow:
         return f"{self.name}_{role}"
 
 
-def outcomes(judged: DataFrame, success: str, columns: Sequence[str] = ()) -> DataFrame:
+def outcomes(checked: DataFrame, success: str, columns: Sequence[str] = ()) -> DataFrame:
     """Per request its `seq` and `outcome`, which is its fault or `success`, and `columns` if it succeeded."""
     succeeded = F.col("fault").isNull()
-    return judged.select(
+    return checked.select(
         "seq",
         F.coalesce("fault", F.lit(success)).alias("outcome"),
         *[F.when(succeeded, F.col(column)).alias(column) for column in columns],

@@ -29,6 +29,9 @@ TEXTS = [
 STATUSES = ["PENDING", "PENDING", "IN_PRODUCTION", "SHIPPED", "SHIPPED", "CANCELLED", "pending", "PENDING ", ""]
 PHONES = [None, "", "n/a", "000-0000-000", "555-0100", "(555) 0100", "555 01 01", "5550101", "٥٥٥٠١٠١", "12345"]
 PRICES = ["0.00", "0.01", "3.33", "10.00", "10.00", "99999999.99"]
+AMOUNTS = ["10.00", "3.33", "0.01", "99999999.99"]
+METHODS = ["card", "Card ", "CARD", "cash", "", "ALL"]
+PEOPLE = ["Marguerite Vandersloot", " marguerite vandersloot", "Marguerite Vandersloo", "Al", "", "😀😀😀"]
 VALID_SPECS = [
     *[None, "{}", "[]", "null", "7", '"event_type"', '[{"event_type":"pet"}]', '{"event_type":7}'],
     *['{"event_type":" Wedding "}', '{"event_type":"pet","a.b":[1],"rush":true}', '{"event_type":""}'],
@@ -83,45 +86,42 @@ class AwkwardData:
         return {**self.stored_tables(), **self.feeds()}
 
     def stored_tables(self):
-        pick, hot = self.pick, self.hot
-        customer_ids, product_ids = self.ids["customer_id"][:40], self.ids["product_id"][:50]
         dates = {order_id: self.moment() for order_id in self.ids["order_id"][:200]}
-        people = ["Marguerite Vandersloot", " marguerite vandersloot", "Marguerite Vandersloo", "Al", "", "😀😀😀"]
-        lines = [
-            line(f"l{n:03}", "o000", hot(product_ids[:40]), pick([1, 2**31 - 1]), pick(PRICES), **self.looks())
-            for n in range(220)
-        ]
-        lines += [
-            line(f"l{n:03}", pick(list(dates)[:120]), hot(product_ids[:12]), pick([1, 3]), pick(PRICES[:5]), **self.looks())
-            for n in range(220, 540)
-        ]
-        lines += [
-            line(f"l{n + 420:03}", f"o{n:03}", "p00", 1, pick(PRICES), custom_text=pick([None, ""]))
-            for n in range(120, 180)
-        ]
-        paid = [hot(list(dates)) for _ in range(300)]
         return {
-            schema.CUSTOMERS: [
-                customer(each, hot(people), email, pick([pick(PHONES), None]), self.moment())
-                for each, email in zip(customer_ids, self.emails, strict=False)
-            ],
-            schema.PRODUCTS: [
-                product(each, pick(self.names[:14]), pick(PRICES), hot(["oak", " Oak", "slate"]), pick([True, False]))
-                | {"created_at": self.moment() - timedelta(days=900)}
-                for each in product_ids
-            ],
-            schema.ORDERS: [
-                order(each, hot(customer_ids[:30]), date, "PENDING" if each == "o000" else pick(STATUSES), pick(TEXTS))
-                for each, date in dates.items()
-            ],
-            schema.LINES: lines,
-            schema.PAYMENTS: [
-                payment(f"y{n:03}", each, hot(PRICES[:0:-1][1:] + PRICES[-1:]), dates[each] + pick(DELAYS) + pick(NUDGES))
-                | {"method": hot(["card", "Card ", "CARD", "cash", "", "ALL"])}
-                for n, each in enumerate(paid)
-            ],
+            schema.CUSTOMERS: list(map(self.customer, self.ids["customer_id"][:40], self.emails)),
+            schema.PRODUCTS: list(map(self.product, self.ids["product_id"][:50])),
+            schema.ORDERS: list(map(self.order, dates, dates.values())),
+            schema.LINES: list(map(self.line, range(600))),
+            schema.PAYMENTS: [self.payment(number, dates) for number in range(300)],
         }
 
+    def customer(self, customer_id, email):
+        return customer(customer_id, self.hot(PEOPLE), email, self.hot(PHONES), self.moment())
+
+    def product(self, product_id):
+        name, material = self.pick(self.names[:14]), self.hot(["oak", " Oak", "slate"])
+        row = product(product_id, name, self.pick(PRICES), material, self.pick([True, False]))
+        return row | {"created_at": self.moment() - timedelta(days=900)}
+
+    def order(self, order_id, date):
+        status = "PENDING" if order_id == "o000" else self.pick(STATUSES)
+        return order(order_id, self.hot(self.ids["customer_id"][:30]), date, status, self.pick(TEXTS))
+
+    def line(self, number):
+        """A line of the one huge order, of an ordinary one, or of the many one-line orders that look alike."""
+        pick, line_id, products = self.pick, f"l{number:03}", self.ids["product_id"]
+        if number < 220:
+            return line(line_id, "o000", self.hot(products[:40]), pick([1, 2**31 - 1]), pick(PRICES), **self.looks())
+        if number < 540:
+            order_id = pick(self.ids["order_id"][:120])
+            return line(line_id, order_id, self.hot(products[:12]), pick([1, 3]), pick(PRICES[:5]), **self.looks())
+        return line(line_id, f"o{number - 420}", "p00", 1, pick(PRICES), custom_text=pick([None, ""]))
+
+    def payment(self, number, order_dates):
+        order_id = self.hot(list(order_dates))
+        paid_at = order_dates[order_id] + self.pick(DELAYS) + self.pick(NUDGES)
+        return payment(f"y{number:03}", order_id, self.hot(AMOUNTS), paid_at, self.hot(METHODS))
+
     def looks(self, specs=VALID_SPECS):
         texts = {column: self.hot(TEXTS) for column in ("custom_text", "font", "color")}
         return {**texts, "specs": self.pick(specs)}

@@ -144,7 +144,8 @@ class Database:
         if fault or self.find(ORDERS, "order_id", request["order_id"]):
             return None, fault or "duplicate_order"
         product = min(self.find(PRODUCTS, "name", request["product_name"]), key=lambda row: row["product_id"])
-        order = self.add(ORDERS, {**request, **customers[0], "order_date": request["requested_at"], "status": "PENDING"})
+        header = {"order_date": request["requested_at"], "status": "PENDING"}
+        order = self.add(ORDERS, {**request, **customers[0], **header})
         return order | self.add(LINES, {**request, **order, **product, "unit_price": product["base_price"]}), None
 
     def load(self, records, now):

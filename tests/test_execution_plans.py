@@ -10,6 +10,7 @@ from ordermill import read_shop
 from ordermill.functions.times import utc
 from ordermill.operators.keyed import join_summary, restricted_to
 from ordermill.plans import publishing
+from ordermill.plans.queries import bucketed_order_balances
 from ordermill.presets import WALK_IN_EMAIL
 from ordermill.reports import queries
 from ordermill.schema import ORDERS
@@ -63,6 +64,10 @@ def test_balances_shuffle_each_table_once(spark, tables, final_plan):
     assert final_plan(queries.order_balances(spark, tables)).count("Exchange") == 3
 
 
+def test_balances_over_bucketed_tables_shuffle_nothing(spark, tables, final_plan):
+    assert "Exchange" not in final_plan(bucketed_order_balances(spark, tables))
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, final_plan):
     rows = spark.range(0, 300_000, numPartitions=8).withColumn("key", F.greatest(F.hash("id"), F.lit(0)))
     summary = rows.groupBy("key").agg(F.min("id").alias("first"))

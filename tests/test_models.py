@@ -12,10 +12,11 @@ from ordermill import read_shop
 from ordermill.functions import times
 from ordermill.functions.times import utc
 from ordermill.models import customers, forecasts, occasions, orders, outliers, queries, recommendations
-from ordermill.models.runs import EVALUATION, PREDICTIONS, NothingToLearn, score
+from ordermill.models.runs import EVALUATION, PREDICTIONS, score
 from ordermill.presets import SNAPSHOT_AT
 from ordermill.schema import LINES, ORDERS, PAYMENTS
-from tests.support import NOW, line, order, payment, read_records, small_shop, tuples_of
+from ordermill.sources.tables import table_path
+from tests.support import NOW, SMALL_SHOP, line, order, payment, read_records, small_shop, tuples_of, write_records
 
 NEW_YEAR = utc("2025-01-01")
 
@@ -39,11 +40,16 @@ def area_under_roc(outcome, probability):
     return (probability.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def assert_unmoved(run, shop, altered_shop, key, column):
-    """The model predicts the same for every key, whichever of the two shops it is given."""
-    first, second = (run(each).read(PREDICTIONS).toPandas().set_index(key)[column] for each in (shop, altered_shop))
-    assert len(first) > 0
-    pd.testing.assert_series_equal(first.sort_index(), second.sort_index(), rtol=1e-6)
+@pytest.fixture
+def assert_unmoved(store):
+    """Checks that a model with its cut-off at NEW_YEAR predicts the same for every key from two shops."""
+
+    def check(model, shops, key, column, cutoff=NEW_YEAR):
+        first, second = (outputs(model(shop, cutoff, store))[0].set_index(key)[column] for shop in shops)
+        assert len(first) > 0
+        pd.testing.assert_series_equal(first.sort_index(), second.sort_index(), rtol=1e-6)
+
+    return check
 
 
 def test_cancellation_accuracy(large_shop, store):
@@ -54,12 +60,14 @@ def test_cancellation_accuracy(large_shop, store):
     assert pytest.approx(area_under_roc(rows.cancelled, rows.probability)) == evaluation.area_under_roc > 0.7
 
 
-def test_cancellation_ignores_outcomes_and_later_payments(shop, store):
+def test_cancellation_ignores_outcomes_and_later_payments(shop, assert_unmoved):
     flipped = F.when(F.col("status") == "SHIPPED", "CANCELLED").when(F.col("status") == "CANCELLED", "SHIPPED")
     status = F.coalesce(F.when(F.col("order_date") >= NEW_YEAR, flipped), "status")
     early = shop.payments.join(shop.orders, "order_id").where(F.col("paid_at") <= F.col("order_date") + times.hours(1))
-    altered = shop.replacing({ORDERS: shop.orders.withColumn("status", status), PAYMENTS: early.select(PAYMENTS.columns)})
-    assert_unmoved(lambda each: orders.predict_cancellation(each, NEW_YEAR, store), shop, altered, "order_id", "probability")
+    altered = shop.replacing(
+        {ORDERS: shop.orders.withColumn("status", status), PAYMENTS: early.select(PAYMENTS.columns)}
+    )
+    assert_unmoved(orders.predict_cancellation, (shop, altered), "order_id", "probability")
 
 
 def test_days_to_settle_accuracy(large_shop, store):
@@ -69,14 +77,12 @@ def test_days_to_settle_accuracy(large_shop, store):
     assert evaluation.mean_absolute_error < 0.8 * evaluation.error_of_training_median
 
 
-def test_days_to_settle_ignores_later_payments(shop, store):
+def test_days_to_settle_ignores_later_payments(shop, assert_unmoved):
     summer = utc("2025-06-01")
     shop = shop.replacing({ORDERS: shop.orders.where(F.col("order_date") < summer - timedelta(hours=1))})
     delay = times.days(F.when(F.col("paid_at") > summer, 40).otherwise(0))
     altered = shop.replacing({PAYMENTS: shop.payments.withColumn("paid_at", F.col("paid_at") + delay)})
-    assert_unmoved(
-        lambda each: orders.predict_days_to_settle(each, NEW_YEAR, store), shop, altered, "order_id", "predicted_days"
-    )
+    assert_unmoved(orders.predict_days_to_settle, (shop, altered), "order_id", "predicted_days")
 
 
 def test_repeat_purchase_accuracy(large_shop, data_root, store):
@@ -89,11 +95,9 @@ def test_repeat_purchase_accuracy(large_shop, data_root, store):
     assert pytest.approx(area_under_roc(rows.ordered_again, rows.probability)) == evaluation.area_under_roc > 0.75
 
 
-def test_repeat_purchase_ignores_later_orders(shop, store):
+def test_repeat_purchase_ignores_later_orders(shop, assert_unmoved):
     altered = shop.replacing({ORDERS: shop.orders.where(F.col("order_date") < NEW_YEAR)})
-    assert_unmoved(
-        lambda each: customers.predict_repeat_purchase(each, NEW_YEAR, store), shop, altered, "customer_id", "probability"
-    )
+    assert_unmoved(customers.predict_repeat_purchase, (shop, altered), "customer_id", "probability")
 
 
 def test_segments_are_tight_and_the_saved_model_assigns_new_customers(spark, large_shop, store):
@@ -104,7 +108,8 @@ def test_segments_are_tight_and_the_saved_model_assigns_new_customers(spark, lar
     assert set(rows.segment) == {0, 1, 2, 3, 4}
     assert pytest.approx(unexplained) == evaluation.unexplained_variance < 0.35
     newcomers = spark.createDataFrame(rows.head(20).rename(columns={"segment": "expected"}))
-    assert all(got == expected for got, expected in tuples_of(score(evaluation.model_path, newcomers), "segment", "expected"))
+    assigned = score(evaluation.model_path, newcomers).toPandas()
+    assert list(assigned.segment) == list(assigned.expected)
 
 
 def test_occasion_accuracy(large_shop, store):
@@ -114,13 +119,11 @@ def test_occasion_accuracy(large_shop, store):
     assert pytest.approx((labelled.label == labelled.predicted).mean()) == evaluation.accuracy > 0.8
 
 
-def test_occasions_ignore_the_specs_of_scored_lines(shop, store):
+def test_occasions_ignore_the_specs_of_scored_lines(shop, assert_unmoved):
     dated = shop.lines.join(shop.orders, "order_id")
     blanked = dated.withColumn("specs", F.when(F.col("order_date") < NEW_YEAR, F.col("specs")))
     altered = shop.replacing({LINES: blanked.select(LINES.columns)})
-    assert_unmoved(
-        lambda each: occasions.classify_event_type(each, NEW_YEAR, store), shop, altered, "order_item_id", "predicted"
-    )
+    assert_unmoved(occasions.classify_event_type, (shop, altered), "order_item_id", "predicted")
 
 
 def test_revenue_forecast_beats_the_recent_mean(large_shop, data_root, store):
@@ -149,15 +152,16 @@ def test_demand_forecast_beats_both_baselines(large_shop, store):
     ("forecast", "key"),
     [(forecasts.forecast_daily_revenue, "day"), (forecasts.forecast_product_demand, ["product_id", "week_start"])],
 )
-def test_forecasts_ignore_the_future(shop, store, forecast, key):
+def test_forecasts_ignore_the_future(shop, assert_unmoved, forecast, key):
     past = {ORDERS: shop.orders.where("year(order_date) < 2025"), PAYMENTS: shop.payments.where("year(paid_at) < 2025")}
-    assert_unmoved(lambda each: forecast(each, NEW_YEAR.date(), store), shop, shop.replacing(past), key, "forecast")
+    assert_unmoved(forecast, (shop, shop.replacing(past)), key, "forecast", NEW_YEAR.date())
 
 
 def test_recommendations_beat_popularity(large_shop, store):
     rows, evaluation = outputs(recommendations.recommend_products(large_shop, utc("2025-05-01"), store))
     sold = large_shop.lines.join(large_shop.orders, "order_id")
-    owned, later = (set(tuples_of(sold.where(f"order_date {op} '2025-05-01'"), "customer_id", "product_id")) for op in ("<", ">="))
+    owned = set(tuples_of(sold.where("order_date < '2025-05-01'"), "customer_id", "product_id"))
+    later = set(tuples_of(sold.where("order_date >= '2025-05-01'"), "customer_id", "product_id"))
     recommended = set(zip(rows.customer_id, rows.product_id, strict=True))
     assert len(recommended) == len(rows) == 10 * len({customer_id for customer_id, _ in owned})
     assert not recommended & owned
@@ -186,27 +190,35 @@ def test_planted_mistakes_rank_first_with_their_reason(spark):
     assert {row[1:] for row in ranking[:3]} == {(key, key) for key in ("quantity", "price", "overpayment")}
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        *[queries.forecast_daily_revenue, queries.forecast_product_demand, queries.predict_cancellation],
-        *[queries.predict_days_to_settle, queries.predict_repeat_purchase, queries.segment_customers],
-        *[queries.classify_event_type, queries.recommend_products, queries.unusual_orders],
-    ],
-)
-def test_awkward_data_gives_finite_predictions(spark, awkward_dir, query):
-    rows = query(spark, awkward_dir).drop("label", "reason").toPandas()
-    assert len(rows) > 0 and rows.notna().to_numpy().all()
+ALL_MODELS = [
+    *[queries.forecast_daily_revenue, queries.forecast_product_demand, queries.predict_cancellation],
+    *[queries.predict_days_to_settle, queries.predict_repeat_purchase, queries.segment_customers],
+    *[queries.classify_event_type, queries.recommend_products, queries.unusual_orders],
+]
+
+
+def assert_finite(predictions):
+    rows = predictions.drop("label", "reason").toPandas()
+    assert rows.notna().to_numpy().all()
     assert np.isfinite(rows.select_dtypes("float").to_numpy()).all()
 
 
-@pytest.mark.parametrize(
-    "model",
-    [
-        *[orders.predict_cancellation, orders.predict_days_to_settle, occasions.classify_event_type],
-        *[customers.predict_repeat_purchase, customers.segment_customers],
-    ],
-)
-def test_a_cut_off_before_all_data_is_refused(spark, store, model):
-    with pytest.raises(NothingToLearn):
-        model(small_shop(spark), NEW_YEAR, store)
+@pytest.mark.parametrize("query", ALL_MODELS)
+def test_awkward_data_gives_finite_predictions(spark, awkward_dir, query):
+    predictions = query(spark, awkward_dir)
+    assert not predictions.isEmpty()
+    assert_finite(predictions)
+
+
+@pytest.mark.parametrize("days", [["2025-10-05"], ["2024-03-01", "2025-10-05"]], ids=["no history", "one example"])
+@pytest.mark.parametrize("query", ALL_MODELS)
+def test_a_young_shop_still_gets_predictions(spark, tmp_path, query, days):
+    tables = {
+        **SMALL_SHOP,
+        ORDERS: [order(day, order_date=utc(day), status="SHIPPED") for day in days],
+        LINES: [line(day, day, "p1", 1, "5.00", specs='{"event_type": "pet"}') for day in days],
+        PAYMENTS: [payment(day, day, "5.00", utc(day) + timedelta(days=3)) for day in days],
+    }
+    for table, records in tables.items():
+        write_records(table_path(tmp_path, table), table, records)
+    assert_finite(query(spark, str(tmp_path)))

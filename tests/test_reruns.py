@@ -111,7 +111,8 @@ def test_summaries_follow_payments_without_the_lines_or_stored_payments(spark, s
     saved = summaries.save_monthly_revenue(store)
     lost = {t.name: replace(saved.tables[t.name], paths=["/no/such/folder"]) for t in (schema.LINES, schema.PAYMENTS)}
     before = saved.publish(lost)
-    backdated = [dict(kind="order", order_id="o3", amount="5", paid_at=utc(day)) for day in ("2025-09-02", "2024-01-09")]
+    days = utc("2025-09-02"), utc("2024-01-09")
+    backdated = [dict(kind="order", order_id="o3", amount="5", paid_at=day) for day in days]
     requests = feed(spark, schema.PAYMENT_REQUESTS, *backdated)
 
     after = summaries.record_and_refresh(store, requests)
@@ -136,6 +137,14 @@ def test_reports_and_exports_are_replaced_by_a_rerun(spark, store, tmp_path):
     assert {file.split("/")[-2] for file in exported.inputFiles()} == {"year_month=2025-09", "year_month=2025-10"}
 
 
+def test_an_oversized_order_continues_in_further_documents(spark):
+    shop = small_shop(spark, payments=[payment("y0", "o1", "1.00")])
+    whole, parted = documents.order_documents(shop), documents.order_documents(shop, most_entries=3)
+    contents = ("order_id", "part", "lines.order_item_id", "payments.payment_id")
+    assert sorted(tuples_of(parted, *contents))[:2] == [("o1", 1, ["l1", "l2"], ["y0"]), ("o1", 2, [], ["y1"])]
+    assert sorted(tuples_of(documents.document_digest(parted))) == sorted(tuples_of(documents.document_digest(whole)))
+
+
 def test_publishing_reports_violations_or_refuses_them(spark, store):
     shop = small_shop(spark, payments=[payment("y4", "gone", "1.00")])
     with pytest.raises(RuleViolation, match="y4"):

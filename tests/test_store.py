@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ordermill import Change, Store
 from ordermill.functions.times import utc
+from ordermill.operators.constraints import RuleViolation, require_parents
 from ordermill.schema import LINES, PAYMENTS, TABLES
 from ordermill.sources import csv_dump, scratch
 from ordermill.sources.store import ConcurrentWrite, Rewrite
-from ordermill.sources.tables import SchemaMismatch, literal_rows, read_verified_table, table_path
+from ordermill.sources.tables import SchemaMismatch, read_verified_table, table_path
 from ordermill.sources.views import run_sql
 from tests.support import assert_same, line, order, records_of, small_shop, tuples_of, values_of
 
@@ -42,6 +43,21 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert store.latest().read("ids").count() == 1
 
 
+def test_a_writer_that_lost_the_race_tries_again_on_the_new_version(spark, store):
+    def append_after_a_rival(version):
+        if version.number == 0:
+            version.commit({"ids": Change(spark.range(1))})
+        return version.commit({"ids": Change(spark.range(1, 2))})
+
+    assert values_of(store.advance(append_after_a_rival).read("ids"), "id") == [0, 1]
+
+
+def test_a_version_that_fails_validation_is_not_published(spark, store):
+    with pytest.raises(RuleViolation):
+        store.latest().commit({LINES.name: Change(small_shop(spark).lines)}, validate=require_parents)
+    assert store.latest().number == 0
+
+
 def test_an_edit_rewrites_only_the_files_it_touches(spark, tmp_path):
     store = Store(spark, str(tmp_path / "a store at 100%"))
     before = store.latest().commit({"ids": Rewrite(spark.range(0, 40, numPartitions=4))})
@@ -74,7 +90,7 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
 
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", "NULL", "\\N", " a ", "a\r\nb", "\r", "\n", '"', '""', '"a"b', "\\", '\\"', "a,b", "\t"]
-    texts += ["#x", "﻿a", "\x00", 'a\x00"b', "é😀", " ", "x" * 100_000]
+    texts += ["#x", "\ufeffa", "\x00", 'a\x00"b', "é😀", "\u2028", "x" * 100_000]
     lines = [line(f"t{n}", "o1", "p1", 1, "0.10", custom_text=text, specs=text) for n, text in enumerate(texts)]
     moment = utc("2025-03-09 02:30:00.000001")
     orders = [order(text, order_date=moment, status=text, notes=text) for text in texts[1:]]

@@ -60,6 +60,18 @@ def test_a_stop_around_the_commit_neither_loses_nor_repeats(spark, store, tmp_pa
     assert tuples_of(version.read("payment_stream_rejected"), "seq", "reason") == [(2, "unknown_order")]
 
 
+def test_two_streams_share_a_store(spark, store, tmp_path):
+    fill(store, small_shop(spark))
+    orders, payments = Inbox(spark, tmp_path, schema.ORDER_REQUESTS), Inbox(spark, tmp_path, schema.PAYMENT_REQUESTS)
+    orders.deliver(request(1, kind="new", email="idle@post.example", product_name="Sundial", quantity=1))
+    payments.deliver(request(1, kind="order", order_id="o3", amount="7"))
+    jobs = [writes.order_stream(orders.stream), writes.payment_stream(payments.stream)]
+    for query in [job.start(store) for job in jobs]:
+        query.awaitTermination()
+    shop = store.latest().shop
+    assert (shop.orders.count(), shop.lines.count(), shop.payments.count()) == (4, 5, 4)
+
+
 def test_a_late_customer_request_moves_only_the_creation_time(spark, store, tmp_path):
     fill(store, small_shop(spark))
     inbox = Inbox(spark, tmp_path, schema.CUSTOMER_REQUESTS)
