@@ -7,69 +7,28 @@ from datetime import UTC, datetime
 from decimal import Decimal, InvalidOperation
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.times import utc
+from ordermill.mining.registry import MINING_JOBS
+from ordermill.models.registry import MODELS
 from ordermill.operators.constraints import RuleViolation, audit, require_none
 from ordermill.plans import documents, lifecycle, maintenance, publishing, reporting
-from ordermill.schema import (
-    CUSTOMER_REQUESTS,
-    DELETE_REQUESTS,
-    IMPORT_RECORDS,
-    LINES,
-    ORDER_REQUESTS,
-    ORDERS,
-    PAYMENT_REQUESTS,
-    PAYMENTS,
-    STATUS_REQUESTS,
-    TABLES,
-)
+from ordermill.reports.registry import DATED_REPORTS, REPORTS
+from ordermill.schema import DELETE_REQUESTS, IMPORT_RECORDS
 from ordermill.session import build_session
 from ordermill.shop import Shop
 from ordermill.sources import csv_dump
 from ordermill.sources.store import ConcurrentWrite, Store, Version
 from ordermill.sources.tables import SchemaMismatch, literal_rows, read_verified_table, table_path
 from ordermill.sources.views import run_sql
-from ordermill.streaming import boards, reminders, visits, writes
 from ordermill.streaming.files import file_stream
-from ordermill.workflows import customers, inserts, orders, payments, products
+from ordermill.streaming.registry import STREAMS
 from ordermill.workflows.imports import sales_import
+from ordermill.workflows.registry import WORKFLOWS
 
 logger = logging.getLogger(__name__)
 
-WORKFLOWS = {
-    workflow.name: workflow
-    for workflow in (
-        customers.UPSERT_CUSTOMERS,
-        customers.DELETE_CUSTOMERS,
-        customers.PURGE_CUSTOMERS,
-        products.ADD_PRODUCTS,
-        products.DELETE_PRODUCTS,
-        products.DELETE_UNUSED_PRODUCTS,
-        orders.PLACE_ORDERS,
-        orders.ADD_ITEMS_TO_LATEST_ORDER,
-        orders.SET_ORDER_STATUS,
-        orders.DELETE_ORDERS,
-        payments.RECORD_PAYMENTS,
-        payments.PAY_LATEST_ORDER,
-        inserts.INSERT_ROWS,
-        inserts.INSERT_STATEMENTS,
-    )
-}
-
-# Each entry builds its job from the store's tables and a function that opens a table or feed as a stream.
-STREAMS = {
-    writes.CUSTOMER_STREAM: lambda _, stream: writes.customer_stream(stream(CUSTOMER_REQUESTS)),
-    writes.ORDER_STREAM: lambda _, stream: writes.order_stream(stream(ORDER_REQUESTS)),
-    writes.PAYMENT_STREAM: lambda _, stream: writes.payment_stream(stream(PAYMENT_REQUESTS)),
-    boards.LIVE_REVENUE: lambda _, stream: boards.live_revenue(stream(PAYMENTS)),
-    boards.LIVE_DEMAND: lambda shop, stream: boards.live_demand(shop, stream(ORDER_REQUESTS)),
-    boards.LIVE_BACKLOG: lambda shop, stream: boards.live_backlog(shop, stream(LINES), stream(PAYMENTS)),
-    boards.STATUS_BOARD: lambda shop, stream: boards.status_board(shop, stream(STATUS_REQUESTS)),
-    visits.VISITS: lambda _, stream: visits.live_visits(stream(ORDER_REQUESTS)),
-    reminders.REMINDERS: lambda _, stream: reminders.live_reminders(stream(ORDERS), stream(PAYMENTS)),
-}
-
 FOLDER_OPTIONS = {
     "store": "folder of the versioned store; commands that only read also take a plain data folder",
     "input": "folder to read from",
@@ -142,9 +101,19 @@ def _stream(spark: SparkSession, args: Namespace) -> Version:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> Version:
-    """Write the five tables anew in their lookup layout, merging the files of many small writes."""
-    version = _existing_store(spark, args).latest()
-    return version.commit(publishing.laid_out(version.shop, TABLES))
+    """Write every table of a store anew, merging the files of many small writes."""
+    return publishing.compact(_existing_store(spark, args))
+
+
+def _analyze(spark: SparkSession, args: Namespace) -> None:
+    """Run one report or mining job, and write its result as Parquet or show its first rows."""
+    dated = {name: partial(report, as_of=args.as_of) for name, report in DATED_REPORTS.items()}
+    _deliver({**REPORTS, **dated, **MINING_JOBS}[args.name](_shop(spark, args)), args.output)
+
+
+def _model(spark: SparkSession, args: Namespace) -> Version:
+    """Learn a model from the data before the clock, and publish its predictions and their evaluation."""
+    return MODELS[args.name](_shop(spark, args), args.as_of, Store(spark, args.output))
 
 
 def _report(spark: SparkSession, args: Namespace) -> Version:
@@ -174,9 +143,12 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a query over the five tables, and write its result as Parquet or show its first rows."""
-    result = run_sql(spark, _shop(spark, args), args.statement, dict(args.values))
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(run_sql(spark, _shop(spark, args), args.statement, dict(args.values)), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
@@ -228,6 +200,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'; default: catch up and end")
     command("compact", _compact, "store")
+    analyze = command("analyze", _analyze, "store", clock=True)
+    analyze.add_argument("name", choices=[*REPORTS, *DATED_REPORTS, *MINING_JOBS])
+    analyze.add_argument("--output", help=FOLDER_OPTIONS["output"])
+    command("model", _model, "store", "output", clock=True).add_argument("name", choices=MODELS)
     command("report", _report, "store", "output", clock=True)
     command("export", _export, "store", "output")
     command("dump", _dump, "store", "output")

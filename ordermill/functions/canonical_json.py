@@ -2,6 +2,7 @@
 
 import json
 import re
+import sys
 from decimal import Decimal
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ _BEYOND_VARIANT = "|".join(
 # A number whose exponent has more digits than this keeps its spelling: written out, it fills megabytes.
 _LONGEST_EXPONENT = 5
 
+# Enough to render the 1,000 levels of nesting that Spark's parser accepts.
+_STACK_FRAMES = 3000
+
 
 def canonical_json(text: Column) -> Column:
     """The canonical form of a JSON text; null if the text is null or not valid JSON.
@@ -58,6 +62,7 @@ def _canonical_in_python(valid_text: Column) -> Column:
 
     @F.arrow_udf("string")
     def canonical_texts(texts: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), _STACK_FRAMES))
         return pa.array([text and canonical(text) for text in texts.to_pylist()], pa.string())
 
     return canonical_texts(valid_text)

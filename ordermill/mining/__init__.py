@@ -1 +1 @@
-"""Structure that the tables do not state: accounts of one person, and products that belong together."""
+"""Structure that the tables do not state: accounts of one person, products that go together, odd orders."""

@@ -7,7 +7,6 @@ kept apart and handled by methods that suit each job.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -111,53 +110,3 @@ def bought_together(baskets: Baskets, at_least: int = 3) -> DataFrame:
             (together * float(baskets.count) / F.col("baskets_a") / F.col("baskets_b")).alias("lift"),
         )
     )
-
-
-def frequent_bundles(baskets: Baskets, largest: int = 4, one_in: int = 2000, at_least: int = 3) -> DataFrame:
-    """Sets of two to `largest` products found in one of every `one_in` baskets, and in `at_least` of them.
-
-    Bundles grow one product at a time. Each occurrence of a bundle carries the `rest` of its basket,
-    cut down to the products with which the bundle is frequent. Even a bulk order therefore only ever
-    holds frequent products and yields frequent bundles, never all its subsets.
-    """
-    is_frequent = F.col("order_count") >= max(at_least, math.ceil(baskets.count / one_in))
-    frequent = materialize(baskets.product_counts().toDF("product_id", "order_count").where(is_frequent))
-    bulk = baskets.bulk.join(frequent, "product_id", "left_semi").groupBy("order_id")
-    contents = baskets.ordinary.union(bulk.agg(F.sort_array(F.collect_list("product_id"))).drop("order_id"))
-    occurrences = contents.groupBy(F.col("products").alias("rest")).agg(F.count("*").alias("orders"))
-    no_products = F.array().cast("array<string>")
-    occurrences, frequent = (rows.withColumn("bundle", no_products) for rows in (occurrences, frequent))
-
-    found = []
-    for _ in range(largest - 1):
-        occurrences = materialize(_extended(occurrences, frequent))
-        frequent = materialize(
-            occurrences.select("bundle", "orders", F.explode("rest").alias("product_id"))
-            .groupBy("bundle", "product_id")
-            .agg(F.sum("orders").alias("order_count"))
-            .where(is_frequent)
-        )
-        found.append(frequent)
-    bundle = F.array_append("bundle", F.col("product_id"))
-    return stack(found).select(
-        F.array_join(bundle, ",").alias("bundle"),
-        F.size(bundle).alias("bundle_size"),
-        "order_count",
-        (F.col("order_count") / baskets.count).alias("support"),
-    )
-
-
-def _extended(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The occurrences of each `bundle` followed by one of its `frequent` products that can grow further."""
-    followers = frequent.groupBy("bundle").agg(F.collect_list("product_id").alias("followers"))
-    return (
-        join_summary(occurrences, followers, "bundle", "inner")
-        .withColumn("rest", F.array_intersect("rest", "followers"))
-        .select("bundle", "orders", "rest", F.posexplode("rest").alias("place", "product_id"))
-        .where(F.col("place") + 1 < F.size("rest"))
-        .select(
-            F.array_append("bundle", F.col("product_id")).alias("bundle"),
-            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-            "orders",
-        )
-    )

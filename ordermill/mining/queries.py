@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.mining import accounts, baskets, centrality, communities
+from ordermill.mining import accounts, baskets, bundles, centrality, communities, outliers
 from ordermill.mining.baskets import Baskets
 from ordermill.mining.graph import ProductGraph
 from ordermill.sources.tables import read_shop
@@ -25,7 +25,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four products that are often ordered together."""
-    return baskets.frequent_bundles(_baskets(spark, data_dir), largest=4, one_in=2000, at_least=3)
+    return bundles.frequent_bundles(read_shop(spark, data_dir).lines, largest=4, one_in=2000, at_least=3)
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,5 +38,10 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.product_communities(ProductGraph.of(_baskets(spark, data_dir)))
 
 
+def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders, the most unusual first."""
+    return outliers.unusual_orders(read_shop(spark, data_dir))
+
+
 def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
     return Baskets.of(read_shop(spark, data_dir).lines)

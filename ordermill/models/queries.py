@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.times import utc
-from ordermill.models import customers, forecasts, occasions, orders, outliers, recommendations
+from ordermill.models import customers, forecasts, occasions, orders, recommendations
 from ordermill.models.runs import PREDICTIONS
 from ordermill.presets import SNAPSHOT_AT, empty_store
 from ordermill.sources.tables import read_shop
@@ -59,8 +59,3 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer, from what was known on 1 May 2025."""
     shop, output = read_shop(spark, data_dir), empty_store(spark, "recommendations")
     return recommendations.recommend_products(shop, utc("2025-05-01"), output, places=10).read(PREDICTIONS)
-
-
-def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All orders, the most unusual first."""
-    return outliers.unusual_orders(read_shop(spark, data_dir))

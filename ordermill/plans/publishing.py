@@ -21,8 +21,7 @@ VIOLATIONS = "violations"
 def publish_shop(store: Store, shop: Shop, strict: bool = False) -> Version:
     """Publish the five tables in their lookup layout as one version, with the table `violations`.
 
-    No row is dropped or changed. With `strict`, any violation raises and nothing is published. Publishing
-    a store's own latest tables compacts the small files that appends leave behind.
+    No row is dropped or changed. With `strict`, any violation raises and nothing is published.
     """
     violations = audit(shop)
     if strict:
@@ -31,6 +30,19 @@ def publish_shop(store: Store, shop: Shop, strict: bool = False) -> Version:
     return store.latest().commit({**laid_out(shop, TABLES), VIOLATIONS: Rewrite(violations)})
 
 
+def compact(store: Store) -> Version:
+    """Write every table anew in files of even size, and the shop's own in their lookup layout."""
+
+    def rewrite(version: Version) -> Version:
+        merged = {
+            name: Rewrite(version.read(name).hint("rebalance"), files.by_month, files.file_format)
+            for name, files in version.tables.items()
+        }
+        return version.commit(merged | laid_out(version.shop, [table for table in TABLES if table.name in merged]))
+
+    return store.advance(rewrite)
+
+
 def laid_out(shop: Shop, tables: Iterable[Table]) -> dict[str, Rewrite]:
     """Changes that write these tables anew, clustered by their layout."""
     return {table.name: Rewrite(clustered(shop[table], table)) for table in tables}
@@ -61,7 +73,7 @@ def orders_of_customer(shop: Shop, email: str, start: datetime, end: datetime) -
     The email is unique, so its one id is fetched first. As a constant the id reaches the Parquet scan,
     which in a published table skips everything but that customer's row groups.
     """
-    ids = [row.customer_id for row in shop.customers.where(F.col("email") == email).collect()]
+    ids = [row[0] for row in shop.customers.where(F.col("email") == email).select("customer_id").collect()]
     in_period = F.col("order_date").between(instant(start), instant(end))
     return shop.orders.where(F.col("customer_id").isin(ids) & in_period)
 

@@ -58,14 +58,27 @@ def open_orders(shop: Shop) -> DataFrame:
 
 def order_summary(shop: Shop, limit: int | None = 5) -> DataFrame:
     """Totals of the `limit` orders with the highest ids among those that have lines; all for None."""
-    orders = shop.orders.join(order_totals(shop.lines), "order_id")
-    if limit is not None:
-        orders = orders.orderBy(F.desc("order_id")).limit(limit)
-    return (
-        orders.join(shop.customers, "customer_id")
+    is_contender = F.col("order_id") >= _floor_of_highest_ids(shop.lines, limit) if limit else F.lit(True)
+    summary = (
+        shop.orders.where(is_contender)
+        .join(order_totals(shop.lines.where(is_contender)), "order_id")
+        .join(shop.customers, "customer_id")
         .select("order_id", "status", "name", "order_total")
         .orderBy(F.desc("order_id"))
     )
+    return summary if limit is None else summary.limit(limit)
+
+
+def _floor_of_highest_ids(lines: DataFrame, count: int) -> str:
+    """An id that the `count` highest order ids among `lines` all reach, and few others do.
+
+    The highest ids of different hash buckets belong to different orders, so the `count`-th of them will do.
+    Finding it shuffles one row per bucket and task, and as a constant it then filters the scans.
+    """
+    bucket = F.pmod(F.hash("order_id"), F.lit(4 * count))
+    maxima = lines.groupBy(bucket).agg(F.max("order_id").alias("order_id"))
+    floor = maxima.orderBy(F.desc("order_id")).offset(count - 1).first()
+    return floor.order_id if floor else ""
 
 
 def open_order_backlog(shop: Shop, fill_unpaid: bool = False) -> DataFrame:

@@ -15,8 +15,8 @@ from ordermill.schema import CUSTOMERS, LINES, ORDERS, PAYMENTS, PRODUCTS, Table
 class Change:
     """An edit of one table: drop the rows that match a row of `removed`, then add `added`.
 
-    `removed` holds only the columns to match on, and no nulls. An update removes a row's key and adds
-    the row again with its new values.
+    `removed` holds only the columns to match on, without nulls or repeats. An update removes a row's key
+    and adds the row again with its new values.
     """
 
     added: DataFrame | None = None

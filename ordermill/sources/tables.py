@@ -1,6 +1,7 @@
 """Tables and feeds as DataFrames, always under their declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from ordermill.shop import Shop
 
 
 class SchemaMismatch(ValueError):
-    """Files lack a declared column or hold it in another type."""
+    """Data does not have the declared columns and types."""
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -59,6 +60,15 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return configure(spark).createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def literal_requests(spark: SparkSession, feed: Table, *requests: Mapping[str, object]) -> DataFrame:
+    """A few requests given in code. By default they are numbered from 1 and made now; other columns are null."""
+    now = datetime.now(UTC)
+    complete = [{"seq": seq, "requested_at": now, **request} for seq, request in enumerate(requests, 1)]
+    if unknown := set().union(*requests) - set(feed.columns):
+        raise SchemaMismatch(f"{feed.name} has no columns {sorted(unknown)}")
+    return literal_rows(spark, [[request.get(column) for column in feed.columns] for request in complete], feed.schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A relation that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import times
-from ordermill.operators.keyed import once, restricted_to
+from ordermill.operators.keyed import join_summary, once
 from ordermill.shop import Change
+from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Changes, Version
 from ordermill.streaming.job import StreamJob
 
@@ -35,7 +36,7 @@ def _merge_visits(version: Version, batch: DataFrame, gap: int) -> Changes:
     # Requests within one gap-long slot of the clock always share a visit. Summing them first leaves
     # even the busiest email a few dozen rows per day for the window below.
     new = _combined(batch.groupBy("email", F.floor(F.unix_micros("started_at") / gap).alias("part")))
-    saved = restricted_to(version.read_or_empty(VISITS, new.schema), batch, "email")
+    saved = materialize(_within_reach(version.read_or_empty(VISITS, new.schema), batch, gap))
     in_time = Window.partitionBy("email").orderBy("started_at")
     active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     pieces = (
@@ -44,7 +45,14 @@ def _merge_visits(version: Version, batch: DataFrame, gap: int) -> Changes:
         .withColumn("part", F.count_if("follows_pause").over(in_time))
     )
     visits = _combined(pieces.groupBy("email", "part"))
-    return {VISITS: Change(added=visits, removed=batch.select("email").distinct())}
+    return {VISITS: Change(added=visits, removed=saved.select("email", "started_at"))}
+
+
+def _within_reach(visits: DataFrame, batch: DataFrame, gap: int) -> DataFrame:
+    """The saved visits that the batch could extend. All others, and the files that hold them, stay as they are."""
+    spans = batch.groupBy("email").agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
+    distance = F.greatest(times.micros_between("ended_at", "first"), times.micros_between("last", "started_at"))
+    return join_summary(visits, spans, "email", "inner").where(distance <= gap).select(visits.columns)
 
 
 def _combined(parts: GroupedData) -> DataFrame:

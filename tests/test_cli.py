@@ -7,6 +7,7 @@ import pytest
 from ordermill import Store, schema
 from ordermill.cli import main
 from ordermill.plans.reporting import report_store
+from ordermill.reports.registry import DATED_REPORTS, REPORTS
 from ordermill.sources.csv_dump import require_same
 from ordermill.sources.tables import table_path
 from tests.support import NOW, fill, numbered_requests, small_shop, tuples_of, values_of, write_records
@@ -47,6 +48,17 @@ def test_reading_commands_take_a_plain_data_folder(spark, data_root, tmp_path):
         assert Store(spark, str(tmp_path / command)).latest().number == 1
 
 
+@pytest.mark.parametrize("name", [*REPORTS, *DATED_REPORTS, "identity_groups", "bought_together"])
+def test_an_analysis_writes_its_result(spark, data_root, tmp_path, name):
+    assert run("analyze", name, store=data_root / "sf0.001", output=tmp_path / name, as_of=NOW) == 0
+    assert not spark.read.parquet(str(tmp_path / name)).isEmpty()
+
+
+def test_a_model_learns_up_to_the_clock(spark, data_root, store):
+    assert run("model", "forecast_daily_revenue", store=data_root / "sf0.001", output=store.root, as_of=NOW) == 0
+    assert values_of(store.latest().read("predictions"), "day")[0] == NOW.date()
+
+
 def test_a_stream_catches_up_with_its_feed_folder(spark, store, tmp_path):
     fill(store, small_shop(spark))
     folder = Path(table_path(tmp_path, schema.STATUS_REQUESTS))

@@ -44,18 +44,18 @@ def tables(spark, data_root):
 
 
 @pytest.mark.parametrize(
-    ("query", "pushed"),
+    ("query", "pushed", "bound"),
     [
-        (queries.revenue_by_month, "GreaterThanOrEqual(paid_at,2025-04-30"),
-        (queries.top_products_in_range, "LessThanOrEqual(order_date,2025-10-31"),
-        (queries.top_products_since, "GreaterThanOrEqual(order_date,2025-08-02"),
-        (queries.trailing_period_totals, "GreaterThanOrEqual(paid_at,2024-10-31"),
-        (queries.open_order_backlog, "In(status, [IN_PRODUCTION,PENDING])"),
+        (queries.revenue_by_month, "GreaterThanOrEqual(paid_at,", ">= 2025-04-30 12:00:00"),
+        (queries.top_products_in_range, "LessThanOrEqual(order_date,", "<= 2025-10-31 00:00:00"),
+        (queries.top_products_since, "GreaterThanOrEqual(order_date,", ">= 2025-08-02 12:00:00"),
+        (queries.trailing_period_totals, "GreaterThanOrEqual(paid_at,", ">= 2024-10-31 12:00:00"),
+        (queries.open_order_backlog, "In(status,", "[IN_PRODUCTION,PENDING]"),
     ],
 )
-def test_filters_reach_the_scan_and_long_texts_are_not_read(spark, tables, final_plan, query, pushed):
+def test_filters_reach_the_scan_and_long_texts_are_not_read(spark, tables, final_plan, query, pushed, bound):
     plan = final_plan(query(spark, tables))
-    assert pushed in plan
+    assert pushed in plan and bound in plan
     assert not re.search("notes|custom_text|specs", plan)
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
 

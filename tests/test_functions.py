@@ -105,6 +105,7 @@ def test_canonical_json(spark):
         '{"😀":1,"Ａ":2}': '{"Ａ":2,"😀":1}',
         '"\\u001F\\u000a\\ud800"': '"\\u001f\\n\\ud800"',
         "1e999999999": "1e999999999",
+        '{"a":' * 990 + "1e1" + "}" * 990: '{"a":' * 990 + "10" + "}" * 990,
         **dict.fromkeys([None, "", "{bad", "1e2 x"]),
     }
     assert evaluate(spark, canonical_json, expected) == expected

@@ -9,18 +9,24 @@ import pytest
 
 from ordermill.mining import queries
 from ordermill.mining.accounts import identity_groups, similar_customers
-from ordermill.mining.baskets import Baskets, frequent_bundles
+from ordermill.mining.baskets import Baskets
+from ordermill.mining.bundles import frequent_bundles
 from ordermill.mining.centrality import product_centrality
 from ordermill.mining.communities import product_communities
 from ordermill.mining.graph import ProductGraph
-from ordermill.schema import CUSTOMERS, LINES
+from ordermill.mining.outliers import unusual_orders
+from ordermill.schema import CUSTOMERS, LINES, ORDERS
 from ordermill.sources.tables import literal_rows
-from tests.support import customer, read_records, small_shop, tuples_of
+from tests.support import customer, line, order, payment, read_records, small_shop, tuples_of
 
 
-def baskets_from(spark, contents, most_ordinary_lines=4):
+def lines_from(spark, contents):
     rows = [(f"o{n}", product_id) for n, products in enumerate(contents) for product_id in products]
-    return Baskets.of(literal_rows(spark, rows, "order_id string, product_id string"), most_ordinary_lines)
+    return literal_rows(spark, rows, "order_id string, product_id string")
+
+
+def baskets_from(spark, contents):
+    return Baskets.of(lines_from(spark, contents), most_ordinary_lines=4)
 
 
 def random_contents():
@@ -58,7 +64,7 @@ def test_bundles_are_all_frequent_subsets(spark):
         for size in (2, 3, 4)
         for bundle in combinations(sorted(set(basket)), size)
     )
-    found = tuples_of(frequent_bundles(baskets_from(spark, random_contents())), "bundle", "order_count")
+    found = tuples_of(frequent_bundles(lines_from(spark, random_contents())), "bundle", "order_count")
     assert sorted(found) == sorted((bundle, count) for bundle, count in counts.items() if count >= 3)
     assert {bundle.count(",") for bundle, _ in found} == {1, 2, 3}
 
@@ -123,3 +129,24 @@ def test_every_pair_of_a_very_common_name_is_reported_once(spark):
     shop = small_shop(spark, customers=[customer(f"g{n}", "Guest", f"g{n}@post.example") for n in range(700)])
     pairs = similar_customers(shop)
     assert pairs.count() == pairs.distinct().count() == 700 * 699 // 2
+
+
+def test_planted_mistakes_rank_first_with_their_reason(spark):
+    # Made-up orders: a hundred ordinary ones, and three with a slipped digit.
+    sales = {f"n{n}": (1 + (n & 1), "12.50", "12.50") for n in range(100)}
+    sales |= {"quantity": (200, "12.50", "12.50"), "price": (1, "0.12", "0.12"), "overpayment": (1, "12.50", "1250.00")}
+    shop = small_shop(
+        spark,
+        orders=[order(key) for key in [*sales, "empty"]],
+        lines=[line(key, key, "p2", quantity, price) for key, (quantity, price, _) in sales.items()],
+        payments=[payment(key, key, paid) for key, (_, _, paid) in sales.items()],
+    )
+    ranking = tuples_of(unusual_orders(shop), "place", "order_id", "reason")
+    assert [row[0] for row in ranking] == list(range(1, 108))
+    assert {row[1:] for row in ranking[:3]} == {(key, key) for key in ("quantity", "price", "overpayment")}
+
+
+def test_every_order_gets_a_finite_score_and_its_own_place(spark, data_dir):
+    places, scores = zip(*tuples_of(queries.unusual_orders(spark, data_dir), "place", "score"), strict=True)
+    assert places == tuple(range(1, len(read_records(data_dir, ORDERS)) + 1))
+    assert np.isfinite(scores).all() and (np.diff(scores) <= 0).all()

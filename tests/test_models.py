@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill import read_shop
 from ordermill.functions import times
 from ordermill.functions.times import utc
-from ordermill.models import customers, forecasts, occasions, orders, outliers, queries, recommendations
+from ordermill.models import customers, forecasts, occasions, orders, queries, recommendations
 from ordermill.models.runs import EVALUATION, PREDICTIONS, score
 from ordermill.presets import SNAPSHOT_AT
 from ordermill.schema import LINES, ORDERS, PAYMENTS
@@ -175,25 +175,10 @@ def test_a_customer_with_few_candidates_gets_them_all(spark, store):
     assert recommended == [("c1", 1, "p2"), ("c2", 1, "p2"), ("c2", 2, "p3"), ("c3", 1, "p1"), ("c3", 2, "p3")]
 
 
-def test_planted_mistakes_rank_first_with_their_reason(spark):
-    # Made-up orders: a hundred ordinary ones, and three with a slipped digit.
-    sales = {f"n{n}": (1 + (n & 1), "12.50", "12.50") for n in range(100)}
-    sales |= {"quantity": (200, "12.50", "12.50"), "price": (1, "0.12", "0.12"), "overpayment": (1, "12.50", "1250.00")}
-    shop = small_shop(
-        spark,
-        orders=[order(key) for key in [*sales, "empty"]],
-        lines=[line(key, key, "p2", quantity, price) for key, (quantity, price, _) in sales.items()],
-        payments=[payment(key, key, paid) for key, (_, _, paid) in sales.items()],
-    )
-    ranking = tuples_of(outliers.unusual_orders(shop), "place", "order_id", "reason")
-    assert [row[0] for row in ranking] == list(range(1, 108))
-    assert {row[1:] for row in ranking[:3]} == {(key, key) for key in ("quantity", "price", "overpayment")}
-
-
 ALL_MODELS = [
     *[queries.forecast_daily_revenue, queries.forecast_product_demand, queries.predict_cancellation],
     *[queries.predict_days_to_settle, queries.predict_repeat_purchase, queries.segment_customers],
-    *[queries.classify_event_type, queries.recommend_products, queries.unusual_orders],
+    *[queries.classify_event_type, queries.recommend_products],
 ]
 
 

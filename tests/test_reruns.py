@@ -7,7 +7,6 @@ from functools import partial
 import pytest
 
 from ordermill import read_table, schema
-from ordermill.cli import WORKFLOWS
 from ordermill.functions.times import utc
 from ordermill.operators.constraints import RuleViolation, audit
 from ordermill.plans import documents, lifecycle, maintenance, publishing, reporting, summaries
@@ -15,6 +14,7 @@ from ordermill.sources.tables import literal_rows, read_shop
 from ordermill.workflows.customers import UPSERT_CUSTOMERS
 from ordermill.workflows.imports import sales_import
 from ordermill.workflows.orders import PLACE_ORDERS, SET_ORDER_STATUS
+from ordermill.workflows.registry import WORKFLOWS
 from tests.support import NOW, feed, fill, order, payment, records_of, small_shop, tuples_of, values_of
 
 
@@ -145,6 +145,19 @@ def test_an_oversized_order_continues_in_further_documents(spark):
     assert sorted(tuples_of(documents.document_digest(parted))) == sorted(tuples_of(documents.document_digest(whole)))
 
 
+def test_compaction_keeps_all_rows_and_what_was_handled(spark, store):
+    fill(store, small_shop(spark))
+    summaries.save_monthly_revenue(store)
+    for seq in (1, 2):
+        requests = feed(spark, schema.PAYMENT_REQUESTS, dict(seq=seq, kind="order", order_id="o3", amount="5"))
+        before = summaries.record_and_refresh(store, requests)
+    after = publishing.compact(store)
+    for name, files in after.tables.items():
+        assert (len(files.paths), files.by_month) == (1, before.tables[name].by_month)
+        assert sorted(tuples_of(after.read(name))) == sorted(tuples_of(before.read(name)))
+    assert summaries.record_and_refresh(store, requests).number == after.number
+
+
 def test_publishing_reports_violations_or_refuses_them(spark, store):
     shop = small_shop(spark, payments=[payment("y4", "gone", "1.00")])
     with pytest.raises(RuleViolation, match="y4"):

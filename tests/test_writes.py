@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ordermill.operators import writes
 from ordermill.operators.constraints import RuleViolation, audit
 from ordermill.reports.orders import order_totals
-from ordermill.schema import CUSTOMERS, LINES, ORDERS, PAYMENTS, PRODUCTS
-from ordermill.sources.tables import literal_rows
+from ordermill.schema import CUSTOMERS, LINES, ORDER_REQUESTS, ORDERS, PAYMENTS, PRODUCTS
+from ordermill.sources.tables import SchemaMismatch, literal_requests, literal_rows
+from ordermill.workflows.orders import place_orders
 from tests.support import NOW, assert_fresh_ids, customer, line, order, payment, small_shop, tuples_of, values_of
 
 
@@ -85,6 +86,14 @@ def test_a_new_list_price_leaves_sold_lines_alone(spark):
     assert values_of(order_totals(shop.after(write.changes).lines), "order_total") == [38, 48, 50]
 
 
+def test_a_single_request_given_in_code_is_placed_at_list_price(spark):
+    request = {"email": "idle@post.example", "product_name": "Sundial", "quantity": 2}
+    write = place_orders(small_shop(spark), literal_requests(spark, ORDER_REQUESTS, request)).or_raise()
+    assert tuples_of(write.returned, "outcome", "customer_id", "unit_price") == [("placed", "c4", 90)]
+    with pytest.raises(SchemaMismatch, match="qty"):
+        literal_requests(spark, ORDER_REQUESTS, {"qty": 2})
+
+
 def test_unique_columns_cannot_be_overwritten(spark):
     shop = small_shop(spark)
     with pytest.raises(ValueError, match="email"):
