@@ -1,5 +1,6 @@
 """Ranking orders by how unlike the rest they look, to catch typing errors and fraud."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,52 +16,65 @@ from ordermill.sources.scratch import materialize
 # list price and a single piece do.
 LINES_TO_KNOW_PRODUCT = 5
 
-# A signal on which nearly all orders agree is still given this spread, so that trifles do not stand out.
-SMALLEST_SPREAD = 0.25
+# Signals are logarithms, counted in this many steps per unit. A step is thus about a tenth, and no signal has
+# more than a thousand of them.
+STEPS = 10
 
 
 def unusual_orders(shop: Shop) -> DataFrame:
     """All orders by descending `score`, with their `place` and the signal that stands out most as `reason`.
 
-    Signals are logarithms, so that ten times too much and a tenth are equally far off. Each is measured
-    from its median over all orders in units of its spread, and the score is the length of those
-    distances taken together. Orders with nothing unusual score 0 and have no reason.
+    On each signal, an order's surprise is its rarity, the negative logarithm of the share of orders that
+    go at least as far, times how far it lies beyond nine in ten orders. Neither a habit of the shop nor a
+    rare trifle scores high. The score is the Euclidean length of the surprises; without any there is no reason.
     """
     signals = {
         "quantity": F.col("quantity_excess"),
         "price": F.col("price_gap"),
-        "line_count": F.log1p("line_count"),
-        "order_total": F.log1p("order_total"),
-        "overpayment": F.greatest(F.log1p("paid_total") - F.log1p("order_total"), F.lit(0.0)),
-        "payment_count": F.log1p("payment_count"),
+        "overpayment": F.log1p("paid_total") - F.log1p("order_total"),
+        **{name: F.log1p(name) for name in ("payment_count", "line_count", "free_lines", "order_total")},
     }
+    levels = {name: F.greatest(F.floor(signal * STEPS), F.lit(0)).cast("int") for name, signal in signals.items()}
     orders = materialize(_order_features(shop))
-    # The median and the 97.7th percentile, which lie two standard deviations apart in a normal spread.
-    norms = orders.agg(*[F.percentile_approx(value, [0.5, 0.977]).alias(n) for n, value in signals.items()]).first()
+    surprises = F.array([F.lit(table)[levels[name]] for name, table in _surprise_tables(orders, levels).items()])
+    strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
+    score = F.sqrt(F.aggregate("surprises", F.lit(0.0), lambda so_far, surprise: so_far + surprise * surprise))
+    scored = orders.withColumn("surprises", surprises).select(
+        *["order_id", "customer_id", "order_date", "line_count", "order_total", "payment_count", "paid_total"],
+        score.alias("score"),
+        F.when(score > 0, F.element_at(F.lit(list(signals)), strongest)).alias("reason"),
+    )
+    return numbered(scored, [F.desc("score"), "order_id"], "place").orderBy("place")
 
-    def distance(name: str) -> Column:
-        median, high = norms[name] or (0.0, 0.0)
-        return F.greatest((signals[name] - median) / max((high - median) / 2, SMALLEST_SPREAD), F.lit(0.0))
 
-    score = F.sqrt(sum(distance(name) ** 2 for name in signals))
-    strongest = F.greatest(*[F.struct(distance(name).alias("by"), F.lit(name).alias("name")) for name in signals])
-    shown = ["order_id", "customer_id", "order_date", "line_count", "order_total", "payment_count", "paid_total"]
-    scored = orders.select(*shown, score.alias("score"), F.when(score > 0, strongest["name"]).alias("reason"))
-    return numbered(scored, [F.desc("score"), "order_id"], "place").orderBy("place")
+def _surprise_tables(orders: DataFrame, levels: dict[str, Column]) -> dict[str, np.ndarray]:
+    """For each signal, the surprise of every level from 0 to the highest that occurs."""
+    columns = orders.select([level.alias(name) for name, level in levels.items()])
+    histogram = columns.unpivot([], list(levels), "signal", "level").groupBy("signal", "level").count().collect()
+
+    def table(signal: str) -> np.ndarray:
+        counts = {row.level: row["count"] for row in histogram if row.signal == signal} or {0: 1}
+        at_least = np.bincount(list(counts), list(counts.values()))[::-1].cumsum()[::-1]
+        shares = at_least / at_least[0]
+        return np.abs(np.log(shares)) * np.cumsum(shares < 0.1) / STEPS
+
+    return {signal: table(signal) for signal in levels}
 
 
 def _order_features(shop: Shop) -> DataFrame:
     """Every order with its totals and how far its oddest lines are from what is usual for their product."""
     habits = shop.lines.groupBy("product_id").agg(
         (F.count("*") >= LINES_TO_KNOW_PRODUCT).alias("is_known"),
-        F.percentile_approx("unit_price", 0.5, 1000).alias("median_price"),
-        F.percentile_approx("quantity", 0.5, 1000).alias("median_quantity"),
+        F.percentile_approx("unit_price", 0.5, accuracy=1000).alias("median_price"),
+        F.percentile_approx("quantity", 0.5, accuracy=1000).alias("median_quantity"),
     )
     usual = habits.join(shop.products, "product_id").select(
         "product_id",
         F.when(F.col("is_known"), F.col("median_price")).otherwise(F.col("base_price")).alias("usual_price"),
         F.when(F.col("is_known"), F.col("median_quantity")).otherwise(1).alias("usual_quantity"),
     )
+    # A price of 0 is a gift far more often than a slip, so it is a milder signal of its own.
+    is_given_away = (F.col("unit_price") == 0) & (F.col("usual_price") > 0)
     contents = (
         join_summary(shop.lines, usual, "product_id")
         .groupBy("order_id")
@@ -68,7 +82,8 @@ def _order_features(shop: Shop) -> DataFrame:
             F.count("*").alias("line_count"),
             total(line_total()).alias("order_total"),
             F.max(F.log("quantity") - F.log("usual_quantity")).alias("quantity_excess"),
-            F.max(F.abs(F.log1p("unit_price") - F.log1p("usual_price"))).alias("price_gap"),
+            F.max(F.when(~is_given_away, F.abs(F.log1p("unit_price") - F.log1p("usual_price")))).alias("price_gap"),
+            F.count_if(is_given_away).alias("free_lines"),
         )
     )
     return (
@@ -76,6 +91,6 @@ def _order_features(shop: Shop) -> DataFrame:
         .join(contents, "order_id", "left")
         .join(paid_totals(shop.payments), "order_id", "left")
         .fillna(0.0, ["quantity_excess", "price_gap"])
-        .withColumns({name: count_or_zero(name) for name in ("line_count", "payment_count")})
+        .withColumns({name: count_or_zero(name) for name in ("line_count", "free_lines", "payment_count")})
         .withColumns({name: or_zero(name) for name in ("order_total", "paid_total")})
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import instant
 from ordermill.operators.constraints import audit, require_none, require_parents
 from ordermill.operators.keyed import stack
-from ordermill.schema import CUSTOMERS, LINES, ORDERS, PAYMENTS, PRODUCTS, TABLES, Table
+from ordermill.schema import CUSTOMERS, TABLES, Table
 from ordermill.shop import Shop
 from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Rewrite, Store, Version
@@ -87,8 +87,6 @@ def publish_sample(store: Store, shop: Shop, fraction: float, seed: int = 0) ->
     if not 0 <= fraction <= 1:
         raise ValueError("The fraction must lie between 0 and 1")
     is_chosen = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "customer_id"), 11) < fraction * 2**53
-    orders = materialize(shop.orders.where(is_chosen))
-    sample = {CUSTOMERS: shop.customers.where(is_chosen), PRODUCTS: shop.products, ORDERS: orders}
-    sample |= {table: shop[table].join(orders, "order_id", "left_semi") for table in (LINES, PAYMENTS)}
-    changes = {table.name: Rewrite(rows.select(table.columns)) for table, rows in sample.items()}
-    return store.latest().commit(changes, validate=require_parents)
+    chosen = shop.replacing({CUSTOMERS: shop.customers.where(is_chosen)})
+    sample = chosen.narrowed_to(materialize(shop.orders.where(is_chosen)))
+    return store.latest().commit({table.name: Rewrite(sample[table]) for table in TABLES}, validate=require_parents)

@@ -23,6 +23,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch with m counters miscounts by at most this share of the rows, divided by m.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# The sketches of all scanning tasks are merged by this many tasks first, so that no single one gets them all.
+_MERGING_TASKS = 512
+
 
 def buyer_sketches(shop: Shop) -> DataFrame:
     """Per product and year, the units sold and a sketch of the buyers, meant to be saved."""
@@ -102,11 +105,17 @@ def frequent_wordings(shop: Shop, min_share: float = 0.005, tolerance: float = 0
         raise ValueError("The tolerance must lie between 0 and min_share")
     most = math.ceil(1 / (min_share - tolerance))
     counters = max(most, math.ceil(2 * _FREQUENT_ITEMS_ERROR / tolerance))
-    top = F.call_function("approx_top_k", F.col("wording"), F.lit(most), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("wording"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
     return (
         shop.lines.select(folded("custom_text").alias("wording"))
         .where(F.col("wording") != "")
-        .agg(F.count("*").alias("texts"), top.alias("top"))
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_MERGING_TASKS)))
+        .groupBy("merger")
+        .agg(F.count("*").alias("texts"), sketch.alias("sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("texts").alias("texts"), top.alias("top"))
         .select("texts", F.inline("top").alias("wording", "line_count"))
         .where(F.col("line_count") >= F.col("texts") * (min_share - tolerance / 2))
         .drop("texts")

@@ -69,3 +69,8 @@ class Shop:
         """This state with other rows in some of its tables."""
         tables = dict(tables)
         return Shop(lambda table: tables[table] if table in tables else self[table])
+
+    def narrowed_to(self, orders: DataFrame) -> Shop:
+        """This state with only these orders, and only their lines and payments."""
+        children = {t: self[t].join(orders, "order_id", "left_semi").select(t.columns) for t in (LINES, PAYMENTS)}
+        return self.replacing({ORDERS: orders, **children})

@@ -10,8 +10,10 @@ from ordermill.session import configure
 from ordermill.sources.scratch import scratch_path
 from ordermill.sources.tables import read_table
 
+FILES_PER_BATCH = 1000
 
-def file_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
+
+def file_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files that appear anywhere under `folder`, as a stream with the table's declared schema."""
     reader = configure(spark).readStream.schema(table.schema)
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
@@ -30,4 +32,4 @@ def replay(spark: SparkSession, data_dir: str, table: Table, batches: int = 3) -
     else:
         rows.withColumn("delivery", F.floor(F.rand(0) * batches)).write.partitionBy("delivery").parquet(folder)
     files = spark.read.schema(table.schema).parquet(folder).inputFiles()
-    return file_stream(spark, folder, table, math.ceil(len(files) / batches))
+    return file_stream(spark, folder, table, min(math.ceil(len(files) / batches), FILES_PER_BATCH))

@@ -40,7 +40,7 @@ def purge_customers(shop: Shop, requests: DataFrame) -> Write:
     orders = writes.delete(shop, ORDERS, targets)
     customers = writes.delete(shop.after(orders.changes), CUSTOMERS, targets)
     changes = {**orders.changes, **customers.changes}
-    erased = accounts(shop.replacing({CUSTOMERS: customers.returned, ORDERS: orders.returned})).select(
+    erased = accounts(shop.narrowed_to(orders.returned).replacing({CUSTOMERS: customers.returned})).select(
         "customer_id",
         F.col("order_count").alias("orders_deleted"),
         F.col("line_count").alias("lines_deleted"),

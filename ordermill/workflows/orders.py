@@ -22,7 +22,6 @@ from ordermill.schema import (
     PAYMENTS,
     PENDING,
     STATUS_REQUESTS,
-    Table,
 )
 from ordermill.shop import Change, Shop
 from ordermill.sources.scratch import materialize
@@ -108,21 +107,17 @@ def start_latest_order(shop: Shop) -> Write:
 def delete_orders(shop: Shop, requests: DataFrame) -> Write:
     """Delete orders by id with their lines and payments. Returns every deleted row and its value."""
     write = writes.delete(shop, ORDERS, targets_of(requests, "order_id"))
-
-    def listed(table: Table, rows: DataFrame, value: Column) -> DataFrame:
-        return rows.select(
+    gone = shop.narrowed_to(write.returned)
+    deleted = stack(
+        gone[table].select(
             F.lit(table.name).alias("table_name"),
             F.col(table.key).alias("row_id"),
             "order_id",
             value.cast(TOTAL).alias("value"),
         )
-
-    deleted = [
-        listed(ORDERS, write.returned, F.lit(None)),
-        listed(LINES, shop.lines.join(write.returned, "order_id", "left_semi"), line_total()),
-        listed(PAYMENTS, shop.payments.join(write.returned, "order_id", "left_semi"), F.col("amount")),
-    ]
-    return Write(write.changes, stack(deleted), write.rejected)
+        for table, value in ((ORDERS, F.lit(None)), (LINES, line_total()), (PAYMENTS, F.col("amount")))
+    )
+    return Write(write.changes, deleted, write.rejected)
 
 
 PLACE_ORDERS = Workflow("place_orders", ORDER_REQUESTS, place_orders, {"kind": "new"})
