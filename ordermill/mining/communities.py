@@ -18,16 +18,20 @@ from ordermill.session import side_by_side
 from ordermill.sources.scratch import materialize, materialize_and_measure
 
 
-def product_communities(graph: ProductGraph, passes_per_level: int = 6, min_gain: float = 0.01) -> DataFrame:
+def product_communities(graph: ProductGraph, passes_per_level: int = 6, tolerance: float = 0.02) -> DataFrame:
     """Each linked product with its community's lowest product, `community_id`, and its size.
 
-    The search ends when moving nodes promises less than `min_gain` in modularity.
+    The search ends when moving nodes promises less than the share `tolerance` of the modularity gained so far.
     """
-    level = _Level(graph.nodes.select("node", "strength"), graph.links, graph.cliques.withColumn("share", F.lit(1)))
+    cliques = graph.cliques.withColumn("share", F.lit(1))
+    level = _Level(graph.nodes.select("node", "strength"), graph.links, cliques, graph.strength, gained=0)
     members = graph.nodes.select("product_id", "node")
-    while graph.size and (division := level.improved(graph.strength, passes_per_level, min_gain)) is not None:
+    while True:
+        division, gain = level.best_division(passes_per_level, tolerance)
+        if gain == 0:
+            break
         members = _renumbered(members, division, "node")
-        level = level.merged(division)
+        level = level.merged(division, gain)
     communities = members.groupBy("node").agg(
         F.min("product_id").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -38,34 +42,37 @@ def product_communities(graph: ProductGraph, passes_per_level: int = 6, min_gain
 class _Level:
     """A network like ProductGraph whose nodes stand for groups of products.
 
-    `share` is the number of a bulk order's products that a node stands for.
+    Attributes:
+        cliques: has `share`, the number of a bulk order's products that a node stands for.
+        total: the sum of all strengths.
+        gained: the modularity won by the levels before. Like all gains it is scaled by the square of `total`.
     """
 
     nodes: DataFrame
     links: DataFrame
     cliques: DataFrame
+    total: int
+    gained: int
 
-    def improved(self, total: int, passes: int, min_gain: float) -> DataFrame | None:
-        """The best `community` of each `node` found in some passes; None if no move was worth making."""
-        division = self.nodes.withColumn("community", F.col("node"))
-        best, best_quality = None, None
+    def best_division(self, passes: int, tolerance: float) -> tuple[DataFrame, int]:
+        """The best `community` of each `node` found in some passes, and its gain over leaving all apart."""
+        best = division = self.nodes.withColumn("community", F.col("node"))
+        best_gain = 0
         for number in range(passes):
             # Moving only down in one pass and only up in the next keeps two nodes from trading places.
             scored, sums = materialize_and_measure(
-                self._scored(division, total, upward=bool(number & 1)),
-                quality=F.sum("staying"),
-                promise=F.sum(F.col("best") - F.col("staying")),
+                self._scored(division, upward=bool(number & 1)),
+                gain=F.zeroifnull(F.sum("staying")),
+                promise=F.zeroifnull(F.sum(F.col("best") - F.col("staying"))),
             )
-            if number == 0:
-                best_quality = sums["quality"]
-            elif sums["quality"] > best_quality:
-                best, best_quality = scored.select("node", "community"), sums["quality"]
-            if 2 * float(sums["promise"]) / total**2 < min_gain:
+            if sums["gain"] > best_gain:
+                best, best_gain = scored, int(sums["gain"])
+            if 2 * sums["promise"] <= tolerance * (self.gained + best_gain):
                 break
             division = scored.select("node", "strength", F.col("choice").alias("community"))
-        return best
+        return best, best_gain
 
-    def merged(self, division: DataFrame) -> _Level:
+    def merged(self, division: DataFrame, gain: int) -> _Level:
         """The network in which each community is one node. Links inside a community no longer matter."""
         links = _renumbered(_renumbered(self.links, division, "node"), division, "neighbour")
         tables = [
@@ -73,9 +80,9 @@ class _Level:
             _summed(links.where(F.col("node") != F.col("neighbour")), ["node", "neighbour"], "weight"),
             _summed(_renumbered(self.cliques, division, "node"), ["order_id", "node"], "share"),
         ]
-        return _Level(*side_by_side(division.sparkSession, materialize, tables))
+        return _Level(*side_by_side(division.sparkSession, materialize, tables), self.total, self.gained + gain)
 
-    def _scored(self, division: DataFrame, total: int, upward: bool) -> DataFrame:
+    def _scored(self, division: DataFrame, upward: bool) -> DataFrame:
         """Add each node's gain from `staying`, its `best` gain anywhere, and its `choice` in this pass.
 
         A gain is the weight to a community beyond what chance would give, times `total` to stay whole.
@@ -84,7 +91,7 @@ class _Level:
         is_own = option == F.col("community")
         sizes = _summed(division, ["community"], "strength").toDF("option", "option_strength")
         others = F.col("option_strength") - F.when(is_own, F.col("strength")).otherwise(0)
-        gain = F.col("weight").cast("decimal(18,0)") * total - strength * others
+        gain = F.col("weight").cast("decimal(18,0)") * self.total - strength * others
         is_allowed = option >= F.col("community") if upward else option <= F.col("community")
         return (
             self._weights_to_communities(division)

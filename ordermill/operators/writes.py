@@ -62,7 +62,7 @@ def insert(shop: Shop, table: Table, rows: DataFrame, now: datetime | None = Non
     """
     unique = [column for column in table.unique_columns if column in rows.columns]
     checked = _checked(shop, table, rows, table.fields, unique, now)
-    added = accepted(checked)
+    added = accepted(checked).drop("_given")
     return Write({table.name: Change(added=added.select(table.columns))}, added, rejected(checked, _AS_GIVEN))
 
 
@@ -110,14 +110,20 @@ def update(shop: Shop, table: Table, rows: DataFrame, columns: Sequence[str]) ->
         .withColumns({"previous": F.struct(*columns), **{c: F.col("_new")[c] for c in columns}})
         .select(*table.columns, "previous")
     )
-    change = Change(added=written.drop("previous"), removed=written.select(table.key))
-    return Write({table.name: change}, written, rejected(checked, _AS_GIVEN))
+    return _updated(table, written, checked)
 
 
 def update_where(shop: Shop, table: Table, condition: Column, values: Mapping[str, Column]) -> Write:
     """Set columns to expressions over the old row, wherever `condition` is true. Returns as `update` does."""
-    rows = shop[table].where(condition).select(table.key, *[v.alias(name) for name, v in values.items()])
-    return update(shop, table, rows, list(values))
+    _refuse_unique(table, list(values))
+    rows = shop[table].where(condition).withColumns({"previous": F.struct(*values), **values})
+    checked = _checked(shop, table, rows, table.pick(*values))
+    return _updated(table, accepted(checked).select(rows.columns), checked)
+
+
+def _updated(table: Table, written: DataFrame, checked: DataFrame) -> Write:
+    change = Change(added=written.drop("previous"), removed=written.select(table.key))
+    return Write({table.name: change}, written, rejected(checked, _AS_GIVEN))
 
 
 def delete(shop: Shop, table: Table, targets: DataFrame, usage: Sequence[Column] = ()) -> Write:

@@ -97,6 +97,13 @@ def test_communities_split_at_a_weak_link_and_never_span_components(spark):
     assert sorted(rows) == [(member, group[0], len(group)) for group in groups for member in group]
 
 
+def test_large_communities_are_found_although_no_single_link_weighs_much(spark):
+    contents = [[f"{prefix}{n:03}" for n in range(400)] for prefix in "ab"]
+    graph = ProductGraph.of(baskets_from(spark, [*contents, ["a000", "b000"]]))
+    found = tuples_of(product_communities(graph), "community_id", "community_size")
+    assert set(found) == {("a000", 400), ("b000", 400)}
+
+
 def test_a_network_without_links_is_empty(spark):
     graph = ProductGraph.of(baskets_from(spark, ["a", "bb", "cccccc"]))
     assert product_centrality(graph).isEmpty()
