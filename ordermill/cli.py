@@ -15,7 +15,7 @@ from ordermill.models.registry import MODELS
 from ordermill.operators.constraints import RuleViolation, audit, require_none
 from ordermill.plans import documents, lifecycle, maintenance, publishing, reporting
 from ordermill.reports.registry import DATED_REPORTS, REPORTS
-from ordermill.schema import DELETE_REQUESTS, IMPORT_RECORDS
+from ordermill.schema import DELETE_REQUESTS
 from ordermill.session import build_session
 from ordermill.shop import Shop
 from ordermill.sources import csv_dump
@@ -26,6 +26,7 @@ from ordermill.streaming.files import file_stream
 from ordermill.streaming.registry import STREAMS
 from ordermill.workflows.imports import sales_import
 from ordermill.workflows.registry import WORKFLOWS
+from ordermill.workflows.workflow import Workflow
 
 logger = logging.getLogger(__name__)
 
@@ -69,14 +70,12 @@ def _restore(spark: SparkSession, args: Namespace) -> Version:
 
 def _load(spark: SparkSession, args: Namespace) -> Version:
     """Load the import records of a folder into a new or existing store."""
-    records = read_verified_table(spark, args.input, IMPORT_RECORDS)
-    return sales_import(args.source, args.as_of).run(Store(spark, args.store), records)
+    return _run_workflow(sales_import(args.source, args.as_of), Store(spark, args.store), args.input)
 
 
 def _apply(spark: SparkSession, args: Namespace) -> Version:
     """Apply the new requests of one kind from the feeds."""
-    workflow = WORKFLOWS[args.workflow]
-    return workflow.run(_existing_store(spark, args), read_verified_table(spark, args.feeds, workflow.feed))
+    return _run_workflow(WORKFLOWS[args.workflow], _existing_store(spark, args), args.feeds)
 
 
 def _lifecycle(spark: SparkSession, args: Namespace) -> Version:
@@ -146,6 +145,12 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(run_sql(spark, _shop(spark, args), args.statement, dict(args.values)), args.output)
 
 
+def _run_workflow(workflow: Workflow, store: Store, feeds: str) -> Version:
+    version = workflow.run(store, read_verified_table(store.spark, feeds, workflow.feed))
+    logger.info("In quarantine: %s", dict(workflow.quarantine(version).groupBy("reason").count().collect()))
+    return version
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

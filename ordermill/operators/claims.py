@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +11,10 @@ from ordermill.operators.constraints import uniqueness_rule
 from ordermill.operators.keyed import flag_matches, join_summary, restricted_to, stack
 from ordermill.schema import Field, Table
 from ordermill.shop import Shop
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialize_and_measure
+
+PASSES_BEFORE_WALKING = 3
+MOST_ROWS_TO_WALK = 200_000
 
 
 def with_key_faults(
@@ -60,7 +64,8 @@ def successful_claims(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A row that loses one value frees its others for later rows, so being first per column does not
     decide it. Each pass admits the rows that are first in every column and drops those that clash
-    with them. Uncontested rows leave in the first pass; later ones only see chains of conflicts.
+    with them. Uncontested rows leave in the first pass, and later ones only see chains of conflicts.
+    A pass shortens a chain by just two rows, so once few rows are left they are walked in order instead.
     """
     undecided, admitted = claims.select("seq", *columns), []
     while True:
@@ -69,9 +74,24 @@ def successful_claims(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
         admitted.append(materialize(undecided.join(first_in_all, "seq", "left_semi")))
         for column in columns:
             undecided = undecided.join(admitted[-1], column, "left_anti")
-        undecided = materialize(undecided)
-        if undecided.isEmpty():
+        undecided, left = materialize_and_measure(undecided, rows=F.count("*"))
+        if left["rows"] == 0:
             return stack(admitted)
+        if len(admitted) >= PASSES_BEFORE_WALKING and left["rows"] <= MOST_ROWS_TO_WALK:
+            return stack([*admitted, materialize(_walked_in_order(undecided, columns))])
+
+
+def _walked_in_order(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def admit(rows: pa.Table) -> pa.Table:
+        taken, admitted = set(), []
+        for row in rows.sort_by("seq").to_pylist():
+            wanted = {(column, row[column]) for column in columns}
+            if taken.isdisjoint(wanted):
+                taken |= wanted
+                admitted.append(row)
+        return pa.Table.from_pylist(admitted, rows.schema)
+
+    return claims.groupBy().applyInArrow(admit, claims.schema)
 
 
 def _is_taken(column: str) -> Column:

@@ -4,7 +4,7 @@ Every audit returns one row per violation: `table_name`, `rule`, `column_name` a
 offending row. That is the table's key, unless the caller names another column for rows that have none yet.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,19 @@ def uniqueness_rule(table: Table, column: str) -> str:
     return "primary_key" if column == table.key else "unique"
 
 
+def declared_rules() -> Iterator[tuple[str, str, str]]:
+    """The table, name and column of every rule."""
+    for table in TABLES:
+        for field in table.fields:
+            rules = {
+                "not_null": field.required,
+                "check": field.minimum is not None,
+                uniqueness_rule(table, field.name): field.unique,
+                "foreign_key": field.parent is not None,
+            }
+            yield from ((table.name, rule, field.name) for rule, is_declared in rules.items() if is_declared)
+
+
 def value_violations(rows: DataFrame, table: Table, row_key: str | None = None) -> DataFrame:
     """Nulls in required columns and values out of range, among the table's columns that `rows` have."""
     found = [

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import TOTAL
 from ordermill.functions.times import utc
+from ordermill.mining.accounts import identity_groups
 from ordermill.operators.keyed import stack
-from ordermill.plans import documents, lifecycle, loading, maintenance, publishing, reporting, summaries
+from ordermill.plans import differences, documents, lifecycle, loading, maintenance, publishing, reporting, summaries
 from ordermill.presets import SNAPSHOT_AT, WALK_IN_EMAIL, empty_store, trial_store
 from ordermill.reports.customers import accounts
 from ordermill.reports.orders import order_balances
@@ -21,6 +22,7 @@ from ordermill.sources.catalog import save_bucketed
 from ordermill.sources.scratch import new_folder
 from ordermill.sources.store import Store
 from ordermill.sources.tables import literal_rows, read_shop, read_table, read_verified_table
+from ordermill.workflows.customers import merge_accounts
 from ordermill.workflows.imports import sales_import
 
 NEW_PRODUCT = ("Tidewick Trivet 20cm", "slate", Decimal("21.50"))
@@ -94,6 +96,15 @@ def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.revenue_restatement(before, summaries.record_and_refresh(store, backdated))
 
 
+def merge_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the accounts of each person into their oldest; the orders that the new version gives another owner."""
+    before = trial_store(spark, data_dir, "merged_accounts").latest()
+    after = before.commit(merge_accounts(before.shop, identity_groups(before.shop)).or_raise().changes)
+    return differences.changed_rows(before, after, ORDERS).select(
+        "order_id", F.col("before.customer_id").alias("customer_id"), F.col("after.customer_id").alias("master_id")
+    )
+
+
 def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three standard reports; the label, main value and position of each written line."""
     written = reporting.run_reports(spark, read_shop(spark, data_dir), new_folder(spark, "reports"), SNAPSHOT_AT)

@@ -7,6 +7,7 @@ from ordermill.reports import (
     customers,
     duplicates,
     estimates,
+    health,
     history,
     orders,
     products,
@@ -115,6 +116,11 @@ def allocate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.allocate_payments(read_shop(spark, data_dir))
 
 
+def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash received per product."""
+    return receivables.revenue_by_product(read_shop(spark, data_dir))
+
+
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, billed and paid totals per customer."""
     return customers.customer_totals(read_shop(spark, data_dir))
@@ -152,6 +158,21 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_orders(read_shop(spark, data_dir), within_minutes=10)
 
 
+def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stored rows that break each declared rule."""
+    return health.rule_summary(read_shop(spark, data_dir))
+
+
+def order_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that break no rule but look wrong, such as paid cancellations."""
+    return health.order_warnings(read_shop(spark, data_dir), SNAPSHOT_AT)
+
+
+def namesake_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names that are ambiguous when ordering by name."""
+    return health.namesake_products(read_shop(spark, data_dir))
+
+
 def production_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open lines queued by material and color."""
     return workshop.production_queue(read_shop(spark, data_dir))

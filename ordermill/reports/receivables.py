@@ -174,3 +174,14 @@ def allocate_payments(shop: Shop) -> DataFrame:
         F.col("line_total").cast(TOTAL),
         ((whole_cents + extra_cent) / 100).cast(TOTAL).alias("allocated"),
     )
+
+
+def revenue_by_product(shop: Shop) -> DataFrame:
+    """Per product, the value `billed` on paid orders and the `revenue` that `allocate_payments` gives it."""
+    return (
+        allocate_payments(shop)
+        .groupBy("product_id")
+        .agg(total("line_total").alias("billed"), total("allocated").alias("revenue"))
+        .join(shop.products, "product_id")
+        .select("product_id", "name", "billed", "revenue")
+    )

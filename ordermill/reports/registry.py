@@ -1,6 +1,17 @@
 """The reports that need nothing but the shop, and those that also take a clock, by name."""
 
-from ordermill.reports import customers, duplicates, estimates, orders, products, receivables, revenue, specs, workshop
+from ordermill.reports import (
+    customers,
+    duplicates,
+    estimates,
+    health,
+    orders,
+    products,
+    receivables,
+    revenue,
+    specs,
+    workshop,
+)
 
 REPORTS = {
     report.__name__: report
@@ -18,10 +29,13 @@ REPORTS = {
         receivables.month_end_receivables,
         receivables.order_settlement,
         receivables.allocate_payments,
+        receivables.revenue_by_product,
         customers.customer_totals,
         customers.customer_cohorts,
         duplicates.duplicate_orders,
         duplicates.duplicate_payments,
+        health.rule_summary,
+        health.namesake_products,
         workshop.production_queue,
         workshop.work_specs,
         workshop.customization_conflicts,
@@ -41,5 +55,6 @@ DATED_REPORTS = {
         products.top_products_since,
         receivables.receivables_aging,
         customers.customer_rfm,
+        health.order_warnings,
     )
 }

@@ -144,6 +144,12 @@ class Version:
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         return self.read(name) if name in self.tables else no_rows(self.store.spark, schema)
 
+    def read_unshared(self, name: str, other: Version) -> DataFrame:
+        """The rows of a table that lie in files which the `other` version does not have."""
+        own, others = (set(each.read(name).inputFiles() if name in each.tables else ()) for each in (self, other))
+        files = self.tables.get(name) or other.tables[name]
+        return self._scan(replace(files, paths=sorted(map(unquote, own - others))))
+
     def commit(
         self,
         changes: Changes,

@@ -1,4 +1,4 @@
-"""Creating, overwriting and erasing customers."""
+"""Creating, overwriting, merging and erasing customers."""
 
 from functools import partial
 
@@ -11,6 +11,7 @@ from ordermill.operators.writes import Write
 from ordermill.reports.customers import accounts
 from ordermill.schema import CUSTOMER_REQUESTS, CUSTOMERS, DELETE_REQUESTS, ORDERS
 from ordermill.shop import Shop
+from ordermill.sources.scratch import materialize
 from ordermill.workflows.targets import delete_outcomes, targets_of
 from ordermill.workflows.workflow import Workflow
 
@@ -50,6 +51,19 @@ def purge_customers(shop: Shop, requests: DataFrame) -> Write:
     return Write(changes, erased, customers.rejected)
 
 
+def merge_accounts(shop: Shop, masters: DataFrame) -> Write:
+    """Move the orders of each `customer_id` to its `master_id` and delete the emptied account.
+
+    Each account may occur once. Returns the deleted accounts with their `master_id`. An account stays,
+    and is rejected, if it still has orders: because its master is unknown, or because it is one itself.
+    """
+    merging = materialize(masters.select("customer_id", "master_id").where("customer_id != master_id"))
+    orders = shop.orders.join(merging, "customer_id").select("order_id", F.col("master_id").alias("customer_id"))
+    moved = writes.update(shop, ORDERS, orders, ["customer_id"])
+    emptied = writes.delete(shop.after(moved.changes), CUSTOMERS, merging.select("customer_id"))
+    return Write({**moved.changes, **emptied.changes}, emptied.returned.join(merging, "customer_id"), emptied.rejected)
+
+
 UPSERT_CUSTOMERS = Workflow("upsert_customers", CUSTOMER_REQUESTS, upsert_customers, last_wins_per="email")
 DELETE_CUSTOMERS = Workflow("delete_customers", DELETE_REQUESTS, delete_customers, {"kind": "customer"})
 PURGE_CUSTOMERS = Workflow(

@@ -23,14 +23,15 @@ KeyCheck = Callable[[Shop, Table, DataFrame], DataFrame]
 
 
 def insert_rows(shop: Shop, requests: DataFrame) -> Write:
-    """Insert every row that breaks no rule, and return each request's outcome.
+    """Insert every row that breaks no rule, and return each request's `outcome` and the `row_id` written.
 
     A rejected row claims no id or email and is nobody's parent.
     """
     changes, checked = _load_parents_first(shop, requests, check_rows)
     is_known = F.coalesce(F.col("table_name").isin(*TABLES_BY_NAME), F.lit(False))
-    checked = checked.unionByName(requests.where(~is_known).withColumn("fault", F.lit("unknown_table")))
-    returned = checked.select("seq", "table_name", F.coalesce("fault", F.lit("inserted")).alias("outcome"))
+    checked = stack([checked, requests.where(~is_known).withColumn("fault", F.lit("unknown_table"))])
+    outcome, row_id = F.coalesce("fault", F.lit("inserted")), F.when(F.col("fault").isNull(), F.col("row_id"))
+    returned = checked.select("seq", "table_name", outcome.alias("outcome"), row_id.alias("row_id"))
     return Write(changes, returned, rejected(checked, requests.columns))
 
 
@@ -67,7 +68,7 @@ def _check_statements(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _load_parents_first(shop: Shop, requests: DataFrame, check: KeyCheck) -> tuple[dict[str, Change], DataFrame]:
-    """The rows to add to each table, and the requests for known tables with their `fault`."""
+    """The rows to add to each table, and the requests for known tables with their `fault` and `row_id`."""
     spark = requests.sparkSession
     rows = dict(zip(TABLES, side_by_side(spark, partial(typed_rows, requests), TABLES), strict=True))
     changes: dict[str, Change] = {}
@@ -76,7 +77,7 @@ def _load_parents_first(shop: Shop, requests: DataFrame, check: KeyCheck) -> tup
         checked = side_by_side(spark, lambda table: check(shop.after(changes), table, rows[table]), level)
         for table, table_rows in zip(level, checked, strict=True):
             changes[table.name] = Change(added=accepted(table_rows).select(table.columns))
-            decisions.append(table_rows.select(*requests.columns, "fault"))
+            decisions.append(table_rows.select(*requests.columns, "fault", F.col(table.key).alias("row_id")))
     return changes, stack(decisions)
 
 

@@ -93,7 +93,7 @@ def pay_latest_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert raw rows into all tables; one outcome per request."""
-    return _results(spark, data_dir, inserts.INSERT_ROWS)
+    return _results(spark, data_dir, inserts.INSERT_ROWS).drop("row_id")
 
 
 def insert_statements_atomic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from ordermill import read_table, schema
 from ordermill.listings.values import line_specs
 from ordermill.operators.constraints import audit
 from ordermill.plans import queries as plans
+from ordermill.plans.differences import changed_rows
 from ordermill.presets import SNAPSHOT_AT
 from ordermill.reports.queries import normalize_specs
 from ordermill.schema import CUSTOMERS, LINES, ORDERS, PAYMENTS, PRODUCTS, TABLES, Generated
@@ -66,7 +67,10 @@ def test_insert_rows(spark, data_dir, store):
     store.adopt(data_dir)
     version = INSERT_ROWS.run(store, read_table(spark, data_dir, schema.INSERT_REQUESTS))
 
-    assert_same_tuples(INSERT_ROWS.results(version), [row[:3] for row in expected])
+    results = INSERT_ROWS.results(version)
+    assert_same_tuples(results.drop("row_id"), [row[:3] for row in expected])
+    added = [(t.name, key) for t in TABLES for key, *_ in tuples_of(changed_rows(store.version(1), version, t))]
+    assert_same_tuples(results.select("table_name", "row_id").dropna(), added)
     quarantine = INSERT_ROWS.quarantine(version).select("seq", "table_name", "reason", "body")
     assert_same_tuples(quarantine, [row for row in expected if row[2] != "inserted"])
     assert_same_tables(version.shop, database)

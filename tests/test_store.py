@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from ordermill import Change, Store
 from ordermill.functions.times import utc
 from ordermill.operators.constraints import RuleViolation, require_parents
-from ordermill.schema import LINES, PAYMENTS, TABLES
+from ordermill.plans.differences import changed_rows
+from ordermill.schema import LINES, ORDERS, PAYMENTS, TABLES
 from ordermill.sources import csv_dump, scratch
 from ordermill.sources.store import ConcurrentWrite, Rewrite
 from ordermill.sources.tables import SchemaMismatch, read_verified_table, table_path
 from ordermill.sources.views import run_sql
-from tests.support import assert_same, line, order, records_of, small_shop, tuples_of, values_of
+from tests.support import assert_same, fill, frame, line, order, records_of, small_shop, tuples_of, values_of
 
 
 def test_every_version_stays_readable(spark, store):
@@ -67,6 +68,17 @@ def test_an_edit_rewrites_only_the_files_it_touches(spark, tmp_path):
     assert before.read("ids").count() == 40
 
 
+def test_differences_list_only_the_rows_that_changed(spark, store):
+    before = fill(store, small_shop(spark))
+    added = frame(spark, ORDERS, [order("o1", notes="Gift wrap"), order("o4")])
+    removed = before.shop.orders.select("order_id").where("order_id IN ('o1', 'o2')")
+    after = before.commit({ORDERS.name: Change(added, removed)})
+    changes = tuples_of(changed_rows(before, after, ORDERS), "order_id", "change", "after.notes")
+    assert sorted(changes) == [("o1", "updated", "Gift wrap"), ("o2", "deleted", None), ("o4", "inserted", None)]
+    assert changed_rows(after, after, ORDERS).inputFiles() == []
+    assert values_of(changed_rows(store.version(0), before, ORDERS), "change") == ["inserted"] * 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING)
     for file in scratch.materialize(spark.range(3)).inputFiles():

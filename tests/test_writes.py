@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import writes
 from ordermill.operators.constraints import RuleViolation, audit
+from ordermill.reports.health import rule_summary
 from ordermill.reports.orders import order_totals
+from ordermill.reports.queries import audit_store
 from ordermill.schema import CUSTOMERS, LINES, ORDER_REQUESTS, ORDERS, PAYMENTS, PRODUCTS
 from ordermill.sources.tables import SchemaMismatch, literal_requests, literal_rows
+from ordermill.workflows.customers import merge_accounts
 from ordermill.workflows.orders import place_orders
 from tests.support import NOW, assert_fresh_ids, customer, line, order, payment, small_shop, tuples_of, values_of
 
@@ -111,6 +114,14 @@ def test_deleting_a_customer_with_orders_is_restricted(spark):
     assert values_of(shop.after(write.changes).customers, "customer_id") == ["c1", "c2", "c3"]
 
 
+def test_merging_moves_orders_and_keeps_an_account_whose_master_is_unknown(spark):
+    shop, pairs = small_shop(spark), [("c1", "c1"), ("c2", "c1"), ("c3", "gone")]
+    write = merge_accounts(shop, literal_rows(spark, pairs, "customer_id string, master_id string"))
+    assert tuples_of(write.returned, "customer_id", "master_id") == [("c2", "c1")]
+    assert values_of(write.rejected, "customer_id") == ["c3"]
+    assert values_of(shop.after(write.changes).orders, "customer_id") == ["c1", "c1", "c3"]
+
+
 def test_deleting_an_order_cascades_and_a_null_condition_matches_nothing(spark):
     shop = small_shop(spark)
     after = shop.after(writes.delete_where(shop, ORDERS, F.expr("order_id = 'o1' OR notes = 'x'")).changes)
@@ -138,3 +149,8 @@ def test_the_audit_finds_exactly_the_broken_rules(spark):
         ("y4", "foreign_key", "order_id"),
         ("y5", "not_null", "order_id"),
     ]
+    assert [count for count in values_of(rule_summary(shop), "violations") if count] == [1, 1, 1, 1, 1, 2, 2, 2]
+
+
+def test_sound_tables_list_every_rule_with_no_violations(spark, data_dir):
+    assert values_of(audit_store(spark, data_dir), "violations") == [0] * 38
