@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from decimal import Decimal, InvalidOperation
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.times import utc
@@ -42,6 +43,10 @@ class EmptyStore(ValueError):
     """A command that edits a store was pointed at a folder that holds none."""
 
 
+# Mistakes in the arguments or the data, which are reported without a stack trace.
+EXPECTED_ERRORS = (AnalysisException, ConcurrentWrite, EmptyStore, RuleViolation, SchemaMismatch, csv_dump.DumpMismatch)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
@@ -49,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ordermill").setLevel(logging.INFO)
     try:
         version = args.run(build_session(master=args.master), args)
-    except (ConcurrentWrite, EmptyStore, RuleViolation, SchemaMismatch, csv_dump.DumpMismatch) as error:
+    except EXPECTED_ERRORS as error:
         logger.error("%s", error)
         return 1
     if version is not None:
