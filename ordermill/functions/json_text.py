@@ -82,7 +82,9 @@ def _tag_numbers(text: Column) -> Column:
 def _as_texts(members: Column, json_keys: Sequence[str]) -> Column:
     def as_text(key: Column, value: Column) -> Column:
         stays_json = key.isin(list(json_keys)) & ~F.is_variant_null(value)
-        tagged = F.when(stays_json, F.to_json(value)).otherwise(value.cast("string"))
-        return F.regexp_replace(tagged, _TAGGED_NUMBER, "$1")
+        return F.when(stays_json, F.to_json(value)).otherwise(value.cast("string"))
 
-    return F.transform_values(members, as_text)
+    def untagged(_: Column, text: Column) -> Column:
+        return F.when(text.contains(_NUMBER_TAG), F.regexp_replace(text, _TAGGED_NUMBER, "$1")).otherwise(text)
+
+    return F.transform_values(F.transform_values(members, as_text), untagged)

@@ -13,6 +13,7 @@ from ordermill.operators.calendar import without_gaps
 from ordermill.operators.keyed import join_summary, stack
 from ordermill.operators.running import running
 from ordermill.reports.orders import order_totals, paid_totals, with_balances, with_totals
+from ordermill.schema import CENT
 from ordermill.shop import Shop
 from ordermill.sources.scratch import materialize
 
@@ -165,14 +166,15 @@ def allocate_payments(shop: Shop) -> DataFrame:
         number="place",
         totals={"remainders": F.col("remainder")},
     )
-    whole_cents = (dividend - F.col("remainder")) / divisor
-    extra_cent = (F.col("place") <= F.col("remainders") / divisor).cast("int")
+    # The remainders of an order add up to the divisor times the number of cents left over.
+    gets_extra_cent = F.col("place") * divisor <= F.col("remainders")
+    cents = F.call_function("div", dividend, divisor) + gets_extra_cent.cast("int")
     return ranked.select(
         "order_item_id",
         "order_id",
         "product_id",
         F.col("line_total").cast(TOTAL),
-        ((whole_cents + extra_cent) / 100).cast(TOTAL).alias("allocated"),
+        (cents * CENT).cast(TOTAL).alias("allocated"),
     )
 
 

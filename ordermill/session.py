@@ -22,6 +22,10 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of one key compress far better than the others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams accept rows however late they come, so their state must be able to outgrow the heap.

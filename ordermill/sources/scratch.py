@@ -10,6 +10,9 @@ from ordermill.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A row group is read by one task. Small ones let the next step share out even a single large file.
+ROWS_PER_GROUP = 250_000
+
 _scratch_folders: dict[str, str] = {}
 
 
@@ -39,7 +42,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
