@@ -83,7 +83,7 @@ def _load(store: Store, data_dir: str) -> tuple[Shop, DataFrame]:
 def refresh_order_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all order balances and merge the payment feed in, month by month; the final saved table."""
     store = trial_store(spark, data_dir, "balances")
-    summaries.save_order_balances(store)
+    summaries.save_summary(store, summaries.ORDER_BALANCES)
     version = summaries.record_month_by_month(store, read_table(spark, data_dir, PAYMENT_REQUESTS))
     return version.read(summaries.ORDER_BALANCES)
 
@@ -91,7 +91,7 @@ def refresh_order_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save monthly revenue and correct it for backdated payments; each month before and after."""
     store = trial_store(spark, data_dir, "restated")
-    before = summaries.save_monthly_revenue(store)
+    before = summaries.save_summary(store, summaries.MONTHLY_REVENUE)
     backdated = read_table(spark, data_dir, PAYMENT_REQUESTS).dropna(subset=["paid_at"])
     return summaries.revenue_restatement(before, summaries.record_and_refresh(store, backdated))
 

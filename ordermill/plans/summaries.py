@@ -1,5 +1,8 @@
 """Saved order balances and monthly revenue that follow new payments without being computed again."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,45 +10,42 @@ from ordermill.functions.logic import count_or_zero
 from ordermill.functions.money import or_zero, total
 from ordermill.functions.times import month_of
 from ordermill.reports.orders import paid_totals, with_balances
-from ordermill.schema import PAYMENTS
-from ordermill.shop import Change
-from ordermill.sources.store import Rewrite, Store, Version
+from ordermill.schema import LINES, ORDERS, PAYMENTS, Table
+from ordermill.shop import Change, Shop
+from ordermill.sources.store import Changes, Rewrite, Store, Version
 from ordermill.workflows.payments import RECORD_PAYMENTS
 
 ORDER_BALANCES = "order_balances"
 MONTHLY_REVENUE = "monthly_revenue"
 
 
-def save_order_balances(store: Store) -> Version:
-    """Save every order's balance. `new_payments` counts those merged in afterwards."""
-    version = store.latest()
-    shop = version.shop
-    balances = with_balances(shop.orders, shop.lines, shop.payments).select(
-        "order_id", "order_total", "paid_total", "balance_due", F.lit(0).cast("bigint").alias("new_payments")
-    )
-    return version.commit({ORDER_BALANCES: Rewrite(balances)})
-
-
-def save_monthly_revenue(store: Store) -> Version:
-    """Save the revenue of every month, in one folder per month."""
-    version = store.latest()
-    return version.commit({MONTHLY_REVENUE: Rewrite(_per_month(version.shop.payments), by_month="month")})
+def save_summary(store: Store, name: str) -> Version:
+    """Compute the summary ORDER_BALANCES or MONTHLY_REVENUE from scratch and save it in the store."""
+    return store.advance(lambda version: _commit(version, {name: _SUMMARIES[name].compute(version.shop)}))
 
 
 def record_and_refresh(store: Store, payment_requests: DataFrame) -> Version:
     """Record a batch of payments and merge them into whichever summaries are saved, as one version.
 
     Neither the lines nor the stored payments are read, and only the summary files that hold a changed
-    row are replaced. Requests that were handled before are skipped, so repeating a batch does nothing.
+    row are replaced. The exception is a summary that other writes have outdated: it is computed again.
+    Requests that were handled before are skipped, so repeating a batch does nothing.
     """
-    version = store.latest()
-    changes = RECORD_PAYMENTS.changes(version, payment_requests)
-    if not changes:
-        return version
-    for name, merge in ((ORDER_BALANCES, _merge_balances), (MONTHLY_REVENUE, _merge_revenue)):
-        if name in version.tables:
-            changes[name] = merge(version.read(name), changes[PAYMENTS.name].added)
-    return version.commit(changes)
+
+    def record(version: Version) -> Version:
+        changes = RECORD_PAYMENTS.changes(version, payment_requests)
+        if not changes:
+            return version
+        refreshed = {
+            name: summary.merge(version.read(name), changes[PAYMENTS.name].added)
+            if _is_current(version, name)
+            else summary.compute(version.shop.after(changes))
+            for name, summary in _SUMMARIES.items()
+            if name in version.tables
+        }
+        return _commit(version, changes | refreshed)
+
+    return store.advance(record)
 
 
 def record_month_by_month(store: Store, payment_requests: DataFrame) -> Version:
@@ -72,10 +72,21 @@ def revenue_restatement(before: Version, after: Version) -> DataFrame:
     )
 
 
-def _per_month(payments: DataFrame) -> DataFrame:
-    return payments.groupBy(month_of("paid_at").alias("month")).agg(
-        F.count("*").alias("payment_count"), total("amount").alias("revenue")
-    )
+def _commit(version: Version, changes: Changes) -> Version:
+    """Commit, noting for each summary among the changes that it is current as of the new version."""
+    return version.commit(changes, {name: version.number + 1 for name in _SUMMARIES if name in changes})
+
+
+def _is_current(version: Version, name: str) -> bool:
+    then = version.store.version(version.progress[name])
+    return all(version.tables.get(table.name) == then.tables.get(table.name) for table in _SUMMARIES[name].sources)
+
+
+def _compute_balances(shop: Shop) -> Rewrite:
+    """Every order's balance. `new_payments` counts the payments merged in afterwards."""
+    balances = with_balances(shop.orders, shop.lines, shop.payments)
+    none_yet = F.lit(0).cast("bigint").alias("new_payments")
+    return Rewrite(balances.select("order_id", "order_total", "paid_total", "balance_due", none_yet))
 
 
 def _merge_balances(saved: DataFrame, payments: DataFrame) -> Change:
@@ -90,6 +101,16 @@ def _merge_balances(saved: DataFrame, payments: DataFrame) -> Change:
     return Change(added=merged.select(saved.columns), removed=new.select("order_id"))
 
 
+def _per_month(payments: DataFrame) -> DataFrame:
+    return payments.groupBy(month_of("paid_at").alias("month")).agg(
+        F.count("*").alias("payment_count"), total("amount").alias("revenue")
+    )
+
+
+def _compute_revenue(shop: Shop) -> Rewrite:
+    return Rewrite(_per_month(shop.payments), by_month="month")
+
+
 def _merge_revenue(saved: DataFrame, payments: DataFrame) -> Change:
     new = _per_month(payments)
     merged = (
@@ -98,3 +119,15 @@ def _merge_revenue(saved: DataFrame, payments: DataFrame) -> Change:
         .agg(F.sum("payment_count").alias("payment_count"), total("revenue").alias("revenue"))
     )
     return Change(added=merged, removed=new.select("month"))
+
+
+class _Summary(NamedTuple):
+    sources: tuple[Table, ...]
+    compute: Callable[[Shop], Rewrite]
+    merge: Callable[[DataFrame, DataFrame], Change]
+
+
+_SUMMARIES = {
+    ORDER_BALANCES: _Summary((ORDERS, LINES, PAYMENTS), _compute_balances, _merge_balances),
+    MONTHLY_REVENUE: _Summary((PAYMENTS,), _compute_revenue, _merge_revenue),
+}

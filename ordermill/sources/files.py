@@ -26,8 +26,10 @@ class Folder:
         """The folder's path with its scheme, independent of the working directory."""
         return self._system.makeQualified(self._path).toString()
 
-    def holds(self, name: str) -> bool:
-        return self._system.exists(self._file(name))
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last name in the folder that matches a glob pattern, if any does."""
+        matches = self._system.globStatus(self._file(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._file(name))
@@ -51,7 +53,7 @@ class Folder:
             with _renaming:
                 context.rename(pending, self._file(name), no_options)
         except Py4JJavaError as error:
-            if self.holds(name):
+            if self._system.exists(self._file(name)):
                 raise FileExistsError(f"{self.uri}/{name}") from error
             raise
 

@@ -12,7 +12,6 @@ overwritten or deleted.
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
@@ -78,12 +77,9 @@ class Store:
         self._versions = Folder(spark, f"{self.root}/_versions")
 
     def latest(self) -> Version:
-        """The newest version. Numbers have no gaps, so it is found without listing the folder."""
-        bound = 1
-        while self._has(bound):
-            bound *= 2
-        first_unused = bisect_left(range(bound), True, lo=bound // 2 + 1, key=lambda n: not self._has(n))
-        return self.version(first_unused - 1)
+        """The newest version."""
+        newest = self._versions.last_name("[0-9]*.json")
+        return self.version(int(newest.removesuffix(".json")) if newest else 0)
 
     def version(self, number: int) -> Version:
         """The version with this number; 0 is the empty store."""
@@ -116,16 +112,13 @@ class Store:
             raise ConcurrentWrite(f"Version {version.number} of {self.root} already exists") from error
         return version
 
-    def _has(self, number: int) -> bool:
-        return self._versions.holds(_file_name(number))
-
 
 @dataclass(frozen=True)
 class Version:
     """An unchanging state of a store.
 
-    `progress` lets a job note, in the same step as its data, how far it has come: a stream its last
-    batch, a staged run its last stage. That is what makes a rerun skip finished work.
+    `progress` lets a job note, in the same step as its data, how far it has come, such as the number
+    of batches that a stream has written. That is what makes a rerun skip finished work.
     """
 
     store: Store
@@ -139,6 +132,8 @@ class Version:
         return Shop(lambda table: self.read_or_empty(table.name, table.schema))
 
     def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise KeyError(f"Version {self.number} of {self.store.root} has {sorted(self.tables)} but no {name}")
         return self._scan(self.tables[name])
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:

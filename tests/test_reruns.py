@@ -105,12 +105,13 @@ def test_stopped_maintenance_repeats_no_finished_step(spark, store, monkeypatch)
     assert values_of(maintenance.DELETE_CUSTOMERS.quarantine(version), "customer_id") == ["c1"]
 
 
-def test_summaries_follow_payments_without_the_lines_or_stored_payments(spark, store):
+def test_summaries_follow_payments_without_the_lines_or_stored_payments(spark, store, tmp_path):
     fill(store, small_shop(spark))
-    summaries.save_order_balances(store)
-    saved = summaries.save_monthly_revenue(store)
-    lost = {t.name: replace(saved.tables[t.name], paths=["/no/such/folder"]) for t in (schema.LINES, schema.PAYMENTS)}
-    before = saved.publish(lost)
+    summaries.save_summary(store, summaries.ORDER_BALANCES)
+    before = summaries.save_summary(store, summaries.MONTHLY_REVENUE)
+    for table in (schema.LINES, schema.PAYMENTS):
+        for file in (tmp_path / "store" / table.name).rglob("*.parquet"):
+            file.write_text("Made unreadable for this test.")
     days = utc("2025-09-02"), utc("2024-01-09")
     backdated = [dict(kind="order", order_id="o3", amount="5", paid_at=day) for day in days]
     requests = feed(spark, schema.PAYMENT_REQUESTS, *backdated)
@@ -127,6 +128,16 @@ def test_summaries_follow_payments_without_the_lines_or_stored_payments(spark, s
     assert [file.split("/")[-2] for file in old_files & new_files] == ["year_month=2025-10"]
 
 
+def test_a_summary_that_another_write_outdated_is_computed_again(spark, store):
+    fill(store, small_shop(spark))
+    summaries.save_summary(store, summaries.ORDER_BALANCES)
+    placing = dict(kind="new", order_id="o9", email="idle@post.example", product_name="Sundial", quantity=1)
+    PLACE_ORDERS.run(store, feed(spark, schema.ORDER_REQUESTS, placing))
+    paying = feed(spark, schema.PAYMENT_REQUESTS, dict(kind="order", order_id="o9", amount="30"))
+    balances = summaries.record_and_refresh(store, paying).read(summaries.ORDER_BALANCES)
+    assert max(tuples_of(balances, "order_id", "balance_due")) == ("o9", 60)
+
+
 def test_reports_and_exports_are_replaced_by_a_rerun(spark, store, tmp_path):
     for shop in (small_shop(spark), small_shop(spark, orders=[order("o4")], payments=[payment("y4", "o3", "5.00")])):
         reporting.run_reports(spark, shop, str(tmp_path), NOW)
@@ -147,7 +158,7 @@ def test_an_oversized_order_continues_in_further_documents(spark):
 
 def test_compaction_keeps_all_rows_and_what_was_handled(spark, store):
     fill(store, small_shop(spark))
-    summaries.save_monthly_revenue(store)
+    summaries.save_summary(store, summaries.MONTHLY_REVENUE)
     for seq in (1, 2):
         requests = feed(spark, schema.PAYMENT_REQUESTS, dict(seq=seq, kind="order", order_id="o3", amount="5"))
         before = summaries.record_and_refresh(store, requests)

@@ -27,6 +27,12 @@ def test_every_version_stays_readable(spark, store):
     assert [store.version(number).read("ids").count() for number in (1, 2, 3, 9)] == [1, 3, 6, 6]
 
 
+def test_pruning_old_versions_leaves_the_latest_in_place(spark, store, tmp_path):
+    store.latest().commit({"ids": Rewrite(spark.range(2))}).publish({})
+    (tmp_path / "store" / "_versions" / "00000001.json").unlink()
+    assert (store.latest().number, store.latest().read("ids").count()) == (2, 2)
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, store):
     version = store.latest().commit({"a": Rewrite(spark.range(1)), "b": Rewrite(spark.range(1))})
     failing = spark.range(5).where(F.assert_true(F.col("id") < 4, "disk full").isNull())
