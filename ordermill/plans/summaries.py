@@ -21,7 +21,7 @@ MONTHLY_REVENUE = "monthly_revenue"
 
 def save_summary(store: Store, name: str) -> Version:
     """Compute the summary ORDER_BALANCES or MONTHLY_REVENUE from scratch and save it in the store."""
-    return store.advance(lambda version: _commit(version, {name: _SUMMARIES[name].compute(version.shop)}))
+    return store.advance(lambda version: version.commit({name: _SUMMARIES[name].compute(version.shop)}))
 
 
 def record_and_refresh(store: Store, payment_requests: DataFrame) -> Version:
@@ -43,7 +43,7 @@ def record_and_refresh(store: Store, payment_requests: DataFrame) -> Version:
             for name, summary in _SUMMARIES.items()
             if name in version.tables
         }
-        return _commit(version, changes | refreshed)
+        return version.commit(changes | refreshed)
 
     return store.advance(record)
 
@@ -72,14 +72,9 @@ def revenue_restatement(before: Version, after: Version) -> DataFrame:
     )
 
 
-def _commit(version: Version, changes: Changes) -> Version:
-    """Commit, noting for each summary among the changes that it is current as of the new version."""
-    return version.commit(changes, {name: version.number + 1 for name in _SUMMARIES if name in changes})
-
-
 def _is_current(version: Version, name: str) -> bool:
-    then = version.store.version(version.progress[name])
-    return all(version.tables.get(table.name) == then.tables.get(table.name) for table in _SUMMARIES[name].sources)
+    sources = [version.tables[table.name] for table in _SUMMARIES[name].sources if table.name in version.tables]
+    return all(source.changed_in <= version.tables[name].changed_in for source in sources)
 
 
 def _compute_balances(shop: Shop) -> Rewrite:

@@ -60,12 +60,13 @@ Changes = Mapping[str, Change | Rewrite]
 
 @dataclass(frozen=True)
 class TableFiles:
-    """What a version records about one table."""
+    """What a version records about one table, including the number of the version that last changed it."""
 
     schema: dict
     paths: list[str] = field(default_factory=list)
     by_month: str | None = None
     file_format: str = "parquet"
+    changed_in: int = field(default=0, compare=False)
 
 
 class Store:
@@ -163,9 +164,12 @@ class Version:
 
     def publish(self, tables: Mapping[str, TableFiles], progress: Mapping[str, int] | None = None) -> Version:
         """Publish tables that are already written as the version after this one."""
-        tables = {**self.tables, **tables}
+        number = self.number + 1
+        changed = {
+            name: replace(files, changed_in=number) for name, files in tables.items() if files != self.tables.get(name)
+        }
         progress = {**self.progress, **(progress or {})}
-        return self.store.create(Version(self.store, self.number + 1, tables, progress))
+        return self.store.create(Version(self.store, number, self.tables | changed, progress))
 
     def _write(self, name: str, change: Change | Rewrite) -> TableFiles:
         if isinstance(change, Rewrite):
