@@ -14,10 +14,10 @@ from ordermill.shop import Shop
 from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Store, Version
 
-# The model: each product votes for this many companions, those it shares the most orders with.
-COMPANIONS = 20
-# Sharing a single order is taken for chance.
+# The model: each product divides one vote among its companions by the orders it shares with them. A single
+# shared order, or less than this part of the vote, is taken for chance.
 MIN_SHARED_ORDERS = 2
+MIN_VOTE = 0.015
 # Shared orders added to every product's count, which weakens the votes of rarely sold products.
 VOTE_PRIOR = 3
 # Votes are counted in millionths, because sums of integers do not depend on their order.
@@ -99,7 +99,6 @@ def _companions(lines: DataFrame) -> DataFrame:
     vote = F.col("order_count") / (F.sum("order_count").over(by_product) + VOTE_PRIOR)
     return materialize(
         pairs.select("order_count", F.inline(F.array(ends)))
-        .withColumn("place", F.row_number().over(by_product.orderBy(F.desc("order_count"), "companion")))
-        .where(F.col("place") <= COMPANIONS)
         .select("product_id", "companion", F.floor(vote * WHOLE_VOTE).alias("vote"))
+        .where(F.col("vote") >= MIN_VOTE * WHOLE_VOTE)
     )
