@@ -1,6 +1,8 @@
 """Finding the accounts of one person, which the exact-match email key lets through."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import folded, phone_digits, trigrams
@@ -9,13 +11,16 @@ from ordermill.operators.keyed import join_summary
 from ordermill.operators.slices import sliced_join
 from ordermill.session import shuffle_partitions
 from ordermill.shop import Shop
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialize_and_measure
 
 # Two names become candidates if all min-hashes of any band agree. With these numbers that happens to
 # 99.4% of the pairs with similarity 0.8, and to fewer than 2% of those with 0.4.
 BANDS = 28
 HASHES_PER_BAND = 8
 
+# A bucket with more names than this is divided before its names are paired.
+CROWDED_BUCKET = 64
+
 
 def identity_groups(shop: Shop) -> DataFrame:
     """Group accounts linked by any chain of equal emails or phones, under the oldest as `master_id`.
@@ -54,7 +59,7 @@ def similar_customers(shop: Shop, min_similarity: float = 0.8) -> DataFrame:
     )
     shared = F.size(F.array_intersect("trigrams_a", "trigrams_b"))
     near = (
-        _candidates(names)
+        _candidates(names, min_similarity)
         .join(_side(names, "a", "trigrams", "bearers"), "name_id_a")
         .join(_side(names, "b", "trigrams", "bearers"), "name_id_b")
         .withColumn("similarity", shared / (F.size("trigrams_a") + F.size("trigrams_b") - shared))
@@ -74,11 +79,23 @@ def similar_customers(shop: Shop, min_similarity: float = 0.8) -> DataFrame:
     )
 
 
-def _candidates(names: DataFrame) -> DataFrame:
-    """The distinct pairs `name_id_a` < `name_id_b` that fall into the same bucket of some band."""
+def _candidates(names: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct pairs `name_id_a` < `name_id_b` that share a bucket."""
+    colliding, buckets = materialize_and_measure(_shared(_min_hash_buckets(names)), largest=F.max("size"))
+    if (buckets["largest"] or 0) > CROWDED_BUCKET:
+        is_crowded = F.col("size") > CROWDED_BUCKET
+        divided = _by_rare_trigram(colliding.where(is_crowded), names, min_similarity)
+        colliding = colliding.where(~is_crowded).unionByName(_shared(divided))
+    left, right = (colliding.withColumnRenamed("name_id", f"name_id_{side}") for side in "ab")
+    pairs = sliced_join(left, right, "bucket", "size").where(F.col("name_id_a") < F.col("name_id_b"))
+    return pairs.select("name_id_a", "name_id_b").distinct()
+
+
+def _min_hash_buckets(names: DataFrame) -> DataFrame:
+    """Each `name_id` with its `bucket` in every band."""
     min_hashes = [F.min(F.xxhash64("seed", F.lit(number))) for number in range(HASHES_PER_BAND)]
     # Partitioning by name first keeps the rows per trigram and band inside their task.
-    buckets = materialize(
+    return materialize(
         names.repartition(shuffle_partitions(names.sparkSession), "name_id")
         .select("name_id", F.explode("trigrams").alias("trigram"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
@@ -87,11 +104,31 @@ def _candidates(names: DataFrame) -> DataFrame:
         .agg(F.xxhash64(*min_hashes).alias("bucket"))
         .drop("band")
     )
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    colliding = join_summary(buckets, sizes, "bucket", "inner")
-    left, right = (colliding.withColumnRenamed("name_id", f"name_id_{side}") for side in "ab")
-    pairs = sliced_join(left, right, "bucket", "size").where(F.col("name_id_a") < F.col("name_id_b"))
-    return pairs.select("name_id_a", "name_id_b").distinct()
+
+
+def _by_rare_trigram(members: DataFrame, names: DataFrame, min_similarity: float) -> DataFrame:
+    """Divide buckets further without separating any similar pair, by prefix filtering.
+
+    A bucket is crowded when many names have one part in common, such as 'guest account'. A name can lack
+    only so many of a similar name's trigrams, so the two always share one of their few rarest.
+    """
+    may_lack = F.size("trigrams") - F.ceil(F.size("trigrams") * Decimal(str(min_similarity)))
+    held = members.join(names, "name_id").select(
+        "bucket", "name_id", may_lack.alias("may_lack"), F.explode("trigrams").alias("trigram")
+    )
+    by_rarity = Window.partitionBy("bucket", "name_id").orderBy("count", "trigram")
+    return materialize(
+        join_summary(held, held.groupBy("trigram").count(), "trigram")
+        .withColumn("rarer", F.row_number().over(by_rarity) - 1)
+        .where(F.col("rarer") <= F.col("may_lack"))
+        .select("name_id", F.xxhash64("bucket", "trigram").alias("bucket"))
+    )
+
+
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several names, with the bucket's `size`."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return join_summary(members, sizes, "bucket", "inner")
 
 
 def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:

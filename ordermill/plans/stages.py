@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.store import Changes, Store, Version
 
 Stage = Callable[[Version], Changes]
@@ -21,5 +22,6 @@ def run_stages(store: Store, run_id: str, stages: Sequence[Stage]) -> Version:
     if draft.number == 0:
         draft = draft.publish(base.tables)
     for stage in stages[draft.number - 1 :]:
-        draft = draft.commit(stage(draft))
+        with scratch_scope(store.spark):
+            draft = draft.commit(stage(draft))
     return base.publish(draft.tables, {run_id: base.number + 1})

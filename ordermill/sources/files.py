@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -57,12 +59,25 @@ class Folder:
                 raise FileExistsError(f"{self.uri}/{name}") from error
             raise
 
-    def temporary_child(self) -> str:
+    def child_until_exit(self) -> str:
         """Make a new folder inside this one that is removed when the application ends."""
-        child = self._file(f"scratch-{uuid4().hex}")
-        self._system.mkdirs(child)
+        child = self._new_child()
         self._system.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new folder inside this one that is removed when the block ends."""
+        child = self._new_child()
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)
+
+    def _new_child(self):
+        child = self._file(f"scratch-{uuid4().hex}")
+        self._system.mkdirs(child)
+        return child
+
     def _file(self, name: str):
         return self._hadoop.Path(self._path, name)

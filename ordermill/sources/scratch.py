@@ -1,6 +1,9 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A row group is read by one task. Small ones let the next step share out even a single large file.
 ROWS_PER_GROUP = 250_000
 
-_scratch_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +41,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     This cuts the lineage and survives the loss of any executor. Unlike `checkpoint()`, it also lets
     later steps read single columns, and tells the planner the true size, so that a join broadcasts
-    the rows exactly when they are small. The table is removed when the application ends. It is
+    the rows exactly when they are small. The table lies at a `scratch_path`, and is
     read in the session `spark`, by default that of the rows.
     """
     spark = spark or rows.sparkSession
@@ -54,8 +58,19 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, inside a folder that is removed when the application ends."""
+    """An unused path that is removed at the end of the enclosing `scratch_scope`, or else of the application."""
     shared = shared_folder(spark)
-    if shared not in _scratch_folders:
-        _scratch_folders[shared] = Folder(spark, shared).temporary_child()
-    return f"{_scratch_folders[shared]}/{uuid4().hex}"
+    if shared not in _application_folders:
+        _application_folders[shared] = Folder(spark, shared).child_until_exit()
+    return f"{_scope_folder.get() or _application_folders[shared]}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized inside the block when it ends, so that a long-running job does not fill the disk."""
+    with Folder(spark, shared_folder(spark)).temporary_child() as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)

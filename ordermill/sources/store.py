@@ -27,6 +27,7 @@ from ordermill.schema import TABLES, TABLES_BY_NAME, Table
 from ordermill.session import configure, side_by_side
 from ordermill.shop import Change, Shop
 from ordermill.sources.files import Folder
+from ordermill.sources.scratch import scratch_scope
 from ordermill.sources.tables import no_rows, table_path
 
 # Text formats need this pattern to keep microseconds; Spark's default stops at milliseconds.
@@ -97,11 +98,15 @@ class Store:
         return self.latest().publish(adopted)
 
     def advance(self, step: Callable[[Version], Version]) -> Version:
-        """Run `step` on the latest version, and again on the new one whenever another writer was faster."""
-        for _ in range(COMMIT_RETRIES):
-            with suppress(ConcurrentWrite):
-                return step(self.latest())
-        return step(self.latest())
+        """Run `step` on the latest version, and again on the new one whenever another writer was faster.
+
+        Whatever the step materializes is freed afterwards.
+        """
+        with scratch_scope(self.spark):
+            for _ in range(COMMIT_RETRIES):
+                with suppress(ConcurrentWrite):
+                    return step(self.latest())
+            return step(self.latest())
 
     def create(self, version: Version) -> Version:
         """Make a version visible, unless its number is taken."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.shop import Change
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.store import Changes, Rewrite, Store, Version
 
 BatchChanges = Callable[[Version, DataFrame], Changes]
@@ -51,10 +51,11 @@ class StreamJob:
 
     def write_batch(self, store: Store, batch: DataFrame, number: int) -> None:
         """Commit the batch with this number, counted from 0, unless the store already has it."""
-        # Even a repeated batch must be computed in full, since that is what restores the stream's state.
-        rows = materialize(batch, store.spark)
-        if number >= store.latest().progress[self.name]:
-            store.advance(lambda version: version.commit(self.changes(version, rows), {self.name: number + 1}))
+        with scratch_scope(store.spark):
+            # Even a repeated batch must be computed in full, since that is what restores the stream's state.
+            rows = materialize(batch, store.spark)
+            if number >= store.latest().progress[self.name]:
+                store.advance(lambda version: version.commit(self.changes(version, rows), {self.name: number + 1}))
 
 
 def upsert_into(

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from ordermill.mining import queries
+from ordermill.mining import accounts, queries
 from ordermill.mining.accounts import identity_groups, similar_customers
 from ordermill.mining.baskets import Baskets
 from ordermill.mining.bundles import frequent_bundles
@@ -132,6 +132,17 @@ def test_similar_names_have_exact_similarities_and_few_are_missed(spark, data_di
     assert len(unequal - set(found)) <= 0.1 * len(unequal) > 0
 
 
+def test_dividing_crowded_buckets_loses_no_pair(spark, monkeypatch):
+    # Made-up accounts whose names differ only in a number.
+    numbers = Random(2).sample(range(3000), 400)
+    shop = small_shop(spark, customers=[customer(f"g{n}", f"Guest account {n}", f"g{n}@post.example") for n in numbers])
+    results = []
+    for limit in (2, len(numbers)):
+        monkeypatch.setattr(accounts, "CROWDED_BUCKET", limit)
+        results.append(sorted(tuples_of(similar_customers(shop))))
+    assert results[0] == results[1] != []
+
+
 def test_every_pair_of_a_very_common_name_is_reported_once(spark):
     shop = small_shop(spark, customers=[customer(f"g{n}", "Guest", f"g{n}@post.example") for n in range(700)])
     pairs = similar_customers(shop)

@@ -12,6 +12,7 @@ from ordermill.functions.times import utc
 from ordermill.operators.constraints import RuleViolation, require_parents
 from ordermill.plans.differences import changed_rows
 from ordermill.schema import LINES, ORDERS, PAYMENTS, TABLES
+from ordermill.session import side_by_side
 from ordermill.sources import csv_dump, scratch
 from ordermill.sources.store import ConcurrentWrite, Rewrite
 from ordermill.sources.tables import SchemaMismatch, read_verified_table, table_path
@@ -85,10 +86,17 @@ def test_differences_list_only_the_rows_that_changed(spark, store):
     assert values_of(changed_rows(store.version(0), before, ORDERS), "change") == ["inserted"] * 3
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING)
-    for file in scratch.materialize(spark.range(3)).inputFiles():
-        assert Path(unquote(urlparse(file).path)).is_relative_to(shared)
+def local_files(rows):
+    return [Path(unquote(urlparse(file).path)) for file in rows.inputFiles()]
+
+
+def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
+    outside = local_files(scratch.materialize(spark.range(3)))
+    with scratch.scratch_scope(spark):
+        (inside,) = map(local_files, side_by_side(spark, scratch.materialize, [spark.range(3)]))
+    assert all(file.is_relative_to(spark.conf.get(scratch.CHECKPOINT_SETTING)) for file in outside + inside)
+    assert {file.exists() for file in outside} == {True}
+    assert {file.exists() for file in inside} == {False}
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
