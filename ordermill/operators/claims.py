@@ -1,4 +1,7 @@
-"""Key rules for a batch of new rows, with the outcome of inserting them one by one in `seq` order."""
+"""Key rules for a batch of new rows, with the outcome of inserting them one by one in `seq` order.
+
+Only the key columns travel through the joins, and only the faults are joined back to the rows.
+"""
 
 from collections.abc import Sequence
 
@@ -18,43 +21,52 @@ MOST_ROWS_TO_WALK = 200_000
 
 
 def with_key_faults(
-    shop: Shop,
-    table: Table,
-    rows: DataFrame,
-    unique: Sequence[str],
-    links: Sequence[Field],
-    every_row_claims: bool = False,
+    shop: Shop, table: Table, rows: DataFrame, unique: Sequence[str], links: Sequence[Field]
 ) -> DataFrame:
     """Set `fault` to 'primary_key', 'unique' or 'foreign_key' where it is null and such a rule is broken.
 
-    Only the key columns travel through the joins, and only the faults are joined back.
-
     Args:
         rows: the new rows with `seq` and `fault`. They are read several times, so materialize them.
-        unique: the columns whose value may be neither stored nor claimed by a lower `seq`.
+        unique: the columns whose value may be neither stored nor held by an accepted row of lower `seq`.
         links: the fields whose parent must be in `shop`.
-        every_row_claims: whether a row claims its values even if it is rejected.
     """
     if not unique and not links:
         return rows
-    claims = rows.select("seq", *unique, *[link.name for link in links], "fault")
-    flagged = candidates = claims.where(F.col("fault").isNull())
-    lookups = {**{column: table for column in unique}, **{link.name: link.parent for link in links}}
-    for column, holder in lookups.items():
-        flagged = flag_matches(flagged, restricted_to(shop[holder], candidates, column), column, _stored(column))
+    candidates = _looked_up(shop, table, rows, unique, links)
+    if unique:
+        candidates = materialize(candidates)
+    eligible = candidates.where(~F.col("_orphaned") & ~any_of(F.col(_stored(column)) for column in unique))
+    claims = successful_claims(eligible, unique) if len(unique) > 1 else eligible
+    return _with_faults(table, rows, candidates, claims, unique)
+
+
+def with_strict_key_faults(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
+    """Like `with_key_faults` for all the table's rules, but a row claims its values even if it is rejected."""
+    candidates = _looked_up(shop, table, rows, table.unique_columns, table.links)
+    return _with_faults(table, rows, candidates, rows, table.unique_columns)
+
+
+def _looked_up(shop: Shop, table: Table, rows: DataFrame, unique: Sequence[str], links: Sequence[Field]) -> DataFrame:
+    """The keys of the faultless rows, with whether each is stored and whether the row is `_orphaned`."""
+    holders = {**dict.fromkeys(unique, table), **{link.name: link.parent for link in links}}
+    flagged = keys = rows.where(F.col("fault").isNull()).select("seq", *holders)
+    for column, holder in holders.items():
+        flagged = flag_matches(flagged, restricted_to(shop[holder], keys, column), column, _stored(column))
     orphaned = any_of(F.col(link.name).isNotNull() & ~F.col(_stored(link.name)) for link in links)
+    return flagged.withColumn("_orphaned", orphaned)
 
-    if unique and not every_row_claims:
-        flagged = materialize(flagged)
-        claims = flagged.where(~orphaned & ~any_of(F.col(_stored(column)) for column in unique))
-        if len(unique) > 1:
-            claims = successful_claims(claims, unique)
-    for column in unique:
-        flagged = join_summary(flagged, claims.groupBy(column).agg(F.min("seq").alias(_first(column))), column)
 
-    clashes = {uniqueness_rule(table, column): _is_taken(column) for column in unique}
-    fault = first_that_applies({**clashes, "foreign_key": orphaned})
-    faults = materialize(flagged.select("seq", fault.alias("_key_fault")).dropna())
+def _with_faults(
+    table: Table, rows: DataFrame, candidates: DataFrame, claims: DataFrame, unique: Sequence[str]
+) -> DataFrame:
+    """Give `rows` the faults of those `candidates` whose values are stored or among earlier `claims`."""
+    clashes = {}
+    for column in unique:
+        first = f"_first_{column}"
+        candidates = join_summary(candidates, claims.groupBy(column).agg(F.min("seq").alias(first)), column)
+        clashes[uniqueness_rule(table, column)] = F.col(_stored(column)) | (F.col(first) < F.col("seq"))
+    fault = first_that_applies({**clashes, "foreign_key": F.col("_orphaned")})
+    faults = materialize(candidates.select("seq", fault.alias("_key_fault")).dropna())
     checked = rows.join(faults, "seq", "left").withColumn("fault", F.coalesce("fault", "_key_fault"))
     return checked.select(rows.columns)
 
@@ -94,13 +106,5 @@ def _walked_in_order(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
     return claims.groupBy().applyInArrow(admit, claims.schema)
 
 
-def _is_taken(column: str) -> Column:
-    return F.col(_stored(column)) | (F.col(_first(column)) < F.col("seq"))
-
-
 def _stored(column: str) -> str:
     return f"_stored_{column}"
-
-
-def _first(column: str) -> str:
-    return f"_first_{column}"

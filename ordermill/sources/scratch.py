@@ -41,8 +41,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     This cuts the lineage and survives the loss of any executor. Unlike `checkpoint()`, it also lets
     later steps read single columns, and tells the planner the true size, so that a join broadcasts
-    the rows exactly when they are small. The table lies at a `scratch_path`, and is
-    read in the session `spark`, by default that of the rows.
+    the rows exactly when they are small. The table lies at a `scratch_path` and is read in the
+    session `spark`, by default that of the rows.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)

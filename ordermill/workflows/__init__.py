@@ -1 +1,5 @@
-"""The shop's writes: functions from a state of the shop and a batch of requests to a `Write`."""
+"""The shop's writes: functions from a state of the shop and a batch of requests to a `Write`.
+
+The functions expect each `seq` once. The `Workflow` declared beside each of them sees to that: it picks
+its requests from a feed, drops redeliveries and those handled before, and commits the result to a store.
+"""

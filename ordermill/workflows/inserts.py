@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.claims import with_key_faults
+from ordermill.operators.claims import with_key_faults, with_strict_key_faults
 from ordermill.operators.conform import conform_fields, with_fields
 from ordermill.operators.keyed import flag_matches, stack
 from ordermill.operators.writes import Write, accepted, rejected
@@ -61,7 +61,7 @@ def check_rows(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _check_statements(shop: Shop, table: Table, rows: DataFrame) -> DataFrame:
-    checked = with_key_faults(shop, table, rows, table.unique_columns, table.links, every_row_claims=True)
+    checked = with_strict_key_faults(shop, table, rows)
     failed = materialize(checked.dropna(subset=["fault"]).select("statement_id").distinct())
     flagged = flag_matches(checked, failed, "statement_id", "_failed")
     return flagged.withColumn("fault", F.coalesce("fault", F.when(F.col("_failed"), UNDONE)))
