@@ -13,7 +13,9 @@ from ordermill.plans import publishing
 from ordermill.plans.queries import bucketed_order_balances
 from ordermill.presets import WALK_IN_EMAIL
 from ordermill.reports import queries
-from ordermill.schema import ORDERS
+from ordermill.reports.orders import order_balances
+from ordermill.schema import LINES, ORDERS
+from ordermill.sources.catalog import save_bucketed
 from ordermill.sources.scratch import materialize
 from tests.support import settings
 
@@ -68,6 +70,14 @@ def test_balances_over_bucketed_tables_shuffle_nothing(spark, tables, final_plan
     assert "Exchange" not in final_plan(bucketed_order_balances(spark, tables))
 
 
+def test_a_table_with_a_huge_order_is_not_bucketed(spark, tables, tmp_path, final_plan):
+    shop = read_shop(spark, tables)
+    copies = shop.lines.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    lines = copies.withColumn("order_id", F.when(F.col("copy") > 10, "huge").otherwise(F.col("order_id"))).drop("copy")
+    saved = save_bucketed(spark, shop.replacing({LINES: lines}), "lopsided", str(tmp_path))
+    assert final_plan(order_balances(saved)).count("Exchange") == 1
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, final_plan):
     rows = spark.range(0, 300_000, numPartitions=8).withColumn("key", F.greatest(F.hash("id"), F.lit(0)))
     summary = rows.groupBy("key").agg(F.min("id").alias("first"))
