@@ -15,7 +15,7 @@ from ordermill.workflows.customers import UPSERT_CUSTOMERS
 from ordermill.workflows.imports import sales_import
 from ordermill.workflows.orders import PLACE_ORDERS, SET_ORDER_STATUS
 from ordermill.workflows.registry import WORKFLOWS
-from tests.support import NOW, feed, fill, order, payment, records_of, small_shop, tuples_of, values_of
+from tests.support import NOW, assert_same, feed, fill, order, payment, records_of, small_shop, tuples_of, values_of
 
 
 class Stopped(Exception):
@@ -36,6 +36,36 @@ def test_a_workflow_keeps_every_rule_and_a_rerun_changes_nothing(spark, awkward_
     assert workflow.run(store, requests).number == after.number == 2
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("place_orders", schema.ORDERS),
+        ("add_items_to_latest_order", schema.LINES),
+        ("record_payments", schema.PAYMENTS),
+        ("pay_latest_order", schema.PAYMENTS),
+        ("add_products", schema.PRODUCTS),
+    ],
+)
+def test_every_request_is_either_written_as_returned_or_quarantined(spark, awkward_dir, store, name, table):
+    workflow, before = WORKFLOWS[name], store.adopt(awkward_dir)
+    requests = workflow.requests_in(read_table(spark, awkward_dir, workflow.feed))
+    after = workflow.run(store, requests)
+    returned = workflow.results(after).dropna(subset=[table.key])
+    shared = [column for column in table.columns if column in returned.columns]
+    written = after.shop[table].exceptAll(before.shop[table])
+    assert_same(records_of(written.select(shared)), records_of(returned.select(shared)))
+    assert before.shop[table].exceptAll(after.shop[table]).isEmpty()
+    refused = requests.join(returned, "seq", "left_anti")
+    assert_same(records_of(workflow.quarantine(after).drop("reason")), records_of(refused))
+
+
+def test_an_added_line_keeps_its_specs(spark, store):
+    fill(store, small_shop(spark))
+    request = dict(kind="append", email="ilsa@post.example", product_name="Sundial", quantity=1, specs='{"w": 1.50}')
+    version = WORKFLOWS["add_items_to_latest_order"].run(store, feed(spark, schema.ORDER_REQUESTS, request))
+    assert tuples_of(version.shop.lines.where("product_id = 'p4'"), "order_id", "specs") == [("o1", '{"w": 1.50}')]
+
+
 def test_a_grown_feed_only_adds_its_new_requests(spark, store):
     fill(store, small_shop(spark))
     request = dict(kind="new", email="ilsa@post.example", product_name="Coaster", quantity=2, specs='{"a": 1}')
