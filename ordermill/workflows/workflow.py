@@ -50,7 +50,7 @@ class Workflow:
         handled = self._table("handled")
         pending = self.requests_in(feed)
         if handled in version.tables:
-            pending = materialize(pending.join(version.read(handled), "seq", "left_anti"))
+            pending = materialize(_not_among(pending, version.read(handled)))
             if pending.isEmpty():
                 return {}
             batch = self._with_rivals(version, pending)
@@ -89,6 +89,12 @@ class Workflow:
         return f"{self.name}_{role}"
 
 
+def _not_among(requests: DataFrame, handled: DataFrame) -> DataFrame:
+    # As a constant, the lowest seq lets the scan skip the whole history before this batch.
+    (lowest,) = requests.agg(F.min("seq")).first()
+    return requests.join(handled.where(F.col("seq") >= lowest), "seq", "left_anti")
+
+
 def outcomes(checked: DataFrame, success: str, columns: Sequence[str] = ()) -> DataFrame:
     """Per request its `seq` and `outcome`, which is its fault or `success`, and `columns` if it succeeded."""
     succeeded = F.col("fault").isNull()

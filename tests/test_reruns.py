@@ -73,6 +73,7 @@ def test_a_grown_feed_only_adds_its_new_requests(spark, store):
     PLACE_ORDERS.run(store, feed(spark, schema.ORDER_REQUESTS, *requests[:2]))
     version = PLACE_ORDERS.run(store, feed(spark, schema.ORDER_REQUESTS, *requests))
     assert version.shop.orders.count() == 5
+    assert PLACE_ORDERS.run(store, feed(spark, schema.ORDER_REQUESTS)).number == version.number
     assert tuples_of(version.shop.lines.dropna(subset=["specs"]), "unit_price", "specs") == [(4, '{"a": 1}')] * 2
     assert tuples_of(PLACE_ORDERS.quarantine(version), "seq", "quantity", "reason") == [(2, 0, "bad_quantity")]
 
