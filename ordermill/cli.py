@@ -52,6 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
+    if "as_of" in args:
+        logger.info("The clock is %s", args.as_of.isoformat())
     try:
         version = args.run(build_session(master=args.master), args)
     except EXPECTED_ERRORS as error:
