@@ -8,6 +8,7 @@ kept apart and handled by methods that suit each job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +50,11 @@ class Baskets:
         bulk = join_summary(members, members.groupBy("order_id").agg(F.count("*").alias("size")), "order_id")
         return cls(ordinary, materialize(bulk), bulk_stats["baskets"] + ordinary_stats["baskets"])
 
+    @cached_property
     def product_counts(self) -> DataFrame:
         """The number of `baskets` that hold each `product_id`."""
         members = self.ordinary.select(F.explode("products")).union(self.bulk.select("product_id"))
-        return members.toDF("product_id").groupBy("product_id").agg(F.count("*").alias("baskets"))
+        return materialize(members.toDF("product_id").groupBy("product_id").agg(F.count("*").alias("baskets")))
 
     def ordinary_pair_counts(self) -> DataFrame:
         """The `order_count` of each `product_a` < `product_b` over the ordinary orders alone."""
@@ -67,11 +69,13 @@ class Baskets:
         """The exact `order_count` of each `product_a` < `product_b` that share at least that many baskets.
 
         Such a pair also occurs outside the `at_least - 1` largest baskets. Those are therefore never
-        paired up, but only consulted for the pairs that the other baskets turn up.
+        paired up, but only consulted for the pairs that the other baskets turn up. The remaining bulk
+        orders pair only products that are in enough baskets themselves.
         """
         sizes = self.bulk.select("order_id", "size").distinct()
         largest = sizes.orderBy(F.desc("size"), "order_id").limit(at_least - 1)
-        others = self.bulk.join(largest, "order_id", "left_anti")
+        common = self.product_counts.where(F.col("baskets") >= at_least)
+        others = self.bulk.join(largest, "order_id", "left_anti").join(common, "product_id", "left_semi")
         left, right = (others.withColumnRenamed("product_id", f"product_{side}") for side in "ab")
         other_pairs = sliced_join(left, right, "order_id", "size").where(F.col("product_a") < F.col("product_b"))
         in_largest = (
@@ -96,7 +100,7 @@ def _counted(pairs: DataFrame) -> DataFrame:
 
 def bought_together(baskets: Baskets, at_least: int = 3) -> DataFrame:
     """Pairs of products that share at least that many orders, with confidence in both directions and lift."""
-    counts, together = baskets.product_counts(), F.col("order_count")
+    counts, together = baskets.product_counts, F.col("order_count")
     return (
         baskets.pair_counts(at_least)
         .join(counts.toDF("product_a", "baskets_a"), "product_a")

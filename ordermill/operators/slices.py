@@ -13,7 +13,7 @@ SLICE_ROWS = 256
 
 
 def sliced_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
-    """Inner join on `key`, where the column `size` of both sides is the number of left rows with that key.
+    """Inner join on `key`, where the column `size` of both sides bounds the number of left rows with that key.
 
     The left rows of a key are dealt into slices of about SLICE_ROWS, and its right rows are copied to
     each slice. A key with fewer left rows has one slice and is joined as usual.

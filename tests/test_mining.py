@@ -57,6 +57,15 @@ def test_pair_counts_include_bulk_orders_in_full(spark, at_least):
     assert sorted(found) == sorted((*pair, count) for pair, count in counts.items() if count >= at_least)
 
 
+def test_giant_orders_are_counted_without_pairing_their_products(spark):
+    # Pairing any one of these orders would take over a billion rows.
+    giants = spark.range(150_000).selectExpr(
+        "concat('g', id div 50000) AS order_id", "concat('p', if(id < 100000, pmod(id, 50000), id)) AS product_id"
+    )
+    baskets = Baskets.of(giants.union(lines_from(spark, [["p1", "p2"]])))
+    assert tuples_of(baskets.pair_counts(3)) == [("p1", "p2", 3)]
+
+
 def test_bundles_are_all_frequent_subsets(spark):
     counts = Counter(
         ",".join(bundle)
