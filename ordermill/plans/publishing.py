@@ -38,7 +38,8 @@ def compact(store: Store) -> Version:
             name: Rewrite(version.read(name).hint("rebalance"), files.by_month, files.file_format)
             for name, files in version.tables.items()
         }
-        return version.commit(merged | laid_out(version.shop, [table for table in TABLES if table.name in merged]))
+        merged |= laid_out(version.shop, [table for table in TABLES if table.name in merged])
+        return version.publish(version.write(merged), same_rows=True)
 
     return store.advance(rewrite)
 

@@ -61,7 +61,7 @@ Changes = Mapping[str, Change | Rewrite]
 
 @dataclass(frozen=True)
 class TableFiles:
-    """What a version records about one table, including the number of the version that last changed it."""
+    """What a version records about one table, including the number of the version that last changed its rows."""
 
     schema: dict
     paths: list[str] = field(default_factory=list)
@@ -161,17 +161,25 @@ class Version:
 
         `validate` is shown the shop as written, before anyone else sees it, and may raise to prevent that.
         """
-        files = side_by_side(self.store.spark, lambda name: self._write(name, changes[name]), changes)
-        written = dict(zip(changes, files, strict=True))
+        written = self.write(changes)
         if validate is not None:
-            validate(replace(self, tables={**self.tables, **written}).shop)
+            validate(replace(self, tables=self.tables | written).shop)
         return self.publish(written, progress)
 
-    def publish(self, tables: Mapping[str, TableFiles], progress: Mapping[str, int] | None = None) -> Version:
-        """Publish tables that are already written as the version after this one."""
+    def write(self, changes: Changes) -> dict[str, TableFiles]:
+        """Write the files of the changed tables without publishing them."""
+        files = side_by_side(self.store.spark, lambda name: self._write(name, changes[name]), changes)
+        return dict(zip(changes, files, strict=True))
+
+    def publish(
+        self, tables: Mapping[str, TableFiles], progress: Mapping[str, int] | None = None, same_rows: bool = False
+    ) -> Version:
+        """Publish written tables as the version after this one. With `same_rows`, only their files are new."""
         number = self.number + 1
         changed = {
-            name: replace(files, changed_in=number) for name, files in tables.items() if files != self.tables.get(name)
+            name: replace(files, changed_in=self.tables[name].changed_in if same_rows else number)
+            for name, files in tables.items()
+            if files != self.tables.get(name)
         }
         progress = {**self.progress, **(progress or {})}
         return self.store.create(Version(self.store, number, self.tables | changed, progress))

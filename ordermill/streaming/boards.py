@@ -2,6 +2,7 @@
 
 Each job writes the table that bears its name. All aggregates are sums, minima or maxima, so they are
 combined before the shuffle, keep one small row of state per key, and do not depend on arrival order.
+The `shop` that a job is given is fixed: later changes to its tables do not flow into the live table.
 """
 
 from pyspark.sql import DataFrame

@@ -87,8 +87,9 @@ def _merge_customers(version: Version, batch: DataFrame) -> Changes:
     checked = batch.withColumn("fault", value_fault(CUSTOMERS.pick("name", "email")))
     first, last = F.min(F.struct("seq", "requested_at")), F.max(F.struct("seq", "name", "phone"))
     requested = accepted(checked).groupBy("email").agg(first.alias("first"), last.alias("last"))
-    is_earliest = F.col("customer_id").isNull() | (F.col("first.seq") < F.col("first_seq"))
-    is_latest = F.col("last_seq").isNull() | (F.col("last.seq") > F.col("last_seq"))
+    is_new = F.col("customer_id").isNull()
+    is_earliest = is_new | (F.col("first.seq") < F.col("first_seq"))
+    is_latest = is_new | F.col("last_seq").isNull() | (F.col("last.seq") > F.col("last_seq"))
     from_first = {"created_at": "first.requested_at", "first_seq": "first.seq"}
     from_last = {"name": "last.name", "phone": "last.phone", "last_seq": "last.seq"}
     merged = materialize(

@@ -75,6 +75,7 @@ def test_mistakes_end_with_an_error_status(spark, data_root, store):
     fill(store, small_shop(spark))
     assert run("maintain", "--product", "Bookend", "oak", "cheap", store=store.root, feeds=feeds) == 1
     assert store.latest().number == 1
+    assert run("maintain", store=store.root, feeds=feeds) == 0
     assert run("sql", "SELECT * FROM no_such_table", store=store.root) == 1
     with pytest.raises(SystemExit):
         run("sql", "SELECT :n", store=store.root, number="n=many")

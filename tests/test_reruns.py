@@ -159,11 +159,14 @@ def test_summaries_follow_payments_without_the_lines_or_stored_payments(spark, s
     assert [file.split("/")[-2] for file in old_files & new_files] == ["year_month=2025-10"]
 
 
-def test_a_summary_that_another_write_outdated_is_computed_again(spark, store):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_summary_that_another_write_outdated_is_computed_again(spark, store, compacted):
     fill(store, small_shop(spark))
     summaries.save_summary(store, summaries.ORDER_BALANCES)
     placing = dict(kind="new", order_id="o9", email="idle@post.example", product_name="Sundial", quantity=1)
     PLACE_ORDERS.run(store, feed(spark, schema.ORDER_REQUESTS, placing))
+    if compacted:
+        publishing.compact(store)
     paying = feed(spark, schema.PAYMENT_REQUESTS, dict(kind="order", order_id="o9", amount="30"))
     balances = summaries.record_and_refresh(store, paying).read(summaries.ORDER_BALANCES)
     assert max(tuples_of(balances, "order_id", "balance_due")) == ("o9", 60)

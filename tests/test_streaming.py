@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ordermill import schema
 from ordermill.functions.times import utc
+from ordermill.operators.writes import delete
 from ordermill.sources.store import Version
 from ordermill.streaming import boards, writes
 from ordermill.streaming.files import file_stream
@@ -87,6 +88,16 @@ def test_a_late_customer_request_moves_only_the_creation_time(spark, store, tmp_
     ]
 
 
+def test_a_late_request_for_a_deleted_customer_writes_a_whole_row(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path, schema.CUSTOMER_REQUESTS)
+    job = writes.customer_stream(inbox.stream)
+    inbox.deliver(request(2, email="new@post.example", name="Newer"))
+    version = job.catch_up(store)
+    version.commit(delete(version.shop, schema.CUSTOMERS, version.shop.customers.select("email")).changes)
+    inbox.deliver(request(1, email="new@post.example", name="Older"))
+    assert values_of(job.catch_up(store).shop.customers, "name") == ["Older"]
+
+
 def test_orders_leave_and_rejoin_the_status_board(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path, schema.STATUS_REQUESTS)
     job = boards.status_board(small_shop(spark), inbox.stream)
