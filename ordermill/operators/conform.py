@@ -41,9 +41,12 @@ def conform_columns(rows: DataFrame, fields: Sequence[Field], now: Column) -> Da
     def value(field: Field) -> Column:
         if field.name not in given:
             return default_value(field, now)
-        if given[field.name] == "string":
-            return parse(F.col(field.name), field.kind)
-        return F.col(field.name).try_cast(field.data_type)
+        column, given_type = F.col(field.name), given[field.name]
+        if field.kind is Kind.JSON and given_type.startswith(("struct", "map", "array", "variant")):
+            return F.to_json(column, {"ignoreNullFields": "false"})
+        if field.kind is Kind.JSON or given_type == "string":
+            return parse(column.cast("string"), field.kind)
+        return column.try_cast(field.data_type)
 
     values = {field.name: value(field) for field in fields}
     mistyped = any_of(F.col(name).isNotNull() & values[name].isNull() for name in values if name in given)

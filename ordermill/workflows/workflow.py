@@ -50,10 +50,13 @@ class Workflow:
         handled = self._table("handled")
         pending = self.requests_in(feed)
         if handled in version.tables:
-            pending = materialize(_not_among(pending, version.read(handled)))
+            # Only requests from the batch's lowest seq on matter. As a constant, it lets the scan skip the rest.
+            (lowest,) = pending.agg(F.min("seq")).first()
+            recent = version.read(handled).where(F.col("seq") >= lowest)
+            pending = materialize(pending.join(recent, "seq", "left_anti"))
             if pending.isEmpty():
                 return {}
-            batch = self._with_rivals(version, pending)
+            batch = self._with_rivals(version, pending, recent)
         else:
             batch = pending = materialize(pending)
         write = self.write(version.shop, batch)
@@ -78,23 +81,17 @@ class Workflow:
         """Everything rejected up to this version, with a `reason`."""
         return version.read(self._table("rejected"))
 
-    def _with_rivals(self, version: Version, pending: DataFrame) -> DataFrame:
+    def _with_rivals(self, version: Version, pending: DataFrame, handled: DataFrame) -> DataFrame:
         """Add the earlier accepted requests for the same rows, so that a late one cannot undo a newer one."""
         if self.last_wins_per is None:
             return pending
-        earlier = restricted_to(version.read(self._table("handled")), pending, self.last_wins_per)
+        earlier = restricted_to(handled, pending, self.last_wins_per)
         return pending.unionByName(earlier.join(self.quarantine(version), "seq", "left_anti"))
 
     def _table(self, role: str) -> str:
         return f"{self.name}_{role}"
 
 
-def _not_among(requests: DataFrame, handled: DataFrame) -> DataFrame:
-    # As a constant, the lowest seq lets the scan skip the whole history before this batch.
-    (lowest,) = requests.agg(F.min("seq")).first()
-    return requests.join(handled.where(F.col("seq") >= lowest), "seq", "left_anti")
-
-
 def outcomes(checked: DataFrame, success: str, columns: Sequence[str] = ()) -> DataFrame:
     """Per request its `seq` and `outcome`, which is its fault or `success`, and `columns` if it succeeded."""
     succeeded = F.col("fault").isNull()

@@ -52,6 +52,13 @@ def test_insert_names_the_first_fault_of_each_row(spark):
         write.or_raise()
 
 
+def test_specs_given_as_a_struct_are_stored_as_json(spark):
+    shop = small_shop(spark)
+    specs = F.expr("named_struct('width_cm', 18, 'finish', 'oiled', 'rush', NULL)")
+    write = writes.insert(shop, LINES, shop.lines.drop(LINES.key).withColumn("specs", specs))
+    assert set(values_of(write.returned, "specs")) == {'{"width_cm":18,"finish":"oiled","rush":null}'}
+
+
 def test_rejected_rows_keep_the_values_they_came_with(spark):
     batch = literal_rows(spark, [("o1", "ten", "card")], "order_id string, amount string, method string")
     assert tuples_of(writes.insert(small_shop(spark), PAYMENTS, batch).rejected) == [("o1", "ten", "card", "type")]
