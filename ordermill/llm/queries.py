@@ -1,15 +1,24 @@
 """Ready-made corpus jobs: functions of `(spark, data_dir)` over the whole `documents` table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import read_corpus, whole_text
+from ordermill.llm.decontamination import find_leaks
+from ordermill.llm.licenses import scan_licenses
+from ordermill.llm.mixing import cycled_weights, measure, plan_mix
 from ordermill.llm.near_duplicates import near_duplicate_classes
 from ordermill.llm.quality import assess_quality
 from ordermill.llm.repeats import remove_repeats
+from ordermill.llm.secrets import PATTERNS, redactions, scan_secrets, secret_spans
 from ordermill.llm.sharding import assign_shards, record_size
+from ordermill.llm.token_counts import count_tokens, edit_texts
+from ordermill.llm.token_files import read_tokens, write_tokens
+from ordermill.sources.scratch import new_folder
 
 SHARDS = 40
+END_OF_DOCUMENT_ID = 2
+SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +31,60 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(read_corpus(spark, data_dir)).drop("clean_text")
 
 
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts and a digest of those found by pattern, and the places of all."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    by_pattern = F.filter("spans", lambda span: span["kind"].isin(*PATTERNS))
+    return scan_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(by_pattern)).cast("long").alias("n_confirmed"),
+    )
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size, checksum, shard and slot, in 40 shards balanced by bytes.
 
     Another number of shards moves every cut, so there is no `grown_shard` to promise.
     """
-    checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
-    records = read_corpus(spark, data_dir).select("doc_id", record_size().alias("size"), checksum, F.lit("bytes").alias("law"))
+    records = read_corpus(spark, data_dir).select(
+        "doc_id",
+        record_size().alias("size"),
+        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+    )
     return assign_shards(records, SHARDS, F.col("size")).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as coded token ids; every document's place, length and checksum, as read back."""
+    folder = new_folder(spark, "tokens")
+    write_tokens(read_corpus(spark, data_dir), folder, END_OF_DOCUMENT_ID)
+    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's mentions of the key license phrases, all its license labels, and how sure they are."""
+    return scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in 200-byte strings that occur twice, and a digest of what remains."""
     return remove_repeats(read_corpus(spark, data_dir)).select(
@@ -41,3 +94,34 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from every document, with sources weighing 5, 2 and 1 in turn."""
+    measured = measure(read_corpus(spark, data_dir))
+    mix = plan_mix(measured, cycled_weights(measured, SOURCE_WEIGHT_CYCLE))
+    return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the table `benchmark`, how many, and the greatest similarity."""
+    return find_leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens before and after its secrets are masked, and the little that was encoded twice."""
+    counted = count_tokens(read_corpus(spark, data_dir).select("doc_id", "text"))
+    counted = counted.withColumns({"n_original": F.col("n_tokens"), "edits": redactions(secret_spans(whole_text()))})
+    return edit_texts(counted, F.col("edits")).select(
+        "doc_id",
+        F.col("n_original").alias("n_tokens"),
+        F.size("edits").cast("long").alias("n_edits"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        "n_reencoded_chars",
+    )
