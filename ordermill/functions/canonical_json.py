@@ -2,14 +2,17 @@
 
 import json
 import re
-import sys
-from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.json_text import is_valid_json
+from ordermill.functions.json_text import as_spark_prints, is_valid_json
+from ordermill.functions.json_tokens import TOKEN
+
+# The most digits that the shop's database holds before and after a number's decimal point.
+MOST_WHOLE_DIGITS = 131_072
+MOST_FRACTION_DIGITS = 16_383
 
 # Spark prints a variant in canonical form, except where the text has one of these.
 _BEYOND_VARIANT = "|".join(
@@ -18,51 +21,71 @@ _BEYOND_VARIANT = "|".join(
         r"[0-9.]{38}",  # more digits than a decimal holds
         r"[\x{10000}-\x{10FFFF}]|\\u[dD]",  # characters that UTF-16 sorts out of code point order
         r"\\u00[01]",  # control characters, which it escapes in upper case
+        r"\A(?s:.{1000})",  # enough characters to reach one of the parser's limits
     ]
 )
 
-# A number whose exponent has more digits than this keeps its spelling: written out, it fills megabytes.
-_LONGEST_EXPONENT = 5
-
-# Enough to render the 1,000 levels of nesting that Spark's parser accepts.
-_STACK_FRAMES = 3000
-
 
-def canonical_json(text: Column) -> Column:
-    """The canonical form of a JSON text; null if the text is null or not valid JSON.
+def with_canonical_json(rows: DataFrame, source: str, target: str) -> DataFrame:
+    """Set `target` to the canonical form of the JSON text in `source`.
 
     It has no white space outside strings, keys in code point order with the last of a repeated key
-    winning, numbers as plain decimals without trailing zeros, and only the escapes that JSON demands.
-    Nearly all texts are handled in the JVM; only the rare others are sent to Python.
+    winning, numbers as exact plain decimals without trailing zeros, and only the escapes that JSON demands.
+    It is null if the text is null, is not valid JSON, or holds a number with more digits than the database.
+    Nearly all rows stay in the JVM; only those that Spark would print otherwise are sent to Python.
     """
-    valid = is_valid_json(text)
-    unusual = F.when(text.rlike(_BEYOND_VARIANT) & valid, text)
-    return F.coalesce(_canonical_in_python(unusual), F.when(valid, F.to_json(F.try_parse_json(text))))
+    text = F.col(source)
+    unusual = F.coalesce(text.rlike(_BEYOND_VARIANT), F.lit(False))
+    in_python = rows.where(unusual).withColumn(target, _canonical_in_python(F.when(is_valid_json(text), text)))
+    return rows.where(~unusual).withColumn(target, as_spark_prints(text)).unionByName(in_python)
 
 
 def _canonical_in_python(valid_text: Column) -> Column:
     # The helpers are local so that they are shipped with the task and executors need not import them.
-    def plain_number(spelling: str) -> bytes:
-        if len(spelling.lower().partition("e")[2].lstrip("+-0")) > _LONGEST_EXPONENT:
-            return spelling.encode()
-        digits = format(Decimal(spelling) or Decimal(0), "f")
-        return (digits.rstrip("0").rstrip(".") if "." in digits else digits).encode()
+    def plain_number(spelling: str) -> str | None:
+        sign, whole, fraction, way, power = re.fullmatch(r"(-?)(\d+)\.?(\d*)[eE]?([+-]?)0*(\d*)", spelling).groups()
+        significant = (whole + fraction).lstrip("0")
+        if not (digits := significant.rstrip("0")):
+            return "0"
+        # Twenty digits of an exponent already put a number out of range, whatever stands before it.
+        point = len(significant) - len(fraction) + int(f"{way}0{power[:20]}")
+        if point > MOST_WHOLE_DIGITS or len(digits) - point > MOST_FRACTION_DIGITS:
+            return None
+        if point <= 0:
+            return f"{sign}0.{'0' * -point}{digits}"
+        return f"{sign}{digits[:point].ljust(point, '0')}.{digits[point:]}".rstrip(".")
 
-    def render(value: object) -> str:
-        if isinstance(value, dict):
-            return "{" + ",".join(f"{render(key)}:{render(value[key])}" for key in sorted(value)) + "}"
-        if isinstance(value, list):
-            return "[" + ",".join(map(render, value)) + "]"
-        return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
-
-    def canonical(text: str) -> str:
-        rendered = render(json.loads(text, parse_int=plain_number, parse_float=plain_number))
+    def plain_string(spelling: str) -> str:
         # Half a surrogate pair has no UTF-8 form, so it stays escaped.
-        return re.sub(r"[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):x}", rendered)
+        written = json.dumps(json.loads(spelling), ensure_ascii=False)
+        return re.sub(r"[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):x}", written)
+
+    def canonical(text: str) -> str | None:
+        open_values: list[list[str]] = [[]]
+        for token in re.findall(TOKEN, text):
+            match token[0]:
+                case "," | ":":
+                    continue
+                case "[" | "{":
+                    open_values.append([])
+                    continue
+                case "]":
+                    value = f"[{','.join(open_values.pop())}]"
+                case "}":
+                    items = open_values.pop()
+                    members = dict(zip(items[::2], items[1::2], strict=True))
+                    value = "{" + ",".join(f"{key}:{members[key]}" for key in sorted(members, key=json.loads)) + "}"
+                case '"':
+                    value = plain_string(token)
+                case _:
+                    value = token if token.isalpha() else plain_number(token)
+            if value is None:
+                return None
+            open_values[-1].append(value)
+        return open_values[0][0]
 
     @F.arrow_udf("string")
     def canonical_texts(texts: pa.Array) -> pa.Array:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), _STACK_FRAMES))
         return pa.array([text and canonical(text) for text in texts.to_pylist()], pa.string())
 
     return canonical_texts(valid_text)

@@ -3,23 +3,29 @@
 The parser needs help in two places. It stops after the first value and ignores what follows, so a text
 is parsed inside an array and inside an object: nothing can follow a value that is legal in both. It
 also respells numbers ('1.0' becomes '1'), while a value in a feed counts by its text, so numbers
-travel through it as tagged strings.
+travel through it as tagged strings. Where the parser refuses a text, `json_tokens` has the last word.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermill.functions import json_tokens
+
 # Everything up to the next number that lies outside a string, and then that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
-_NUMBER_TAG = "#number-c41f9e07b2:"
-_TAGGED_NUMBER = rf'"{_NUMBER_TAG}([^"]*)"|\A{_NUMBER_TAG}'
 
 
 def is_valid_json(text: Column) -> Column:
-    """Whether the text is exactly one RFC 8259 value of any type; false for null."""
-    return _in_array(text).isNotNull() & _in_object(text).isNotNull()
+    """Whether the text is exactly one RFC 8259 value of any type, size and depth; false for null."""
+    return _in_array(text).isNotNull() & _in_object(text).isNotNull() | json_tokens.follows_grammar(text)
+
+
+def as_spark_prints(text: Column) -> Column:
+    """The text as Spark's parser reads and prints it; null if the parser does not take it for exactly one value."""
+    return F.when(_in_object(text).isNotNull(), F.regexp_extract(F.to_json(_in_array(text)), r"(?s)\[(.*)]", 1))
 
 
 def json_fields(text: Column, json_keys: Sequence[str] = ()) -> Column:
@@ -28,14 +34,21 @@ def json_fields(text: Column, json_keys: Sequence[str] = ()) -> Column:
     Numbers keep their spelling, nested values stay JSON, and a JSON null is a null value under a key
     that is present. Strings lose their quotes, except under `json_keys`, whose values stay JSON too.
     """
-    members = F.try_variant_get(_in_object(_tag_numbers(text)), "$.value", "map<string,variant>")
-    return F.when(_in_array(text).isNotNull(), _as_texts(members, json_keys))
+    tag = _new_tag()
+    members = F.try_variant_get(_in_object(_tag_numbers(text, tag)), "$.value", "map<string,variant>")
+    return F.when(_in_array(text).isNotNull(), _as_texts(members, json_keys, tag)).when(
+        json_tokens.follows_grammar(text), _fields_by_tokens(text, json_keys)
+    )
 
 
 def json_field_lists(text: Column, json_keys: Sequence[str] = ()) -> Column:
     """A valid JSON array as one `json_fields` map per element; null if the value is no array."""
-    elements = F.try_variant_get(F.try_parse_json(_tag_numbers(text)), "$", "array<map<string,variant>>")
-    return F.transform(elements, lambda members: _as_texts(members, json_keys))
+    tag = _new_tag()
+    elements = F.try_variant_get(F.try_parse_json(_tag_numbers(text, tag)), "$", "array<map<string,variant>>")
+    return F.coalesce(
+        F.transform(elements, lambda members: _as_texts(members, json_keys, tag)),
+        F.transform(json_tokens.elements(text), lambda element: _fields_by_tokens(element, json_keys)),
+    )
 
 
 def json_members(text: Column) -> Column:
@@ -75,16 +88,29 @@ def _in_object(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
 
 
-def _tag_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+def _new_tag() -> str:
+    """A prefix that no string in the data can be expected, or be made, to have."""
+    return f"#{secrets.token_hex(8)}:"
+
 
+def _tag_numbers(text: Column, tag: str) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{tag}$2"')
 
-def _as_texts(members: Column, json_keys: Sequence[str]) -> Column:
+
+def _as_texts(members: Column, json_keys: Sequence[str], tag: str) -> Column:
     def as_text(key: Column, value: Column) -> Column:
         stays_json = key.isin(list(json_keys)) & ~F.is_variant_null(value)
         return F.when(stays_json, F.to_json(value)).otherwise(value.cast("string"))
 
     def untagged(_: Column, text: Column) -> Column:
-        return F.when(text.contains(_NUMBER_TAG), F.regexp_replace(text, _TAGGED_NUMBER, "$1")).otherwise(text)
+        return F.when(text.contains(tag), F.regexp_replace(text, rf'"{tag}([^"]*)"|\A{tag}', "$1")).otherwise(text)
 
     return F.transform_values(F.transform_values(members, as_text), untagged)
+
+
+def _fields_by_tokens(text: Column, json_keys: Sequence[str]) -> Column:
+    def as_text(key: Column, value: Column) -> Column:
+        loses_quotes = value.startswith('"') & ~key.isin(list(json_keys))
+        return F.when(loses_quotes, F.parse_json(value).cast("string")).when(value != "null", value)
+
+    return F.transform_values(json_tokens.members(text), as_text)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import times
-from ordermill.functions.canonical_json import canonical_json
+from ordermill.functions.canonical_json import with_canonical_json
 from ordermill.functions.ids import fresh_id
 from ordermill.functions.json_text import json_object
 from ordermill.functions.money import TOTAL, line_total, or_zero
@@ -73,11 +73,8 @@ def paid_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's specs in canonical form, and its `look` as a JSON object built from its columns."""
-    return read_table(spark, data_dir, LINES).select(
-        "order_item_id",
-        canonical_json(F.col("specs")).alias("specs"),
-        json_object("color", "font", "quantity").alias("look"),
-    )
+    lines = with_canonical_json(read_table(spark, data_dir, LINES), "specs", "specs")
+    return lines.select("order_item_id", "specs", json_object("color", "font", "quantity").alias("look"))
 
 
 def fresh_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import times
-from ordermill.functions.canonical_json import canonical_json
+from ordermill.functions.canonical_json import with_canonical_json
 from ordermill.functions.json_text import json_members, json_string, json_type
 from ordermill.functions.money import line_total, total
 from ordermill.functions.text import folded
@@ -19,7 +19,7 @@ def event_type() -> Column:
 
 def normalize_specs(order_requests: DataFrame) -> DataFrame:
     """Whether each request's specs are valid, and their canonical text. Absent specs are valid."""
-    normalized = once(order_requests).withColumn("canonical", canonical_json(F.col("specs")))
+    normalized = with_canonical_json(once(order_requests), "specs", "canonical")
     valid = F.col("specs").isNull() | F.col("canonical").isNotNull()
     return normalized.select("seq", valid.alias("valid"), F.col("canonical").alias("specs"))
 

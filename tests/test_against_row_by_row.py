@@ -1,5 +1,6 @@
 """The jobs that read JSON give the same results as applying their requests one by one in Python."""
 
+import json
 from collections import Counter, defaultdict
 
 from ordermill import read_table, schema
@@ -187,8 +188,13 @@ def test_normalize_specs(spark, data_dir):
 
 
 def test_line_specs(spark, data_dir):
-    expected = [(row["order_item_id"], canonical(row["specs"])) for row in read_records(data_dir, LINES)]
-    assert_same_tuples(line_specs(spark, data_dir).drop("look"), expected)
+    expected = {
+        row["order_item_id"]: (canonical(row["specs"]), [(key, row[key]) for key in ("color", "font", "quantity")])
+        for row in read_records(data_dir, LINES)
+    }
+    found = tuples_of(line_specs(spark, data_dir))
+    assert len(found) == len(expected)
+    assert {key: (specs, list(json.loads(look).items())) for key, specs, look in found} == expected
 
 
 def test_place_orders(spark, data_dir):

@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from random import Random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,15 +10,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordermill.functions import times
-from ordermill.functions.canonical_json import canonical_json
+from ordermill.functions.canonical_json import with_canonical_json
 from ordermill.functions.ids import fresh_id
-from ordermill.functions.json_text import is_valid_json, json_fields, json_string
+from ordermill.functions.json_text import is_valid_json, json_field_lists, json_fields, json_string
+from ordermill.functions.json_tokens import follows_grammar
 from ordermill.functions.parsing import parse
 from ordermill.functions.text import folded, phone_digits, trigrams
 from ordermill.functions.times import utc
 from ordermill.schema import Kind
 from ordermill.sources.tables import literal_rows
-from tests.row_by_row import canonical
+from tests.row_by_row import INVALID, canonical, load_json
 from tests.support import assert_fresh_ids, tuples_of, values_of
 
 JSON_VALUES = st.recursive(
@@ -97,6 +99,35 @@ def test_only_a_top_level_string_is_read_as_one(spark):
     assert evaluate(spark, lambda text: json_string(text, "k"), expected) == expected
 
 
+def canonical_forms(spark, texts):
+    rows = literal_rows(spark, [(text,) for text in texts], "text string")
+    return dict(tuples_of(with_canonical_json(rows, "text", "result")))
+
+
+def test_json_beyond_the_limits_of_the_parser_is_read_all_the_same(spark):
+    deep, digits, long_key = "[" * 1500 + "{}" + "]" * 1500, "7" * 1001, "k" * 50_001
+    expected = {
+        f'{{"a": 0, "specs": {deep}, "a": "x\\"1", "b": null}}': {"specs": deep, "a": 'x"1', "b": None},
+        f' {{"n": {digits}, "specs": "text"}} ': {"n": digits, "specs": '"text"'},
+        f'{{"{long_key}": [1, 2]}}': {long_key: "[1,2]"},
+    }
+    broken = [deep[:-1], deep + "]", "0" + digits, f'{{"{long_key}" 1}}']
+    validity = {**dict.fromkeys([*expected, deep, digits], True), **dict.fromkeys(broken, False)}
+    assert evaluate(spark, is_valid_json, validity) == validity
+    expected |= dict.fromkeys([deep, *broken])
+    assert evaluate(spark, lambda text: json_fields(text, ["specs"]), expected) == expected
+    lists = {f'[{{"specs": {deep}}}, {{}}]': [{"specs": deep}, {}]}
+    assert evaluate(spark, json_field_lists, lists) == lists
+
+
+def test_the_second_check_of_json_agrees_with_python(spark):
+    random = Random(1)
+    pieces = [*'{}[]{}[],:" \\-.e01\t', '"a"', '"a":', "null", "tru", '"\\u12"', '"\\u12aF"', "\n"]
+    texts = {"".join(random.choices(pieces, k=random.randint(0, 6))) for _ in range(60_000)}
+    expected = {text: load_json(text) is not INVALID for text in texts}
+    assert evaluate(spark, follows_grammar, expected) == expected
+
+
 def test_canonical_json(spark):
     expected = {
         ' {"b": 18.0, "a": null, "b": [2.50, "\\u00e9\\/"]} ': '{"a":null,"b":[2.5,"é/"]}',
@@ -104,11 +135,14 @@ def test_canonical_json(spark):
         "0." + "1" * 60 + "0": "0." + "1" * 60,
         '{"😀":1,"Ａ":2}': '{"Ａ":2,"😀":1}',
         '"\\u001F\\u000a\\ud800"': '"\\u001f\\n\\ud800"',
-        "1e999999999": "1e999999999",
+        **dict.fromkeys(["1e100000", "10e99999", "1" + "0" * 100_000], "1" + "0" * 100_000),
+        **{"1e131071": "1" + "0" * 131_071, "-10e-16384": "-0." + "0" * 16_382 + "1", "0e" + "9" * 5000: "0"},
+        **dict.fromkeys(["1e131072", "1e-16384", "1e999999999", '{"a": 1e999999999, "a": 1}']),
+        "[" * 5000 + " 1.0 " + "]" * 5000: "[" * 5000 + "1" + "]" * 5000,
         '{"a":' * 990 + "1e1" + "}" * 990: '{"a":' * 990 + "10" + "}" * 990,
         **dict.fromkeys([None, "", "{bad", "1e2 x"]),
     }
-    assert evaluate(spark, canonical_json, expected) == expected
+    assert canonical_forms(spark, expected) == expected
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
@@ -116,7 +150,7 @@ def test_canonical_json(spark):
 def test_canonical_json_agrees_with_python_and_is_stable(spark, texts):
     expected = {text: canonical(text) for text in texts}
     expected |= {normal: normal for normal in expected.values()}
-    assert evaluate(spark, canonical_json, expected) == expected
+    assert canonical_forms(spark, expected) == expected
 
 
 def test_normal_forms_of_text(spark):
