@@ -3,22 +3,20 @@
 Only the key columns travel through the joins, and only the faults are joined back to the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.logic import any_of, first_that_applies
+from ordermill.operators.components import connected_components
 from ordermill.operators.constraints import uniqueness_rule
 from ordermill.operators.keyed import flag_matches, join_summary, restricted_to, stack
 from ordermill.schema import Field, Table
 from ordermill.shop import Shop
 from ordermill.sources.scratch import materialize, materialize_and_measure
 
-PASSES_BEFORE_WALKING = 3
-MOST_ROWS_TO_WALK = 200_000
-
 
 def with_key_faults(
     shop: Shop, table: Table, rows: DataFrame, unique: Sequence[str], links: Sequence[Field]
@@ -75,35 +73,42 @@ def successful_claims(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that get in when each, in `seq` order, needs all its values of `columns` to be free.
 
     A row that loses one value frees its others for later rows, so being first per column does not
-    decide it. Each pass admits the rows that are first in every column and drops those that clash
-    with them. Uncontested rows leave in the first pass, and later ones only see chains of conflicts.
-    A pass shortens a chain by just two rows, so once few rows are left they are walked in order instead.
+    decide it. The rows that are first in every column get in, and those that clash with them drop out.
+    What is left falls into components of rows that share values, and each is settled in order, as a stream.
     """
-    undecided, admitted = claims.select("seq", *columns), []
-    while True:
-        firsts = stack(undecided.groupBy(c).agg(F.min("seq").alias("seq")).drop(c) for c in columns)
-        first_in_all = firsts.groupBy("seq").count().where(F.col("count") == len(columns))
-        admitted.append(materialize(undecided.join(first_in_all, "seq", "left_semi")))
-        for column in columns:
-            undecided = undecided.join(admitted[-1], column, "left_anti")
-        undecided, left = materialize_and_measure(undecided, rows=F.count("*"))
-        if left["rows"] == 0:
-            return stack(admitted)
-        if len(admitted) >= PASSES_BEFORE_WALKING and left["rows"] <= MOST_ROWS_TO_WALK:
-            return stack([*admitted, materialize(_walked_in_order(undecided, columns))])
-
-
-def _walked_in_order(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
-    def admit(rows: pa.Table) -> pa.Table:
-        taken, admitted = set(), []
-        for row in rows.sort_by("seq").to_pylist():
-            wanted = {(column, row[column]) for column in columns}
-            if taken.isdisjoint(wanted):
-                taken |= wanted
-                admitted.append(row)
-        return pa.Table.from_pylist(admitted, rows.schema)
-
-    return claims.groupBy().applyInArrow(admit, claims.schema)
+    claims = claims.select("seq", *columns)
+    firsts = stack(claims.groupBy(c).agg(F.min("seq").alias("seq")).drop(c) for c in columns)
+    first_in_all = firsts.groupBy("seq").count().where(F.col("count") == len(columns))
+    admitted = materialize(claims.join(first_in_all, "seq", "left_semi"))
+    for column in columns:
+        claims = claims.join(admitted, column, "left_anti")
+    contested, left = materialize_and_measure(claims, rows=F.count("*"))
+    return stack([admitted, materialize(_settled_in_order(contested, columns))]) if left["rows"] else admitted
+
+
+def _settled_in_order(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = set()
+        for batch in batches:
+            gets_in = []
+            for row in batch.to_pylist():
+                wanted = {(column, row[column]) for column in columns}
+                gets_in.append(taken.isdisjoint(wanted))
+                if gets_in[-1]:
+                    taken |= wanted
+                # A value is remembered only until its last claim, so even an endless chain needs little memory.
+                taken -= {(column, value) for column, value in wanted if row[f"_last_{column}"] == row["seq"]}
+            yield batch.filter(gets_in)
+
+    for column in columns:
+        ends = F.min("seq").alias(f"_first_{column}"), F.max("seq").alias(f"_last_{column}")
+        claims = join_summary(claims, claims.groupBy(column).agg(*ends), column)
+    claims = materialize(claims)
+    rivals = claims.select("seq", F.explode(F.array(*[f"_first_{column}" for column in columns])))
+    labelled = claims.join(connected_components(rivals).toDF("seq", "_root"), "seq", "left")
+    component = F.coalesce("_root", "seq")
+    in_order = labelled.repartition(component).sortWithinPartitions(component, "seq")
+    return in_order.mapInArrow(admit, in_order.schema).select("seq", *columns)
 
 
 def _stored(column: str) -> str:

@@ -88,8 +88,8 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, seed):
 
 
 def test_a_long_chain_of_conflicts_admits_every_other_row(spark):
-    chain = spark.range(5000).selectExpr("id AS seq", "id div 2 AS a", "(id + 1) div 2 AS b")
-    assert values_of(successful_claims(chain, ["a", "b"]), "seq") == list(range(0, 5000, 2))
+    chain = spark.range(500_000).selectExpr("id AS seq", "id div 2 AS a", "(id + 1) div 2 AS b")
+    assert sorted(successful_claims(chain, ["a", "b"]).toArrow()["seq"].to_pylist()) == list(range(0, 500_000, 2))
 
 
 def test_a_row_that_loses_one_claim_frees_its_other(spark):
