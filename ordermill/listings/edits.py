@@ -1,19 +1,25 @@
-"""One-statement edits. Each starts a new store from the data folder and publishes its next version."""
+"""One-statement edits. Each starts a new store from the data folder and publishes its next version.
+
+What an edit rejects is published with it, in the table `<table>_rejected`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.money import TOTAL
 from ordermill.functions.times import utc
 from ordermill.operators import writes
-from ordermill.operators.keyed import stack
+from ordermill.operators.keyed import once, stack
+from ordermill.operators.writes import Write
 from ordermill.presets import SNAPSHOT_AT, trial_store
 from ordermill.reports.orders import with_balances, with_totals
-from ordermill.schema import CANCELLED, CUSTOMER_REQUESTS, CUSTOMERS, LINES, ORDERS, PAYMENTS, PRODUCTS, SHIPPED
+from ordermill.schema import CANCELLED, CUSTOMER_REQUESTS, CUSTOMERS, LINES, ORDERS, PAYMENTS, PRODUCTS, SHIPPED, Table
+from ordermill.shop import Change
 from ordermill.sources.tables import read_table
 
 
 def settle_shipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book what is still due on shipped orders as collected on delivery; the inserted payments."""
+    """Book what is still due on shipped orders as collected on delivery; each payment with its outcome."""
     version = trial_store(spark, data_dir, "settled").latest()
     shop = version.shop
     owing = with_balances(shop.orders.where(F.col("status") == SHIPPED), shop.lines, shop.payments)
@@ -21,37 +27,41 @@ def settle_shipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", F.col("balance_due").alias("amount"), F.lit("on_delivery").alias("method")
     )
     write = writes.insert(shop, PAYMENTS, payments, now=SNAPSHOT_AT)
-    version.commit(write.changes)
-    return write.returned.select("order_id", "amount", "method", "paid_at")
+    version.commit(_with_quarantine(write, PAYMENTS))
+    return _outcomes(write, "recorded").select("order_id", F.col("amount").cast(TOTAL), "method", "paid_at", "outcome")
 
 
 def register_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the first request for each new email, overwriting nobody; the rows with their generated values."""
     version = trial_store(spark, data_dir, "registered").latest()
-    requests = read_table(spark, data_dir, CUSTOMER_REQUESTS)
+    requests = once(read_table(spark, data_dir, CUSTOMER_REQUESTS))
     write = writes.insert(version.shop, CUSTOMERS, requests, now=SNAPSHOT_AT)
-    version.commit(write.changes)
+    version.commit(_with_quarantine(write, CUSTOMERS))
     return write.returned.select("seq", *CUSTOMERS.columns)
 
 
 def refresh_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the customer feed so that it overwrites phones but not names; the affected customers."""
     version = trial_store(spark, data_dir, "phones").latest()
-    requests = read_table(spark, data_dir, CUSTOMER_REQUESTS)
+    requests = once(read_table(spark, data_dir, CUSTOMER_REQUESTS))
     write = writes.upsert(version.shop, CUSTOMERS, requests, on="email", overwrite=["phone"], now=SNAPSHOT_AT)
-    version.commit(write.changes)
+    version.commit(_with_quarantine(write, CUSTOMERS))
     return write.returned.select("email", "name", "phone", "created_at", "action")
 
 
 def reorder_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every cancelled order again, its lines copied under the new id; the new orders as written."""
+    """Place every cancelled order again, its lines copied under the new id; the new orders as written.
+
+    An order must not be placed with only some of its lines, so any rejected row fails the whole edit.
+    """
     version = trial_store(spark, data_dir, "reordered").latest()
     shop = version.shop
     cancelled = shop.orders.where(F.col("status") == CANCELLED).withColumnRenamed("order_id", "cancelled_id")
-    orders = writes.insert(shop, ORDERS, cancelled.select("cancelled_id", "customer_id", "notes"), now=SNAPSHOT_AT)
+    headers = cancelled.select("cancelled_id", "customer_id", "notes")
+    orders = writes.insert(shop, ORDERS, headers, now=SNAPSHOT_AT).or_raise()
     new_ids = orders.returned.select("cancelled_id", "order_id")
     copies = shop.lines.drop(LINES.key).withColumnRenamed("order_id", "cancelled_id").join(new_ids, "cancelled_id")
-    lines = writes.insert(shop.after(orders.changes), LINES, copies)
+    lines = writes.insert(shop.after(orders.changes), LINES, copies).or_raise()
     written = version.commit({**orders.changes, **lines.changes}).shop
     return with_totals(written.orders.join(new_ids, "order_id"), written.lines).select(
         "cancelled_id", "customer_id", "order_date", "status", "line_count", "order_total"
@@ -62,7 +72,7 @@ def standardize_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite statuses in upper case with underscores; the changed orders with their old status."""
     version = trial_store(spark, data_dir, "statuses").latest()
     standard = F.translate(F.upper(F.trim("status")), " ", "_")
-    write = writes.update_where(version.shop, ORDERS, F.col("status") != standard, {"status": standard})
+    write = writes.update_where(version.shop, ORDERS, F.col("status") != standard, {"status": standard}).or_raise()
     version.commit(write.changes)
     return write.returned.select("order_id", "status", F.col("previous.status").alias("previous_status"))
 
@@ -79,9 +89,8 @@ def retire_old_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the products listed before 2023 unless a line points to them; the outcome for each."""
     version = trial_store(spark, data_dir, "retired").latest()
     write = writes.delete_where(version.shop, PRODUCTS, F.col("created_at") < utc("2023-01-01"))
-    version.commit(write.changes)
-    checked = stack([write.returned.withColumn("reason", F.lit("deleted")), write.rejected])
-    return checked.select("product_id", "name", F.col("reason").alias("outcome"))
+    version.commit(_with_quarantine(write, PRODUCTS))
+    return _outcomes(write, "deleted").select("product_id", "name", "outcome")
 
 
 def drop_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +102,13 @@ def drop_cancelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         remaining.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in write.changes
     )
+
+
+def _with_quarantine(write: Write, table: Table) -> dict[str, Change]:
+    return {**write.changes, f"{table.name}_rejected": Change(added=write.rejected)}
+
+
+def _outcomes(write: Write, success: str) -> DataFrame:
+    """The returned and the rejected rows, with `success` or the reason as their `outcome`."""
+    rows = stack([write.returned.withColumn("reason", F.lit(success)), write.rejected])
+    return rows.withColumnRenamed("reason", "outcome")

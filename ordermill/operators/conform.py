@@ -46,7 +46,11 @@ def conform_columns(rows: DataFrame, fields: Sequence[Field], now: Column) -> Da
             return F.to_json(column, {"ignoreNullFields": "false"})
         if field.kind is Kind.JSON or given_type == "string":
             return parse(column.cast("string"), field.kind)
-        return column.try_cast(field.data_type)
+        converted = column.try_cast(field.data_type)
+        if field.kind in (Kind.INT, Kind.BIGINT) and given_type.startswith(("float", "double", "decimal")):
+            # The cast would cut a fraction off.
+            return F.when(converted == column, converted)
+        return converted
 
     values = {field.name: value(field) for field in fields}
     mistyped = any_of(F.col(name).isNotNull() & values[name].isNull() for name in values if name in given)

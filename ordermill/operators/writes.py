@@ -2,8 +2,12 @@
 
 Each operator takes a state of the shop and returns a `Write`, which changes nothing by itself: pass its
 `changes` to `Shop.after` for the next state, or to `Version.commit` to publish them. A batch acts as if
-its rows were applied one by one in the order of their `seq` column, or in any order if it has none.
-Columns that the table lacks are carried along into the rejected rows and otherwise ignored.
+its rows were applied one by one in the order of their `seq` column, or in any order where that ties or
+is missing. Every row counts, so drop a feed's redeliveries first, with `once`. Columns that the table lacks
+are carried along into the rejected rows and otherwise ignored.
+
+A batch is numbered and written down before it is checked. `prepared` saves that step for one that is
+already materialized and in which each `seq` occurs once.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +24,7 @@ from ordermill.functions.times import instant
 from ordermill.operators.claims import with_key_faults
 from ordermill.operators.conform import conform_columns
 from ordermill.operators.constraints import require_none
-from ordermill.operators.keyed import last_per_key, once, restricted_to, stack
+from ordermill.operators.keyed import last_per_key, restricted_to, stack
 from ordermill.schema import Field, Table, children_of
 from ordermill.shop import Change, Shop
 from ordermill.sources.scratch import materialize
@@ -61,13 +66,20 @@ def insert(shop: Shop, table: Table, rows: DataFrame, now: datetime | None = Non
     be derived from a parent's generated id.
     """
     unique = [column for column in table.unique_columns if column in rows.columns]
-    checked = _checked(shop, table, rows, table.fields, unique, now)
-    added = accepted(checked).drop("_given")
+    checked = _checked(shop, table, rows, table.fields, unique, now=now)
+    added = accepted(checked)
+    added = (added.withColumn("seq", F.col("_given.seq")) if "seq" in rows.columns else added.drop("seq")).drop("_given")
     return Write({table.name: Change(added=added.select(table.columns))}, added, rejected(checked, _AS_GIVEN))
 
 
 def upsert(
-    shop: Shop, table: Table, rows: DataFrame, on: str, overwrite: Sequence[str], now: datetime | None = None
+    shop: Shop,
+    table: Table,
+    rows: DataFrame,
+    on: str,
+    overwrite: Sequence[str],
+    now: datetime | None = None,
+    prepared: bool = False,
 ) -> Write:
     """Add rows, or where the unique column `on` is taken, set the `overwrite` columns, nulls included.
 
@@ -76,7 +88,7 @@ def upsert(
     if on not in table.unique_columns:
         raise ValueError(f"{on} is not unique in {table.name}")
     _refuse_unique(table, [*overwrite, *(column for column in rows.columns if column != on)])
-    checked = _checked(shop, table, rows, table.fields, now=now)
+    checked = _checked(shop, table, rows, table.fields, now=now, prepared=prepared)
     kept = F.struct([column for column in table.columns if column not in (on, *overwrite)])
     requested = (
         accepted(checked)
@@ -96,13 +108,13 @@ def upsert(
     return Write({table.name: change}, written, rejected(checked, _AS_GIVEN))
 
 
-def update(shop: Shop, table: Table, rows: DataFrame, columns: Sequence[str]) -> Write:
+def update(shop: Shop, table: Table, rows: DataFrame, columns: Sequence[str], prepared: bool = False) -> Write:
     """Set `columns` of the stored rows whose key occurs in `rows`. Unknown keys are no error.
 
     Returns each updated row once, as written, with its old values in the struct `previous`.
     """
     _refuse_unique(table, columns)
-    checked = _checked(shop, table, rows, table.pick(*columns))
+    checked = _checked(shop, table, rows, table.pick(*columns), prepared=prepared)
     requested = accepted(checked).select(table.key, "seq", F.struct(*columns).alias("_new"))
     written = materialize(
         shop[table]
@@ -163,10 +175,19 @@ def _checked(
     fields: Sequence[Field],
     unique: Sequence[str] = (),
     now: datetime | None = None,
+    prepared: bool = False,
 ) -> DataFrame:
-    """The batch with a `seq`, typed `fields`, each row's `fault` and its original values in `_given`."""
-    batch = once(rows) if "seq" in rows.columns else rows.withColumn("seq", F.monotonically_increasing_id())
-    typed = conform_columns(materialize(batch).withColumn("_given", F.struct(*rows.columns)), fields, instant(now))
+    """The batch with a unique `seq`, typed `fields`, each row's `fault` and its original values in `_given`."""
+    given = F.struct(*rows.columns)
+    if prepared:
+        batch = rows.withColumn("_given", given)
+    else:
+        number = F.col("_number")
+        if "seq" in rows.columns:
+            number += F.coalesce("seq", F.lit(0)).cast("decimal(19,0)") * Decimal(2**63)
+        batch = materialize(rows.withColumn("_number", F.monotonically_increasing_id()))
+        batch = batch.withColumns({"_given": given, "seq": number}).drop("_number")
+    typed = conform_columns(batch, fields, instant(now))
     return with_key_faults(shop, table, typed, unique, [field for field in fields if field.parent])
 
 

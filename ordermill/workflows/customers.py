@@ -23,7 +23,7 @@ def upsert_customers(shop: Shop, requests: DataFrame) -> Write:
     keeps their id and creation time; a new one is created at the time of their first request.
     """
     rows = requests.withColumn("created_at", F.col("requested_at"))
-    write = writes.upsert(shop, CUSTOMERS, rows, on="email", overwrite=["name", "phone"])
+    write = writes.upsert(shop, CUSTOMERS, rows, on="email", overwrite=["name", "phone"], prepared=True)
     return Write(write.changes, write.returned, write.rejected.drop("created_at"))
 
 

@@ -7,12 +7,12 @@ from ordermill.functions.ids import fresh_id
 from ordermill.functions.json_text import is_valid_json
 from ordermill.functions.logic import first_that_applies
 from ordermill.functions.money import TOTAL, line_total
+from ordermill.functions.orders import recency
 from ordermill.operators import writes
 from ordermill.operators.claims import with_key_faults
 from ordermill.operators.constraints import value_fault
 from ordermill.operators.keyed import stack
 from ordermill.operators.writes import Write, accepted, rejected
-from ordermill.reports.orders import newest_order_id
 from ordermill.schema import (
     DELETE_REQUESTS,
     IN_PRODUCTION,
@@ -92,14 +92,14 @@ def _line_faults() -> dict[str, Column]:
 
 def set_order_status(shop: Shop, requests: DataFrame) -> Write:
     """Give each order the last status requested for it. Any text and any transition is allowed."""
-    write = writes.update(shop, ORDERS, requests.withColumn("status", F.col("new_status")), ["status"])
+    write = writes.update(shop, ORDERS, requests.withColumn("status", F.col("new_status")), ["status"], prepared=True)
     return Write(write.changes, write.returned, write.rejected.drop("status"))
 
 
 def start_latest_order(shop: Shop) -> Write:
     """Move the shop's newest order into production, whatever its status, and return it."""
-    is_newest = F.col("order_id") == newest_order_id(shop.orders)
-    write = writes.update_where(shop, ORDERS, is_newest, {"status": F.lit(IN_PRODUCTION)})
+    newest = shop.replacing({ORDERS: shop.orders.orderBy(recency().desc()).limit(1)})
+    write = writes.update_where(newest, ORDERS, F.lit(True), {"status": F.lit(IN_PRODUCTION)})
     returned = write.returned.select(*ORDERS.columns, F.col("previous.status").alias("previous_status"))
     return Write(write.changes, returned, write.rejected)
 

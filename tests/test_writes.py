@@ -5,16 +5,30 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.listings.edits import settle_shipped_orders
 from ordermill.operators import writes
 from ordermill.operators.constraints import RuleViolation, audit
+from ordermill.operators.keyed import once
 from ordermill.reports.health import rule_summary
 from ordermill.reports.orders import order_totals
 from ordermill.reports.queries import audit_store
 from ordermill.schema import CUSTOMERS, LINES, ORDER_REQUESTS, ORDERS, PAYMENTS, PRODUCTS
-from ordermill.sources.tables import SchemaMismatch, literal_requests, literal_rows
+from ordermill.sources.tables import SchemaMismatch, literal_requests, literal_rows, table_path
 from ordermill.workflows.customers import merge_accounts
 from ordermill.workflows.orders import place_orders
-from tests.support import NOW, assert_fresh_ids, customer, line, order, payment, small_shop, tuples_of, values_of
+from tests.support import (
+    NOW,
+    SMALL_SHOP,
+    assert_fresh_ids,
+    customer,
+    line,
+    order,
+    payment,
+    small_shop,
+    tuples_of,
+    values_of,
+    write_records,
+)
 
 
 def test_omitted_columns_take_defaults_and_children_get_the_written_parent_id(spark):
@@ -30,6 +44,33 @@ def test_omitted_columns_take_defaults_and_children_get_the_written_parent_id(sp
     assert audit(shop.after(lines.changes)).isEmpty()
 
 
+@pytest.mark.parametrize("header", [["customer_id"], ["customer_id", "seq"]])
+def test_all_lines_derived_from_a_returned_order_are_written(spark, header):
+    shop = small_shop(spark)
+    orders = writes.insert(shop, ORDERS, literal_rows(spark, [("c1", 5)], "customer_id string, seq long")[header])
+    assert set(orders.returned.columns) == {*ORDERS.columns, *header}
+    wanted = [("c1", product_id, 1, "2") for product_id in ("p1", "p2", "p2")]
+    basket = literal_rows(spark, wanted, "customer_id string, product_id string, quantity int, unit_price string")
+    lines = writes.insert(shop.after(orders.changes), LINES, orders.returned.join(basket, "customer_id")).or_raise()
+    assert values_of(lines.changes[LINES.name].added, "product_id") == ["p1", "p2", "p2"]
+    assert_fresh_ids(values_of(lines.returned, "order_item_id"))
+
+
+def test_a_fractional_quantity_is_a_fault(spark):
+    rows = [("o1", "p1", quantity, "1") for quantity in (1.9, 2.0, float("inf"))]
+    batch = literal_rows(spark, rows, "order_id string, product_id string, quantity double, unit_price string")
+    write = writes.insert(small_shop(spark), LINES, batch)
+    assert (values_of(write.returned, "quantity"), values_of(write.rejected, "reason")) == ([2], ["type", "type"])
+
+
+def test_a_debt_too_large_for_one_payment_is_reported(spark, tmp_path):
+    tables = {**SMALL_SHOP, LINES: [*SMALL_SHOP[LINES], line("l9", "o2", "p1", 3, "40000000.00")]}
+    for table, records in tables.items():
+        write_records(table_path(tmp_path, table), table, records)
+    settled = settle_shipped_orders(spark, str(tmp_path))
+    assert tuples_of(settled, "order_id", "amount", "outcome") == [("o2", 120_000_000, "type")]
+
+
 def test_insert_names_the_first_fault_of_each_row(spark):
     rows = [
         (1, "n1", "o1", 1, "0", None),
@@ -43,7 +84,7 @@ def test_insert_names_the_first_fault_of_each_row(spark):
         (9, "n7", "gone", 1, "1", None),
     ]
     columns = "seq long, order_item_id string, order_id string, quantity int, unit_price string, specs string"
-    batch = literal_rows(spark, rows + rows, columns).withColumn("product_id", F.lit("p1"))
+    batch = once(literal_rows(spark, rows + rows, columns)).withColumn("product_id", F.lit("p1"))
     write = writes.insert(small_shop(spark), LINES, batch)
     assert sorted(tuples_of(write.returned, "seq", "specs")) == [(1, None), (8, "[]")]
     reasons = ["type", "type", "not_null", "check", "primary_key", "foreign_key", "primary_key"]
