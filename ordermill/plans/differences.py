@@ -1,28 +1,79 @@
-"""What changed between two versions of a store, to inspect a write or to feed another system."""
+"""What changed between two versions of a store, to inspect a write or to let another copy catch up."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.logic import first_that_applies
-from ordermill.schema import Table
-from ordermill.sources.store import Version
+from ordermill.operators.constraints import require_none
+from ordermill.operators.keyed import stack
+from ordermill.schema import CUSTOMERS, TABLES, Table
+from ordermill.shop import Change
+from ordermill.sources.csv_dump import control_totals
+from ordermill.sources.store import Rewrite, Store, Version
 
 
 def changed_rows(old: Version, new: Version, table: Table) -> DataFrame:
-    """Each key whose row differs, with the `change` and the row `before` and `after` it as structs.
+    """Each key whose row differs, with the `change` ('insert', 'update' or 'delete') and the row `before` and `after`.
 
-    Files never change, so those that both versions share are not read: the cost follows the size of the
-    writes in between rather than that of the table.
+    Files never change, so only the rows that the writes in between added or removed are compared.
     """
 
     def side(version: Version, other: Version, name: str) -> DataFrame:
-        return version.read_unshared(table.name, other).select(table.key, F.struct(*table.columns[1:]).alias(name))
+        return version.read_unshared(table, other).select(table.key, F.struct(*table.columns).alias(name))
 
     before, after = F.col("before"), F.col("after")
-    change = first_that_applies({"inserted": before.isNull(), "deleted": after.isNull()}, otherwise="updated")
+    change = first_that_applies({"insert": before.isNull(), "delete": after.isNull()}, otherwise="update")
     return (
         side(old, new, "before")
         .join(side(new, old, "after"), table.key, "full")
         .where(~before.eqNullSafe(after))
         .select(table.key, change.alias("change"), before, after)
     )
+
+
+def write_differences(old: Version, new: Version, output: Store) -> Version:
+    """Publish the `changed_rows` of all five tables as `<table>_changes`, once they prove to lead from old to new."""
+    latest = output.latest()
+    written = latest.write({_changes_of(table): Rewrite(changed_rows(old, new, table)) for table in TABLES})
+    caught_up = old.shop.after(catching_up(replace(latest, tables=written)))
+    require_none(control_totals(new.shop).exceptAll(control_totals(caught_up)), "The changes miss the new version")
+    return latest.publish(written)
+
+
+def catching_up(differences: Version) -> dict[str, Change]:
+    """What to commit to a copy of the old version, given the result of `write_differences`."""
+
+    def change(table: Table) -> Change:
+        rows = differences.read(_changes_of(table))
+        added, removed = (rows.where(F.col(side).isNotNull()) for side in ("after", "before"))
+        return Change(added=added.select("after.*"), removed=removed.select(table.key))
+
+    return {table.name: change(table) for table in TABLES}
+
+
+def change_list(differences: Version) -> DataFrame:
+    """One row per changed row, known by its email or id, with the changed columns of an update and their values."""
+
+    def of(table: Table) -> DataFrame:
+        before, after = F.col("before"), F.col("after")
+        cells = [
+            F.struct(F.lit(c).alias("name"), before[c].cast("string").alias("old"), after[c].cast("string").alias("new"))
+            for c in sorted(table.columns)
+        ]
+        changed = F.filter(F.array(cells), lambda cell: (F.col("change") == "update") & ~cell.old.eqNullSafe(cell.new))
+        return differences.read(_changes_of(table)).select(
+            F.lit(table.name).alias("table_name"),
+            F.coalesce(after, before)["email" if table is CUSTOMERS else table.key].alias("row_key"),
+            "change",
+            changed["name"].alias("changed_columns"),
+            changed["old"].alias("old_values"),
+            changed["new"].alias("new_values"),
+        )
+
+    return stack(map(of, TABLES))
+
+
+def _changes_of(table: Table) -> str:
+    return f"{table.name}_changes"

@@ -4,16 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.functions.money import TOTAL, total
-from ordermill.operators.keyed import stack
-from ordermill.operators.running import running
+from ordermill.functions.money import TOTAL
 from ordermill.shop import Shop
 from ordermill.sources.store import Rewrite, Store
 
 ORDER_DOCUMENTS = "order_documents"
 
 DOCUMENT_SCHEMA = """
-    order_id string, part int, order_date timestamp, status string, notes string,
+    order_id string, order_date timestamp, status string, notes string,
     customer struct<customer_id string, name string, email string, phone string, created_at timestamp>,
     lines array<struct<
         order_item_id string, product_id string, product_name string, quantity int, unit_price decimal(10,2),
@@ -21,38 +19,22 @@ DOCUMENT_SCHEMA = """
     payments array<struct<paid_at timestamp, payment_id string, amount decimal(10,2), method string>>
 """
 
-# A document is one row and must fit in memory, for this job and for whoever reads it.
-MOST_ENTRIES = 100_000
 
+def order_documents(shop: Shop) -> DataFrame:
+    """One document per order, with its customer, its lines by id and its payments by time, in DOCUMENT_SCHEMA.
 
-def order_documents(shop: Shop, most_entries: int = MOST_ENTRIES) -> DataFrame:
-    """Each order with its customer, its lines by id and its payments by time, in DOCUMENT_SCHEMA.
-
-    An order is one document, with `part` 1. Only if it has more than `most_entries` lines and payments
-    do its lists continue in further parts, which repeat the header.
+    A document is one row, so the largest order must fit in memory, for this job and for whoever reads it.
     """
     schema = StructType.fromDDL(DOCUMENT_SCHEMA)
+    customer = F.struct(*schema["customer"].dataType.names).alias("customer")
+    documents = shop.orders.join(shop.customers.select("customer_id", customer), "customer_id", "left")
     names = shop.products.select("product_id", F.col("name").alias("product_name"))
-    lists = {"lines": shop.lines.join(names, "product_id", "left"), "payments": shop.payments}
-    entries = stack(
-        rows.select("order_id", F.struct(*schema[name].dataType.elementType.names).alias(name))
-        for name, rows in lists.items()
-    )
-    in_order = ["payments.paid_at", "payments.payment_id", "lines.order_item_id"]
-    parts = (
-        running(entries, ["order_id"], in_order, number="place")
-        .groupBy("order_id", F.ceil(F.col("place") / most_entries).alias("part"))
+    for name, rows in {"lines": shop.lines.join(names, "product_id", "left"), "payments": shop.payments}.items():
         # Structs sort by their leading fields, which the schema chooses to be the order of each list.
-        .agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in lists])
-    )
-    customer = F.struct(*schema["customer"].dataType.names).alias("customer")
-    return (
-        shop.orders.join(shop.customers.select("customer_id", customer), "customer_id", "left")
-        .join(parts, "order_id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
-        .fillna({"part": 1})
-        .to(schema)
-    )
+        entries = F.sort_array(F.collect_list(F.struct(*schema[name].dataType.elementType.names)))
+        documents = documents.join(rows.groupBy("order_id").agg(entries.alias(name)), "order_id", "left")
+        documents = documents.withColumn(name, F.coalesce(name, F.array()))
+    return documents.to(schema)
 
 
 def export_documents(output: Store, shop: Shop) -> DataFrame:
@@ -61,22 +43,21 @@ def export_documents(output: Store, shop: Shop) -> DataFrame:
     Returns the documents as read back from those files.
     """
     export = Rewrite(order_documents(shop), by_month="order_date", file_format="json")
-    return output.latest().commit({ORDER_DOCUMENTS: export}).read(ORDER_DOCUMENTS)
+    return output.replace_outputs({ORDER_DOCUMENTS: export}).read(ORDER_DOCUMENTS)
 
 
 def document_digest(documents: DataFrame) -> DataFrame:
     """One flat row per order: the names of its products, the ids of its payments and the totals of both."""
 
-    def joined(values: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", F.col(values).alias("items"))))
-        return F.flatten(in_order["items"])
-
     def added_up(amounts: Column) -> Column:
-        return total(F.aggregate(amounts, F.lit(0).cast(TOTAL), lambda so_far, amount: so_far + amount))
-
-    return documents.groupBy("order_id", "order_date", "customer.email").agg(
-        joined("lines.product_name").alias("product_names"),
-        joined("payments.payment_id").alias("payment_ids"),
+        return F.aggregate(amounts, F.lit(0).cast(TOTAL), lambda so_far, amount: so_far + amount)
+
+    return documents.select(
+        "order_id",
+        "order_date",
+        "customer.email",
+        F.col("lines.product_name").alias("product_names"),
+        F.col("payments.payment_id").alias("payment_ids"),
         added_up(F.transform("lines", lambda line: line.quantity * line.unit_price)).alias("order_total"),
         added_up(F.col("payments.amount")).alias("paid_total"),
     )

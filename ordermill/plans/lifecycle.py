@@ -7,11 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ordermill.functions.times import stamp
-from ordermill.plans.reporting import Report, write_reports
+from ordermill.plans.reporting import run_sales_reports
 from ordermill.plans.stages import run_stages
-from ordermill.reports.orders import order_summary, with_balances
-from ordermill.reports.products import top_products_since
-from ordermill.reports.revenue import revenue_by_month
+from ordermill.reports.orders import with_balances
 from ordermill.schema import Table
 from ordermill.sources.store import Store, Version
 from ordermill.workflows.customers import UPSERT_CUSTOMERS
@@ -30,13 +28,7 @@ def run_lifecycle(store: Store, read_feed: Callable[[Table], DataFrame], output:
     """
     stages = [partial(workflow.changes, feed=read_feed(workflow.feed)) for workflow in STAGES]
     version = run_stages(store, f"lifecycle-{stamp(as_of)}", stages)
-    summary, top_products = order_summary(version.shop), top_products_since(version.shop, as_of=as_of)
-    reports = {
-        "order_summary": Report(summary, [summary.order_id.desc()]),
-        "revenue": Report(revenue_by_month(version.shop, as_of=as_of), ["month"]),
-        "top_products": Report(top_products, [top_products.qty_sold.desc(), "name"]),
-    }
-    write_reports(store.spark, reports, output, as_of)
+    run_sales_reports(store.spark, version.shop, output, as_of)
     return version
 
 

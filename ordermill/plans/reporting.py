@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import stamp
 from ordermill.operators.running import numbered
-from ordermill.reports.orders import open_order_backlog
-from ordermill.reports.products import top_products_in_range
+from ordermill.reports.orders import open_order_backlog, order_summary
+from ordermill.reports.products import top_products_in_range, top_products_since
 from ordermill.reports.revenue import revenue_by_month
 from ordermill.session import side_by_side
 from ordermill.shop import Shop
@@ -34,6 +34,16 @@ def run_reports(spark: SparkSession, shop: Shop, output: str, as_of: datetime) -
     return write_reports(spark, reports, output, as_of)
 
 
+def run_sales_reports(spark: SparkSession, shop: Shop, output: str, as_of: datetime) -> Version:
+    """Write the reports that follow a round of sales: `order_summary`, `revenue` and `top_products`."""
+    reports = {
+        "order_summary": Report(order_summary(shop), [F.desc("order_id")]),
+        "revenue": Report(revenue_by_month(shop, as_of=as_of), ["month"]),
+        "top_products": Report(top_products_since(shop, as_of=as_of), [F.desc("qty_sold"), "name"]),
+    }
+    return write_reports(spark, reports, output, as_of)
+
+
 def write_reports(spark: SparkSession, reports: Mapping[str, Report], output: str, as_of: datetime) -> Version:
     """Publish the reports together in `report_store`, in place of earlier ones for the same clock.
 
@@ -45,7 +55,7 @@ def write_reports(spark: SparkSession, reports: Mapping[str, Report], output: st
         return Rewrite(numbered(report.rows, report.order, "position").orderBy("position"))
 
     tables = dict(zip(reports, side_by_side(spark, in_order, reports.values()), strict=True))
-    return report_store(spark, output, as_of).latest().commit(tables)
+    return report_store(spark, output, as_of).replace_outputs(tables)
 
 
 def report_store(spark: SparkSession, output: str, as_of: datetime) -> Store:

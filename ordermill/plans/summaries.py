@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.logic import count_or_zero
 from ordermill.functions.money import or_zero, total
-from ordermill.functions.times import month_of
+from ordermill.functions.times import instant, month_of, months, utc
 from ordermill.reports.orders import paid_totals, with_balances
 from ordermill.schema import LINES, ORDERS, PAYMENTS, Table
 from ordermill.shop import Change, Shop
@@ -27,8 +27,8 @@ def save_summary(store: Store, name: str) -> Version:
 def record_and_refresh(store: Store, payment_requests: DataFrame) -> Version:
     """Record a batch of payments and merge them into whichever summaries are saved, as one version.
 
-    Neither the lines nor the stored payments are read, and only the summary files that hold a changed
-    row are replaced. The exception is a summary that other writes have outdated: it is computed again.
+    Neither the lines nor the stored payments are read, and only the summary rows that change are
+    written. The exception is a summary that other writes have outdated: it is computed again.
     Requests that were handled before are skipped, so repeating a batch does nothing.
     """
 
@@ -38,7 +38,7 @@ def record_and_refresh(store: Store, payment_requests: DataFrame) -> Version:
             return version
         refreshed = {
             name: summary.merge(version.read(name), changes[PAYMENTS.name].added)
-            if _is_current(version, name)
+            if version.is_current(name, summary.sources)
             else summary.compute(version.shop.after(changes))
             for name, summary in _SUMMARIES.items()
             if name in version.tables
@@ -50,9 +50,11 @@ def record_and_refresh(store: Store, payment_requests: DataFrame) -> Version:
 
 def record_month_by_month(store: Store, payment_requests: DataFrame) -> Version:
     """Work off a backlog with `record_and_refresh`, one month of requests at a time, oldest first."""
-    month = F.date_format("requested_at", "yyyy-MM")
-    for (label,) in sorted(payment_requests.select(month).distinct().collect()):
-        record_and_refresh(store, payment_requests.where(month == label))
+    requested_at = F.col("requested_at")
+    for (first_day,) in sorted(payment_requests.select(F.date_format(requested_at, "yyyy-MM-01")).distinct().collect()):
+        # A range of constants reaches the scan, which then skips the other months.
+        start = instant(utc(first_day))
+        record_and_refresh(store, payment_requests.where((requested_at >= start) & (requested_at < start + months(1))))
     return store.latest()
 
 
@@ -72,11 +74,6 @@ def revenue_restatement(before: Version, after: Version) -> DataFrame:
     )
 
 
-def _is_current(version: Version, name: str) -> bool:
-    sources = [version.tables[table.name] for table in _SUMMARIES[name].sources if table.name in version.tables]
-    return all(source.changed_in <= version.tables[name].changed_in for source in sources)
-
-
 def _compute_balances(shop: Shop) -> Rewrite:
     """Every order's balance. `new_payments` counts the payments merged in afterwards."""
     balances = with_balances(shop.orders, shop.lines, shop.payments)

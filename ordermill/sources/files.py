@@ -33,6 +33,16 @@ class Folder:
         matches = self._system.globStatus(self._file(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob pattern."""
+        return [match.getPath().getName() for match in self._system.globStatus(self._file(pattern)) or ()]
+
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry into another folder, unless someone else already has."""
+        self._system.mkdirs(target._path)
+        if not self._system.rename(self._file(name), target._file(name)) and self._system.exists(self._file(name)):
+            raise OSError(f"Cannot move {self.uri}/{name} to {target.uri}")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._file(name))
         try:

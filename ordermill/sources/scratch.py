@@ -1,11 +1,11 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ordermill.session import is_local
@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
+    # This lies in the application's own working folder, which Spark removes when it stops.
+    spark.sparkContext.setCheckpointDir(f"{SparkFiles.getRootDirectory()}/shared")
     return spark.sparkContext.getCheckpointDir()
 
 

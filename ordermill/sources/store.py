@@ -5,21 +5,24 @@ folders and files that make up each table, and it is created last. Readers there
 write or none of it, a stopped write leaves the previous version as it was, and no file is ever
 overwritten or deleted.
 
+An edit costs what its batch costs: it adds a folder of new rows and a folder of removed keys, and does
+not read the table. Readers leave the removed rows out by an anti join, until `compact` does so for good.
+
     root/_versions/00000002.json
     root/shop_orders/00000002-<unique>/part-....parquet
+    root/_removed/shop_orders/00000002-<unique>/part-....parquet
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
-from urllib.parse import unquote
+from functools import cached_property, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,8 +40,13 @@ FORMAT_OPTIONS = {
     "json": {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false", "mode": "FAILFAST"},
 }
 MONTH_FOLDER = "year_month"
+_FOLDER_PATTERN = "[0-9]" * 8 + "-" + "[0-9a-f]" * 32
 COMMIT_RETRIES = 10
 
+# An edit marks its rows and its removed keys with the number of folders that the table had before it. A removed key
+# hides only the rows of lower layers, so a row can be removed and added again. Rows without a mark are in layer 0.
+LAYER = "_layer"
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer published the next version first. Read the latest version and try again."""
@@ -61,13 +69,19 @@ Changes = Mapping[str, Change | Rewrite]
 
 @dataclass(frozen=True)
 class TableFiles:
-    """What a version records about one table, including the number of the version that last changed its rows."""
+    """What a version records about one table.
+
+    Attributes:
+        changed_in: the number of the version that last changed its rows.
+        removals: the folders of removed keys, by the names of the key's columns joined with commas.
+    """
 
     schema: dict
     paths: list[str] = field(default_factory=list)
     by_month: str | None = None
     file_format: str = "parquet"
     changed_in: int = field(default=0, compare=False)
+    removals: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Store:
@@ -108,6 +122,20 @@ class Store:
                     return step(self.latest())
             return step(self.latest())
 
+    def replace_outputs(self, outputs: Mapping[str, Rewrite]) -> Version:
+        """Publish tables for other systems, which read a table's folder and know nothing of versions.
+
+        The folders that they replace are kept, but under `_superseded`, where earlier versions no longer find them.
+        """
+        version = self.advance(lambda latest: latest.commit(outputs))
+        for name in outputs:
+            table = Folder(self.spark, f"{self.root}/{name}")
+            (current,) = (path.rpartition("/")[2] for path in version.tables[name].paths)
+            for folder in table.names(_FOLDER_PATTERN):
+                if folder != current and int(folder[:8]) <= version.number:
+                    table.move(folder, Folder(self.spark, f"{self.root}/_superseded/{name}"))
+        return version
+
     def create(self, version: Version) -> Version:
         """Make a version visible, unless its number is taken."""
         tables = {name: asdict(files) for name, files in version.tables.items()}
@@ -140,16 +168,26 @@ class Version:
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise KeyError(f"Version {self.number} of {self.store.root} has {sorted(self.tables)} but no {name}")
-        return self._scan(self.tables[name])
+        return self._live_rows(self.tables[name]).drop(LAYER)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         return self.read(name) if name in self.tables else no_rows(self.store.spark, schema)
 
-    def read_unshared(self, name: str, other: Version) -> DataFrame:
-        """The rows of a table that lie in files which the `other` version does not have."""
-        own, others = (set(each.read(name).inputFiles() if name in each.tables else ()) for each in (self, other))
-        files = self.tables.get(name) or other.tables[name]
-        return self._scan(replace(files, paths=sorted(map(unquote, own - others))))
+    def is_current(self, name: str, sources: Iterable[Table]) -> bool:
+        """Whether a derived table exists and none of the tables that it was made from has changed since."""
+        changes = [self.tables[source.name].changed_in for source in sources if source.name in self.tables]
+        return name in self.tables and self.tables[name].changed_in >= max(changes, default=0)
+
+    def read_unshared(self, table: Table, other: Version) -> DataFrame:
+        """The stored rows of a table that the `other` version lacks: it has not their folder, or has removed them."""
+        files, others = (each.tables.get(table.name, TableFiles(table.schema.jsonValue())) for each in (self, other))
+        parts = [self._live_rows(replace(files, paths=[path for path in files.paths if path not in others.paths]))]
+        shared = self._live_rows(replace(files, paths=[path for path in files.paths if path in others.paths]))
+        only_theirs = {key: sorted({*paths} - {*files.removals.get(key, ())}) for key, paths in others.removals.items()}
+        for removed, hides in self._removed_keys(replace(files, removals=only_theirs)):
+            parts.append(shared.join(removed, hides, "left_semi"))
+            shared = shared.join(removed, hides, "left_anti")
+        return reduce(DataFrame.union, parts).drop(LAYER)
 
     def commit(
         self,
@@ -189,26 +227,20 @@ class Version:
             kept = TableFiles(change.rows.schema.jsonValue(), [], change.by_month, change.file_format)
             return self._extend(name, kept, change.rows)
         files = self.tables.get(name) or _new_table(name, change)
-        kept, touched = self._split(files, change.removed)
-        rows = change.applied_to(self._scan(touched))
+        layer = F.lit(len(files.paths)).alias(LAYER)
+        if change.removed is not None and files.paths:
+            key, folder = ",".join(change.removed.columns), self._new_folder(f"_removed/{name}")
+            change.removed.to(_columns(files, key)).select("*", layer).write.parquet(folder)
+            files = replace(files, removals=files.removals | {key: [*files.removals.get(key, ()), folder]})
+        if change.added is None:
+            return files
+        rows = no_rows(self.store.spark, _columns(files)).unionByName(change.added)
         if name in TABLES_BY_NAME:
             rows = rows.sortWithinPartitions(*TABLES_BY_NAME[name].layout)
-        return self._extend(name, kept, rows)
-
-    def _split(self, files: TableFiles, removed: DataFrame | None) -> tuple[TableFiles, TableFiles]:
-        """The files that can stay, and those that hold a removed row and must be written again."""
-        if removed is None or not files.paths:
-            return files, replace(files, paths=[])
-        rows = self._scan(files).select(*removed.columns, F.col("_metadata.file_path").alias("_file"))
-        hits = rows.join(removed.withColumn("_hit", F.lit(1)), removed.columns, "left")
-        hits_per_file = hits.groupBy("_file").agg(F.count("_hit")).collect()
-        return (
-            replace(files, paths=sorted(unquote(path) for path, count in hits_per_file if count == 0)),
-            replace(files, paths=sorted(unquote(path) for path, count in hits_per_file if count > 0)),
-        )
+        return self._extend(name, files, rows.select("*", layer))
 
     def _extend(self, name: str, files: TableFiles, rows: DataFrame) -> TableFiles:
-        folder = f"{self.store.root}/{name}/{self.number + 1:08d}-{uuid4().hex}"
+        folder = self._new_folder(name)
         if files.by_month is None:
             writer = rows.write
         else:
@@ -217,12 +249,34 @@ class Version:
         writer.format(files.file_format).options(**FORMAT_OPTIONS[files.file_format]).save(folder)
         return replace(files, paths=[*files.paths, folder])
 
-    def _scan(self, files: TableFiles) -> DataFrame:
-        schema = StructType.fromJson(files.schema)
+    def _new_folder(self, name: str) -> str:
+        return f"{self.store.root}/{name}/{self.number + 1:08d}-{uuid4().hex}"
+
+    def _live_rows(self, files: TableFiles) -> DataFrame:
+        """The rows that no later edit has removed, with their LAYER."""
+        schema = _columns(files).add(LAYER, "integer")
         if not files.paths:
             return no_rows(self.store.spark, schema)
         options = {**FORMAT_OPTIONS[files.file_format], "recursiveFileLookup": "true"}
-        return self.store.spark.read.load(files.paths, files.file_format, schema, **options)
+        rows = self.store.spark.read.load(files.paths, files.file_format, schema, **options)
+        for removed, hides in self._removed_keys(files):
+            rows = rows.join(removed, hides, "left_anti")
+        return rows
+
+    def _removed_keys(self, files: TableFiles) -> Iterator[tuple[DataFrame, list[Column]]]:
+        """Each kind of removed key, and the conditions under which one of them hides a row."""
+        for key, folders in files.removals.items():
+            if folders:
+                removed = self.store.spark.read.schema(_columns(files, key).add(LAYER, "integer")).parquet(*folders)
+                matches = [F.col(column) == F.col(f"_removed{column}") for column in key.split(",")]
+                is_older = F.coalesce(LAYER, F.lit(0)) < F.col(f"_removed{LAYER}")
+                yield removed.toDF(*[f"_removed{column}" for column in removed.columns]), [*matches, is_older]
+
+
+def _columns(files: TableFiles, key: str | None = None) -> StructType:
+    """A table's schema, or that of a key of its `removals`."""
+    schema = StructType.fromJson(files.schema)
+    return schema if key is None else StructType([schema[column] for column in key.split(",")])
 
 
 def _file_name(number: int) -> str:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,10 @@ from ordermill.schema import TABLES, Table
 from ordermill.shop import Shop
 
 
+class NotAQuery(ValueError):
+    """A statement is not a query, and might change tables or settings."""
+
+
 def run_sql(
     spark: SparkSession,
     shop: Shop,
@@ -22,7 +27,11 @@ def run_sql(
 
     `values` fill the statement's `:name` markers if they are a mapping, and its `?` markers otherwise.
     They are bound as constants after parsing, so no value can change the query.
+
+    Raises NotAQuery for any other statement. The views lie directly over the stored files, so a write
+    through them would bypass every rule and alter a published version.
     """
+    _require_query(spark, statement)
     for table in tables:
         shop[table].createOrReplaceTempView(table.name)
     if isinstance(values, Mapping):
@@ -30,5 +39,13 @@ def run_sql(
     return spark.sql(statement, args=[_constant(value) for value in values])
 
 
+def _require_query(spark: SparkSession, statement: str) -> None:
+    """Parse the statement by the part of Spark's grammar that holds only queries. Nothing is run."""
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.rstrip("; \t\r\n"))
+    except ParseException as error:
+        raise NotAQuery(f"Only queries can be run here. {error}") from None
+
+
 def _constant(value: object) -> Column:
     return instant(value) if isinstance(value, datetime) else F.lit(value)

@@ -38,7 +38,8 @@ def insert_rows(shop: Shop, requests: DataFrame) -> Write:
 def insert_statements(shop: Shop, requests: DataFrame) -> Write:
     """Insert the rows that share `statement_id` and table all or not at all. Returns a row per statement.
 
-    A statement must arrive within one batch. Requests for unknown tables are ignored.
+    A statement consists of its rows in this batch; INSERT_STATEMENTS rejects those that come in a later run.
+    Requests for unknown tables are ignored.
     """
     changes, checked = _load_parents_first(shop, requests, _check_statements)
     statements = (
@@ -82,4 +83,6 @@ def _load_parents_first(shop: Shop, requests: DataFrame, check: KeyCheck) -> tup
 
 
 INSERT_ROWS = Workflow("insert_rows", INSERT_REQUESTS, insert_rows)
-INSERT_STATEMENTS = Workflow("insert_statements", INSERT_REQUESTS, insert_statements)
+INSERT_STATEMENTS = Workflow(
+    "insert_statements", INSERT_REQUESTS, insert_statements, decided_per=("statement_id", "table_name")
+)

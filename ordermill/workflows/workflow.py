@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.keyed import once, restricted_to
+from ordermill.operators.keyed import once, restricted_to, stack
 from ordermill.operators.writes import Write
 from ordermill.schema import Table
 from ordermill.shop import Change, Shop
@@ -26,6 +26,8 @@ class Workflow:
         write: computes the effect of a batch in which each `seq` occurs once.
         takes: column values that a request must have to belong to this workflow.
         last_wins_per: the column by which later requests overwrite earlier ones, if they do.
+        decided_per: the columns, in requests and results, of a group that is decided as a whole. A request that
+            comes after its group was decided is rejected as 'already_decided'.
         validate: a last check of the written tables, which raises to keep them from being published.
     """
 
@@ -34,6 +36,7 @@ class Workflow:
     write: Callable[[Shop, DataFrame], Write]
     takes: Mapping[str, str] = field(default_factory=dict)
     last_wins_per: str | None = None
+    decided_per: tuple[str, ...] = ()
     validate: Callable[[Shop], None] | None = None
 
     def run(self, store: Store, feed: DataFrame) -> Version:
@@ -48,7 +51,7 @@ class Workflow:
     def changes(self, version: Version, feed: DataFrame) -> dict[str, Change]:
         """What `run` commits on top of `version`."""
         handled = self._table("handled")
-        pending = self.requests_in(feed)
+        pending, too_late = self.requests_in(feed), []
         if handled in version.tables:
             # Only requests from the batch's lowest seq on matter. As a constant, it lets the scan skip the rest.
             (lowest,) = pending.agg(F.min("seq")).first()
@@ -57,6 +60,9 @@ class Workflow:
             if pending.isEmpty():
                 return {}
             batch = self._with_rivals(version, pending, recent)
+            if self.decided_per:
+                late, batch = (batch.join(self.results(version), [*self.decided_per], how) for how in ("semi", "anti"))
+                too_late.append(late.withColumn("reason", F.lit("already_decided")))
         else:
             batch = pending = materialize(pending)
         write = self.write(version.shop, batch)
@@ -64,7 +70,7 @@ class Workflow:
             **write.changes,
             handled: Change(added=pending if self.last_wins_per else pending.select("seq")),
             self._table("results"): Change(added=write.returned),
-            self._table("rejected"): Change(added=write.rejected),
+            self._table("rejected"): Change(added=stack([write.rejected, *too_late])),
         }
 
     def requests_in(self, feed: DataFrame) -> DataFrame:

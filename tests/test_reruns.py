@@ -1,10 +1,12 @@
 """Jobs handle every request once, however often they are run and wherever they were stopped."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill import read_table, schema
 from ordermill.functions.times import utc
@@ -13,6 +15,7 @@ from ordermill.plans import documents, lifecycle, maintenance, publishing, repor
 from ordermill.sources.tables import literal_rows, read_shop
 from ordermill.workflows.customers import UPSERT_CUSTOMERS
 from ordermill.workflows.imports import sales_import
+from ordermill.workflows.inserts import INSERT_STATEMENTS
 from ordermill.workflows.orders import PLACE_ORDERS, SET_ORDER_STATUS
 from ordermill.workflows.registry import WORKFLOWS
 from tests.support import NOW, assert_same, feed, fill, order, payment, records_of, small_shop, tuples_of, values_of
@@ -156,7 +159,10 @@ def test_summaries_follow_payments_without_the_lines_or_stored_payments(spark, s
         (utc("2025-10-01"), 68, 0, 0, 68),
     ]
     old_files, new_files = (set(each.read(summaries.MONTHLY_REVENUE).inputFiles()) for each in (before, after))
-    assert [file.split("/")[-2] for file in old_files & new_files] == ["year_month=2025-10"]
+    assert [file.split("/")[-2] for file in sorted(new_files - old_files) if "_removed" not in file] == [
+        "year_month=2024-01",
+        "year_month=2025-09",
+    ]
 
 
 @pytest.mark.parametrize("compacted", [False, True])
@@ -180,14 +186,34 @@ def test_reports_and_exports_are_replaced_by_a_rerun(spark, store, tmp_path):
     assert tuples_of(backlog) == [("o3", "Wren Okafor", 50, 25, 25, 1)]
     assert values_of(exported, "order_id") == ["o1", "o2", "o3", "o4"]
     assert {file.split("/")[-2] for file in exported.inputFiles()} == {"year_month=2025-09", "year_month=2025-10"}
+    plain_reader = spark.read.option("recursiveFileLookup", True)
+    assert plain_reader.json(f"{store.root}/{documents.ORDER_DOCUMENTS}").count() == 4
+    assert plain_reader.parquet(f"{reporting.report_store(spark, str(tmp_path), NOW).root}/backlog").count() == 1
 
 
-def test_an_oversized_order_continues_in_further_documents(spark):
+def test_an_order_is_one_document_however_large(spark):
     shop = small_shop(spark, payments=[payment("y0", "o1", "1.00")])
-    whole, parted = documents.order_documents(shop), documents.order_documents(shop, most_entries=3)
-    contents = ("order_id", "part", "lines.order_item_id", "payments.payment_id")
-    assert sorted(tuples_of(parted, *contents))[:2] == [("o1", 1, ["l1", "l2"], ["y0"]), ("o1", 2, [], ["y1"])]
-    assert sorted(tuples_of(documents.document_digest(parted))) == sorted(tuples_of(documents.document_digest(whole)))
+    copies = shop.lines.where("order_id = 'o1'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    lines = copies.withColumn("order_item_id", F.concat_ws("-", "order_item_id", "copy")).drop("copy")
+    exported = documents.order_documents(shop.replacing({schema.LINES: lines}))
+    assert sorted(tuples_of(exported, "order_id", F.size("lines"), "payments.payment_id")) == [
+        ("o1", 120_000, ["y0", "y1"]),
+        ("o2", 0, ["y2"]),
+        ("o3", 0, ["y3"]),
+    ]
+
+
+def test_a_late_row_of_a_decided_statement_is_rejected(spark, store):
+    def row(statement_id, price):
+        body = json.dumps({"name": "Trivet", "material": "slate", "base_price": price})
+        return dict(statement_id=statement_id, table_name=schema.PRODUCTS.name, body=body)
+
+    requests = [row(7, -1), row(7, 5), row(8, 6)]
+    INSERT_STATEMENTS.run(store, feed(spark, schema.INSERT_REQUESTS, *requests[:1]))
+    version = INSERT_STATEMENTS.run(store, feed(spark, schema.INSERT_REQUESTS, *requests))
+    assert sorted(tuples_of(INSERT_STATEMENTS.results(version), "statement_id", "committed")) == [(7, False), (8, True)]
+    assert dict(tuples_of(INSERT_STATEMENTS.quarantine(version), "seq", "reason")) == {1: "check", 2: "already_decided"}
+    assert values_of(version.shop.products, "base_price") == [6]
 
 
 def test_compaction_keeps_all_rows_and_what_was_handled(spark, store):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill import Change, Store
+from ordermill.cli import main
 from ordermill.functions.times import utc
 from ordermill.operators.constraints import RuleViolation, require_parents
 from ordermill.plans.differences import changed_rows
@@ -15,9 +16,9 @@ from ordermill.schema import LINES, ORDERS, PAYMENTS, TABLES
 from ordermill.session import side_by_side
 from ordermill.sources import csv_dump, scratch
 from ordermill.sources.store import ConcurrentWrite, Rewrite
-from ordermill.sources.tables import SchemaMismatch, read_verified_table, table_path
-from ordermill.sources.views import run_sql
-from tests.support import assert_same, fill, frame, line, order, records_of, small_shop, tuples_of, values_of
+from ordermill.sources.tables import SchemaMismatch, literal_rows, read_verified_table, table_path
+from ordermill.sources.views import NotAQuery, run_sql
+from tests.support import assert_same, fill, frame, line, order, records_of, settings, small_shop, tuples_of, values_of
 
 
 def test_every_version_stays_readable(spark, store):
@@ -66,13 +67,34 @@ def test_a_version_that_fails_validation_is_not_published(spark, store):
     assert store.latest().number == 0
 
 
-def test_an_edit_rewrites_only_the_files_it_touches(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "a store at 100%"))
-    before = store.latest().commit({"ids": Rewrite(spark.range(0, 40, numPartitions=4))})
-    after = before.commit({"ids": Change(added=spark.range(40, 41), removed=spark.range(3))})
-    assert values_of(after.read("ids"), "id") == list(range(3, 41))
-    assert len(set(before.read("ids").inputFiles()) & set(after.read("ids").inputFiles())) == 3
-    assert before.read("ids").count() == 40
+def test_an_edit_neither_reads_nor_lists_the_files_of_its_table(spark, tmp_path):
+    root = tmp_path / "a store at 100%"
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        before = Store(spark, str(root)).latest().commit({"ids": Rewrite(spark.range(1000))})
+    contents = {file: file.read_bytes() for file in (root / "ids").rglob("*.parquet")}
+    for file in contents:
+        file.write_text("Made unreadable for this test.")
+    after = before.commit({"ids": Change(added=spark.range(1000, 1001), removed=spark.range(1))})
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(contents) == 1000 and (root / "_versions" / "00000002.json").stat().st_size < 1000
+    assert values_of(after.read("ids"), "id") == list(range(1, 1001))
+
+
+def test_rows_can_be_removed_by_different_keys_and_added_again(spark, store):
+    def rows(*values):
+        return literal_rows(spark, values, "id int, kind string")
+
+    edits = [
+        (Change(added=rows((1, "a"), (2, "a"), (3, "b")), removed=rows((1, "")).select("id")), ["1a", "2a", "3b"]),
+        (Change(added=rows((1, "b")), removed=rows((1, "")).select("id")), ["1b", "2a", "3b"]),
+        (Change(removed=rows((0, "b")).select("kind")), ["2a"]),
+        (Change(added=rows((3, "b"), (1, "a"))), ["1a", "2a", "3b"]),
+        (Change(removed=rows((2, "a"), (3, "a"))), ["1a", "3b"]),
+    ]
+    versions = [store.latest().commit({"rows": change}) for change, _ in edits]
+    found = [values_of(each.read("rows").select(F.concat_ws("", "id", "kind").alias("row")), "row") for each in versions]
+    assert found == [expected for _, expected in edits]
 
 
 def test_differences_list_only_the_rows_that_changed(spark, store):
@@ -81,9 +103,9 @@ def test_differences_list_only_the_rows_that_changed(spark, store):
     removed = before.shop.orders.select("order_id").where("order_id IN ('o1', 'o2')")
     after = before.commit({ORDERS.name: Change(added, removed)})
     changes = tuples_of(changed_rows(before, after, ORDERS), "order_id", "change", "after.notes")
-    assert sorted(changes) == [("o1", "updated", "Gift wrap"), ("o2", "deleted", None), ("o4", "inserted", None)]
+    assert sorted(changes) == [("o1", "update", "Gift wrap"), ("o2", "delete", None), ("o4", "insert", None)]
     assert changed_rows(after, after, ORDERS).inputFiles() == []
-    assert values_of(changed_rows(store.version(0), before, ORDERS), "change") == ["inserted"] * 3
+    assert values_of(changed_rows(store.version(0), before, ORDERS), "change") == ["insert"] * 3
 
 
 def local_files(rows):
@@ -138,3 +160,27 @@ def test_bound_values_are_only_ever_data(spark):
     assert tuples_of(ask("SELECT order_id FROM shop_orders WHERE notes = :note", {"note": hostile})) == [("o4",)]
     statement = "SELECT payment_id FROM shop_payments WHERE amount > ? AND paid_at >= ? ORDER BY 1 LIMIT ?"
     assert tuples_of(ask(statement, [10, utc("2025-10-01"), 1])) == [("y1",)]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO shop_payments SELECT * FROM shop_payments",
+        "INSERT OVERWRITE shop_payments VALUES ('y', 'o', -1, 'card', now())",
+        "WITH copies AS (SELECT * FROM shop_payments) INSERT INTO shop_payments SELECT * FROM copies",
+        "FROM shop_payments INSERT INTO shop_payments SELECT *",
+        "SELECT 1; DROP VIEW shop_payments",
+        "EXECUTE IMMEDIATE 'INSERT INTO shop_payments SELECT * FROM shop_payments'",
+        "BEGIN INSERT INTO shop_payments SELECT * FROM shop_payments; END",
+        "CREATE TABLE copied USING parquet AS SELECT * FROM shop_payments",
+        "SET spark.sql.ansi.enabled = false",
+    ],
+)
+def test_only_queries_are_run(spark, store, tmp_path, statement):
+    shop = store.latest().commit({PAYMENTS.name: Rewrite(small_shop(spark).payments)}).shop
+    files = sorted(tmp_path.rglob("*"))
+    with pytest.raises(NotAQuery):
+        run_sql(spark, shop, statement)
+    assert main(["sql", statement, "--store", store.root]) == 1
+    assert sorted(tmp_path.rglob("*")) == files
+    assert run_sql(spark, shop, "WITH paid AS (SELECT * FROM shop_payments) SELECT * FROM paid;").count() == 3
