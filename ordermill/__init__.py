@@ -1,8 +1,9 @@
 """Reports, checked bulk writes, streams and models over a shop's orders and payments, on Spark."""
 
+from ordermill.calls import Refused, Till
 from ordermill.session import build_session, configure
 from ordermill.shop import Change, Shop
 from ordermill.sources.store import Store
 from ordermill.sources.tables import read_shop, read_table
 
-__all__ = ["Change", "Shop", "Store", "build_session", "configure", "read_shop", "read_table"]
+__all__ = ["Change", "Refused", "Shop", "Store", "Till", "build_session", "configure", "read_shop", "read_table"]
