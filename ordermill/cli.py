@@ -14,7 +14,7 @@ from ordermill.functions.times import utc
 from ordermill.mining.registry import MINING_JOBS
 from ordermill.models.registry import MODELS
 from ordermill.operators.constraints import RuleViolation, audit, require_none
-from ordermill.plans import documents, lifecycle, maintenance, publishing, reporting
+from ordermill.plans import differences, documents, lifecycle, maintenance, mart, publishing, reporting
 from ordermill.reports.registry import DATED_REPORTS, REPORTS
 from ordermill.schema import DELETE_REQUESTS
 from ordermill.session import build_session
@@ -22,7 +22,7 @@ from ordermill.shop import Shop
 from ordermill.sources import csv_dump
 from ordermill.sources.store import ConcurrentWrite, Store, Version
 from ordermill.sources.tables import SchemaMismatch, literal_rows, read_verified_table, table_path
-from ordermill.sources.views import run_sql
+from ordermill.sources.views import NotAQuery, run_sql
 from ordermill.streaming.files import file_stream
 from ordermill.streaming.registry import STREAMS
 from ordermill.workflows.imports import sales_import
@@ -44,7 +44,15 @@ class EmptyStore(ValueError):
 
 
 # Mistakes in the arguments or the data, which are reported without a stack trace.
-EXPECTED_ERRORS = (AnalysisException, ConcurrentWrite, EmptyStore, RuleViolation, SchemaMismatch, csv_dump.DumpMismatch)
+EXPECTED_ERRORS = (
+    AnalysisException,
+    ConcurrentWrite,
+    EmptyStore,
+    NotAQuery,
+    RuleViolation,
+    SchemaMismatch,
+    csv_dump.DumpMismatch,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -132,6 +140,17 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     documents.export_documents(Store(spark, args.output), _shop(spark, args))
 
 
+def _mart(spark: SparkSession, args: Namespace) -> Version:
+    """Build or rebuild the star schema for reporting tools."""
+    return mart.build_mart(Store(spark, args.output), _shop(spark, args))
+
+
+def _diff(spark: SparkSession, args: Namespace) -> Version:
+    """Write the row changes from an earlier version of a store to its latest."""
+    store = _existing_store(spark, args)
+    return differences.write_differences(store.version(args.since), store.latest(), Store(spark, args.output))
+
+
 def _dump(spark: SparkSession, args: Namespace) -> None:
     """Dump the five tables to a new folder as CSV and verify the dump."""
     csv_dump.dump(spark, _shop(spark, args), args.output)
@@ -218,6 +237,8 @@ def _parser() -> ArgumentParser:
     command("model", _model, "store", "output", clock=True).add_argument("name", choices=MODELS)
     command("report", _report, "store", "output", clock=True)
     command("export", _export, "store", "output")
+    command("mart", _mart, "store", "output")
+    command("diff", _diff, "store", "output").add_argument("--since", type=int, required=True, help="version number")
     command("dump", _dump, "store", "output")
     command("sample", _sample, "store", "output").add_argument("--fraction", type=float, default=0.1)
     command("audit", _audit, "store")

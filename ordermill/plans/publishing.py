@@ -1,12 +1,10 @@
 """Publishing whole tables: audited, laid out for lookups, or cut down to a sample."""
 
 from collections.abc import Iterable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import instant
 from ordermill.operators.constraints import audit, require_none, require_parents
 from ordermill.operators.keyed import stack
 from ordermill.schema import CUSTOMERS, TABLES, Table
@@ -31,7 +29,7 @@ def publish_shop(store: Store, shop: Shop, strict: bool = False) -> Version:
 
 
 def compact(store: Store) -> Version:
-    """Write every table anew in files of even size, and the shop's own in their lookup layout."""
+    """Write every table anew without its removed rows, in even files, and the shop's own in their lookup layout."""
 
     def rewrite(version: Version) -> Version:
         merged = {
@@ -68,17 +66,6 @@ def column_profile(shop: Shop) -> DataFrame:
     return stack(map(of, TABLES))
 
 
-def orders_of_customer(shop: Shop, email: str, start: datetime, end: datetime) -> DataFrame:
-    """One customer's orders from `start` through `end`; none for an unknown email.
-
-    The email is unique, so its one id is fetched first. As a constant the id reaches the Parquet scan,
-    which in a published table skips everything but that customer's row groups.
-    """
-    ids = [row[0] for row in shop.customers.where(F.col("email") == email).select("customer_id").collect()]
-    in_period = F.col("order_date").between(instant(start), instant(end))
-    return shop.orders.where(F.col("customer_id").isin(ids) & in_period)
-
-
 def publish_sample(store: Store, shop: Shop, fraction: float, seed: int = 0) -> Version:
     """Publish about `fraction` of the customers with all their orders, lines and payments, and all products.
 

@@ -11,21 +11,46 @@ from ordermill.functions.money import TOTAL
 from ordermill.functions.times import utc
 from ordermill.mining.accounts import identity_groups
 from ordermill.operators.keyed import stack
-from ordermill.plans import differences, documents, lifecycle, loading, maintenance, publishing, reporting, summaries
+from ordermill.plans import (
+    differences,
+    documents,
+    lifecycle,
+    loading,
+    lookups,
+    maintenance,
+    mart,
+    publishing,
+    reporting,
+    summaries,
+)
 from ordermill.presets import SNAPSHOT_AT, WALK_IN_EMAIL, empty_store, trial_store
 from ordermill.reports.customers import accounts
-from ordermill.reports.orders import order_balances
-from ordermill.schema import DELETE_REQUESTS, IMPORT_RECORDS, ORDERS, PAYMENT_REQUESTS
+from ordermill.reports.orders import order_totals, paid_totals, reconciled
+from ordermill.schema import (
+    CUSTOMER_REQUESTS,
+    CUSTOMERS,
+    DELETE_REQUESTS,
+    IMPORT_RECORDS,
+    LINES,
+    ORDERS,
+    PAYMENT_REQUESTS,
+    PAYMENTS,
+    STATUS_REQUESTS,
+)
 from ordermill.shop import Shop
 from ordermill.sources import csv_dump
 from ordermill.sources.catalog import save_bucketed
 from ordermill.sources.scratch import new_folder
 from ordermill.sources.store import Store
-from ordermill.sources.tables import literal_rows, read_shop, read_table, read_verified_table
-from ordermill.workflows.customers import merge_accounts
+from ordermill.sources.tables import in_delivery_order, literal_rows, read_shop, read_table, read_verified_table
+from ordermill.workflows import arrivals
+from ordermill.workflows.customers import UPSERT_CUSTOMERS, merge_accounts
 from ordermill.workflows.imports import sales_import
+from ordermill.workflows.orders import DELETE_ORDERS, SET_ORDER_STATUS
 
 NEW_PRODUCT = ("Tidewick Trivet 20cm", "slate", Decimal("21.50"))
+LOOKED_UP_PRODUCT = "Pebblet Gift Tag 5cm"
+FEED_BATCHES = 3
 
 
 def publish_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +63,58 @@ def customer_orders_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay all orders out by customer and date; the walk-in account's orders of this year, from that copy."""
     version = trial_store(spark, data_dir, "orders_by_customer").latest()
     shop = version.commit(publishing.laid_out(version.shop, [ORDERS])).shop
-    return publishing.orders_of_customer(shop, WALK_IN_EMAIL, utc("2025-01-01"), utc("2025-10-31"))
+    return lookups.orders_of_customer(shop, WALK_IN_EMAIL, utc("2025-01-01"), utc("2025-10-31"))
+
+
+def order_details_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay lines and payments out by order; those of the newest order and of the one with the largest payment."""
+    version = trial_store(spark, data_dir, "details_by_order").latest()
+    shop = version.commit(publishing.laid_out(version.shop, [LINES, PAYMENTS])).shop
+    (newest,) = shop.orders.agg(F.max(F.struct("order_date", "order_id"))["order_id"]).first()
+    (best_paid,) = shop.payments.agg(F.max(F.struct("amount", "order_id"))["order_id"]).first()
+    return lookups.order_details(shop, [newest, best_paid])
+
+
+def product_lines_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay a copy of the lines out by product; every line of one product name, from that copy."""
+    version = lookups.save_lines_by_product(trial_store(spark, data_dir, "lines_by_product"))
+    return lookups.lines_of_product(version, LOOKED_UP_PRODUCT)
+
+
+def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema; every row of both facts, read through its dimensions."""
+    return mart.facts_with_dimensions(mart.build_mart(empty_store(spark, "mart"), read_shop(spark, data_dir)))
+
+
+def diff_store_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the customer upserts, status changes and order deletes; every row that then differs from before."""
+    store = trial_store(spark, data_dir, "edited")
+    old = store.latest()
+    for workflow in (UPSERT_CUSTOMERS, SET_ORDER_STATUS, DELETE_ORDERS):
+        workflow.run(store, read_table(spark, data_dir, workflow.feed))
+    return differences.change_list(differences.write_differences(old, store.latest(), empty_store(spark, "changes")))
+
+
+def apply_feed_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the customer and status feeds in three runs, as they were delivered; the final customers and orders."""
+    store = trial_store(spark, data_dir, "batches")
+    feeds = [in_delivery_order(spark, data_dir, feed, FEED_BATCHES) for feed in (CUSTOMER_REQUESTS, STATUS_REQUESTS)]
+    for customer_requests, status_requests in zip(*feeds, strict=True):
+        arrivals.apply_arrivals(store, customer_requests, status_requests)
+    final = store.latest()
+    tables = [
+        arrivals.customers_with_seqs(final).withColumns({"table_name": F.lit(CUSTOMERS.name), "row_key": F.col("email")}),
+        arrivals.orders_with_seqs(final).withColumns({"table_name": F.lit(ORDERS.name), "row_key": F.col("order_id")}),
+    ]
+    values = ["customer_id", "name", "phone", "created_at", "status"]
+    return stack(tables).select("table_name", "row_key", *values, "last_seq")
 
 
 def bucketed_order_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the tables into the catalog, bucketed by order; every order's balance, computed without a shuffle."""
-    database, folder = f"shop_{uuid4().hex}", new_folder(spark, "bucketed")
-    return order_balances(save_bucketed(spark, read_shop(spark, data_dir), database, folder))
+    """Save the orders and their sums in the catalog, bucketed by order; every balance, joined without a shuffle."""
+    shop, database, folder = read_shop(spark, data_dir), f"shop_{uuid4().hex}", new_folder(spark, "bucketed")
+    tables = {"orders": shop.orders, "billed": order_totals(shop.lines), "paid": paid_totals(shop.payments)}
+    return reconciled(*save_bucketed(spark, tables, ORDERS.key, database, folder))
 
 
 def sample_store(spark: SparkSession, data_dir: str) -> DataFrame:

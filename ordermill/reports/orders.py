@@ -30,16 +30,23 @@ def paid_totals(payments: DataFrame) -> DataFrame:
 
 def with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """All of `orders` with `order_total` and `line_count`, which are 0 without lines."""
-    return orders.join(order_totals(lines), "order_id", "left").withColumns(
-        {"order_total": or_zero("order_total"), "line_count": count_or_zero("line_count")}
-    )
+    return _with_billed(orders, order_totals(lines))
 
 
 def with_balances(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """`with_totals`, plus `paid_total`, `payment_count` and a `balance_due` that is negative if overpaid."""
+    return _with_paid(with_totals(orders, lines), paid_totals(payments))
+
+
+def _with_billed(orders: DataFrame, billed: DataFrame) -> DataFrame:
+    return orders.join(billed, "order_id", "left").withColumns(
+        {"order_total": or_zero("order_total"), "line_count": count_or_zero("line_count")}
+    )
+
+
+def _with_paid(orders: DataFrame, paid: DataFrame) -> DataFrame:
     return (
-        with_totals(orders, lines)
-        .join(paid_totals(payments), "order_id", "left")
+        orders.join(paid, "order_id", "left")
         .withColumns({"paid_total": or_zero("paid_total"), "payment_count": count_or_zero("payment_count")})
         .withColumn("balance_due", F.col("order_total") - F.col("paid_total"))
     )
@@ -107,6 +114,11 @@ def open_order_backlog(shop: Shop, fill_unpaid: bool = False) -> DataFrame:
 
 def order_balances(shop: Shop) -> DataFrame:
     """Every order reconciled with its payments, and whether it is unpaid, part paid, settled or overpaid."""
+    return reconciled(shop.orders, order_totals(shop.lines), paid_totals(shop.payments))
+
+
+def reconciled(orders: DataFrame, billed: DataFrame, paid: DataFrame) -> DataFrame:
+    """`order_balances` from `order_totals` and `paid_totals` that are already at hand."""
     state = first_that_applies(
         {
             "overpaid": F.col("balance_due") < 0,
@@ -116,7 +128,7 @@ def order_balances(shop: Shop) -> DataFrame:
         otherwise="part_paid",
     )
     return (
-        with_balances(shop.orders, shop.lines, shop.payments)
+        _with_paid(_with_billed(orders, billed), paid)
         .select("order_id", "status", "order_total", "payment_count", "paid_total", "balance_due")
         .withColumn("payment_state", state)
     )

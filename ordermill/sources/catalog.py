@@ -1,51 +1,33 @@
-"""A copy of the five tables in the session's catalog, bucketed so that reports hardly shuffle.
+"""Tables in the session's catalog: reading a shop from there, and saving tables in buckets so that joins do not shuffle."""
 
-Nearly every report joins orders, lines and payments on `order_id`. With all three hashed into the same
-buckets by it, those joins and the sums per order read the files in place. That pays for a copy from which
-many reports are run.
-"""
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermill.schema import ORDERS, TABLES, Table
 from ordermill.session import configure, shuffle_partitions, side_by_side
 from ordermill.shop import Shop
 
-# A table is lopsided if one bucket has this many times the average of the others, and is not small.
-LOPSIDED_FACTOR = 3
-SMALL_BUCKET_ROWS = 50_000
 
+def save_bucketed(
+    spark: SparkSession, tables: Mapping[str, DataFrame], key: str, database: str, folder: str, buckets: int = 0
+) -> list[DataFrame]:
+    """Create `database` with its files in `folder`, save the tables in it by name, and return them in that order.
 
-def save_bucketed(spark: SparkSession, shop: Shop, database: str, folder: str, buckets: int | None = None) -> Shop:
-    """Create `database` with its files in `folder`, copy the tables into it, and return them.
-
-    The number of buckets, by default the session's shuffle partitions, is the number of tasks that later
-    reports get. A bucket is read by one task, so a table that a huge order would make lopsided stays plain.
+    All are hashed into the same buckets by `key`, so joins on it read the files in place. A bucket is read by one
+    task, so a table should have one row per key: save sums per order rather than lines. The number of buckets, by
+    default the session's shuffle partitions, is the number of tasks that later reports get.
     """
     buckets = buckets or shuffle_partitions(configure(spark))
     spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :folder", args={"name": database, "folder": folder})
 
-    def save(table: Table) -> None:
-        key = ORDERS.key if ORDERS.key in table.columns else table.key
-        rows = shop[table].withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
-        if _is_lopsided(rows, buckets):
-            writer = shop[table].write
-        else:
-            # Gathering each bucket first gives it one file, or a few if it is large, instead of one per task.
-            writer = rows.hint("rebalance", "_bucket").drop("_bucket").write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(f"{database}.{table.name}")
+    def save(name: str) -> DataFrame:
+        # Gathering each bucket first gives it one file instead of one per task.
+        tables[name].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(f"{database}.{name}")
+        return spark.table(f"{database}.{name}")
 
-    side_by_side(spark, save, TABLES)
-    return read_database(spark, database)
+    return side_by_side(spark, save, tables)
 
 
 def read_database(spark: SparkSession, database: str) -> Shop:
     """The five tables of a database in any of the session's catalogs, in their declared types."""
     return Shop(lambda table: configure(spark).table(f"{database}.{table.name}").select(table.columns).to(table.schema))
-
-
-def _is_lopsided(rows: DataFrame, buckets: int) -> bool:
-    sizes = [size for _, size in rows.groupBy("_bucket").count().collect()]
-    largest = max(sizes, default=0)
-    return largest > SMALL_BUCKET_ROWS and largest * (buckets - 1) > LOPSIDED_FACTOR * (sum(sizes) - largest)

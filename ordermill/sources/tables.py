@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill.operators.running import numbered
 from ordermill.schema import Table
 from ordermill.session import configure
 from ordermill.shop import Shop
+from ordermill.sources.scratch import materialize_and_measure
 
 
 class SchemaMismatch(ValueError):
@@ -50,6 +53,15 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
     return Shop(lambda table: read_table(spark, folder, table))
 
 
+def in_delivery_order(spark: SparkSession, folder: str, feed: Table, batches: int) -> list[DataFrame]:
+    """A feed cut into batches of equal size in the order of its files' names and rows."""
+    rows = read_table(spark, folder, feed).select("*", "_metadata.file_path", "_metadata.row_index")
+    placed = numbered(rows, ["file_path", "row_index"], "delivered_as").select(*feed.columns, "delivered_as")
+    placed, found = materialize_and_measure(placed, rows=F.count("*"))
+    cuts = [found["rows"] * number // batches for number in range(batches + 1)]
+    return [placed.where(F.col("delivered_as").between(low + 1, high)).drop("delivered_as") for low, high in pairwise(cuts)]
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows given in code, such as a job's parameters, as a relation of known size."""
     if isinstance(schema, str):

@@ -48,11 +48,13 @@ def live_backlog(shop: Shop, lines: DataFrame, payments: DataFrame) -> StreamJob
     entries = stack([lines.select("order_id", line_total().alias("billed")), payments.select("order_id", "amount")])
     open_orders = materialize(shop.orders.where(is_open()).select("order_id"))
     balances = (
-        entries.groupBy("order_id")
+        # Filtering first keeps closed orders out of the stream's state.
+        entries.join(open_orders, "order_id", "left_semi")
+        .groupBy("order_id")
         .agg(total("billed").alias("order_total"), total("amount").alias("paid_total"))
         .withColumn("balance_due", F.col("order_total") - F.col("paid_total"))
     )
-    merge = upsert_into(LIVE_BACKLOG, ["order_id"], among=open_orders, keep=F.col("balance_due") > 0)
+    merge = upsert_into(LIVE_BACKLOG, ["order_id"], keep=F.col("balance_due") > 0)
     return StreamJob(LIVE_BACKLOG, balances, merge)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.schema import Table
 from ordermill.session import configure
 from ordermill.sources.scratch import scratch_path
-from ordermill.sources.tables import read_table
+from ordermill.sources.tables import read_table, table_path
 
 FILES_PER_BATCH = 1000
 
@@ -20,16 +20,23 @@ def file_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
 
 
 def replay(spark: SparkSession, data_dir: str, table: Table, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a file stream of several batches, even if the table is one file.
+    """All rows of a stored table as a file stream of several batches.
 
-    Rows are dealt to the batches at random, so they arrive out of order and apart from their
-    redeliveries. The copy lasts as long as the application.
+    A folder with a file for each batch is streamed where it lies. Only a table of fewer files is first dealt into
+    a copy, which lasts as long as the application.
     """
-    rows, folder = read_table(spark, data_dir, table), scratch_path(spark)
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    if len(rows.inputFiles()) < batches:
+        folder = _dealt_into_files(rows, batches)
+    files = spark.read.schema(table.schema).parquet(folder).inputFiles()
+    return file_stream(spark, folder, table, min(math.ceil(len(files) / batches), FILES_PER_BATCH))
+
+
+def _dealt_into_files(rows: DataFrame, batches: int) -> str:
+    folder = scratch_path(rows.sparkSession)
     if rows.isEmpty():
         # A partitioned write would leave no file, and a job creates its tables with its first batch.
         rows.write.parquet(folder)
     else:
         rows.withColumn("delivery", F.floor(F.rand(0) * batches)).write.partitionBy("delivery").parquet(folder)
-    files = spark.read.schema(table.schema).parquet(folder).inputFiles()
-    return file_stream(spark, folder, table, min(math.ceil(len(files) / batches), FILES_PER_BATCH))
+    return folder

@@ -20,6 +20,7 @@ from ordermill.streaming.files import replay
 from ordermill.streaming.job import StreamJob
 from ordermill.streaming.reminders import live_reminders
 from ordermill.streaming.visits import live_visits
+from ordermill.workflows.arrivals import customers_with_seqs
 
 
 def stream_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +77,7 @@ def stream_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after the stream of customer requests."""
     job = writes.customer_stream(replay(spark, data_dir, CUSTOMER_REQUESTS))
     version = job.catch_up(trial_store(spark, data_dir, job.name, [CUSTOMERS]))
-    return writes.streamed_customers(version).select(
-        "email", "customer_id", "name", "phone", "created_at", "last_seq"
-    )
+    return customers_with_seqs(version).select("email", "customer_id", "name", "phone", "created_at", "last_seq")
 
 
 def _final_table(spark: SparkSession, job: StreamJob) -> DataFrame:

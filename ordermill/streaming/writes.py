@@ -8,18 +8,13 @@ to `<job>_rejected`, in the same version.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from ordermill.functions.ids import fresh_id
-from ordermill.operators.constraints import value_fault
-from ordermill.operators.keyed import once, restricted_to
-from ordermill.operators.writes import Write, accepted, rejected
-from ordermill.schema import CUSTOMERS
+
+from ordermill.operators.keyed import once
+from ordermill.operators.writes import Write
 from ordermill.shop import Change, Shop
-from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Changes, Version
 from ordermill.streaming.job import StreamJob
+from ordermill.workflows.arrivals import merge_customers
 from ordermill.workflows.orders import PLACE_ORDERS, place_orders
 from ordermill.workflows.payments import pay_by_kind
 
@@ -27,10 +22,6 @@ PAYMENT_STREAM = "payment_stream"
 ORDER_STREAM = "order_stream"
 CUSTOMER_STREAM = "customer_stream"
 
-# Per email, the highest seq applied and, for a customer whom the stream created, the lowest.
-CUSTOMER_SEQS = "customer_stream_seqs"
-_CUSTOMER_SEQS_SCHEMA = "email string, first_seq bigint, last_seq bigint"
-
 
 def payment_stream(requests: DataFrame) -> StreamJob:
     """Record payments by order id or by email as they arrive."""
@@ -55,12 +46,12 @@ def streamed_orders(version: Version) -> DataFrame:
 
 def customer_stream(requests: DataFrame) -> StreamJob:
     """Upsert customers by email as requests arrive, with the result of applying them in `seq` order."""
-    return StreamJob(CUSTOMER_STREAM, once(requests), _merge_customers)
 
+    def changes(version: Version, batch: DataFrame) -> Changes:
+        write = merge_customers(version, batch)
+        return {**write.changes, f"{CUSTOMER_STREAM}_rejected": Change(added=write.rejected)}
 
-def streamed_customers(version: Version) -> DataFrame:
-    """All customers, with the `first_seq` and `last_seq` that `customer_stream` has applied to each."""
-    return version.shop.customers.join(_customer_seqs(version), "email", "left")
+    return StreamJob(CUSTOMER_STREAM, once(requests), changes)
 
 
 def _appending_job(name: str, requests: DataFrame, write_batch: Callable[[Shop, DataFrame], Write]) -> StreamJob:
@@ -77,34 +68,3 @@ def _appending_job(name: str, requests: DataFrame, write_batch: Callable[[Shop,
 
 def _written_ids(version: Version, job: str, key: str) -> DataFrame:
     return version.read(f"{job}_results").select("seq", key)
-
-
-def _customer_seqs(version: Version) -> DataFrame:
-    return version.read_or_empty(CUSTOMER_SEQS, StructType.fromDDL(_CUSTOMER_SEQS_SCHEMA))
-
-
-def _merge_customers(version: Version, batch: DataFrame) -> Changes:
-    checked = batch.withColumn("fault", value_fault(CUSTOMERS.pick("name", "email")))
-    first, last = F.min(F.struct("seq", "requested_at")), F.max(F.struct("seq", "name", "phone"))
-    requested = accepted(checked).groupBy("email").agg(first.alias("first"), last.alias("last"))
-    is_new = F.col("customer_id").isNull()
-    is_earliest = is_new | (F.col("first.seq") < F.col("first_seq"))
-    is_latest = is_new | F.col("last_seq").isNull() | (F.col("last.seq") > F.col("last_seq"))
-    from_first = {"created_at": "first.requested_at", "first_seq": "first.seq"}
-    from_last = {"name": "last.name", "phone": "last.phone", "last_seq": "last.seq"}
-    merged = materialize(
-        requested.join(restricted_to(version.shop.customers, batch, "email"), "email", "left")
-        .join(restricted_to(_customer_seqs(version), batch, "email"), "email", "left")
-        .select(
-            "email",
-            F.coalesce("customer_id", fresh_id("email")).alias("customer_id"),
-            *[F.when(is_earliest, F.col(new)).otherwise(F.col(c)).alias(c) for c, new in from_first.items()],
-            *[F.when(is_latest, F.col(new)).otherwise(F.col(c)).alias(c) for c, new in from_last.items()],
-        )
-    )
-    emails = merged.select("email")
-    return {
-        CUSTOMERS.name: Change(added=merged.select(CUSTOMERS.columns), removed=emails),
-        CUSTOMER_SEQS: Change(added=merged.select("email", "first_seq", "last_seq"), removed=emails),
-        f"{CUSTOMER_STREAM}_rejected": Change(added=rejected(checked, batch.columns)),
-    }

@@ -6,17 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill import read_shop
+from ordermill import Change, read_shop
 from ordermill.functions.times import utc
 from ordermill.operators.keyed import join_summary, restricted_to
-from ordermill.plans import publishing
-from ordermill.plans.queries import bucketed_order_balances
+from ordermill.plans import lookups, publishing
+from ordermill.plans.queries import LOOKED_UP_PRODUCT, bucketed_order_balances
 from ordermill.presets import WALK_IN_EMAIL
 from ordermill.reports import queries
-from ordermill.reports.orders import order_balances
-from ordermill.schema import LINES, ORDERS
-from ordermill.sources.catalog import save_bucketed
+from ordermill.schema import LINES, ORDERS, PAYMENTS
 from ordermill.sources.scratch import materialize
+from ordermill.sources.tables import table_path
 from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -70,12 +69,16 @@ def test_balances_over_bucketed_tables_shuffle_nothing(spark, tables, final_plan
     assert "Exchange" not in final_plan(bucketed_order_balances(spark, tables))
 
 
-def test_a_table_with_a_huge_order_is_not_bucketed(spark, tables, tmp_path, final_plan):
+def test_a_huge_order_keeps_neither_a_shuffle_nor_a_lopsided_bucket(spark, tables, tmp_path, final_plan):
     shop = read_shop(spark, tables)
     copies = shop.lines.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
     lines = copies.withColumn("order_id", F.when(F.col("copy") > 10, "huge").otherwise(F.col("order_id"))).drop("copy")
-    saved = save_bucketed(spark, shop.replacing({LINES: lines}), "lopsided", str(tmp_path))
-    assert final_plan(order_balances(saved)).count("Exchange") == 1
+    for table, rows in {LINES: lines, ORDERS: shop.orders, PAYMENTS: shop.payments}.items():
+        rows.write.parquet(table_path(tmp_path, table))
+    balances = bucketed_order_balances(spark, str(tmp_path))
+    assert "Exchange" not in final_plan(balances)
+    sizes = [pq.read_table(file).num_rows for file in balances.inputFiles()]
+    assert max(sizes) < 2 * min(sizes)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, final_plan):
@@ -101,5 +104,28 @@ def test_a_lookup_by_customer_can_skip_most_files(spark, tables, store, final_pl
     in_file_order = [each for part in ids for each in part]
     assert len(ids) == 8 and in_file_order == sorted(in_file_order)
     period = utc("2025-01-01"), utc("2025-10-31")
-    assert "EqualTo(customer_id," in final_plan(publishing.orders_of_customer(shop, WALK_IN_EMAIL, *period))
-    assert publishing.orders_of_customer(shop, "nobody@post.example", *period).isEmpty()
+    assert "EqualTo(customer_id," in final_plan(lookups.orders_of_customer(shop, WALK_IN_EMAIL, *period))
+    assert lookups.orders_of_customer(shop, "nobody@post.example", *period).isEmpty()
+
+
+def files_that_may_hold(rows, column, value):
+    """The input files whose range of a column includes the value, so that a scan cannot skip them."""
+    ranges = [pq.read_table(file)[column].to_pylist() for file in rows.inputFiles()]
+    return sum(min(values) <= value <= max(values) for values in ranges)
+
+
+def test_lookups_by_order_and_by_product_skip_most_files(spark, tables, store, final_plan):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        version = store.adopt(tables)
+        version.commit(publishing.laid_out(version.shop, [LINES, PAYMENTS]))
+        version = lookups.save_lines_by_product(store)
+    lines = lookups.lines_of_product(version, LOOKED_UP_PRODUCT)
+    sold = lines.first()
+    details = lookups.order_details(version.shop, [sold.order_id, sold.order_id, "unknown"])
+    assert re.search(r"PushedFilters: \[.*(In|EqualTo)\(product_id,", final_plan(lines))
+    assert final_plan(details).count("PushedFilters: [In(order_id,") == 2
+    assert len(lines.inputFiles()) == 8 and files_that_may_hold(lines, "product_id", sold.product_id) <= 2
+    assert len(details.inputFiles()) == 16 and files_that_may_hold(details, "order_id", sold.order_id) <= 4
+    assert lookups.lines_of_product(version, LOOKED_UP_PRODUCT.lower()).isEmpty()
+    edited = version.commit({LINES.name: Change(removed=lines.select(LINES.key))})
+    assert lookups.lines_of_product(edited, LOOKED_UP_PRODUCT).isEmpty()

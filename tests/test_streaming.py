@@ -15,6 +15,7 @@ from ordermill.streaming import boards, writes
 from ordermill.streaming.files import file_stream
 from ordermill.streaming.reminders import live_reminders
 from ordermill.streaming.visits import live_visits
+from ordermill.workflows.arrivals import customers_with_seqs
 from tests.support import NOW, fill, line, order, payment, small_shop, tuples_of, values_of, write_records
 
 
@@ -80,7 +81,7 @@ def test_a_late_customer_request_moves_only_the_creation_time(spark, store, tmp_
     inbox.deliver(*[request(8 + n, 80, email=email, name="Newer") for n, email in enumerate(emails)])
     ids = values_of(job.catch_up(store).shop.customers, "customer_id")
     inbox.deliver(*[request(n, 10, email=email, name="Older", phone="555-0199") for n, email in enumerate(emails)])
-    customers = writes.streamed_customers(job.catch_up(store))
+    customers = customers_with_seqs(job.catch_up(store))
     assert values_of(customers, "customer_id") == ids
     assert sorted(tuples_of(customers.dropna(subset=["last_seq"]), "last_seq", "name", "phone", "created_at")) == [
         (8, "Newer", None, NOW),
