@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-1. Every item gets the widest window size that fits in it, and is indexed by the SimHash of its windows at every word.
-2. Documents are fingerprinted in windows of those sizes at every fourth word. Wherever an item stands, one of these
-   windows lies within it. For items too short for that, they are fingerprinted at every word.
+1. Items are grouped by length. Each gets the widest window size that fits in it together with that size's stride,
+   more than half the item up to 190 words, and is indexed by the SimHash of its windows at every word.
+2. Documents are fingerprinted in windows of those sizes, a stride apart. Wherever an item stands, one of these windows
+   lies within it.
 3. Multi-index keys bring together all fingerprints within the Hamming radius.
 4. A hit tells where the item would start. The passage of the item's length at that place is compared with the whole
    item by the exact weighted Jaccard similarity of their word shingles.
@@ -11,7 +12,6 @@ The corpus is not shuffled: the index is broadcast, in as many parts of bounded
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import simhash
 from ordermill.llm.corpus import bind, indexes, quotient, text_digest, whole_text
-from ordermill.operators.keyed import join_summary
+from ordermill.operators.keyed import join_summary, stack
 from ordermill.sources.scratch import materialize
 
 # Case, punctuation and spacing do not hide an item.
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_STRIDE = 4
-_SHORTEST_STRIDED_ITEM = 3 * _STRIDE - 1
 
 
 @dataclass(frozen=True)
@@ -72,15 +70,15 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     items = benchmark.select("item_id", _word_hashes().alias("words")).where(F.size("words") >= matching.shingle_words)
     items = materialize(items.withColumn("item", F.xxhash64("item_id", "words")))
     index = materialize(_index(items, matching))
-    shapes = index.groupBy("stride").agg(F.count("*"), F.collect_set("width"), F.max("length")).collect()
-    candidates = [items.select("item", F.lit(b"").alias("digest"), F.lit(0).alias("first_word"), "words").limit(0)]
-    for stride, rows, widths, longest in shapes:
-        windows = _document_windows(docs, stride, widths, longest, matching.page_words)
-        parts = ceil(rows / matching.max_broadcast_rows)
-        for part in range(parts):
-            some = index.where((F.col("stride") == stride) & (F.pmod(F.xxhash64("item", "at", "key"), F.lit(parts)) == part))
-            candidates.append(materialize(_candidates(windows, some, matching)))
-    passages = reduce(DataFrame.union, candidates).toDF("item", "digest", "first_word", "passage")
+    rows, widths, longest = index.agg(F.count("*"), F.collect_set("width"), F.max("length")).first()
+    # Pages start on a multiple of every stride, so their windows are those of the whole text.
+    widest_stride = max(simhash.STRIDES.values())
+    page_words = ceil(matching.page_words / widest_stride) * widest_stride
+    windows = simhash.with_window_fingerprints(_pages(docs, page_words, longest or 0), "words", widths or [1])
+    parts = max(ceil(rows / matching.max_broadcast_rows), 1)
+    part = F.pmod(F.xxhash64("item", "at", "key"), F.lit(parts))
+    found = [_candidates(windows, index.where(part == number), matching.radius, page_words) for number in range(parts)]
+    passages = stack(map(materialize, found))
     similarity = _weighted_jaccard(F.col("passage"), F.col("words"), matching.shingle_words)
     scored = passages.join(items, "item").select("digest", "item_id", "first_word", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= matching.threshold)
@@ -93,53 +91,36 @@ def _word_hashes() -> Column:
 
 def _index(items: DataFrame, matching: Matching) -> DataFrame:
     """A row per `key` of each item's window, with the window's `width`, its place `at` and its fingerprint `wanted`."""
-    length, stride, width = F.size("words"), F.col("stride"), F.col("width")
-    sized = items.dropDuplicates(["item"]).withColumn("stride", F.when(length >= _SHORTEST_STRIDED_ITEM, _STRIDE).otherwise(1))
-    fitting = F.filter(F.lit(list(simhash.WINDOW_PARTS)), lambda chunks: (chunks + 1) * stride - 1 <= length)
-    sized = sized.withColumn("width", F.array_max(fitting) * stride)
+    length, width = F.size("words"), F.col("width")
+    fitting = [F.when(length >= size + stride - 1, size) for size, stride in simhash.STRIDES.items()]
+    sized = items.dropDuplicates(["item"]).withColumn("width", F.greatest(*fitting))
     prints = F.transform(indexes(length - width + 1), lambda at: simhash.fingerprint(F.slice("words", at + 1, width)))
-    windows = sized.select("item", length.alias("length"), stride, width, F.posexplode(prints).alias("at", "wanted"))
+    windows = sized.select("item", length.alias("length"), width, F.posexplode(prints).alias("at", "wanted"))
     blocks = windows.withColumn("key", F.explode(simhash.block_keys(F.col("wanted"), width)))
     return blocks.withColumn("key", F.explode(simhash.nearby_keys(F.col("key"), matching.radius)))
 
 
-def _document_windows(docs: DataFrame, stride: int, widths: list[int], longest: int, page_words: int) -> DataFrame:
-    """A row per `key` of each document window, with its fingerprint `found` and its place `start` on its page.
-
-    Texts are cut into pages, which overlap by the `longest` item, so that a row's size does not grow with its text.
-    """
-    page_words = ceil(page_words / stride) * stride
+def _pages(docs: DataFrame, page_words: int, overlap: int) -> DataFrame:
+    """Each text's `digest` with overlapping pages of its `words`, so that a row's size does not grow with its text."""
 
     def pages(words: Column) -> Column:
-        numbers = indexes(quotient(F.size(words) + page_words - 1, page_words).cast("int"))
-        return F.transform(numbers, lambda number: F.slice(words, number * page_words + 1, page_words + longest))
+        starts = F.sequence(F.lit(0), F.size(words), F.lit(page_words))
+        return F.transform(starts, lambda start: F.struct(start, F.slice(words, start + 1, page_words + overlap)))
 
     texts = docs.select(text_digest(whole_text()).alias("digest"), "text")
-    paged = texts.select("digest", F.posexplode(bind(_word_hashes(), pages)).alias("page", "words"))
-    tallied = paged.select("*", F.inline(simhash.window_tallies(F.col("words"), stride, [w // stride for w in widths])))
-    # From here to the join no lambda is used, so Spark compiles the steps into one loop and copies no array.
-    windows = tallied.withColumn("number", F.explode(indexes(simhash.window_count(F.col("tallies")))))
-    windows = windows.withColumn("found", simhash.fingerprint_at(F.col("tallies"), F.col("number"), F.col("width")))
-    return windows.select(
-        "digest",
-        "words",
-        "found",
-        (F.col("page").cast("long") * page_words).alias("page_start"),
-        F.lit(page_words).alias("page_words"),
-        (F.col("number") * stride).alias("start"),
-        F.explode(simhash.block_keys(F.col("found"), F.col("width"))).alias("key"),
-    )
+    return texts.select("digest", F.inline(bind(_word_hashes(), pages)).alias("page_start", "words"))
 
 
-def _candidates(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+def _candidates(windows: DataFrame, index: DataFrame, radius: int, page_words: int) -> DataFrame:
     """The distinct passages that a close fingerprint aligns with an item. Each is taken from the page it starts on."""
-    close = simhash.distance(F.col("found"), F.col("wanted")) <= matching.radius
-    hits = windows.join(F.broadcast(index.select("key", "wanted", "item", "length", "at")), "key").where(close)
+    keyed = windows.withColumn("key", F.explode(simhash.block_keys(F.col("fingerprint"), F.col("width"))))
+    hits = keyed.join(F.broadcast(index.drop("width")), "key")
     begin = F.col("start") - F.col("at")
-    hits = hits.where(((begin >= 0) | (F.col("page_start") == 0)) & (begin < F.col("page_words")))
+    starts_on_page = ((begin >= 0) | (F.col("page_start") == 0)) & (begin < page_words)
+    hits = hits.where((simhash.distance(F.col("fingerprint"), F.col("wanted")) <= radius) & starts_on_page)
     first = F.greatest(begin, F.lit(0))
-    passage = F.slice("words", first + 1, begin + F.col("length") - first)
-    return hits.select("item", "digest", (F.col("page_start") + first).alias("first_word"), passage.alias("passage")).distinct()
+    passage = F.slice("words", first + 1, begin + F.col("length") - first).alias("passage")
+    return hits.select("item", "digest", (F.col("page_start") + first).alias("first_word"), passage).distinct()
 
 
 def _weighted_jaccard(first: Column, second: Column, width: int) -> Column:

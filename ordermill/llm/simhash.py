@@ -4,69 +4,46 @@ See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002)
 Search in Hamming Space with Multi-Index Hashing" (2012).
 
 A fingerprint's bit is set if it is set in most of the window's word hashes. The 63 votes are counted side by side in
-7 longs of 9 counters each, so adding two tallies takes 7 additions. Words are tallied in chunks, and the tally of every
-window size is the sum of two smaller ones.
+7 longs of 9 counters each, so adding two tallies takes 7 additions. A text is tallied in chunks of 1, 2, 4, ... words,
+each size from the one before, and a window is two or three chunks long and starts at every chunk.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 from itertools import combinations
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import bind, indexes, quotient
 
 BLOCKS = 4
-# Window sizes in chunks, each with the two sizes that it is made of. A counter holds the votes of 126 words.
-WINDOW_PARTS = {1: (), 2: (1, 1), 3: (2, 1), 4: (2, 2), 6: (4, 2), 8: (4, 4), 12: (8, 4), 16: (8, 8), 24: (16, 8)}
+# Each window width with the size of its chunks. A counter holds the votes of 126 words.
+STRIDES = {chunks * stride: stride for stride in (1, 2, 4, 8, 16, 32) for chunks in (2, 3)} | {1: 1}
 
 _BLOCK_BITS = 16
 _LONGS = 7
 _ONES = sum(1 << (_LONGS * counter) for counter in range(9))
+_LARGEST_DIRECT_CHUNK = 4
 
 
-def window_tallies(hashes: Column, chunk: int, sizes: Iterable[int]) -> Column:
-    """For each size in chunks, the `width` in words and the `tallies` of the windows that start at each chunk."""
-    sizes = sorted(sizes)
-    needed = set(sizes)
-    for size in reversed(WINDOW_PARTS):
-        needed.update(WINDOW_PARTS[size] if size in needed else ())
-
-    def extend(known: dict[int, Column]) -> Column:
-        if not (missing := needed - known.keys()):
-            return F.array(*[F.struct(F.lit(size * chunk).alias("width"), known[size].alias("tallies")) for size in sizes])
-        size = min(missing)
-        head, tail = WINDOW_PARTS[size]
-        length = F.greatest(F.size(known[tail]) - head * _LONGS, F.lit(0))
-        tallies = F.zip_with(F.slice(known[head], 1, length), F.slice(known[tail], head * _LONGS + 1, length), add)
-        return bind(tallies, lambda bound: extend(known | {size: bound}))
-
-    def chunk_tally(number: Column) -> Column:
-        return bind(F.slice(hashes, number * chunk + 1, chunk), lambda words: _tally([words[at] for at in range(chunk)]))
-
-    chunks = indexes(quotient(F.size(hashes), chunk).cast("int"))
-    return bind(F.flatten(F.transform(chunks, chunk_tally)), lambda tallies: extend({1: tallies}))
-
-
-def window_count(tallies: Column) -> Column:
-    """The number of windows in an array of `window_tallies`."""
-    return quotient(F.size(tallies), _LONGS).cast("int")
-
-
-def fingerprint_at(tallies: Column, number: Column, width: Column) -> Column:
-    """The fingerprint of one window of `window_tallies`. A counter's top bit tells whether it holds a majority."""
-    bias = (63 - F.shiftright(width, 1)).cast("long") * _ONES
-    bits = [F.shiftright(tallies[number * _LONGS + lane] + bias, _LONGS - 1).bitwiseAND(_ONES) for lane in range(_LONGS)]
-    return reduce(Column.bitwiseOR, [F.shiftleft(bit, lane) for lane, bit in enumerate(bits)])
+def with_window_fingerprints(rows: DataFrame, hashes: str, widths: Collection[int]) -> DataFrame:
+    """A row per window of these widths over the array `hashes`, with its `width`, `start` and `fingerprint`."""
+    tallied = rows.select("*", F.inline(_chunk_tallies(F.col(hashes), widths)))
+    # From here on no lambda is used, so Spark compiles the steps into one loop and copies no array.
+    tallies, number, chunks = F.col("tallies"), F.col("number"), F.col("chunks")
+    windows = tallied.withColumn("number", F.explode(indexes(F.size(tallies) - chunks + 1)))
+    parts = {f"part{n}": F.when(chunks > n, tallies[number + n]).otherwise(_no_votes()) for n in range(3)}
+    votes = [reduce(add, [F.col(part)[lane] for part in parts]) for lane in range(_LONGS)]
+    start, found = number * F.col("stride"), _majority(votes, F.col("width"))
+    return windows.withColumns(parts).select(*rows.columns, "width", start.alias("start"), found.alias("fingerprint"))
 
 
 def fingerprint(hashes: Column) -> Column:
     """The fingerprint of a single window, given as its word hashes."""
-    zero = F.array_repeat(F.lit(0).cast("long"), _LONGS)
-    tally = F.aggregate(hashes, zero, lambda so_far, word: F.zip_with(so_far, _tally([word]), add))
-    return bind(tally, lambda bound: fingerprint_at(bound, F.lit(0), F.size(hashes)))
+    tally = F.aggregate(hashes, _no_votes(), lambda so_far, word: F.zip_with(so_far, _tally([word]), add))
+    return bind(tally, lambda votes: _majority([votes[lane] for lane in range(_LONGS)], F.size(hashes)))
 
 
 def block_keys(value: Column, width: Column) -> Column:
@@ -89,5 +66,41 @@ def distance(first: Column, second: Column) -> Column:
     return F.bit_count(first.bitwiseXOR(second))
 
 
+def _chunk_tallies(hashes: Column, widths: Collection[int]) -> Column:
+    """For each `width`, its `stride`, its length in `chunks`, and the `tallies` of the text's chunks of that size."""
+
+    def climb(levels: dict[int, Column]) -> Column:
+        stride = max(levels)
+        if stride < max(map(STRIDES.get, widths)):
+            finer = levels[stride]
+            pairs = indexes(F.shiftright(F.size(finer), 1))
+            coarser = F.transform(pairs, lambda pair: F.zip_with(finer[2 * pair], finer[2 * pair + 1], add))
+            return bind(coarser, lambda tallies: climb(levels | {2 * stride: tallies}))
+        shapes = [{"width": width, "stride": STRIDES[width], "chunks": width // STRIDES[width]} for width in widths]
+        return F.array(*[described(shape, levels[shape["stride"]]) for shape in shapes])
+
+    def described(shape: dict[str, int], tallies: Column) -> Column:
+        return F.struct(*[F.lit(value).alias(name) for name, value in shape.items()], tallies.alias("tallies"))
+
+    chunk = min(_LARGEST_DIRECT_CHUNK, *map(STRIDES.get, widths))
+    numbers = indexes(quotient(F.size(hashes), chunk).cast("int"))
+    chunks = F.transform(numbers, lambda number: F.array(*[hashes[number * chunk + at] for at in range(chunk)]))
+    finest = F.transform(chunks, lambda words: _tally([words[at] for at in range(chunk)]))
+    return bind(finest, lambda tallies: climb({chunk: tallies}))
+
+
 def _tally(hashes: list[Column]) -> Column:
-    return F.array(*[reduce(add, [F.shiftright(word, lane).bitwiseAND(_ONES) for word in hashes]) for lane in range(_LONGS)])
+    lanes = [[F.shiftright(word, lane).bitwiseAND(_ONES) for word in hashes] for lane in range(_LONGS)]
+    return F.array(*[reduce(add, votes) for votes in lanes])
+
+
+def _no_votes() -> Column:
+    return F.array_repeat(F.lit(0).cast("long"), _LONGS)
+
+
+def _majority(votes: list[Column], width: Column) -> Column:
+    """With this bias added, a counter's top bit tells whether it holds more than half of `width` votes."""
+    bias = (63 - F.shiftright(width, 1)).cast("long") * _ONES
+    bits = [F.shiftright(lane + bias, _LONGS - 1).bitwiseAND(_ONES) for lane in votes]
+    # Were the result nullable, a join on it would compute it twice, once to filter out nulls.
+    return F.coalesce(reduce(Column.bitwiseOR, map(F.shiftleft, bits, range(_LONGS))), F.lit(0))

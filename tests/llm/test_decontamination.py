@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import simhash
-from ordermill.llm.corpus import indexes
 from ordermill.llm.decontamination import Matching, decontaminate, find_leaks
 from tests.llm.support import ODD_ROWS, bag, documents, prose
 
@@ -55,19 +54,15 @@ def test_window_fingerprints_are_the_majority_of_the_word_hashes(spark):
     rng = random.Random(7)
     hashes = [rng.randrange(-(2**63), 2**63) for _ in range(30)] + [-1] * 100
     words = spark.range(1).select(F.lit(hashes).cast("array<long>").alias("words"))
-    tallied = words.select("words", F.inline(simhash.window_tallies(F.col("words"), 4, simhash.WINDOW_PARTS)))
-    windows = tallied.withColumn("number", F.explode(indexes(simhash.window_count(F.col("tallies"))))).select(
-        "width",
-        "number",
-        simhash.fingerprint_at(F.col("tallies"), F.col("number"), F.col("width")),
-        simhash.fingerprint(F.slice("words", F.col("number") * 4 + 1, "width")),
+    windows = simhash.with_window_fingerprints(words, "words", simhash.STRIDES).select(
+        "width", "start", "fingerprint", simhash.fingerprint(F.slice("words", F.col("start") + 1, "width"))
     )
     expected = Counter()
-    for width in (4 * size for size in simhash.WINDOW_PARTS):
-        for at in range(0, len(hashes) - width + 1, 4):
+    for width, stride in simhash.STRIDES.items():
+        for at in range(0, len(hashes) - width + 1, stride):
             votes = [sum(word >> bit & 1 for word in hashes[at : at + width]) for bit in range(63)]
             majority = sum(1 << bit for bit, count in enumerate(votes) if 2 * count > width)
-            expected[width, at // 4, majority, majority] += 1
+            expected[width, at, majority, majority] += 1
     assert bag(windows) == expected
 
 
