@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import whole_text
+from ordermill.llm.corpus import bind, whole_text
 from ordermill.llm.key_formats import key_kind, token_kind
 from ordermill.llm.tasks import batched
 
@@ -57,13 +57,12 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redactions(spans: Column, mask: str = "[SECRET]") -> Column:
-    """Edits (start, end, replacement) that hide `spans`. A span inside the one before it adds no second mask."""
+    """Edits (start, end, replacement) that hide `spans`. A span that starts in the one before adds no second mask."""
 
-    def edit(span: Column, at: Column) -> Column:
-        overlaps = F.get(spans, at - 1)["end"] > span["start"]
-        return F.struct(span["start"], span["end"], F.when(overlaps, "").otherwise(mask).alias("replacement"))
+    def edit(span: Column, before: Column) -> Column:
+        return F.struct(span.start, span.end, F.when(before.end > span.start, "").otherwise(mask).alias("replacement"))
 
-    return F.transform(spans, edit)
+    return bind(spans, lambda found: F.transform(found, lambda span, at: edit(span, F.get(found, at - 1))))
 
 
 def _spans(text: str) -> list[Span]:
