@@ -1,8 +1,8 @@
 """Small sets of products that are often ordered together, as candidates for gift sets.
 
 Bundles grow one product at a time, as in AprioriTid (Agrawal and Srikant, 1994): an order proposes a
-bundle only by joining two frequent ones that it holds and that differ in their last product. What is
-gathered per order is thus bounded by the number of frequent products, however large the order.
+bundle only by joining two frequent ones that it holds and that differ in their last product. Nothing
+is gathered per order, and the candidates of a large order are shared out among tasks.
 Spark's FP-growth cannot stop at a given size, and would list every subset of a repeated bulk order.
 """
 
@@ -11,7 +11,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.keyed import stack
+from ordermill.operators.keyed import join_summary, stack
+from ordermill.operators.slices import sliced_join
 from ordermill.sources.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def frequent_bundles(lines: DataFrame, largest: int = 4, one_in: int = 2000, at_
     occurrences = members.withColumn("prefix", F.array().cast("array<string>"))
     by_size = [_frequent(occurrences, needed)]
     while len(by_size) < largest:
-        occurrences = _grown(occurrences.join(by_size[-1], ["prefix", "product_id"], "left_semi"))
+        occurrences = grown_candidates(materialize(occurrences.join(by_size[-1], ["prefix", "product_id"], "left_semi")))
         by_size.append(_frequent(occurrences, needed))
 
     bundle = F.array_append("prefix", F.col("product_id"))
@@ -44,15 +45,12 @@ def _frequent(occurrences: DataFrame, needed: int) -> DataFrame:
     return materialize(counts.where(F.col("order_count") >= needed))
 
 
-def _grown(occurrences: DataFrame) -> DataFrame:
+def grown_candidates(occurrences: DataFrame) -> DataFrame:
     """From the occurrences of frequent bundles, those of the candidates with one more product."""
-    siblings = materialize(
-        occurrences.groupBy("order_id", "prefix")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("endings"))
-        .where(F.size("endings") > 1)
-    )
-    return siblings.select("*", F.posexplode("endings").alias("place", "ending")).select(
-        "order_id",
-        F.array_append("prefix", F.col("ending")).alias("prefix"),
-        F.explode(F.slice("endings", F.col("place") + 2, F.size("endings"))).alias("product_id"),
+    endings = occurrences.select(F.struct("order_id", "prefix").alias("stem"), "product_id")
+    sizes = endings.groupBy("stem").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    siblings = materialize(join_summary(endings, sizes, "stem", "inner"))
+    pairs = sliced_join(siblings.withColumnRenamed("product_id", "ending"), siblings, "stem", "size")
+    return pairs.where(F.col("ending") < F.col("product_id")).select(
+        "stem.order_id", F.array_append("stem.prefix", F.col("ending")).alias("prefix"), "product_id"
     )

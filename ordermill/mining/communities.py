@@ -8,17 +8,19 @@ number, so the same input always gives the same division.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import cycle
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.mining.graph import ProductGraph
 from ordermill.operators.keyed import join_summary, stack
+from ordermill.operators.slices import sliced_join
 from ordermill.session import side_by_side
 from ordermill.sources.scratch import materialize, materialize_and_measure
 
 
-def product_communities(graph: ProductGraph, passes_per_level: int = 6, tolerance: float = 0.02) -> DataFrame:
+def product_communities(graph: ProductGraph, tolerance: float = 0.005) -> DataFrame:
     """Each linked product with its community's lowest product, `community_id`, and its size.
 
     The search ends when moving nodes promises less than the share `tolerance` of the modularity gained so far.
@@ -27,7 +29,7 @@ def product_communities(graph: ProductGraph, passes_per_level: int = 6, toleranc
     level = _Level(graph.nodes.select("node", "strength"), graph.links, cliques, graph.strength, gained=0)
     members = graph.nodes.select("product_id", "node")
     while True:
-        division, gain = level.best_division(passes_per_level, tolerance)
+        division, gain = level.best_division(tolerance)
         if gain == 0:
             break
         members = _renumbered(members, division, "node")
@@ -54,23 +56,26 @@ class _Level:
     total: int
     gained: int
 
-    def best_division(self, passes: int, tolerance: float) -> tuple[DataFrame, int]:
-        """The best `community` of each `node` found in some passes, and its gain over leaving all apart."""
+    def best_division(self, tolerance: float) -> tuple[DataFrame, int]:
+        """The best `community` of each `node` found until moves stop paying, and its gain over leaving all apart."""
         best = division = self.nodes.withColumn("community", F.col("node"))
-        best_gain = 0
-        for number in range(passes):
-            # Moving only down in one pass and only up in the next keeps two nodes from trading places.
+        records = [0]
+        # Moving only down in one pass and only up in the next keeps two nodes from trading places.
+        for upward in cycle([False, True]):
             scored, sums = materialize_and_measure(
-                self._scored(division, upward=bool(number & 1)),
+                self._scored(division, upward),
                 gain=F.zeroifnull(F.sum("staying")),
                 promise=F.zeroifnull(F.sum(F.col("best") - F.col("staying"))),
             )
-            if sums["gain"] > best_gain:
-                best, best_gain = scored, int(sums["gain"])
-            if 2 * sums["promise"] <= tolerance * (self.gained + best_gain):
+            if sums["gain"] > records[-1]:
+                best = scored
+            records.append(max(records[-1], int(sums["gain"])))
+            negligible = tolerance * (self.gained + records[-1])
+            has_stalled = len(records) > 3 and records[-1] - records[-3] <= negligible
+            if has_stalled or 2 * sums["promise"] <= negligible:
                 break
             division = scored.select("node", "strength", F.col("choice").alias("community"))
-        return best, best_gain
+        return best, records[-1]
 
     def merged(self, division: DataFrame, gain: int) -> _Level:
         """The network in which each community is one node. Links inside a community no longer matter."""
@@ -78,7 +83,7 @@ class _Level:
         tables = [
             _summed(_renumbered(self.nodes, division, "node"), ["node"], "strength"),
             _summed(links.where(F.col("node") != F.col("neighbour")), ["node", "neighbour"], "weight"),
-            _summed(_renumbered(self.cliques, division, "node"), ["order_id", "node"], "share"),
+            _summed(_renumbered(self.cliques, division, "node"), ["order_id", "size", "node"], "share"),
         ]
         return _Level(*side_by_side(division.sparkSession, materialize, tables), self.total, self.gained + gain)
 
@@ -93,6 +98,8 @@ class _Level:
         others = F.col("option_strength") - F.when(is_own, F.col("strength")).otherwise(0)
         gain = F.col("weight").cast("decimal(18,0)") * self.total - strength * others
         is_allowed = option >= F.col("community") if upward else option <= F.col("community")
+        # Among equal options all nodes pick the same one, so an evenly linked group gathers in one pass.
+        farthest = option if upward else -option
         return (
             self._weights_to_communities(division)
             .join(sizes, "option")
@@ -101,29 +108,22 @@ class _Level:
             .agg(
                 F.max(F.when(is_own, gain)).alias("staying"),
                 F.max(gain).alias("best"),
-                F.max_by(option, F.when(is_allowed, F.struct(gain, is_own, option))).alias("choice"),
+                F.max_by(option, F.when(is_allowed, F.struct(gain, is_own, farthest))).alias("choice"),
             )
         )
 
     def _weights_to_communities(self, division: DataFrame) -> DataFrame:
-        """The `weight` from each `node` to its own community and to every other `option` worth weighing.
+        """The exact `weight` from each `node` to its own community and to every other `option` that it is linked to.
 
-        A bulk order pulls its members toward their own community, exactly, and toward its largest one.
+        A bulk order's members are summed per community, and each member is offered every such block.
         """
-        share, own, largest = F.col("share"), F.col("community"), F.col("largest")
-        pulls = [
-            (own, share * (F.col("block") - share)),
-            (largest.community, F.when(largest.community != own, share * largest.block).otherwise(0)),
-        ]
-        pull_rows = F.array([F.struct(option.alias("option"), weight.alias("weight")) for option, weight in pulls])
-        clique = Window.partitionBy("order_id")
+        members = self.cliques.join(division, "node")
+        blocks = _summed(members, ["order_id", "size", "community"], "share").toDF("order_id", "size", "option", "block")
+        others = F.col("block") - F.when(F.col("option") == F.col("community"), F.col("share")).otherwise(0)
         weights = [
             division.select("node", "community", F.lit(0)),
             _renumbered(self.links, division, "neighbour").select("node", "neighbour", "weight"),
-            self.cliques.join(division, "node")
-            .withColumn("block", F.sum(share).over(clique.orderBy(own).rangeBetween(0, 0)))
-            .withColumn("largest", F.max(F.struct("block", own)).over(clique))
-            .select("node", F.inline(pull_rows)),
+            sliced_join(members, blocks, "order_id", "size").select("node", "option", F.col("share") * others),
         ]
         return _summed(stack(rows.toDF("node", "option", "weight") for rows in weights), ["node", "option"], "weight")
 

@@ -12,9 +12,9 @@ from ordermill.reports.orders import paid_totals
 from ordermill.shop import Shop
 from ordermill.sources.scratch import materialize
 
-# A product's own sales define its usual price and quantity once it has this many lines. Until then the
-# list price and a single piece do.
-LINES_TO_KNOW_PRODUCT = 5
+# A product's usual price and quantity blend its own sales with the list price and a single piece, which
+# weigh as much as this many lines.
+PRIOR_LINES = 3
 
 # Signals are logarithms, counted in this many steps per unit. A step is thus about a tenth, and no signal has
 # more than a thousand of them.
@@ -63,15 +63,20 @@ def _surprise_tables(orders: DataFrame, levels: dict[str, Column]) -> dict[str,
 
 def _order_features(shop: Shop) -> DataFrame:
     """Every order with its totals and how far its oddest lines are from what is usual for their product."""
+
+    def blended(median: Column, prior: Column) -> Column:
+        """A weighted geometric mean, since a slip multiplies a value."""
+        return F.expm1((F.col("lines") * F.log1p(median) + PRIOR_LINES * F.log1p(prior)) / (F.col("lines") + PRIOR_LINES))
+
     habits = shop.lines.groupBy("product_id").agg(
-        (F.count("*") >= LINES_TO_KNOW_PRODUCT).alias("is_known"),
+        F.count("*").alias("lines"),
         F.percentile_approx("unit_price", 0.5, accuracy=1000).alias("median_price"),
         F.percentile_approx("quantity", 0.5, accuracy=1000).alias("median_quantity"),
     )
     usual = habits.join(shop.products, "product_id").select(
         "product_id",
-        F.when(F.col("is_known"), F.col("median_price")).otherwise(F.col("base_price")).alias("usual_price"),
-        F.when(F.col("is_known"), F.col("median_quantity")).otherwise(1).alias("usual_quantity"),
+        blended(F.col("median_price"), F.col("base_price")).alias("usual_price"),
+        blended(F.col("median_quantity"), F.lit(1)).alias("usual_quantity"),
     )
     # A price of 0 is a gift far more often than a slip, so it is a milder signal of its own.
     is_given_away = (F.col("unit_price") == 0) & (F.col("usual_price") > 0)

@@ -6,11 +6,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.mining import accounts, queries
 from ordermill.mining.accounts import identity_groups, similar_customers
 from ordermill.mining.baskets import Baskets
-from ordermill.mining.bundles import frequent_bundles
+from ordermill.mining.bundles import frequent_bundles, grown_candidates
 from ordermill.mining.centrality import product_centrality
 from ordermill.mining.communities import product_communities
 from ordermill.mining.graph import ProductGraph
@@ -113,6 +114,19 @@ def test_large_communities_are_found_although_no_single_link_weighs_much(spark):
     assert set(found) == {("a000", 400), ("b000", 400)}
 
 
+def test_communities_do_not_depend_on_which_orders_count_as_bulk(spark):
+    lines = lines_from(spark, random_contents())
+    graphs = [ProductGraph.of(Baskets.of(lines, most_ordinary_lines)) for most_ordinary_lines in (1, 4, 100)]
+    first, *others = (sorted(tuples_of(product_communities(graph))) for graph in graphs)
+    assert others == [first, first]
+
+
+def test_the_bundle_candidates_of_a_huge_order_are_spread_over_tasks(spark):
+    huge = lines_from(spark, [[f"p{n}" for n in range(2000)]]).withColumn("prefix", F.array().cast("array<string>"))
+    per_task = dict(tuples_of(grown_candidates(huge).groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 2000 * 1999 // 2 > 2 * max(per_task.values())
+
+
 def test_a_network_without_links_is_empty(spark):
     graph = ProductGraph.of(baskets_from(spark, ["a", "bb", "cccccc"]))
     assert product_centrality(graph).isEmpty()
