@@ -55,11 +55,11 @@ def predict_repeat_purchase(shop: Shop, cutoff: datetime, output: Store, within_
         LogisticRegression(family="binomial", regParam=0.001, maxIter=25),
     ]
     is_current = F.col("moment") == moments[0]
-    model_path = fit_and_save(stages, examples.where(~is_current), output, EVEN_ODDS)
-    predictions = score_chance(model_path, examples.where(is_current)).select(
+    model = fit_and_save(stages, examples.where(~is_current), output, EVEN_ODDS)
+    predictions = score_chance(model.path, examples.where(is_current)).select(
         "customer_id", (F.col("label") == 1).alias("ordered_again"), "probability"
     )
-    return publish_run(output, predictions, partial(area_under_roc, outcome="ordered_again"), model_path)
+    return publish_run(output, predictions, partial(area_under_roc, outcome="ordered_again"), model)
 
 
 def segment_customers(shop: Shop, as_of: datetime, output: Store, segments: int = 5) -> Version:
@@ -81,9 +81,9 @@ def segment_customers(shop: Shop, as_of: datetime, output: Store, segments: int
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
         KMeans(k=segments, predictionCol="segment", seed=1, initSteps=4, maxIter=30, tol=0.01),
     ]
-    model_path = fit_and_save(stages, training, output, guess="0 AS segment")
-    predictions = score(model_path, customers).select(*customers.columns, "segment")
-    return publish_run(output, predictions, _unexplained_variance, model_path)
+    model = fit_and_save(stages, training, output, guess="0 AS segment")
+    predictions = score(model.path, customers).select(*customers.columns, "segment")
+    return publish_run(output, predictions, _unexplained_variance, model)
 
 
 def _unexplained_variance(customers: DataFrame) -> DataFrame:

@@ -20,9 +20,11 @@ DAYS_PER_YEAR = 365.25
 WEEKS_PER_YEAR = DAYS_PER_YEAR / 7
 BASELINE_DAYS = 28
 
-# The yearly pattern is this many sine waves. With a shorter history it cannot be told from the trend.
+# The yearly pattern is this many sine waves.
 YEARLY_WAVES = 4
-DAYS_TO_LEARN_SEASONS = 540
+# Every effect is drawn toward zero as if it had been absent on this many days. A long history outweighs that; a short
+# one, in which season and trend cannot be told apart, does not run away with either.
+PRIOR_DAYS = 10
 
 # A past week's weight in a product's forecast halves in this many weeks. It is raised by SEASON_BOOST
 # if the week lies within SEASON_WEEKS of the forecast week's time of year.
@@ -39,7 +41,7 @@ def forecast_daily_revenue(shop: Shop, start: date, output: Store, days: int = 2
     days_before = F.datediff(F.lit(start), "day")
     known, span = materialize_and_measure(daily_revenue(shop.payments), history_days=F.max(days_before))
     history_days = max(span["history_days"] or 0, 0)
-    terms = _calendar_terms(YEARLY_WAVES if history_days >= DAYS_TO_LEARN_SEASONS else 0)
+    terms = _calendar_terms(YEARLY_WAVES)
     series = (
         output.spark.range(-history_days, days, numPartitions=1)
         .select(F.col("id").cast("int").alias("offset"))
@@ -48,13 +50,13 @@ def forecast_daily_revenue(shop: Shop, start: date, output: Store, days: int = 2
         .withColumns({"actual": or_zero("revenue"), "label": F.log1p(or_zero("revenue")), **terms})
     )
     history = series.where(F.col("offset") < 0)
-    stages = [VectorAssembler(inputCols=list(terms), outputCol="features"), LinearRegression(regParam=0.01)]
-    model_path = fit_and_save(stages, history, output, guess="0d AS prediction")
+    ridge = LinearRegression(regParam=PRIOR_DAYS / max(history_days, 1), standardization=False)
+    stages = [VectorAssembler(inputCols=list(terms), outputCol="features"), ridge]
+    model = fit_and_save(stages, history, output, guess="0d AS prediction")
     actual = F.col("actual").cast("double")
-    best_day, recent_mean = history.agg(F.max(actual), F.avg(F.when(days_before <= BASELINE_DAYS, actual))).first()
-    # A trend fitted to a short history could otherwise run away.
-    forecast = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(best_day))
-    predictions = score(model_path, series.where(days_before <= 0)).select("day", "actual", forecast.alias("forecast"))
+    (recent_mean,) = history.agg(F.avg(F.when(days_before <= BASELINE_DAYS, actual))).first()
+    forecast = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    predictions = score(model.path, series.where(days_before <= 0)).select("day", "actual", forecast.alias("forecast"))
 
     def evaluate(rows: DataFrame) -> DataFrame:
         return rows.agg(
@@ -62,7 +64,7 @@ def forecast_daily_revenue(shop: Shop, start: date, output: Store, days: int = 2
             F.sum(F.abs(actual - recent_mean)).alias("error_of_recent_mean"),
         )
 
-    return publish_run(output, predictions, evaluate, model_path)
+    return publish_run(output, predictions, evaluate, model)
 
 
 def _calendar_terms(waves: int) -> dict[str, Column]:

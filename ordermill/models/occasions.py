@@ -1,28 +1,31 @@
-"""Inferring the occasion of an order line from its wording and product."""
+"""Inferring the occasion of an order line from its wording and product.
+
+Occasions are free text, so there may be any number of them. The naive Bayes model is therefore two tables, learnt by
+counting and applied by a join:
+
+- `labels`: each `label`'s log `prior`, and the log chance of a clue that was `unseen` with it;
+- `evidence`: for each `clue` and `label` seen together, the `gain` of the log chance over that.
+"""
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import folded, words
 from ordermill.functions.times import instant
-from ordermill.models.runs import fit_and_save, publish_run, score
+from ordermill.models.runs import SavedModel, new_model_folder, publish_run
+from ordermill.operators.keyed import join_summary
 from ordermill.reports.specs import event_type
 from ordermill.shop import Shop
 from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Store, Version
 
-CLUE_SLOTS = 2**15
+SMOOTHING = 0.3
 
 
 def classify_event_type(shop: Shop, cutoff: datetime, output: Store) -> Version:
-    """Predict the occasion of every line that names none or was ordered from `cutoff` on.
-
-    A naive Bayes model, which trains in a single pass, learns from the other lines.
-    """
+    """Predict the occasion of every line that names none or was ordered from `cutoff` on, from the other lines."""
     is_training = F.col("label").isNotNull() & (F.col("order_date") < instant(cutoff))
     lines = materialize(
         shop.lines.withColumn("label", event_type())
@@ -30,23 +33,48 @@ def classify_event_type(shop: Shop, cutoff: datetime, output: Store) -> Version:
         .join(shop.products, "product_id")
         .select("order_item_id", "label", is_training.alias("is_training"), _clues().alias("clues"))
     )
-    training = lines.where("is_training")
-    labels = StringIndexer(inputCol="label", outputCol="label_number").fit(training)
-    stages = [
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=CLUE_SLOTS, binary=True),
-        NaiveBayes(labelCol="label_number", smoothing=0.3),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-    ]
-    model_path = fit_and_save(stages, labels.transform(training), output, guess="'unknown' AS predicted")
-    predictions = score(model_path, lines.where(~F.col("is_training"))).select("order_item_id", "label", "predicted")
-    return publish_run(output, predictions, _accuracy, model_path)
+    model = fit_occasions(lines.where("is_training"), new_model_folder(output))
+    predictions = score_occasions(model.path, lines.where(~F.col("is_training")))
+    return publish_run(output, predictions.select("order_item_id", "label", "predicted"), _accuracy, model)
+
+
+def fit_occasions(training: DataFrame, path: str) -> SavedModel:
+    """Learn from rows with a `label` and an array of distinct `clues`, and save the model in a new folder."""
+    counts = materialize(training.select("label", F.explode("clues").alias("clue")).groupBy("label", "clue").count())
+    counts.select("clue", "label", F.log1p(F.col("count") / SMOOTHING).alias("gain")).write.parquet(f"{path}/evidence")
+    vocabulary = counts.select("clue").distinct().count()
+    unseen = F.log(SMOOTHING / (F.sum(F.size("clues")) + SMOOTHING * (vocabulary + 1)))
+    labels = training.groupBy("label").agg(F.log(F.count("*")).alias("prior"), unseen.alias("unseen"))
+    labels.write.parquet(f"{path}/labels")
+    return SavedModel(path, learned=vocabulary > 0)
+
+
+def score_occasions(model_path: str, rows: DataFrame) -> DataFrame:
+    """Add to rows with `clues` the likeliest label, `predicted`, among those seen with one of the clues.
+
+    Without a known clue it is the commonest label, and 'unknown' if there was nothing to learn from.
+    """
+    labels, evidence = (rows.sparkSession.read.parquet(f"{model_path}/{name}") for name in ("labels", "evidence"))
+    # Rows with the same clues are scored once. Gains are summed as decimals, whose order does not matter.
+    cases = rows.select("clues").distinct().select(_case(), F.size("clues").alias("size"), F.explode("clues").alias("clue"))
+    gains = cases.join(evidence, "clue").groupBy("case", "size", "label").agg(F.sum(F.col("gain").cast("decimal(8,6)")))
+    likelihood = F.col("prior") + F.col("size") * F.col("unseen") + F.col("gains")
+    scored = join_summary(gains.toDF("case", "size", "label", "gains"), labels, "label")
+    best = scored.groupBy("case").agg(F.max(F.struct(likelihood, "label"))["label"].alias("predicted"))
+    commonest = labels.agg(F.max(F.struct("prior", "label"))["label"]).scalar()
+    predicted = join_summary(rows.select("*", _case()), best, "case").drop("case")
+    return predicted.withColumn("predicted", F.coalesce("predicted", commonest, F.lit("unknown")))
+
+
+def _case() -> Column:
+    return F.md5(F.to_json("clues")).alias("case")
 
 
 def _clues() -> Column:
     """The words of a line's wording and product name, and its font, color and material."""
     name_words = F.transform(words("name"), lambda word: F.concat(F.lit("name="), word))
     looks = [F.concat_ws("=", F.lit(column), folded(column)) for column in ("font", "color", "material")]
-    return F.concat(words("custom_text"), name_words, F.array(looks))
+    return F.sort_array(F.array_distinct(F.concat(words("custom_text"), name_words, F.array(looks))))
 
 
 def _accuracy(predictions: DataFrame) -> DataFrame:

@@ -53,11 +53,11 @@ def predict_cancellation(shop: Shop, cutoff: datetime, output: Store) -> Version
         )
     )
     stages = [*_feature_stages(4096), LogisticRegression(family="binomial", regParam=0.01, maxIter=25)]
-    model_path = fit_and_save(stages, examples.where(is_training), output, EVEN_ODDS)
-    predictions = score_chance(model_path, examples.where(~is_training)).select(
+    model = fit_and_save(stages, examples.where(is_training), output, EVEN_ODDS)
+    predictions = score_chance(model.path, examples.where(~is_training)).select(
         "order_id", (F.col("label") == 1).alias("cancelled"), "probability"
     )
-    return publish_run(output, predictions, partial(area_under_roc, outcome="cancelled"), model_path)
+    return publish_run(output, predictions, partial(area_under_roc, outcome="cancelled"), model)
 
 
 def predict_days_to_settle(shop: Shop, cutoff: datetime, output: Store) -> Version:
@@ -74,8 +74,8 @@ def predict_days_to_settle(shop: Shop, cutoff: datetime, output: Store) -> Versi
     )
     training = examples.where(F.col("settled_at") < times.instant(cutoff))
     stages = [*_feature_stages(256), LinearRegression(regParam=0.001)]
-    model_path = fit_and_save(stages, training, output, guess="0d AS prediction")
-    predictions = score(model_path, examples.where(F.col("order_date") >= times.instant(cutoff))).select(
+    model = fit_and_save(stages, training, output, guess="0d AS prediction")
+    predictions = score(model.path, examples.where(F.col("order_date") >= times.instant(cutoff))).select(
         "order_id", "actual_days", F.exp("prediction").alias("predicted_days")
     )
     (usual_days,) = training.agg(F.percentile_approx("actual_days", 0.5)).first()
@@ -86,7 +86,7 @@ def predict_days_to_settle(shop: Shop, cutoff: datetime, output: Store) -> Versi
             F.avg(F.abs(F.col("actual_days") - usual_days)).alias("error_of_training_median"),
         )
 
-    return publish_run(output, predictions, evaluate, model_path)
+    return publish_run(output, predictions, evaluate, model)
 
 
 def _after_first_hour(shop: Shop, orders: DataFrame) -> DataFrame:

@@ -14,11 +14,8 @@ from ordermill.shop import Shop
 from ordermill.sources.scratch import materialize
 from ordermill.sources.store import Store, Version
 
-# The model: each product divides one vote among its companions by the orders it shares with them. A single
-# shared order, or less than this part of the vote, is taken for chance.
-MIN_SHARED_ORDERS = 2
-MIN_VOTE = 0.015
-# Shared orders added to every product's count, which weakens the votes of rarely sold products.
+# The model: each product divides one vote among all its companions by the orders it shares with them. This many
+# shared orders are added to every product's count, which weakens the votes of rarely sold products.
 VOTE_PRIOR = 3
 # Votes are counted in millionths, because sums of integers do not depend on their order.
 WHOLE_VOTE = 1_000_000
@@ -92,13 +89,10 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 def _companions(lines: DataFrame) -> DataFrame:
     """Each product's `vote` for each `companion`."""
-    pairs = Baskets.of(lines).pair_counts(MIN_SHARED_ORDERS)
+    pairs = Baskets.of(lines).pair_counts(at_least=1)
     directions = [("product_a", "product_b"), ("product_b", "product_a")]
     ends = [F.struct(F.col(one).alias("product_id"), F.col(other).alias("companion")) for one, other in directions]
     by_product = Window.partitionBy("product_id")
     vote = F.col("order_count") / (F.sum("order_count").over(by_product) + VOTE_PRIOR)
-    return materialize(
-        pairs.select("order_count", F.inline(F.array(ends)))
-        .select("product_id", "companion", F.floor(vote * WHOLE_VOTE).alias("vote"))
-        .where(F.col("vote") >= MIN_VOTE * WHOLE_VOTE)
-    )
+    directed = pairs.select("order_count", F.inline(F.array(ends)))
+    return materialize(directed.select("product_id", "companion", F.ceil(vote * WHOLE_VOTE).alias("vote")))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -23,17 +24,31 @@ EVEN_ODDS = "0.5d AS probability"
 logger = logging.getLogger(__name__)
 
 
-def fit_and_save(stages: Sequence[Estimator | Transformer], training: DataFrame, output: Store, guess: str) -> str:
-    """Fit a pipeline, save it in a new folder of the output store, and return that folder.
+class SavedModel(NamedTuple):
+    """The folder of a model, and whether it `learned` from data or only answers a constant."""
+
+    path: str | None
+    learned: bool
+
+
+def new_model_folder(output: Store) -> str:
+    """An unused folder of the output store."""
+    return f"{output.root}/model/{uuid4().hex}"
+
+
+def fit_and_save(
+    stages: Sequence[Estimator | Transformer], training: DataFrame, output: Store, guess: str
+) -> SavedModel:
+    """Fit a pipeline and save it in a new folder of the output store.
 
     A young shop may have no training rows. The model then adds the constant SQL columns `guess` instead.
     """
-    if training.isEmpty():
+    model = SavedModel(new_model_folder(output), learned=not training.isEmpty())
+    if not model.learned:
         logger.warning("Nothing to learn from; the model in %s answers %s", output.root, guess)
         stages = [SQLTransformer(statement=f"SELECT *, {guess} FROM __THIS__")]
-    path = f"{output.root}/model/{uuid4().hex}"
-    Pipeline(stages=list(stages)).fit(training).save(path)
-    return path
+    Pipeline(stages=list(stages)).fit(training).save(model.path)
+    return model
 
 
 def score(model_path: str, rows: DataFrame) -> DataFrame:
@@ -53,11 +68,15 @@ def publish_run(
     output: Store,
     predictions: DataFrame,
     evaluate: Callable[[DataFrame], DataFrame],
-    model_path: str | None = None,
+    model: SavedModel | None = None,
 ) -> Version:
-    """Publish the predictions and the one row that `evaluate` makes of them, which also names the model."""
+    """Publish the predictions and the one row that `evaluate` makes of them.
+
+    That row also has the `model_path` of a saved model, and tells whether it `learned` anything.
+    """
     predictions = materialize(predictions)
-    evaluation = evaluate(predictions).withColumn("model_path", F.lit(model_path).cast("string"))
+    path, learned = model or SavedModel(None, learned=not predictions.isEmpty())
+    evaluation = evaluate(predictions).withColumns({"model_path": F.lit(path).cast("string"), "learned": F.lit(learned)})
     version = output.latest().commit({PREDICTIONS: Rewrite(predictions), EVALUATION: Rewrite(evaluation)})
     logger.info("Evaluation in %s: %s", output.root, version.read(EVALUATION).first().asDict())
     return version

@@ -16,7 +16,18 @@ from ordermill.models.runs import EVALUATION, PREDICTIONS, score
 from ordermill.presets import SNAPSHOT_AT
 from ordermill.schema import LINES, ORDERS, PAYMENTS
 from ordermill.sources.tables import table_path
-from tests.support import NOW, SMALL_SHOP, line, order, payment, read_records, small_shop, tuples_of, write_records
+from tests.support import (
+    NOW,
+    SMALL_SHOP,
+    frame,
+    line,
+    order,
+    payment,
+    read_records,
+    small_shop,
+    tuples_of,
+    write_records,
+)
 
 NEW_YEAR = utc("2025-01-01")
 
@@ -119,6 +130,28 @@ def test_occasion_accuracy(large_shop, store):
     assert pytest.approx((labelled.label == labelled.predicted).mean()) == evaluation.accuracy > 0.8
 
 
+def test_occasions_may_be_as_many_as_the_lines(spark, tmp_path):
+    lines = spark.range(20_000).selectExpr("string(id) AS label", "array(string(id), concat('font', id div 50)) AS clues")
+    model = occasions.fit_occasions(lines, str(tmp_path / "model"))
+    assert occasions.score_occasions(model.path, lines).where("predicted = label").count() == 20_000
+
+
+def test_the_evaluation_tells_when_there_was_nothing_to_learn(spark, store):
+    assert outputs(occasions.classify_event_type(small_shop(spark), NEW_YEAR, store))[1].learned is False
+    assert outputs(forecasts.forecast_daily_revenue(small_shop(spark), NEW_YEAR.date(), store))[1].learned is False
+    rows, evaluation = outputs(forecasts.forecast_daily_revenue(small_shop(spark), date(2025, 10, 16), store))
+    assert evaluation.learned and rows.forecast.max() < 68
+
+
+def test_a_product_with_many_equal_companions_votes_for_them_all(spark, store):
+    placed = [order("wide"), order("alone", "c4")]
+    lines = [line(f"w{n}", "wide", f"q{n:03}", 1, "1") for n in range(100)] + [line("a", "alone", "q000", 1, "1")]
+    lines.append(line("b", "o2", "p1", 1, "1"))
+    shop = small_shop(spark, orders=placed).replacing({LINES: frame(spark, LINES, lines)})
+    rows, _ = outputs(recommendations.recommend_products(shop, NOW + timedelta(days=1), store, places=99))
+    assert set(rows[rows.customer_id == "c4"].product_id) == {f"q{n:03}" for n in range(1, 100)}
+
+
 def test_occasions_ignore_the_specs_of_scored_lines(shop, assert_unmoved):
     dated = shop.lines.join(shop.orders, "order_id")
     blanked = dated.withColumn("specs", F.when(F.col("order_date") < NEW_YEAR, F.col("specs")))
@@ -172,7 +205,7 @@ def test_recommendations_beat_popularity(large_shop, store):
 def test_a_customer_with_few_candidates_gets_them_all(spark, store):
     version = recommendations.recommend_products(small_shop(spark), NOW + timedelta(days=1), store)
     recommended = sorted(tuples_of(version.read(PREDICTIONS), "customer_id", "place", "product_id"))
-    assert recommended == [("c1", 1, "p2"), ("c2", 1, "p2"), ("c2", 2, "p3"), ("c3", 1, "p1"), ("c3", 2, "p3")]
+    assert recommended == [("c1", 1, "p2"), ("c2", 1, "p3"), ("c2", 2, "p2"), ("c3", 1, "p1"), ("c3", 2, "p3")]
 
 
 ALL_MODELS = [
