@@ -5,9 +5,9 @@ parameters on a plain data folder. They never change that folder: whatever they
 place under `spark.checkpoint.dir`.
 """
 
-import sys
 from collections.abc import Callable, Iterable
-from importlib.resources import files
+from inspect import getfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,5 +44,5 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
 
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement kept beside a query that returns the same rows, if SQL can state them."""
-    path = files(sys.modules[query.__module__].__package__) / "sql" / f"{query.__name__}.sql"
+    path = Path(getfile(query)).with_name("sql") / f"{query.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None
