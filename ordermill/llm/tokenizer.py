@@ -117,6 +117,8 @@ def _pieces(texts: pa.Array) -> pa.ListArray:
     marks = np.flatnonzero(data[1:-1] <= ord(".")) + 1
     mark = data[marks]
     cut[marks] = _SPACE[mark] & _VISIBLE[data[marks + 1]] | _STOP[mark] & _LETTER[data[marks - 1]]
+    # What follows a text's last byte belongs to the next text and says nothing.
+    cut[bounds - 1] = False
     cut[bounds] = True
     starts = np.flatnonzero(cut).astype(np.int32)
     pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), texts.buffers()[2]])
@@ -132,7 +134,8 @@ def _splits_at_spaces(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            re.fullmatch(r"[!-+\-/-~]+", token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            re.fullmatch(r"[!-+\-/-~]+", token["content"])
+            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition.get("added_tokens", [])
         )
     )

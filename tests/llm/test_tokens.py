@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -48,10 +48,12 @@ def edit(start, end, replacement):
 
 @pytest.mark.parametrize("name", [None, WORD_TOKENIZER])
 @given(texts=st.lists(TRICKY_TEXT | st.text(), max_size=6))
+@example(texts=["", "\n\n", ".", "a", ".."])
 @settings(deadline=None, max_examples=300)
 def test_the_encoder_gives_the_ids_of_the_library(name, texts):
     packed = encoder(name).encode(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist()
-    assert [np.frombuffer(ids, encoder(name).id_type).tolist() for ids in packed] == [plain_ids(text, name) for text in texts]
+    found = [np.frombuffer(ids, encoder(name).id_type).tolist() for ids in packed]
+    assert found == [plain_ids(text, name) for text in texts]
 
 
 @pytest.mark.parametrize("count", [1, 255, 256, 513, 70_001, 600_000])
@@ -103,7 +105,8 @@ def test_a_tree_stays_exact_through_rounds_of_edits(text, leaf_chars, rng):
     tree = TokenTree.over(list(map(len, leaves)), encoder().count(leaves))
     for _ in range(5):
         places = sorted(rng.choices(range(len(text) + 1), k=2 * rng.randint(1, 3)))
-        edits = [(*places[at : at + 2], "".join(rng.choices(FRAGMENTS, k=rng.randint(0, 9)))) for at in range(0, len(places), 2)]
+        spans = zip(places[::2], places[1::2], strict=True)
+        edits = [(*span, "".join(rng.choices(FRAGMENTS, k=rng.randint(0, 9)))) for span in spans]
         expected = text
         for start, end, replacement in reversed(edits):
             expected = expected[:start] + replacement + expected[end:]
