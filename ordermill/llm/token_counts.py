@@ -60,7 +60,9 @@ def edit_texts(
         partial(_edit_one, definition=definition, leaf_chars=leaf_chars),
         f"struct<text: string, token_tree: {_TREE}, n_reencoded_chars: long>",
     )
-    packed = counted.select(F.struct("*").alias("doc"), edit("text", "token_tree", edits).alias("edited"))
+    # Behind a generator, the caller's expression is not copied into the arguments of the Python function.
+    given = counted.select(F.struct("*").alias("doc"), F.explode(F.array(edits)).alias("edits"))
+    packed = given.select("doc", edit("doc.text", "doc.token_tree", "edits").alias("edited"))
     doc = F.col("doc")
     for name in ("text", "token_tree", "n_reencoded_chars"):
         doc = doc.withField(name, F.col("edited")[name])
