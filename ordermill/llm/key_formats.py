@@ -159,7 +159,8 @@ def _pgp_packets(data: bytes) -> Iterator[tuple[int, bytes]]:
 
 def _fernet_token(data: bytes) -> str | None:
     """Version 0x80, a 64-bit time, a 16-byte IV, whole 16-byte cipher blocks and a 32-byte signature."""
-    return "fernet_token" if data.startswith(b"\x80\0\0\0\0") and len(data) >= 73 and (len(data) - 57) % 16 == 0 else None
+    blocks, rest = divmod(len(data) - 57, 16)
+    return "fernet_token" if data.startswith(b"\x80\0\0\0\0") and blocks > 0 and not rest else None
 
 
 _CHECKS: tuple[Callable[[bytes], str | None], ...] = (_der_key, _openssh_key, _pgp_key, _fernet_token)

@@ -87,7 +87,7 @@ TEXTS = [
     ("proprietary", "no part of this (publication|book|work|document|site|website) may be (reproduced|copied)"),
     ("proprietary", f"unauthori[sz]ed (copying|reproduction|distribution){FEW_WORDS} is( strictly)? prohibited"),
     ("proprietary", "may not be published broadcast rewritten or redistributed"),
-    ("proprietary", f"may not be (reproduced|copied){FEW_WORDS} without( the)?( prior| express)* written (permission|consent)"),
+    ("proprietary", f"may not be (reproduced|copied){FEW_WORDS} without{FEW_WORDS} written (permission|consent)"),
 ]
 
 # Addresses at which licenses are published.

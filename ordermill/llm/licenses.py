@@ -72,8 +72,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A null or empty text has no words and no labels. Repeated rows and null ids are scanned like any other, and
     further columns are ignored.
     """
-    found = docs.select("doc_id", batched(_findings, _FINDINGS)(whole_text()).alias("found")).select("doc_id", "found.*")
-    return found.withColumns(
+    found = docs.select("doc_id", batched(_findings, _FINDINGS)(whole_text()).alias("found"))
+    return found.select("doc_id", "found.*").withColumns(
         {
             "labels": F.sort_array(F.array_union("mentions.label", "detections.label")),
             "score": F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)),

@@ -35,12 +35,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of those found by pattern, and the places of all."""
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    by_pattern = F.filter("spans", lambda span: span["kind"].isin(*PATTERNS))
+    by_pattern = F.filter("spans", lambda span: span.kind.isin(*PATTERNS))
     return scan_secrets(read_corpus(spark, data_dir)).select(
         "doc_id",
         *map(count, PATTERNS),
@@ -97,7 +97,7 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes from every document, with sources weighing 5, 2 and 1 in turn."""
+    """The words that a mix as large as the corpus takes from every document; sources weigh 5, 2 and 1 in turn."""
     measured = measure(read_corpus(spark, data_dir))
     mix = plan_mix(measured, cycled_weights(measured, SOURCE_WEIGHT_CYCLE))
     return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source")

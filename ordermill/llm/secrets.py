@@ -12,13 +12,10 @@ from ordermill.llm.corpus import bind, whole_text
 from ordermill.llm.key_formats import key_kind, token_kind
 from ordermill.llm.tasks import batched
 
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Kinds that are reported on sight: a pattern, the group that is measured, and that group's least length.
 PATTERNS = {
-    "assign": (
-        re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
-        2,
-        12,
-    ),
+    "assign": (re.compile(_ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 12),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
@@ -29,6 +26,7 @@ _ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_.=-]{48,}")
 _COMPACT_TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{10,}+(?:\.[\w-]*+){1,3}\.[\w-]++", re.A)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{48,}={0,2}")
 _HEX = re.compile(r"(?:[0-9a-fA-F]{2}){36,}+")
+_CIPHER_HEADER = re.compile(r"DEK-Info: [\w-]+,[0-9A-Fa-f]{16,}")
 
 
 class Span(NamedTuple):
@@ -107,7 +105,7 @@ def _armored_kind(label: str, body: str) -> str | None:
     lines = [line.strip() for line in re.split(r"[\r\n]|\\+[rn]", body)]
     payload = "".join(line for line in lines if ":" not in line and not re.fullmatch(r"=[\w+/]{4}", line))
     data = _from_base64(re.sub(r"""[\s"'\\]""", "", payload))
-    if label.endswith("PRIVATE KEY") and any(re.fullmatch(r"DEK-Info: [\w-]+,[0-9A-Fa-f]{16,}", line) for line in lines):
+    if label.endswith("PRIVATE KEY") and any(map(_CIPHER_HEADER.fullmatch, lines)):
         return "encrypted_private_key" if len(data) >= 48 and len(data) % 8 == 0 else None
     return key_kind(data)
 

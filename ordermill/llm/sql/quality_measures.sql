@@ -3,7 +3,8 @@ WITH split AS (
         list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(list_transform(range(1, len(words) - 6), lambda n: {'start': n, 'words': words[n:n + 7]})) AS w
+    SELECT doc_id,
+        unnest(list_transform(range(1, len(words) - 6), lambda n: {'start': n, 'words': words[n:n + 7]})) AS w
     FROM split
 ), covered AS (
     SELECT doc_id, unnest(range(w.start, w.start + 8)) AS place

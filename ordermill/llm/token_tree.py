@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-Counter = Callable[[list[str]], Sequence[int]]
+TokenCounter = Callable[[list[str]], Sequence[int]]
 
 
 class TokenTree(NamedTuple):
@@ -35,7 +35,7 @@ class TokenTree(NamedTuple):
         return node, start
 
     def surroundings(self, start: int, end: int) -> tuple[range, int, int]:
-        """The leaves to encode again when the characters from `start` to `end` change, and the characters they cover."""
+        """The leaves to encode again when the characters `start` to `end` change, and the range they cover."""
         first, low = self.locate(max(start - 2, 0))
         last, high = self.locate(end)
         return range(first, last + 1), low, high + self.chars[last]
@@ -44,7 +44,8 @@ class TokenTree(NamedTuple):
         """Put new leaves in place of some. If they fit, only the sums above them change; else the tree is laid anew."""
         for heap, values in ((self.chars, leaf_chars), (self.tokens, leaf_tokens)):
             if len(values) > len(leaves):
-                heap[:] = _heap_of_sums([*filter(None, [*heap[len(heap) // 2 : leaves.start], *values, *heap[leaves.stop :]])])
+                spliced = [*heap[len(heap) // 2 : leaves.start], *values, *heap[leaves.stop :]]
+                heap[:] = _heap_of_sums([value for value in spliced if value])
                 continue
             heap[leaves.start : leaves.stop] = [*map(int, values), *[0] * (len(leaves) - len(values))]
             low, high = leaves[0], leaves[-1]
@@ -59,7 +60,7 @@ def split_into_leaves(text: str, leaf_chars: int) -> list[str]:
 
 
 def apply_edits(
-    text: str, tree: TokenTree, edits: Sequence[tuple[int, int, str]], count: Counter, leaf_chars: int
+    text: str, tree: TokenTree, edits: Sequence[tuple[int, int, str]], count: TokenCounter, leaf_chars: int
 ) -> tuple[str, int]:
     """Make ascending, disjoint edits (start, end, replacement) and update `tree`.
 

@@ -44,7 +44,8 @@ def test_words_and_key_phrases_equal_a_plain_search(spark):
         lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         phrases = [(phrase.split(), label) for phrase, label in KEY_PHRASES.items()]
-        places = [(label, at) for at in range(len(words)) for each, label in phrases if words[at : at + len(each)] == each]
+        starts = range(len(words))
+        places = [(label, at) for at in starts for each, label in phrases if words[at : at + len(each)] == each]
         expected[doc_id, len(words), tuple(places)] += 1
     found = scan_licenses(documents(spark, rows, clashing=True)).collect()
     assert Counter((row.doc_id, row.n_words, tuple(map(tuple, row.mentions))) for row in found) == expected

@@ -36,7 +36,7 @@ def test_every_source_gives_its_target(mix):
 
 def test_excess_is_shared_until_no_source_is_above_its_limit(spark):
     usage = mix_of(documents(spark, ROWS), recipe=Recipe(budget=1.2)).usage().collect()
-    assert {row.source: row.target for row in usage} == pytest.approx({"B": 300, "é": 2700, None: 3000, "a": 4000, "b": 2000})
+    assert {row.source: row.target for row in usage} == pytest.approx(TARGETS | {None: 3000, "a": 4000, "b": 2000})
 
 
 def test_pieces_fill_gapless_slots_with_equal_blocks(mix):
@@ -59,7 +59,8 @@ def test_the_schedule_equals_a_walk_along_the_van_der_corput_points(spark):
     for slot, source in enumerate(owners[cell] for cell in cells if cell < len(owners)):
         expected[source, seen[source], slot] += 1
         seen[source] += 1
-    pools = spark.createDataFrame([((source,), count * 10) for source, count in blocks.items()], "pool struct<source: string>, quota long")
+    quotas = [((source,), count * 10) for source, count in blocks.items()]
+    pools = spark.createDataFrame(quotas, "pool struct<source: string>, quota long")
     assert bag(schedule(pools, 10), "pool.source", "block", "slot") == expected
 
 

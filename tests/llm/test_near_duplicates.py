@@ -54,7 +54,9 @@ def test_the_exact_similarity_follows_its_definition():
         assert found == pytest.approx(similarity_by_definition(first, second, 2))
 
 
-@pytest.mark.parametrize("pair", [("a a a a a a b c", "a b b b b c d"), ("a", "a b b b"), (prose(1, 900), prose(2, 300))])
+@pytest.mark.parametrize(
+    "pair", [("a a a a a a b c", "a b b b b c d"), ("a", "a b b b"), (prose(1, 900), prose(2, 300))]
+)
 def test_registers_agree_as_often_as_the_weighted_similarity_says(pair):
     shingles = [shingles_of(text, 1) for text in pair]
     first, second = signatures(shingles, 8192)

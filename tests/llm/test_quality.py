@@ -32,7 +32,8 @@ def test_measures_equal_a_plain_count(spark):
 
 def test_each_rule_removes_its_lines_and_leaves_the_prose(spark):
     body = prose("body", 240)
-    junk = [MENU, "Shop > Signs > Oak", "Back to top", "© 2020. All Rights Reserved.", "buy cheap oak signs", "WOW!! NOW!!"]
+    junk = [MENU, "Shop > Signs > Oak", "Back to top", "© 2020. All Rights Reserved."]
+    junk += ["buy cheap oak signs", "WOW!! NOW!!"]
     text = "\n".join([*junk[:3], body, "", *junk[3:]])
     (row,) = assess_quality(documents(spark, [(1, text)])).collect()
     assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_punctuation_lines) == (3, 1, 2)

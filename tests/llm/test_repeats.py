@@ -64,7 +64,9 @@ def test_copies_passages_and_periodic_texts_equal_brute_force(spark):
     assert removed_by_spark(documents(spark, rows, clashing=True), Search()) == removed_by_brute_force(rows, 200)
 
 
-@pytest.mark.parametrize("search", [Search(22), Search(22, group_bytes=2000, shards_per_group=3, max_anchor_segments=2)])
+@pytest.mark.parametrize(
+    "search", [Search(22), Search(22, group_bytes=2000, shards_per_group=3, max_anchor_segments=2)]
+)
 def test_crowded_anchors_give_the_same_result(spark, search):
     rng = random.Random(3)
     rows = [(n, "".join(rng.choices("ab", [3, 1], k=rng.randint(0, 150)))) for n in range(80)]
