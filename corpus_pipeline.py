@@ -19,7 +19,7 @@ from ordermill.sources.scratch import scratch_path, scratch_scope
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty ones among them, and the failing lines of the rest."""
+    """Drop the documents that the quality rules reject, null and empty ones too, and the failing lines of the rest."""
     cleaned = filter_by_quality(docs)
     if "n_chars" not in docs.columns:
         return cleaned

@@ -28,7 +28,8 @@ def frequent_bundles(lines: DataFrame, largest: int = 4, one_in: int = 2000, at_
     occurrences = members.withColumn("prefix", F.array().cast("array<string>"))
     by_size = [_frequent(occurrences, needed)]
     while len(by_size) < largest:
-        occurrences = grown_candidates(materialize(occurrences.join(by_size[-1], ["prefix", "product_id"], "left_semi")))
+        of_frequent = materialize(occurrences.join(by_size[-1], ["prefix", "product_id"], "left_semi"))
+        occurrences = grown_candidates(of_frequent)
         by_size.append(_frequent(occurrences, needed))
 
     bundle = F.array_append("prefix", F.col("product_id"))

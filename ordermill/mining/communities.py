@@ -118,7 +118,8 @@ class _Level:
         A bulk order's members are summed per community, and each member is offered every such block.
         """
         members = self.cliques.join(division, "node")
-        blocks = _summed(members, ["order_id", "size", "community"], "share").toDF("order_id", "size", "option", "block")
+        blocks = _summed(members, ["order_id", "size", "community"], "share")
+        blocks = blocks.withColumnsRenamed({"community": "option", "share": "block"})
         others = F.col("block") - F.when(F.col("option") == F.col("community"), F.col("share")).otherwise(0)
         weights = [
             division.select("node", "community", F.lit(0)),

@@ -66,7 +66,8 @@ def _order_features(shop: Shop) -> DataFrame:
 
     def blended(median: Column, prior: Column) -> Column:
         """A weighted geometric mean, since a slip multiplies a value."""
-        return F.expm1((F.col("lines") * F.log1p(median) + PRIOR_LINES * F.log1p(prior)) / (F.col("lines") + PRIOR_LINES))
+        own_share = F.col("lines") / (F.col("lines") + PRIOR_LINES)
+        return F.expm1(own_share * F.log1p(median) + (1 - own_share) * F.log1p(prior))
 
     habits = shop.lines.groupBy("product_id").agg(
         F.count("*").alias("lines"),

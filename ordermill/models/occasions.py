@@ -56,7 +56,8 @@ def score_occasions(model_path: str, rows: DataFrame) -> DataFrame:
     """
     labels, evidence = (rows.sparkSession.read.parquet(f"{model_path}/{name}") for name in ("labels", "evidence"))
     # Rows with the same clues are scored once. Gains are summed as decimals, whose order does not matter.
-    cases = rows.select("clues").distinct().select(_case(), F.size("clues").alias("size"), F.explode("clues").alias("clue"))
+    cases = rows.select("clues").distinct()
+    cases = cases.select(_case(), F.size("clues").alias("size"), F.explode("clues").alias("clue"))
     gains = cases.join(evidence, "clue").groupBy("case", "size", "label").agg(F.sum(F.col("gain").cast("decimal(8,6)")))
     likelihood = F.col("prior") + F.col("size") * F.col("unseen") + F.col("gains")
     scored = join_summary(gains.toDF("case", "size", "label", "gains"), labels, "label")

@@ -76,7 +76,8 @@ def publish_run(
     """
     predictions = materialize(predictions)
     path, learned = model or SavedModel(None, learned=not predictions.isEmpty())
-    evaluation = evaluate(predictions).withColumns({"model_path": F.lit(path).cast("string"), "learned": F.lit(learned)})
+    origin = {"model_path": F.lit(path).cast("string"), "learned": F.lit(learned)}
+    evaluation = evaluate(predictions).withColumns(origin)
     version = output.latest().commit({PREDICTIONS: Rewrite(predictions), EVALUATION: Rewrite(evaluation)})
     logger.info("Evaluation in %s: %s", output.root, version.read(EVALUATION).first().asDict())
     return version

@@ -67,8 +67,8 @@ def insert(shop: Shop, table: Table, rows: DataFrame, now: datetime | None = Non
     """
     unique = [column for column in table.unique_columns if column in rows.columns]
     checked = _checked(shop, table, rows, table.fields, unique, now=now)
-    added = accepted(checked)
-    added = (added.withColumn("seq", F.col("_given.seq")) if "seq" in rows.columns else added.drop("seq")).drop("_given")
+    extras = [F.col("_given")[column].alias(column) for column in rows.columns if column not in table.columns]
+    added = accepted(checked).select(*table.columns, *extras)
     return Write({table.name: Change(added=added.select(table.columns))}, added, rejected(checked, _AS_GIVEN))
 
 

@@ -58,10 +58,8 @@ def change_list(differences: Version) -> DataFrame:
 
     def of(table: Table) -> DataFrame:
         before, after = F.col("before"), F.col("after")
-        cells = [
-            F.struct(F.lit(c).alias("name"), before[c].cast("string").alias("old"), after[c].cast("string").alias("new"))
-            for c in sorted(table.columns)
-        ]
+        cell_type = "struct<name: string, old: string, new: string>"
+        cells = [F.struct(F.lit(name), before[name], after[name]).cast(cell_type) for name in sorted(table.columns)]
         changed = F.filter(F.array(cells), lambda cell: (F.col("change") == "update") & ~cell.old.eqNullSafe(cell.new))
         return differences.read(_changes_of(table)).select(
             F.lit(table.name).alias("table_name"),

@@ -102,10 +102,9 @@ def apply_feed_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     for customer_requests, status_requests in zip(*feeds, strict=True):
         arrivals.apply_arrivals(store, customer_requests, status_requests)
     final = store.latest()
-    tables = [
-        arrivals.customers_with_seqs(final).withColumns({"table_name": F.lit(CUSTOMERS.name), "row_key": F.col("email")}),
-        arrivals.orders_with_seqs(final).withColumns({"table_name": F.lit(ORDERS.name), "row_key": F.col("order_id")}),
-    ]
+    customers = arrivals.customers_with_seqs(final).withColumnRenamed("email", "row_key")
+    orders = arrivals.orders_with_seqs(final).withColumnRenamed("order_id", "row_key")
+    tables = [rows.withColumn("table_name", F.lit(t.name)) for t, rows in ((CUSTOMERS, customers), (ORDERS, orders))]
     values = ["customer_id", "name", "phone", "created_at", "status"]
     return stack(tables).select("table_name", "row_key", *values, "last_seq")
 

@@ -1,4 +1,4 @@
-"""Tables in the session's catalog: reading a shop from there, and saving tables in buckets so that joins do not shuffle."""
+"""Tables in the session's catalog: reading a shop from there, and saving tables in buckets for joins."""
 
 from collections.abc import Mapping
 
@@ -22,7 +22,8 @@ def save_bucketed(
 
     def save(name: str) -> DataFrame:
         # Gathering each bucket first gives it one file instead of one per task.
-        tables[name].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(f"{database}.{name}")
+        gathered = tables[name].repartition(buckets, key)
+        gathered.write.bucketBy(buckets, key).sortBy(key).saveAsTable(f"{database}.{name}")
         return spark.table(f"{database}.{name}")
 
     return side_by_side(spark, save, tables)

@@ -56,10 +56,10 @@ def read_shop(spark: SparkSession, folder: str) -> Shop:
 def in_delivery_order(spark: SparkSession, folder: str, feed: Table, batches: int) -> list[DataFrame]:
     """A feed cut into batches of equal size in the order of its files' names and rows."""
     rows = read_table(spark, folder, feed).select("*", "_metadata.file_path", "_metadata.row_index")
-    placed = numbered(rows, ["file_path", "row_index"], "delivered_as").select(*feed.columns, "delivered_as")
+    placed = numbered(rows, ["file_path", "row_index"], "place").select(*feed.columns, "place")
     placed, found = materialize_and_measure(placed, rows=F.count("*"))
     cuts = [found["rows"] * number // batches for number in range(batches + 1)]
-    return [placed.where(F.col("delivered_as").between(low + 1, high)).drop("delivered_as") for low, high in pairwise(cuts)]
+    return [placed.where(F.col("place").between(low + 1, high)).drop("place") for low, high in pairwise(cuts)]
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

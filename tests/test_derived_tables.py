@@ -34,7 +34,8 @@ def statement(name):
 
 def test_the_facts_hold_every_line_and_payment_under_one_key_per_id(spark, data_dir):
     rows = records_of(queries.build_sales_mart(spark, data_dir))
-    assert_same(without(rows, "customer_key", "product_key"), ask_duckdb(data_dir, statement("sales_and_payment_facts")))
+    expected = ask_duckdb(data_dir, statement("sales_and_payment_facts"))
+    assert_same(without(rows, "customer_key", "product_key"), expected)
     for kind in ("customer", "product"):
         pairs = {(row[f"{kind}_key"], row[f"{kind}_id"]) for row in rows}
         assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))

@@ -131,7 +131,8 @@ def test_occasion_accuracy(large_shop, store):
 
 
 def test_occasions_may_be_as_many_as_the_lines(spark, tmp_path):
-    lines = spark.range(20_000).selectExpr("string(id) AS label", "array(string(id), concat('font', id div 50)) AS clues")
+    clues = "array(string(id), concat('font', id div 50)) AS clues"
+    lines = spark.range(20_000).selectExpr("string(id) AS label", clues)
     model = occasions.fit_occasions(lines, str(tmp_path / "model"))
     assert occasions.score_occasions(model.path, lines).where("predicted = label").count() == 20_000
 

@@ -93,7 +93,7 @@ def test_rows_can_be_removed_by_different_keys_and_added_again(spark, store):
         (Change(removed=rows((2, "a"), (3, "a"))), ["1a", "3b"]),
     ]
     versions = [store.latest().commit({"rows": change}) for change, _ in edits]
-    found = [values_of(each.read("rows").select(F.concat_ws("", "id", "kind").alias("row")), "row") for each in versions]
+    found = [sorted(f"{row.id}{row.kind}" for row in each.read("rows").collect()) for each in versions]
     assert found == [expected for _, expected in edits]
 
 
