@@ -12,9 +12,9 @@ TokenCounter = Callable[[list[str]], Sequence[int]]
 class TokenTree(NamedTuple):
     """Sums of characters and of tokens, as binary heaps: node 1 is the root, and node n has children 2n and 2n + 1.
 
-    The leaves fill the second half of each list. A leaf is a run of whole pre-tokens, or empty. Leaves are cut before
-    a space or line break that precedes a visible character, where a byte-level tokenizer always starts afresh. So the
-    tokens of the leaves add up to those of the text, as long as no edit touches the two characters after a cut.
+    The leaves fill the second half of each list. A leaf is a run of whole pre-tokens, or empty. Leaves are cut between
+    a visible character and a space or line break, where a byte-level tokenizer always starts afresh. So the tokens of
+    the leaves add up to those of the text, as long as no edit touches the two characters around a cut.
     """
 
     chars: list[int]
@@ -36,7 +36,7 @@ class TokenTree(NamedTuple):
 
     def surroundings(self, start: int, end: int) -> tuple[range, int, int]:
         """The leaves to encode again when the characters `start` to `end` change, and the range they cover."""
-        first, low = self.locate(max(start - 2, 0))
+        first, low = self.locate(max(start - 1, 0))
         last, high = self.locate(end)
         return range(first, last + 1), low, high + self.chars[last]
 
@@ -56,7 +56,7 @@ class TokenTree(NamedTuple):
 
 def split_into_leaves(text: str, leaf_chars: int) -> list[str]:
     """Cut a text at the first pre-token boundary after every `leaf_chars` characters."""
-    return re.findall(rf"(?s).{{1,{leaf_chars}}}.*?(?=[ \n]\S|\Z)", text)
+    return re.findall(rf"(?s).{{1,{leaf_chars}}}.*?(?:(?<=\S)(?=[ \n])|\Z)", text)
 
 
 def apply_edits(

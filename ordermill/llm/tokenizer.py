@@ -1,9 +1,9 @@
 """Encoding texts with a `tokenizers` file, without running its model again on words that it has already seen.
 
 A byte-level BPE tokenizer splits a text into pre-tokens and encodes each on its own. Two kinds of place are always
-a boundary, whatever surrounds them: before the last white space in front of a visible character, and between a letter
-and a comma or full stop. The pieces between such places are encoded once and remembered. Any other kind of tokenizer
-is given whole texts.
+a boundary, whatever surrounds them: between a visible character and white space, and between a letter and a comma or
+full stop. The pieces between such places are encoded once and remembered. Any other kind of tokenizer is given whole
+texts.
 """
 
 import json
@@ -32,8 +32,8 @@ def _byte_class(pattern: bytes) -> np.ndarray:
 
 
 _SPACE, _LETTER, _STOP = _byte_class(rb"[ \n]"), _byte_class(rb"[A-Za-z]"), _byte_class(rb"[.,]")
-# The UTF-8 form of no white space begins with one of these bytes.
-_VISIBLE = _byte_class(rb"[!-~\xC3-\xE0\xE4-\xF4]")
+# Visible ASCII, and the first bytes of those two-byte characters among which there is no white space.
+_VISIBLE, _VISIBLE_PAIR = _byte_class(rb"[!-~]"), _byte_class(rb"[\xC3-\xDF]")
 
 
 def default_tokenizer_file() -> str:
@@ -114,11 +114,9 @@ def _pieces(texts: pa.Array) -> pa.ListArray:
     bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
     data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
     cut = np.zeros(len(data) + 1, bool)
-    marks = np.flatnonzero(data[1:-1] <= ord(".")) + 1
-    mark = data[marks]
-    cut[marks] = _SPACE[mark] & _VISIBLE[data[marks + 1]] | _STOP[mark] & _LETTER[data[marks - 1]]
-    # What follows a text's last byte belongs to the next text and says nothing.
-    cut[bounds - 1] = False
+    marks = np.flatnonzero(data[2:] <= ord(".")) + 2
+    mark, before = data[marks], data[marks - 1]
+    cut[marks] = _SPACE[mark] & (_VISIBLE[before] | _VISIBLE_PAIR[data[marks - 2]]) | _STOP[mark] & _LETTER[before]
     cut[bounds] = True
     starts = np.flatnonzero(cut).astype(np.int32)
     pieces = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), texts.buffers()[2]])

@@ -48,7 +48,7 @@ def edit(start, end, replacement):
 
 @pytest.mark.parametrize("name", [None, WORD_TOKENIZER])
 @given(texts=st.lists(TRICKY_TEXT | st.text(), max_size=6))
-@example(texts=["", "\n\n", ".", "a", ".."])
+@example(texts=["", "\n\n", ".", "a", "..", "A\n\n<|endoftext|>"])
 @settings(deadline=None, max_examples=300)
 def test_the_encoder_gives_the_ids_of_the_library(name, texts):
     packed = encoder(name).encode(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist()
