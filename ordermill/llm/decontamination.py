@@ -24,6 +24,7 @@ from ordermill.sources.scratch import materialize
 
 # Case, punctuation and spacing do not hide an item.
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+_SHORT_WORD_CHARS = 3
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,10 @@ class Matching:
     page_words: int = 8192
     max_broadcast_rows: int = 2_000_000
 
+    def __post_init__(self):
+        if self.shingle_words < 2:
+            raise ValueError("A shingle has at least two words")
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document: `doc_id`, whether it is `contaminated`, and its `leaks`.
@@ -74,7 +79,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     # Pages start on a multiple of every stride, so their windows are those of the whole text.
     widest_stride = max(simhash.STRIDES.values())
     page_words = ceil(matching.page_words / widest_stride) * widest_stride
-    windows = simhash.with_window_fingerprints(_pages(docs, page_words, longest or 0), "words", widths or [1])
+    windows = simhash.with_window_fingerprints(_pages(docs, page_words, longest or 0), _features(), widths or [1])
     parts = max(ceil(rows / matching.max_broadcast_rows), 1)
     part = F.pmod(F.xxhash64("item", "at", "key"), F.lit(parts))
     found = [_candidates(windows, index.where(part == number), matching.radius, page_words) for number in range(parts)]
@@ -85,16 +90,31 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
 
 
 def _word_hashes() -> Column:
-    words = F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_WORDS), "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+    """A hash per word, negative for the short ones."""
+
+    def hashed(word: Column) -> Column:
+        sign = F.when(F.length(word) <= _SHORT_WORD_CHARS, -1).otherwise(0)
+        return F.shiftrightunsigned(F.xxhash64(word), 1).bitwiseXOR(sign)
+
+    return F.transform(F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_WORDS), ""), hashed)
+
+
+def _features() -> Column:
+    """What each of the `words` contributes to a fingerprint.
+
+    Short words are so common that they would draw all fingerprints together, so each counts jointly with the next word.
+    """
+    return F.transform("words", lambda word, at: F.when(word < 0, F.xxhash64(word, F.get("words", at + 1))).otherwise(word))
 
 
 def _index(items: DataFrame, matching: Matching) -> DataFrame:
     """A row per `key` of each item's window, with the window's `width`, its place `at` and its fingerprint `wanted`."""
     length, width = F.size("words"), F.col("width")
-    fitting = [F.when(length >= size + stride - 1, size) for size, stride in simhash.STRIDES.items()]
+    # The last word's feature depends on what follows the item, so no window includes it.
+    fitting = [F.when(length >= size + stride, size) for size, stride in simhash.STRIDES.items()]
     sized = items.dropDuplicates(["item"]).withColumn("width", F.greatest(*fitting))
-    prints = F.transform(indexes(length - width + 1), lambda at: simhash.fingerprint(F.slice("words", at + 1, width)))
+    starts = indexes(length - width)
+    prints = bind(_features(), lambda each: F.transform(starts, lambda at: simhash.fingerprint(F.slice(each, at + 1, width))))
     windows = sized.select("item", length.alias("length"), width, F.posexplode(prints).alias("at", "wanted"))
     blocks = windows.withColumn("key", F.explode(simhash.block_keys(F.col("wanted"), width)))
     return blocks.withColumn("key", F.explode(simhash.nearby_keys(F.col("key"), matching.radius)))

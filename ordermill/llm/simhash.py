@@ -28,9 +28,9 @@ _ONES = sum(1 << (_LONGS * counter) for counter in range(9))
 _LARGEST_DIRECT_CHUNK = 4
 
 
-def with_window_fingerprints(rows: DataFrame, hashes: str, widths: Collection[int]) -> DataFrame:
+def with_window_fingerprints(rows: DataFrame, hashes: Column, widths: Collection[int]) -> DataFrame:
     """A row per window of these widths over the array `hashes`, with its `width`, `start` and `fingerprint`."""
-    tallied = rows.select("*", F.inline(_chunk_tallies(F.col(hashes), widths)))
+    tallied = _with_chunk_tallies(rows, hashes, widths)
     # From here on no lambda is used, so Spark compiles the steps into one loop and copies no array.
     tallies, number, chunks = F.col("tallies"), F.col("number"), F.col("chunks")
     windows = tallied.withColumn("number", F.explode(indexes(F.size(tallies) - chunks + 1)))
@@ -66,27 +66,28 @@ def distance(first: Column, second: Column) -> Column:
     return F.bit_count(first.bitwiseXOR(second))
 
 
-def _chunk_tallies(hashes: Column, widths: Collection[int]) -> Column:
-    """For each `width`, its `stride`, its length in `chunks`, and the `tallies` of the text's chunks of that size."""
-
-    def climb(levels: dict[int, Column]) -> Column:
-        stride = max(levels)
-        if stride < max(map(STRIDES.get, widths)):
-            finer = levels[stride]
-            pairs = indexes(F.shiftright(F.size(finer), 1))
-            coarser = F.transform(pairs, lambda pair: F.zip_with(finer[2 * pair], finer[2 * pair + 1], add))
-            return bind(coarser, lambda tallies: climb(levels | {2 * stride: tallies}))
-        shapes = [{"width": width, "stride": STRIDES[width], "chunks": width // STRIDES[width]} for width in widths]
-        return F.array(*[described(shape, levels[shape["stride"]]) for shape in shapes])
-
-    def described(shape: dict[str, int], tallies: Column) -> Column:
-        return F.struct(*[F.lit(value).alias(name) for name, value in shape.items()], tallies.alias("tallies"))
-
-    chunk = min(_LARGEST_DIRECT_CHUNK, *map(STRIDES.get, widths))
-    numbers = indexes(quotient(F.size(hashes), chunk).cast("int"))
-    chunks = F.transform(numbers, lambda number: F.array(*[hashes[number * chunk + at] for at in range(chunk)]))
-    finest = F.transform(chunks, lambda words: _tally([words[at] for at in range(chunk)]))
-    return bind(finest, lambda tallies: climb({chunk: tallies}))
+def _with_chunk_tallies(rows: DataFrame, hashes: Column, widths: Collection[int]) -> DataFrame:
+    """A row per `width`, with its `stride`, its length in `chunks`, and the `tallies` of the chunks of that size."""
+    strides = [STRIDES[width] for width in widths]
+    chunk = min(_LARGEST_DIRECT_CHUNK, *strides)
+
+    def chunks(values: Column) -> Column:
+        numbers = indexes(quotient(F.size(values), chunk).cast("int"))
+        return F.transform(numbers, lambda number: F.slice(values, number * chunk + 1, chunk))
+
+    def doubled(finer: Column) -> Column:
+        pairs = indexes(F.shiftright(F.size(finer), 1))
+        return F.transform(pairs, lambda pair: F.zip_with(finer[2 * pair], finer[2 * pair + 1], add))
+
+    finest = F.transform(bind(hashes, chunks), lambda words: _tally([words[at] for at in range(chunk)]))
+    levels, size = rows.withColumn(f"level{chunk}", finest), chunk
+    while size < max(strides):
+        levels, size = levels.withColumn(f"level{2 * size}", doubled(F.col(f"level{size}"))), 2 * size
+    shapes = [
+        F.struct(F.lit(width), F.lit(stride), F.lit(width // stride), F.col(f"level{stride}").alias("tallies"))
+        for width, stride in zip(widths, strides, strict=True)
+    ]
+    return levels.select(*rows.columns, F.inline(F.array(shapes)).alias("width", "stride", "chunks", "tallies"))
 
 
 def _tally(hashes: list[Column]) -> Column:
