@@ -25,7 +25,7 @@ from ordermill.llm.corpus import row_hash, text_digest, whole_text
 from ordermill.llm.probminhash import Shingles, band_keys, probability_jaccard, shingles_of, signatures
 from ordermill.llm.tasks import prepare_workers, releasing_shuffles
 from ordermill.operators.components import connected_components
-from ordermill.operators.keyed import join_summary, restricted_to
+from ordermill.operators.keyed import join_summary
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize, materialize_and_measure
 
@@ -86,8 +86,9 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with releasing_shuffles(spark):
         signed = materialize(texts.select("doc_id", "digest", cost.alias("cost"), _buckets(similarity).alias("buckets")))
         followers, found = materialize_and_measure(_followers(signed, similarity), most_blocks=F.max("blocks"))
-        candidates = restricted_to(texts.drop("doc_id"), followers, "digest")
-        candidates = materialize(candidates.dropDuplicates(["digest"]))
+        # Copies shrink to one per task before the texts' only shuffle, and the join uses its partitioning.
+        distinct = texts.drop("doc_id").dropDuplicates(["digest"])
+        candidates = materialize(distinct.join(followers.select("digest").distinct(), "digest"))
         roots = connected_components(_verified(_leader_tiles(followers), candidates, similarity))
         if (found["most_blocks"] or 0) > 1:
             further = _verified(_remaining_tiles(followers, roots, similarity), candidates, similarity)
