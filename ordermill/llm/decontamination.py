@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import simhash
-from ordermill.llm.corpus import bind, indexes, quotient, text_digest, whole_text
+from ordermill.llm.corpus import bind, indexes, text_digest, whole_text
 from ordermill.operators.keyed import join_summary, stack
 from ordermill.sources.scratch import materialize
 
@@ -45,9 +45,9 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document: `doc_id`, whether it is `contaminated`, and its `leaks`.
 
-    `benchmark` has an `item_id` and a `text`. `leaks` lists each item found, by `item_id`, with the `similarity` and the
-    `first_word` (from 0) of its best passage. Words are lower-cased runs of letters and digits. An unchanged item is
-    always found, and a changed one if one of its windows stays within `radius` bits.
+    `benchmark` has an `item_id` and a `text`. `leaks` lists each item found, by `item_id`, with the `similarity` and
+    the `first_word` (from 0) of its best passage. Words are lower-cased runs of letters and digits. An unchanged item
+    is always found, and a changed one if one of its windows stays within `radius` bits.
 
     An item with fewer words than a shingle, a null one included, has nothing to compare and matches nothing; so does
     a null or empty document. Repeated rows get the same answer, items that share an id count as one, and further
@@ -60,7 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     # A text's list is no longer than the benchmark.
     leaks = best.groupBy("digest").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     marked = join_summary(docs.select("doc_id", text_digest(whole_text()).alias("digest")), leaks, "digest")
-    return marked.select("doc_id", F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks"))
+    contaminated = F.col("leaks").isNotNull().alias("contaminated")
+    return marked.select("doc_id", contaminated, F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -104,7 +105,11 @@ def _features() -> Column:
 
     Short words are so common that they would draw all fingerprints together, so each counts jointly with the next word.
     """
-    return F.transform("words", lambda word, at: F.when(word < 0, F.xxhash64(word, F.get("words", at + 1))).otherwise(word))
+
+    def feature(word: Column, at: Column) -> Column:
+        return F.when(word < 0, F.xxhash64(word, F.get("words", at + 1))).otherwise(word)
+
+    return F.transform("words", feature)
 
 
 def _index(items: DataFrame, matching: Matching) -> DataFrame:
@@ -113,8 +118,8 @@ def _index(items: DataFrame, matching: Matching) -> DataFrame:
     # The last word's feature depends on what follows the item, so no window includes it.
     fitting = [F.when(length >= size + stride, size) for size, stride in simhash.STRIDES.items()]
     sized = items.dropDuplicates(["item"]).withColumn("width", F.greatest(*fitting))
-    starts = indexes(length - width)
-    prints = bind(_features(), lambda each: F.transform(starts, lambda at: simhash.fingerprint(F.slice(each, at + 1, width))))
+    prints = F.transform(bind(_features(), lambda features: _runs(features, width)), simhash.fingerprint)
+    prints = F.slice(prints, 1, length - width)
     windows = sized.select("item", length.alias("length"), width, F.posexplode(prints).alias("at", "wanted"))
     blocks = windows.withColumn("key", F.explode(simhash.block_keys(F.col("wanted"), width)))
     return blocks.withColumn("key", F.explode(simhash.nearby_keys(F.col("key"), matching.radius)))
@@ -148,13 +153,17 @@ def _weighted_jaccard(first: Column, second: Column, width: int) -> Column:
 
     def occurrences(words: Column) -> Column:
         """One distinct value per shingle: its words, and how many equal shingles precede it."""
-        shingles = F.transform(indexes(F.size(words) - width + 1), lambda at: F.xxhash64(F.slice(words, at + 1, width)))
-        return bind(
-            F.sort_array(shingles),
-            lambda ordered: F.transform(ordered, lambda each, at: F.xxhash64(each, at - F.array_position(ordered, each))),
-        )
+        return bind(F.sort_array(F.transform(_runs(words, width), lambda shingle: F.xxhash64(shingle))), numbered)
+
+    def numbered(ordered: Column) -> Column:
+        return F.transform(ordered, lambda each, at: F.xxhash64(each, at - F.array_position(ordered, each)))
 
     def ratio(pair: Column) -> Column:
         return F.size(F.array_intersect(pair[0], pair[1])) / F.size(F.array_union(pair[0], pair[1]))
 
     return bind(F.array(occurrences(first), occurrences(second)), ratio)
+
+
+def _runs(values: Column, width: Column | int) -> Column:
+    """Every run of `width` consecutive values."""
+    return F.transform(indexes(F.size(values) - width + 1), lambda at: F.slice(values, at + 1, width))
