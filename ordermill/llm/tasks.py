@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from zipfile import PyZipFile
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -25,8 +25,10 @@ def prepare_workers(spark: SparkSession) -> None:
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", "ordermill-workers.zip")
     if not archive.exists():
         archive.parent.mkdir(parents=True, exist_ok=True)
-        with PyZipFile(archive, "w") as packed:
-            packed.writepy(Path(ordermill.__file__).parent)
+        package = Path(ordermill.__file__).parent
+        with ZipFile(archive, "w", strict_timestamps=False) as packed:
+            for source in package.rglob("*.py"):
+                packed.write(source, source.relative_to(package.parent))
         spark.sparkContext.addPyFile(str(archive))
 
 
