@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.keyed import join_summary
-from ordermill.sources.scratch import materialize_and_measure
+from ordermill.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,18 +19,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     stars = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    stars, before = _settled(stars.where(F.col("node") != F.col("root")))
-    while True:
-        stars, after = _settled(_small_star(_large_star(stars)))
-        if after == before:
-            return stars
-        before = after
-
-
-def _settled(edges: DataFrame) -> tuple[DataFrame, dict]:
-    """The distinct edges, written down, and a fingerprint that tells whether a pass changed them."""
-    checksum = F.bit_xor(F.xxhash64("node", "root"))
-    return materialize_and_measure(edges.distinct(), edges=F.count("*"), checksum=checksum)
+    stars = materialize(stars.where(F.col("node") != F.col("root")).distinct())
+    while not _are_stars(stars):
+        stars = materialize(_small_star(_large_star(stars)).distinct())
+    return stars
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a root has no other edge."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
+    return ends.groupBy("end").agg((F.max("points") * F.count("*")).alias("edges")).where("edges > 1").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
