@@ -13,7 +13,7 @@ So every two texts that share a bucket are either compared or already connected,
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -33,6 +33,7 @@ from ordermill.sources.scratch import materialize, materialize_and_measure
 _SIGNED_TOGETHER = 48
 # What a text counts towards a tile besides its bytes. This bounds the number of texts in a tile too.
 _TEXT_OVERHEAD = 4096
+_LINKS_PER_TASK = 250_000
 _ROUNDING = 1e-9
 
 
@@ -70,54 +71,58 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each class of `near_duplicate_classes`, with all its columns: one with the lowest id."""
     by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
     chosen = _classified(docs, similarity).groupBy("root").agg(F.min(by_id)["digest"].alias("digest"))
-    packed = docs.select(F.struct("*").alias("doc"), text_digest(whole_text()).alias("digest"), row_hash(docs).alias("tie"))
+    digest = text_digest(whole_text()).alias("digest")
+    packed = docs.select(F.struct("*").alias("doc"), digest, row_hash(docs).alias("tie"))
     # Spark applies this limit within each task before it shuffles, so copies of one text do not pile up.
-    first = F.row_number().over(Window.partitionBy("digest").orderBy(F.col("doc.doc_id").asc_nulls_last(), "tie")) == 1
-    distinct = packed.withColumn("first", first).where("first")
-    return distinct.join(chosen, "digest", "left_semi").select("doc.*")
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy(F.col("doc.doc_id").asc_nulls_last(), "tie"))
+    distinct = packed.withColumn("copy", copy).where(F.col("copy") == 1)
+    return distinct.join(chosen, "digest").select("doc.*")
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `doc_id`, the `digest` of its text, and the digest that names its class, `root`."""
+    """Each row's `doc_id`, the `digest` of its text, and the number that names its class, `root`."""
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select("doc_id", text_digest(whole_text()).alias("digest"), whole_text().alias("text"))
-    cost = F.octet_length("text").cast("long") + _TEXT_OVERHEAD
+    measures = {"cost": F.octet_length("text").cast("long") + _TEXT_OVERHEAD, "buckets": _buckets(similarity)}
     with releasing_shuffles(spark):
-        signed = materialize(texts.select("doc_id", "digest", cost.alias("cost"), _buckets(similarity).alias("buckets")))
-        followers, found = materialize_and_measure(_followers(signed, similarity), most_blocks=F.max("blocks"))
+        signed = materialize(texts.withColumns(measures).drop("text"))
+        # From here on a distinct text goes by a short number, its `node`.
+        nodes = signed.drop("doc_id").dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id())
+        nodes = materialize(nodes)
+        followers, found = materialize_and_measure(_followers(nodes, similarity), most_blocks=F.max("blocks"))
         # Copies shrink to one per task before the texts' only shuffle, and the join uses its partitioning.
         distinct = texts.drop("doc_id").dropDuplicates(["digest"])
-        candidates = materialize(distinct.join(followers.select("digest").distinct(), "digest"))
-        roots = connected_components(_verified(_leader_tiles(followers), candidates, similarity))
+        candidates = materialize(distinct.join(followers.select("digest", "node").dropDuplicates(["digest"]), "digest"))
+        roots = _components(_verified(_leader_tiles(followers), candidates, similarity))
         if (found["most_blocks"] or 0) > 1:
             further = _verified(_remaining_tiles(followers, roots, similarity), candidates, similarity)
-            roots = connected_components(roots.union(further))
-    return _with_roots(signed.select("doc_id", "digest"), roots)
+            roots = _components(roots.union(further))
+    return signed.select("doc_id", "digest").join(_with_roots(nodes.select("digest", "node"), roots), "digest")
 
 
 def _buckets(similarity: Similarity) -> Column:
     @F.arrow_udf("array<long>")
     def buckets(texts: pa.Array) -> pa.Array:
         keys = []
-        for start in range(0, len(texts), _SIGNED_TOGETHER):
-            some = [shingles_of(text, similarity.shingle_words) for text in texts.slice(start, _SIGNED_TOGETHER).tolist()]
-            keys.extend(band_keys(signatures(some, similarity.bands * similarity.band_registers), similarity.bands))
+        for some in batched(texts.to_pylist(), _SIGNED_TOGETHER):
+            shingles = [shingles_of(text, similarity.shingle_words) for text in some]
+            keys.extend(band_keys(signatures(shingles, similarity.bands * similarity.band_registers), similarity.bands))
         return pa.array(keys, pa.list_(pa.int64()))
 
     return buckets("text")
 
 
-def _followers(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts in each `leader`'s neighbourhood, the leader among them, and the number of `blocks` that they fill."""
-    members = signed.select("digest", "cost", "buckets").distinct()
-    members = members.select("digest", "cost", F.explode("buckets").alias("bucket"))
+def _followers(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes in each `leader`'s neighbourhood, the leader among them, and the number of `blocks` that they fill."""
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    # A text has one row per band at most, so this window is small.
-    centrality = F.sum("size").over(Window.partitionBy("digest"))
+    # A node has one row per band at most, so this window is small.
+    centrality = F.sum("size").over(Window.partitionBy("node"))
     shared = materialize(join_summary(members, sizes, "bucket", "inner").withColumn("centrality", centrality))
-    leaders = shared.groupBy("bucket").agg(F.max(F.struct("centrality", "digest"))["digest"].alias("leader"))
-    followers = join_summary(shared, leaders, "bucket", "inner").select("leader", "digest", "cost").distinct()
+    leaders = shared.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("leader"))
+    followed = join_summary(shared, leaders, "bucket").groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    followers = followed.join(nodes, "node").select(F.explode("leaders").alias("leader"), "node", "digest", "cost")
     blocks = followers.groupBy("leader").agg(_blocks(F.col("cost"), similarity).alias("blocks"))
     return join_summary(followers, blocks, "leader", "inner")
 
@@ -129,8 +134,8 @@ def _blocks(cost: Column, similarity: Similarity) -> Column:
 def _leader_tiles(followers: DataFrame) -> DataFrame:
     """Seat each follower in one tile, and the leader in all of them."""
     own, every = F.array(F.pmod(F.xxhash64("digest"), "blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
-    seats = followers.withColumn("block", F.explode(F.when(F.col("digest") == F.col("leader"), every).otherwise(own)))
-    return seats.select(F.xxhash64("leader", "block").alias("tile"), "digest", F.col("digest").alias("root"))
+    seats = followers.withColumn("block", F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(own)))
+    return seats.select(F.xxhash64("leader", "block").alias("tile"), "node", F.col("node").alias("root"))
 
 
 def _remaining_tiles(followers: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,17 +151,36 @@ def _remaining_tiles(followers: DataFrame, roots: DataFrame, similarity: Similar
     spread = F.xxhash64("digest")
     seats = join_summary(crowded, counts.where(outer > 0), "leader", "inner").select(
         "leader",
-        "digest",
+        "node",
         "root",
         F.when(outside, F.pmod(spread, outer)).otherwise(outer + F.pmod(spread, inner)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)).alias("partner"),
     )
     tile = F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner"))
-    return seats.select(tile.alias("tile"), "digest", "root")
+    return seats.select(tile.alias("tile"), "node", "root")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """`connected_components`, after each task has contracted its own share of the links, which saves most passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values(), strict=True))
+        for share in batched(pairs, _LINKS_PER_TASK):
+            nodes, ends = np.unique(share, return_inverse=True)
+            roots = np.arange(len(nodes))
+            while np.ptp(joined := roots[ends], axis=1).any():
+                np.minimum.at(roots, joined.max(axis=1), joined.min(axis=1))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+    links, found = materialize_and_measure(links, links=F.count("*"))
+    shares = links.coalesce(1 + found["links"] // _LINKS_PER_TASK)
+    return connected_components(shares.mapInArrow(contract, "node long, root long"))
 
 
 def _verified(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,12 +194,12 @@ def _verified(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             if links := list(spanning_links(shingles, roots, similarity.threshold)):
                 yield pa.RecordBatch.from_pylist([{"first": first, "second": second} for first, second in links])
 
-    seated = seats.join(texts, "digest").select("tile", "root", "text")
+    seated = seats.join(texts, "node").select("tile", "root", "text")
     tiles = seated.repartition(shuffle_partitions(seats.sparkSession), "tile").sortWithinPartitions("tile", "root")
-    return tiles.mapInArrow(verify, "first binary, second binary")
+    return tiles.mapInArrow(verify, "first long, second long")
 
 
-def spanning_links(texts: Sequence[Shingles], roots: Sequence[bytes], threshold: float) -> Iterator[tuple[bytes, bytes]]:
+def spanning_links(texts: Sequence[Shingles], roots: Sequence[int], threshold: float) -> Iterator[tuple[int, int]]:
     """Pairs of roots whose texts are similar, leaving out those that earlier pairs already connect.
 
     If the shingles that two texts share weigh a in one and b in the other, the similarity is at most
