@@ -5,22 +5,23 @@ sorts before all bytes, so the first rows are the empty suffixes and no match ru
 
 Merging never changes the order of one shard's rows; it only finds out how the shards' rows interleave. See Holt and
 McMillan, "Merging of Multi-String BWTs with Applications" (2014), and, for common prefixes and for skipping settled
-rows, Egidi and Manzini, "Lightweight BWT and LCP Merging via the Gap Algorithm" (2017). Those passes deepen the order
-by one symbol each. Here the step from a row to its successor is composed with itself, so each pass doubles the depth.
+rows, Egidi and Manzini, "Lightweight BWT and LCP Merging via the Gap Algorithm" (2017). Their passes deepen the order
+by one symbol each. Here a pass looks at the blocks of a row's far successors, which multiplies the depth.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 # A symbol is 0 for a marker, and a byte's value plus one.
 _SYMBOL_BITS = 9
-_SYMBOLS_PER_KEY = 5
+_KEY_BITS = 63
+MOST_SHARD_ROWS = (1 << _KEY_BITS // 3) - 1
 
 
 class Transform(NamedTuple):
-    """`preceding` holds the byte before each row's suffix. `heads` are the rows of the whole strings, which have none."""
+    """`preceding` holds the byte before each row's suffix. `heads` are the rows of whole strings, which have none."""
 
     preceding: bytes
     heads: np.ndarray
@@ -29,9 +30,9 @@ class Transform(NamedTuple):
 class Merged(NamedTuple):
     """What a merge found out about each suffix, in the order of the shards' strings, a marker after each.
 
-    Suffixes that agree in their first `depth` bytes form an interval of the merged order; `interval` is where it starts.
-    `common` is the deepest pass at which the suffix still tied with another: a lower bound of the longest prefix that
-    it shares, which equals `depth` exactly if that many bytes occur elsewhere.
+    Suffixes that agree in their first `depth` bytes form an interval of the merged order, which starts at `interval`.
+    `common` is the greatest depth at which the suffix still tied with another: a lower bound of the longest prefix
+    that it shares, which equals `depth` exactly if that many bytes occur elsewhere.
     """
 
     lengths: np.ndarray
@@ -40,56 +41,84 @@ class Merged(NamedTuple):
 
 
 def transform(strings: Sequence[bytes]) -> Transform:
-    """The transform of one shard. Its suffixes are sorted by prefix doubling."""
+    """The transform of one shard."""
     lengths = np.array([len(string) for string in strings])
     ends = np.cumsum(lengths + 1) - 1
     text = np.frombuffer(b"\0".join([*strings, b""]), np.uint8)
-    size = len(text)
-    symbols = np.zeros(size + _SYMBOLS_PER_KEY, np.int64)
-    symbols[:size] = text
-    symbols[:size] += 1
+    if len(text) > MOST_SHARD_ROWS:
+        raise ValueError(f"A shard holds at most {MOST_SHARD_ROWS} bytes and markers")
+    symbols = text.astype(np.uint16) + 1
     symbols[ends] = 0
-    # The first key holds several symbols up to the string's end, and then the number of a string that ends in it.
-    keys, inside = np.zeros(size, np.int64), np.ones(size, bool)
-    string_bits = len(strings).bit_length()
-    depth = min(_SYMBOLS_PER_KEY, (63 - string_bits) // _SYMBOL_BITS)
-    for shift in range(depth):
-        inside &= symbols[shift : shift + size] > 0
-        keys = keys << _SYMBOL_BITS | symbols[shift : shift + size] * inside
-    keys = keys << string_bits | np.repeat(np.arange(len(strings)), lengths + 1) * ~inside
-    rows = np.zeros(size, np.int64)
-    tied = _refine(rows, np.arange(size), keys, "quicksort")
-    while len(tied):
-        tied = _refine(rows, tied, rows[tied] * size + rows[tied + depth], "quicksort")
-        depth *= 2
-    preceding = np.empty(size, np.uint8)
+    place_bits = len(text).bit_length()
+
+    def sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Sorting keys that carry their place is stable, and much faster than argsort.
+        packed = np.sort(keys << place_bits | np.arange(len(keys)))
+        return packed >> place_bits, packed & ((1 << place_bits) - 1)
+
+    rows, _ = _refine(symbols, np.arange(len(text)), int(lengths.max()) + 1, sort, _KEY_BITS - place_bits)
+    preceding = np.empty(len(text), np.uint8)
     preceding[rows] = np.roll(text, 1)
-    return Transform(preceding.tobytes(), rows[ends - lengths])
+    return Transform(preceding.tobytes(), rows[ends - lengths].astype(np.int64))
 
 
 def merge(shards: Sequence[Transform], depth: int) -> Merged:
-    """Interleave the shards' rows by the first `depth` bytes of their suffixes, from the transforms alone.
+    """Interleave the shards' rows by the first `depth` bytes of their suffixes, from the transforms alone."""
+
+    def interleave(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # The keys ascend within every shard, so this only merges the shards' runs.
+        order = np.argsort(keys, kind="stable")
+        return keys.take(order), order
 
-    Rows that still tie form a block. A pass splits each block by the blocks of its rows' successors, and leaves rows
-    out once they stand alone. Its keys ascend within every shard, so ordering them merges sorted runs.
-    """
     first, successor, heads = _first_column(shards)
-    size = len(first)
-    blocks, common = np.zeros(size, np.int64), np.zeros(size, np.int32)
-    rows = np.arange(size)
-    tied = _refine(blocks, rows, np.where(first > 0, first, rows - size), "stable")
-    reached, jump = 1, successor
-    common[tied] = reached
-    for digit in f"{depth:b}"[1:]:
-        keys, onward = blocks[tied], jump
-        # An odd depth has one symbol between its two halves.
-        if digit == "1":
-            keys, onward = keys << _SYMBOL_BITS | first[jump[tied]], successor[jump]
-        tied = _refine(blocks, tied, keys * size + blocks[onward[tied]], "stable")
-        reached, jump = 2 * reached + int(digit), jump[onward]
-        common[tied] = reached
-    lengths, in_text_order = _walk(first, successor, heads)
-    return Merged(lengths, blocks[in_text_order], common[in_text_order])
+    lengths, suffixes = _walk(first, successor, heads)
+    symbols = np.empty_like(first)
+    symbols[suffixes] = first
+    return Merged(lengths, *_refine(symbols, suffixes, depth, interleave, _KEY_BITS))
+
+
+def _refine(
+    symbols: np.ndarray, tied: np.ndarray, depth: int, arrange: Callable, key_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Order the suffixes `tied` by their first `depth` symbols. Returns `interval` and `common` as in `Merged`.
+
+    Suffixes that tie so far form a block, named by the row at which it starts. A pass splits each block by the blocks
+    of the suffixes further on, and leaves out those that stand alone. `arrange` gives keys in stable order, and that
+    order.
+    """
+    size, block_bits = len(symbols), len(symbols).bit_length()
+    blocks, common = np.zeros(size + depth, np.int32), np.zeros(size, np.int32)
+    reached = min(key_bits // _SYMBOL_BITS, depth)
+    keys, order = arrange(_leading_symbols(symbols, reached).take(tied))
+    # Markers differ from each other, so a suffix that ends within its key ties with none.
+    splits = (keys[1:] != keys[:-1]) | (keys[1:] & ((1 << _SYMBOL_BITS) - 1) == 0)
+    rows = np.arange(size, dtype=np.int32)
+    while True:
+        starts = np.concatenate(([True], splits, [True]))
+        suffixes = tied.take(order)
+        blocks[suffixes] = np.maximum.accumulate(rows * starts[:-1])
+        unsettled = np.flatnonzero(~(starts[:-1] & starts[1:]))
+        common[suffixes.take(unsettled)] = reached
+        if reached == depth or not len(unsettled):
+            return blocks[:size], common
+        rows, tied = rows.take(unsettled), tied.compress(common.take(tied) == reached)
+        deeper = min(reached * (key_bits // block_bits), depth)
+        keys = np.zeros(len(tied), np.int64)
+        for ahead in range(0, deeper, reached):
+            keys <<= block_bits
+            keys |= blocks[min(ahead, deeper - reached) :].take(tied)
+        keys, order = arrange(keys)
+        reached, splits = deeper, keys[1:] != keys[:-1]
+
+
+def _leading_symbols(symbols: np.ndarray, count: int) -> np.ndarray:
+    """The first `count` symbols of every suffix as one number, with nothing but markers after a marker."""
+    keys, current = symbols.astype(np.int64), symbols
+    for ahead in range(1, count):
+        current = np.roll(symbols, -ahead) * (current > 0)
+        keys <<= _SYMBOL_BITS
+        keys |= current
+    return keys
 
 
 def _first_column(shards: Sequence[Transform]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,45 +128,25 @@ def _first_column(shards: Sequence[Transform]) -> tuple[np.ndarray, np.ndarray,
         symbols = np.frombuffer(shard.preceding, np.uint8).astype(np.uint16) + 1
         symbols[shard.heads] = 0
         successor = np.argsort(symbols, kind="stable")
-        firsts.append(symbols[successor])
-        # An empty suffix succeeds itself.
-        successor[: len(shard.heads)] = np.arange(len(shard.heads))
+        firsts.append(symbols.take(successor))
         successors.append(successor + offset)
         heads.append(shard.heads + offset)
         offset += len(symbols)
     return np.concatenate(firsts), np.concatenate(successors), np.concatenate(heads)
 
 
-def _refine(blocks: np.ndarray, tied: np.ndarray, keys: np.ndarray, kind: str) -> np.ndarray:
-    """Split the blocks of the `tied` rows by keys that ascend with the blocks. Returns the rows that still tie.
-
-    A block is named by the position at which it starts in the overall order.
-    """
-    if not len(tied):
-        return tied
-    order = np.argsort(keys, kind=kind)
-    rows, keys = tied[order], keys[order]
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    old = blocks[rows[starts]]
-    old_starts = np.maximum.accumulate(starts * np.concatenate(([True], old[1:] != old[:-1])))
-    sizes = np.diff(starts, append=len(rows))
-    blocks[rows] = np.repeat(old + starts - old_starts, sizes)
-    still = np.empty(len(tied), bool)
-    still[order] = np.repeat(sizes > 1, sizes)
-    return tied[still]
-
-
 def _walk(first: np.ndarray, successor: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Follow all strings from their heads at once. Returns their lengths, and the rows in the order of the text."""
+    """Follow all strings from their heads at once. Returns their lengths, and where each row's suffix starts."""
     steps, strings, rows = [], np.arange(len(heads)), heads
     lengths = np.zeros(len(heads), np.int64)
     while len(rows):
-        lengths[strings] = len(steps)
         steps.append((strings, rows))
-        going = first[rows] > 0
-        strings, rows = strings[going], successor[rows[going]]
+        if not (going := first.take(rows) > 0).all():
+            lengths[strings[~going]] = len(steps) - 1
+            strings, rows = strings[going], rows[going]
+        rows = successor.take(rows)
     starts = np.cumsum(lengths + 1) - lengths - 1
-    in_text_order = np.empty(len(first), np.int64)
+    suffixes = np.empty(len(first), np.int64)
     for offset, (strings, rows) in enumerate(steps):
-        in_text_order[starts[strings] + offset] = rows
-    return lengths, in_text_order
+        suffixes[rows] = starts.take(strings) + offset
+    return lengths, suffixes

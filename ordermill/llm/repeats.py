@@ -131,9 +131,13 @@ def _merge_in_groups(segments: DataFrame, groups: int, search: Search) -> DataFr
 
 
 def _shard_transform(segments: pa.Table) -> pa.Table:
-    shard = bwt.transform(segments["data"].to_pylist())
+    """One row with the transform of these segments. A shard that came out too large is halved."""
+    strings = segments["data"].to_pylist()
+    if sum(map(len, strings)) + len(strings) > bwt.MOST_SHARD_ROWS and (half := len(strings) // 2):
+        return pa.concat_tables(map(_shard_transform, (segments[:half], segments[half:])))
+    preceding, heads = bwt.transform(strings)
     described = {name: [segments[name].to_numpy()] for name in (*_SEGMENT_KEY, "copies")}
-    return pa.table({"group": segments["group"][:1], "preceding": [shard.preceding], "heads": [shard.heads], **described})
+    return pa.table({"group": segments["group"][:1], "preceding": [preceding], "heads": [heads], **described})
 
 
 def _repeats_of_group(shards: pa.Table, window: int) -> pa.Table:
