@@ -19,7 +19,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -34,6 +34,7 @@ from ordermill.sources.scratch import materialize, materialize_and_measure
 # Two 64-bit hashes name a text, and two name a segment.
 _TEXT_KEY = ["key", "subkey"]
 _SEGMENT_KEY = ["anchor", "digest"]
+_SHARDS = "group long, preceding binary, heads array<long>, anchor array<long>, digest array<long>, copies array<long>"
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN_STEP)
 _WINDOWS_AT_ONCE = 1 << 18
 
@@ -61,33 +62,27 @@ def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    data = whole_text().cast("binary")
-    texts = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), F.xxhash64(data).alias("subkey"), data.alias("data"))
+    texts = docs.select("doc_id", whole_text().cast("binary").alias("data"))
+    texts = texts.withColumns({"key": F.xxhash64("doc_id"), "subkey": F.xxhash64("data")})
     with releasing_shuffles(spark):
-        found = _repeated_spans(texts.withColumn("copies", F.lit(1).cast("long")), search, slack=search.min_bytes * 4 // 5)
+        found = _repeated_spans(texts.withColumn("copies", F.lit(1).cast("long")), search, search.min_bytes * 4 // 5)
     # A text has no more distinct spans than bytes.
     spans = found.groupBy(*_TEXT_KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     cut = batched(_without_spans, "struct<spans: array<struct<start: long, end: long>>, kept: binary>")
-    marked = join_summary(texts, spans, _TEXT_KEY)
-    size = F.octet_length("data").cast("long").alias("n_bytes")
-    return marked.select("doc_id", size, cut("data", "starts", "ends").alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    marked = join_summary(texts, spans, _TEXT_KEY).withColumn("cut", cut("data", "starts", "ends"))
+    return marked.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), "cut.*")
 
 
 def _repeated_spans(texts: DataFrame, search: Search, slack: int) -> DataFrame:
-    """Byte ranges, by text key, that together cover the repeated windows. An anchor is `slack` shorter than a window."""
-    cut = partial(_cut_into_segments, window=search.min_bytes, slack=slack)
-    schema = "key long, subkey long, copies long, start int, size int, anchor long, digest long"
-    places = materialize(texts.select(*_TEXT_KEY, "copies", "data").mapInArrow(cut, schema))
-    shared = places.groupBy("anchor").agg(F.sum("copies").alias("occurrences")).where(F.col("occurrences") > 1)
-    places = join_summary(places, shared, "anchor", "left_semi")
-    places = materialize(places.groupBy(*_SEGMENT_KEY, *_TEXT_KEY, "start", "size").agg(F.sum("copies").alias("copies")))
-
+    """Byte ranges, by text key, that cover the repeated windows. An anchor is `slack` bytes shorter than a window."""
+    places = materialize(_places_of_shared_anchors(texts, search.min_bytes, slack))
     segments, measures = materialize_and_measure(
         _distinct_segments(places, texts, search, slack),
         size=F.sum(F.octet_length("data")),
         crowded=F.bool_or("crowded"),
     )
-    spans = _merge_in_groups(segments.where(~F.col("crowded")), ceil((measures["size"] or 1) / search.group_bytes), search)
+    groups = ceil((measures["size"] or 1) / search.group_bytes)
+    spans = _merge_in_groups(segments.where(~F.col("crowded")), groups, search)
     if measures["crowded"]:
         crowded = segments.where("crowded").withColumnsRenamed(dict(zip(_SEGMENT_KEY, _TEXT_KEY, strict=True)))
         spans = spans.union(_repeated_spans(crowded, search, slack // 16))
@@ -98,35 +93,44 @@ def _repeated_spans(texts: DataFrame, search: Search, slack: int) -> DataFrame:
     )
 
 
+def _places_of_shared_anchors(texts: DataFrame, window: int, slack: int) -> DataFrame:
+    """The text, `start`, `size` and `copies` of every segment whose anchor occurs more than once."""
+    cut = partial(_cut_into_segments, window=window, slack=slack)
+    schema = "key long, subkey long, copies long, start int, size int, anchor long, digest long"
+    places = materialize(texts.select(*_TEXT_KEY, "copies", "data").mapInArrow(cut, schema))
+    shared = places.groupBy("anchor").agg(F.sum("copies").alias("occurrences")).where(F.col("occurrences") > 1)
+    places = join_summary(places, shared, "anchor", "left_semi")
+    return places.groupBy(*_SEGMENT_KEY, *_TEXT_KEY, "start", "size").agg(F.sum("copies").alias("copies"))
+
+
 def _distinct_segments(places: DataFrame, texts: DataFrame, search: Search, slack: int) -> DataFrame:
     """Each distinct segment's `copies`, its `data` from one of its places, and whether its anchor is `crowded`."""
+
+    def fetched(data: Column) -> Column:
+        return F.transform("requests", lambda each: each.withField("data", data.substr(each.start + 1, each.size)))
+
     one_place = F.min(F.struct(*_TEXT_KEY, "start", "size")).alias("place")
     distinct = materialize(places.groupBy(*_SEGMENT_KEY).agg(F.sum("copies").alias("copies"), one_place))
-    crowded = distinct.groupBy("anchor").agg((F.count("*") > search.max_anchor_segments).alias("crowded"))
-    flagged = join_summary(distinct, crowded.where(F.col("crowded") & F.lit(slack > 0)), "anchor")
-    request = F.struct(*_SEGMENT_KEY, "copies", F.col("crowded").isNotNull().alias("crowded"), "place.start", "place.size")
+    crowds = distinct.groupBy("anchor").count().where((F.col("count") > search.max_anchor_segments) & F.lit(slack > 0))
+    flagged = join_summary(distinct, crowds, "anchor").withColumn("crowded", F.col("count").isNotNull())
+    request = F.struct(*_SEGMENT_KEY, "copies", "crowded", "place.start", "place.size")
     requests = flagged.groupBy("place.key", "place.subkey").agg(F.collect_list(request).alias("requests"))
-
-    def fetched(data):
-        return F.transform("requests", lambda each: each.withField("data", F.substring(data, each["start"] + 1, each["size"])))
-
     sources = texts.select(*_TEXT_KEY, "data").dropDuplicates(_TEXT_KEY).join(requests, _TEXT_KEY)
     return sources.select(F.inline(bind(F.col("data"), fetched))).drop("start", "size")
 
 
 def _merge_in_groups(segments: DataFrame, groups: int, search: Search) -> DataFrame:
     """The byte ranges, by segment key, that are covered by repeated windows."""
-    partitions = shuffle_partitions(segments.sparkSession)
-    dealt = segments.withColumns(
-        {"group": F.pmod(F.xxhash64("anchor"), F.lit(groups)), "shard": F.pmod("digest", F.lit(search.shards_per_group))}
-    )
-    schema = "group long, preceding binary, heads array<long>, anchor array<long>, digest array<long>, copies array<long>"
-    shards = dealt.repartition(partitions, "group", "shard").groupBy("group", "shard").applyInArrow(_shard_transform, schema)
 
     def merged(group: pa.Table) -> pa.Table:
         return _repeats_of_group(group, search.min_bytes)
 
-    by_group = shards.repartition(partitions, "group").groupBy("group")
+    # An explicit number keeps Spark from merging partitions, whose work is large for their size.
+    partitions = shuffle_partitions(segments.sparkSession)
+    dealt = segments.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
+    dealt = dealt.withColumn("shard", F.pmod("digest", F.lit(search.shards_per_group)))
+    by_shard = dealt.repartition(partitions, "group", "shard").groupBy("group", "shard")
+    by_group = by_shard.applyInArrow(_shard_transform, _SHARDS).repartition(partitions, "group").groupBy("group")
     return by_group.applyInArrow(merged, "anchor long, digest long, start long, end long")
 
 
@@ -152,9 +156,8 @@ def _repeats_of_group(shards: pa.Table, window: int) -> pa.Table:
     first, beyond = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     owner = segment[first]
     origin = (ends - merged.lengths)[owner]
-    return pa.table(
-        {"anchor": anchors[owner], "digest": digests[owner], "start": first - origin, "end": beyond - origin + window - 1}
-    )
+    covered = {"start": first - origin, "end": beyond - origin + window - 1}
+    return pa.table({"anchor": anchors[owner], "digest": digests[owner], **covered})
 
 
 def _cut_into_segments(batches: Iterator[pa.RecordBatch], window: int, slack: int) -> Iterator[pa.RecordBatch]:
@@ -184,7 +187,7 @@ def _segments(data: bytes, offset: int, window: int, slack: int) -> tuple[np.nda
     ends = np.append(starts[1:], len(least)) + window - 1
     digests = [xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
     anchors = grams[least[starts] & low].view(np.int64)
-    return (starts + offset).astype(np.int32), (ends - starts).astype(np.int32), anchors, np.uint64(digests).view(np.int64)
+    return np.int32(starts + offset), np.int32(ends - starts), anchors, np.uint64(digests).view(np.int64)
 
 
 def _without_spans(data: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple[list, bytes]:
