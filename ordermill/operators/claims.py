@@ -31,8 +31,10 @@ def with_key_faults(
     if not unique and not links:
         return rows
     candidates = _looked_up(shop, table, rows, unique, links)
-    if unique:
-        candidates = materialize(candidates)
+    if not unique or len(unique) == 1 and not links:
+        # Nothing else can reject the first row that claims a value, so the lookup is needed only once.
+        return _with_faults(table, rows, candidates, rows.where(F.col("fault").isNull()), unique)
+    candidates = materialize(candidates)
     eligible = candidates.where(~F.col("_orphaned") & ~any_of(F.col(_stored(column)) for column in unique))
     claims = successful_claims(eligible, unique) if len(unique) > 1 else eligible
     return _with_faults(table, rows, candidates, claims, unique)

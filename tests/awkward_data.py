@@ -11,6 +11,7 @@ from random import Random
 
 from ordermill import schema
 from ordermill.functions.times import utc
+from ordermill.plans.queries import LOOKED_UP_PRODUCT
 from ordermill.presets import WALK_IN_EMAIL
 from ordermill.schema import Kind
 from ordermill.sources.tables import table_path
@@ -66,7 +67,8 @@ class AwkwardData:
         self.pick = self.random.choice
         self.emails = [WALK_IN_EMAIL, "", " ", "A@post.example", " a@post.example"]
         self.emails += [f"u{n}@post.example" for n in range(55)]
-        self.names = ["Tag", "tag", "Tag ", "Étui", "😀 Mug", "\uff21 Sign", *[f"Board {n}" for n in range(14)]]
+        self.names = ["Tag", "tag", "Tag ", "Étui", "😀 Mug", "\uff21 Sign", LOOKED_UP_PRODUCT]
+        self.names += [f"Board {n}" for n in range(1, 14)]
         self.ids = {
             "customer_id": [f"c{n:02}" for n in range(60)],
             "product_id": [f"p{n:02}" for n in range(70)],

@@ -137,7 +137,7 @@ def assert_same(actual, expected, ordered=False):
 
     def exact_part(record):
         values = [record[name] for name in sorted(record) if not isinstance(record[name], float)]
-        return [(value is None, value) for value in values]
+        return [(value is None, repr(value) if isinstance(value, list) else value) for value in values]
 
     assert len(actual) == len(expected)
     if not ordered:
