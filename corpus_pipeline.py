@@ -2,6 +2,10 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that the stage before it
 kept. All but the last return the columns of `documents`.
+
+Every stage takes an empty table, nulls in any column, texts of any length and further columns of any name, which it
+carries along. A null text counts as empty, and a null id or source sorts last. Rows that repeat or share an id are
+separate documents: they are judged alike, except that deduplication keeps only one of equal texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +41,10 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, up to three times and under their own ids, to meet the sources' weights."""
+    """Leave out or repeat whole documents, up to three times and under their own ids, to meet the sources' weights.
+
+    Documents without words add nothing to a mix and are left out.
+    """
     measured = measure(docs)
     return resample(docs, plan_mix(measured, cycled_weights(measured, SOURCE_WEIGHT_CYCLE)))
 
