@@ -27,6 +27,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # Let a Bloom filter of the selected orders, whose size Spark bounds, thin out their lines before a shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "4g",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams accept rows however late they come, so their state must be able to outgrow the heap.

@@ -61,6 +61,12 @@ def test_filters_reach_the_scan_and_long_texts_are_not_read(spark, tables, final
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
 
 
+def test_lines_of_closed_orders_are_filtered_out_before_their_shuffle(spark, tables, final_plan):
+    with settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}):
+        plan = final_plan(queries.open_order_backlog(spark, tables))
+    assert re.search(r"partial_sum\(.*quantity.*\n(.*Project.*\n)?.*might_contain", plan)
+
+
 def test_balances_shuffle_each_table_once(spark, tables, final_plan):
     assert final_plan(queries.order_balances(spark, tables)).count("Exchange") == 3
 
