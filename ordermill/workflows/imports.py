@@ -48,15 +48,21 @@ def load_sales(shop: Shop, records: DataFrame, loaded_at: datetime | None = None
     """
     spark, now = records.sparkSession, instant(loaded_at)
     parsed = with_fields(records, json_keys=[*SALE_LISTS.values()])
-    parsed = materialize(parsed.withColumn("type", given_text("type")).drop("body"))
-    customers, products = side_by_side(spark, partial(_check_entries, shop, parsed, now), [CUSTOMERS, PRODUCTS])
+    # Sorted by type, the table lets each of its readers skip the other types' row groups.
+    parsed = materialize(parsed.withColumn("type", given_text("type")).drop("body").sortWithinPartitions("type"))
+    sales = _of_type(parsed, ORDERS)
+
+    def typed(table: Table) -> DataFrame:
+        return _listed_rows(sales, now, table) if table in SALE_LISTS else _check_entries(shop, parsed, now, table)
+
+    customers, products, lines, payments = side_by_side(spark, typed, [CUSTOMERS, PRODUCTS, LINES, PAYMENTS])
     changes = {
         CUSTOMERS.name: Change(added=_stored_rows(customers, CUSTOMERS)),
         PRODUCTS.name: Change(added=_stored_rows(products, PRODUCTS)),
     }
-    sales, sale_changes = _load_sale_records(shop.after(changes), _of_type(parsed, ORDERS), now)
+    sales, sale_changes = _load_sale_records(shop.after(changes), sales, lines, payments, now)
     decisions = stack(rows.select("seq", "row_id", "fault") for rows in (customers, products, sales))
-    checked = materialize(stack([decisions, _strays(parsed)]))
+    checked = stack([decisions, _strays(parsed)])
     return Write(
         {**changes, **sale_changes},
         outcomes(checked, "loaded", ["row_id"]),
@@ -72,9 +78,10 @@ def _check_entries(shop: Shop, parsed: DataFrame, now: Column, table: Table) ->
     return with_key_faults(shop, table, rows, natural_keys, links=[])
 
 
-def _load_sale_records(shop: Shop, sales: DataFrame, now: Column) -> tuple[DataFrame, dict[str, Change]]:
+def _load_sale_records(
+    shop: Shop, sales: DataFrame, lines: DataFrame, payments: DataFrame, now: Column
+) -> tuple[DataFrame, dict[str, Change]]:
     """The sales with `row_id` and `fault`, and the orders, lines and payments of the sound ones."""
-    lines, payments = side_by_side(sales.sparkSession, partial(_listed_rows, sales, now), [LINES, PAYMENTS])
     unknown_products = (
         with_product(shop, lines.select("seq", "product_name"))
         .where(F.col("product_id").isNull())
