@@ -8,7 +8,7 @@
 4. A hit tells where the item would start. The passage of the item's length at that place is compared with the whole
    item by the exact weighted Jaccard similarity of their word shingles.
 
-The corpus is not shuffled: the index is broadcast, in as many parts of bounded size as it needs.
+The windows are never shuffled: the index is broadcast, in as many parts of bounded size as it needs.
 """
 
 from dataclasses import dataclass
@@ -156,7 +156,10 @@ def _weighted_jaccard(first: Column, second: Column, width: int) -> Column:
         return bind(F.sort_array(F.transform(_runs(words, width), lambda shingle: F.xxhash64(shingle))), numbered)
 
     def numbered(ordered: Column) -> Column:
-        return F.transform(ordered, lambda each, at: F.xxhash64(each, at - F.array_position(ordered, each)))
+        def earlier(shingle: Column, at: Column) -> Column:
+            return F.when(F.get(ordered, at - 1) == shingle, at + 1 - F.array_position(ordered, shingle)).otherwise(0)
+
+        return F.transform(ordered, lambda shingle, at: F.xxhash64(shingle, earlier(shingle, at)))
 
     def ratio(pair: Column) -> Column:
         return F.size(F.array_intersect(pair[0], pair[1])) / F.size(F.array_union(pair[0], pair[1]))

@@ -57,7 +57,7 @@ class QualityRules:
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per document, with its measures, its verdict and its cleaned text.
+    """One row per document, with its measures, its outcome and its cleaned text.
 
     Measured on the text as given:
 
@@ -80,9 +80,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def filter_by_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that `assess_quality` keeps, with all their columns and the cleaned text as `text`."""
     # Behind a generator, the assessment is not computed a second time for the filter.
-    verdict = F.explode(F.array(_assessment(whole_text(), rules))).alias("verdict")
-    kept = docs.select(F.struct("*").alias("doc"), verdict).where(F.col("verdict.kept"))
-    return kept.select(F.col("doc").withField("text", F.col("verdict.clean_text")).alias("doc")).select("doc.*")
+    outcome = F.explode(F.array(_assessment(whole_text(), rules))).alias("outcome")
+    kept = docs.select(F.struct("*").alias("doc"), outcome).where(F.col("outcome.kept"))
+    return kept.select(F.col("doc").withField("text", F.col("outcome.clean_text")).alias("doc")).select("doc.*")
 
 
 def _assessment(text: Column, rules: QualityRules) -> Column:
@@ -95,7 +95,7 @@ def _assessment(text: Column, rules: QualityRules) -> Column:
             bind(F.flatten(lines["words"]), lambda words: _repeated_words(words, rules)).alias("n_repeat_words"),
         )
 
-    def verdict(lines: Column, found: Column) -> Column:
+    def outcome(lines: Column, found: Column) -> Column:
         words, repeats = found["n_words"], found["n_repeat_words"]
         base_failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
         lost = total(lines, lambda line: F.when(line["fault"].isNull(), 0).otherwise(line["chars"]))
@@ -111,7 +111,7 @@ def _assessment(text: Column, rules: QualityRules) -> Column:
 
     measured = F.transform(F.split(text, "\n"), _measured_line)
     judged = F.transform(measured, lambda line: line.withField("fault", _line_fault(line, rules)))
-    return bind(judged, lambda lines: bind(measures(lines), lambda found: verdict(lines, found)))
+    return bind(judged, lambda lines: bind(measures(lines), lambda found: outcome(lines, found)))
 
 
 def _measured_line(line: Column) -> Column:

@@ -10,7 +10,7 @@ SYLLABLES = ["ba", "ne", "tor", "li", "qué", "sam", "du", "ör", "vin", "ex", "
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = [
-    *"doc size tie rank offset _part _origin digest root first verdict key data copies words start spans kept".split(),
+    *"doc size tie rank offset _part _origin digest root first outcome key data copies words start spans kept".split(),
     *"shard slot taken block ids tree edits item_id".split(),
     "a.b",
     "back`tick",

@@ -60,18 +60,18 @@ def test_filtering_keeps_all_columns_and_repeated_rows(spark):
     kept = filter_by_quality(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == Counter([(None,), (903,), (903,), (904,), (904,), (905,), (-906,), (1,)])
-    assert by_id(kept)[1].text == prose(1, 100) and by_id(kept)[1].verdict == "extra"
+    assert by_id(kept)[1].text == prose(1, 100) and by_id(kept)[1].outcome == "extra"
 
 
 def test_an_empty_table_stays_empty(spark):
     assert assess_quality(documents(spark, [])).collect() == filter_by_quality(documents(spark, [])).collect() == []
 
 
-def test_verdicts_agree_with_the_labels_in_one_native_scan(spark, data_root):
+def test_decisions_agree_with_the_labels_in_one_native_scan(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    verdicts = assess_quality(read_corpus(spark, data_dir))
-    assert "Python" not in plan_of(verdicts) and "Exchange" not in plan_of(verdicts)
-    judged = verdicts.where(~F.col("base_failed")).join(read_corpus(spark, data_dir, "labels"), "doc_id")
+    decisions = assess_quality(read_corpus(spark, data_dir))
+    assert "Python" not in plan_of(decisions) and "Exchange" not in plan_of(decisions)
+    judged = decisions.where(~F.col("base_failed")).join(read_corpus(spark, data_dir, "labels"), "doc_id")
     outcomes = bag(judged, "quality", "kept")
     assert outcomes[1, False] < 0.002 * outcomes[1, True]
     assert outcomes[0, True] < 0.1 * outcomes[0, False]
