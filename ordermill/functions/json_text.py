@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordermill.functions import json_tokens
+from ordermill.functions.logic import first_that_applies
 
 # Everything up to the next number that lies outside a string, and then that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
@@ -51,27 +52,24 @@ def json_field_lists(text: Column, json_keys: Sequence[str] = ()) -> Column:
     )
 
 
-def json_members(text: Column) -> Column:
-    """A valid JSON object as a map from each key to its value as a variant; null if it is no object."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+def json_member_types(text: Column) -> Column:
+    """A valid JSON object as a map from each key to its value's JSON type, such as 'number'; null for other values."""
 
+    def of_variant(_: Column, value: Column) -> Column:
+        # A number beyond the range of a double would be printed as a string.
+        return F.when(F.schema_of_variant(value) == "DOUBLE", "number").otherwise(_type_of(F.to_json(value)))
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: 'string', 'number', 'boolean', 'null', 'object' or 'array'."""
-    opening = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(opening == "{", "object")
-        .when(opening == "[", "array")
-        .when(opening == "n", "null")
-        .when(opening.isin("t", "f"), "boolean")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(value.isNotNull(), "number")
+    return F.coalesce(
+        F.transform_values(F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>"), of_variant),
+        F.transform_values(json_tokens.members(text), lambda _, value: _type_of(value)),
     )
 
 
 def json_string(text: Column, key: str) -> Column:
     """The string under a top-level key of valid JSON; null if it is missing or of another type."""
-    value = F.try_variant_get(F.try_parse_json(text), f'$["{key}"]', "variant")
+    only_that_key = F.concat(F.lit(f'{{"{key}":'), json_tokens.members(text)[key], F.lit("}"))
+    parsed = F.coalesce(F.try_parse_json(text), F.try_parse_json(only_that_key))
+    value = F.try_variant_get(parsed, f'$["{key}"]', "variant")
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
@@ -80,6 +78,12 @@ def json_object(*values: Column | str) -> Column:
     return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
 
+def _type_of(text: Column) -> Column:
+    openings = {"object": "{", "array": "[", "null": "n", "boolean": "tf", "string": '"'}
+    conditions = {name: F.substring(text, 1, 1).isin(*characters) for name, characters in openings.items()}
+    return first_that_applies(conditions, otherwise="number")
+
+
 def _in_array(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import times
 from ordermill.functions.canonical_json import with_canonical_json
-from ordermill.functions.json_text import json_members, json_string, json_type
+from ordermill.functions.json_text import json_member_types, json_string
 from ordermill.functions.money import line_total, total
 from ordermill.functions.text import folded
 from ordermill.operators.keyed import once
@@ -28,8 +28,8 @@ def specs_key_profile(shop: Shop) -> DataFrame:
     """Which top-level keys occur in the specs with which type of value, on how many lines and products."""
     all_lines = shop.lines.agg(F.count("*")).scalar()
     return (
-        shop.lines.select("product_id", F.explode(json_members(F.col("specs"))).alias("spec_key", "value"))
-        .groupBy("spec_key", json_type(F.col("value")).alias("value_type"))
+        shop.lines.select("product_id", F.explode(json_member_types(F.col("specs"))).alias("spec_key", "value_type"))
+        .groupBy("spec_key", "value_type")
         .agg(F.count("*").alias("line_count"), F.count_distinct("product_id").alias("product_count"))
         .withColumn("line_share", F.col("line_count") / all_lines)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import times
 from ordermill.functions.canonical_json import with_canonical_json
 from ordermill.functions.ids import fresh_id
-from ordermill.functions.json_text import is_valid_json, json_field_lists, json_fields, json_string
+from ordermill.functions.json_text import is_valid_json, json_field_lists, json_fields, json_member_types, json_string
 from ordermill.functions.json_tokens import follows_grammar
 from ordermill.functions.parsing import parse
 from ordermill.functions.text import folded, phone_digits, trigrams
@@ -118,6 +118,10 @@ def test_json_beyond_the_limits_of_the_parser_is_read_all_the_same(spark):
     assert evaluate(spark, lambda text: json_fields(text, ["specs"]), expected) == expected
     lists = {f'[{{"specs": {deep}}}, {{}}]': [{"specs": deep}, {}]}
     assert evaluate(spark, json_field_lists, lists) == lists
+    text = f'{{"k": "pet", "n": {digits}, "d": {deep}}}'
+    types = {text: {"k": "string", "n": "number", "d": "array"}, '{"n": 1e999}': {"n": "number"}, deep: None}
+    assert evaluate(spark, json_member_types, types) == types
+    assert evaluate(spark, lambda each: json_string(each, "k"), [text]) == {text: "pet"}
 
 
 def test_the_second_check_of_json_agrees_with_python(spark):
