@@ -1,10 +1,11 @@
 """Prefix sums over a whole table, from sums within each partition and the partitions' totals."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +14,8 @@ from ordermill.llm.tasks import prepare_workers, releasing_shuffles
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize
 
+Conversion = tuple[Callable[[pa.RecordBatch], pa.RecordBatch], StructType]
+
 
 @dataclass(frozen=True)
 class LaidOut:
@@ -31,27 +34,29 @@ def in_ranges(rows: DataFrame, *order: Column) -> DataFrame:
     return ranged.sortWithinPartitions(*keys).drop("_origin")
 
 
-def lay_out(ranged: DataFrame, size: str) -> LaidOut:
+def lay_out(ranged: DataFrame, size: str, convert: Conversion | None = None) -> LaidOut:
     """Add `rank` and `offset` to the result of `in_ranges`, or a projection of it. `size` names a non-null column.
 
-    The rows are written down together with their partition's number, so the totals stay true if an executor is
-    lost. Only one row per partition leaves the cluster.
+    `convert` is a function of Arrow batches and the columns that it yields, `size` among them. It is applied first,
+    in the same Python worker. The rows are written down together with their partition's number, so the totals stay
+    true if an executor is lost. Only one row per partition leaves the cluster.
     """
     spark = ranged.sparkSession
     prepare_workers(spark)
+    converted, columns = convert or (lambda batch: batch, ranged.schema)
 
     def add_local_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = offset = 0
-        for batch in batches:
+        for batch in map(converted, batches):
             sizes = batch[size].to_numpy().astype(np.int64)
+            batch = batch.append_column("_part", pa.repeat(TaskContext.get().partitionId(), len(sizes)))
             batch = batch.append_column("rank", pa.array(rank + np.arange(len(sizes))))
             yield batch.append_column("offset", pa.array(offset + _sums_before(sizes)))
             rank, offset = rank + len(sizes), offset + int(sizes.sum())
 
-    numbered = ranged.withColumn("_part", F.spark_partition_id())
-    schema = StructType(list(numbered.schema)).add("rank", "long").add("offset", "long")
+    schema = StructType(list(columns)).add("_part", "long").add("rank", "long").add("offset", "long")
     with releasing_shuffles(spark):
-        local = materialize(numbered.mapInArrow(add_local_sums, schema))
+        local = materialize(ranged.mapInArrow(add_local_sums, schema))
     totals = local.groupBy("_part").agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
     totals = totals.toArrow().sort_by("_part")
     counts, sizes = totals["rows"].to_numpy(), totals["size"].to_numpy()

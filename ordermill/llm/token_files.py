@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermill.llm.corpus import quotient, whole_text
+from ordermill.llm.corpus import whole_text
 from ordermill.llm.offsets import in_ranges, lay_out
 from ordermill.llm.rans import FrequencyTable, decode_block, encode_block
 from ordermill.llm.tasks import prepare_workers
@@ -47,15 +47,15 @@ def write_tokens(
         raise ValueError(f"{end_id} is not an id of this vocabulary")
     ending = np.array(end_id, encoder.id_type).tobytes()
 
-    @F.arrow_udf("binary")
-    def packed_ids(texts: pa.Array) -> pa.Array:
-        return pc.binary_join_element_wise(encoder_for(definition.value).encode(texts), ending, b"")
+    def encode(texts: pa.RecordBatch) -> pa.RecordBatch:
+        ids = pc.binary_join_element_wise(encoder_for(definition.value).encode(texts["text"]), ending, b"")
+        lengths = pc.divide(pc.binary_length(ids), len(ending)).cast(pa.int64())
+        return pa.record_batch({"doc_id": texts["doc_id"], "ids": ids, "length": lengths})
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    encoded = in_ranges(texts, F.col("doc_id"), F.xxhash64("text")).select("doc_id", packed_ids("text").alias("ids"))
-    length = quotient(F.octet_length("ids"), encoder.id_type.itemsize)
+    in_order = in_ranges(texts, F.col("doc_id"), F.xxhash64("text"))
     with scratch_scope(spark):
-        stream = lay_out(encoded.withColumn("length", length), "length").rows
+        stream = lay_out(in_order, "length", (encode, StructType.fromDDL("doc_id long, ids binary, length long"))).rows
         table = FrequencyTable.from_counts(_count_ids(stream, encoder.id_type, encoder.vocabulary_size))
         frequencies = pa.table({"id": np.arange(encoder.vocabulary_size), "frequency": table.frequencies.view(np.int64)})
         spark.createDataFrame(frequencies).coalesce(1).write.parquet(f"{path}/frequencies")
