@@ -81,7 +81,9 @@ def plan_mix(measured: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     line = lay_out(shuffled, "size").rows.withColumnRenamed("rank", "number")
     origins = line.groupBy("pool").agg(F.min("offset").alias("origin"))
     placed = join_summary(line, materialize(pools.join(origins, "pool")), "pool", "inner")
-    pieces = _pieces(placed, recipe.block_tokens).join(schedule(pools, recipe.block_tokens), ["pool", "block"])
+    # The schedule is generated from one row per source, so the planner would take it for small and broadcast it.
+    slots = schedule(pools, recipe.block_tokens).hint("merge")
+    pieces = _pieces(placed, recipe.block_tokens).join(slots, ["pool", "block"])
     return Mix(
         placed.select("number", "doc_id", "row_hash", "source", "size", "source_size", "target"),
         pieces.select("slot", "position", "source", "number", "doc_id", "first_token", "tokens"),
