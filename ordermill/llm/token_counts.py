@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.corpus import whole_text
 from ordermill.llm.tasks import batched
 from ordermill.llm.token_tree import TokenTree, apply_edits, split_into_leaves
-from ordermill.llm.tokenizer import encoder_for, share_tokenizer
+from ordermill.llm.tokenizer import MEMORY_BYTES, Encoder, encoder_for, share_tokenizer
 
 # Shorter leaves make edits cheaper and trees larger.
 LEAF_CHARS = 128
@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, leaf_chars:
     @F.arrow_udf(_TREE)
     def trees(texts: pa.Array) -> pa.Array:
         leaves = [split_into_leaves(text, leaf_chars) for text in texts.to_pylist()]
-        counts = encoder_for(definition.value).count([leaf for each in leaves for leaf in each])
+        counts = _encoder(definition).count([leaf for each in leaves for leaf in each])
         per_text = np.split(counts, np.cumsum(list(map(len, leaves))))
         built = [TokenTree.over(list(map(len, each)), tokens) for each, tokens in zip(leaves, per_text, strict=False)]
         return pa.array(built, _ARROW_TREE)
@@ -75,18 +75,23 @@ def _with_counts(docs: DataFrame) -> DataFrame:
 
 def _shared_definition(spark: SparkSession, tokenizer_file: str | None) -> Broadcast:
     definition = share_tokenizer(spark, tokenizer_file)
-    if not encoder_for(definition.value).splits_at_spaces:
+    if not _encoder(definition).splits_at_spaces:
         raise ValueError("Edit-aware counting needs a byte-level BPE tokenizer without a normalizer or a prefix space")
     return definition
 
 
+def _encoder(definition: Broadcast) -> Encoder:
+    """A task has a worker for counting and one for each round of edits, which share its memory."""
+    return encoder_for(definition.value, MEMORY_BYTES // 4)
+
+
 def _edit_one(text: str | None, stored: dict, edits: list | None, definition: Broadcast, leaf_chars: int) -> tuple:
     tree = TokenTree(**stored)
     if tree.chars[1] != len(text or ""):
         raise ValueError("A text has changed since its tokens were counted")
     if not (edits := _in_order(edits or [], tree.chars[1])):
         return text, tree, 0
-    text, reencoded = apply_edits(text or "", tree, edits, encoder_for(definition.value).count, leaf_chars)
+    text, reencoded = apply_edits(text or "", tree, edits, _encoder(definition).count, leaf_chars)
     return text, tree, reencoded
 
 

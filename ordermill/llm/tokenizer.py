@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 
 from ordermill.llm.tasks import prepare_workers
 
-_REMEMBERED_BYTES = 160 << 20
+# What the workers of one task may spend on remembering pieces.
+MEMORY_BYTES = 160 << 20
 _ENTRY_OVERHEAD = 120
 _PIECES_PER_CALL = 256
 
@@ -50,7 +51,7 @@ def share_tokenizer(spark: SparkSession, tokenizer_file: str | None) -> Broadcas
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = MEMORY_BYTES):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -64,7 +65,7 @@ class Encoder:
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known: dict[bytes, bytes] = {}
-        self._room = _REMEMBERED_BYTES
+        self._room = memory_bytes
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each non-null text, packed as `id_type` into a binary value."""
@@ -103,9 +104,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: str, memory_bytes: int = MEMORY_BYTES) -> Encoder:
     """One encoder per Python worker, so that its tasks share what it remembers."""
-    return Encoder(definition)
+    return Encoder(definition, memory_bytes)
 
 
 def _pieces(texts: pa.Array) -> pa.ListArray:
