@@ -11,22 +11,21 @@ Nothing is sorted or numbered per source in one task: offsets are prefix sums, a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import quotient, row_hash, whole_text, words_of
+from ordermill.llm.corpus import quotient, row_hash, total, whole_text, words_of
 from ordermill.llm.offsets import in_ranges, lay_out
 from ordermill.operators.keyed import join_summary
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize, materialize_and_measure
 
-_CELLS_PER_ROW = 256
-
 
 @dataclass(frozen=True)
 class Recipe:
-    """`budget` is the mix's size as a share of the corpus. No source, and no document, is taken over `max_epochs` times."""
+    """`budget` is the mix's size as a share of the corpus. No document is taken over `max_epochs` times."""
 
     budget: float = 1.0
     max_epochs: int = 3
@@ -53,9 +52,10 @@ class Mix:
 
 
 def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """All that planning needs to know of each document, written down. `size` counts its tokens, by default its words."""
+    """What planning needs to know of each document, written down. `size` counts its tokens, by default its words."""
     size = F.size(words_of(whole_text())) if size is None else F.coalesce(size, F.lit(0))
-    return materialize(docs.select("doc_id", row_hash(docs).alias("row_hash"), "source", size.cast("long").alias("size")))
+    measured = docs.select("doc_id", row_hash(docs).alias("row_hash"), "source", size.cast("long").alias("size"))
+    return materialize(measured)
 
 
 def cycled_weights(measured: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -91,7 +91,7 @@ def plan_mix(measured: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 
 def resample(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of the `docs` that were measured for `mix`, whole and with all columns, once for each time it takes them.
+    """The rows of the `docs` that were measured for `mix`, whole and with all columns, as often as it takes them.
 
     The one document per source at which the mix ends counts if half of it is taken.
     """
@@ -111,17 +111,20 @@ def schedule(pools: DataFrame, block_tokens: int) -> DataFrame:
     sized = pools.select("pool", quotient(F.col("quota") + block_tokens - 1, block_tokens).alias("blocks"))
     interval = lay_out(in_ranges(sized.where(F.col("blocks") > 0), F.col("pool")), "blocks")
     low, high, bits = F.col("offset"), F.col("offset") + F.col("blocks"), interval.size.bit_length()
-    stretches = interval.rows.withColumn("stretch", F.explode(F.sequence(low, high - 1, F.lit(_CELLS_PER_ROW))))
+    # Cells are generated in two steps of equal width, so that even the largest source is spread over all tasks.
+    width = isqrt(interval.size) + 1
+    stretches = interval.rows.withColumn("stretch", F.explode(F.sequence(low, high - 1, F.lit(width))))
     stretches = stretches.repartition(shuffle_partitions(pools.sparkSession), "stretch")
-    cells = stretches.withColumn("cell", F.explode(F.sequence("stretch", F.least(F.col("stretch") + _CELLS_PER_ROW, high) - 1)))
+    last_cell = F.least(F.col("stretch") + width, high) - 1
+    cells = stretches.withColumn("cell", F.explode(F.sequence("stretch", last_cell)))
 
     def earlier_points_below(bound: Column) -> Column:
-        # Each set bit of the cell stands for a run of earlier points: the cells with the same lower bits and that bit clear.
+        # Each set bit of the cell stands for earlier points: the cells with the same lower bits and that bit clear.
         runs = [
             F.getbit("cell", F.lit(bit)) * F.shiftright(bound - F.col("cell") % (1 << bit) + (2 << bit) - 1, bit + 1)
             for bit in range(bits)
         ]
-        return F.aggregate(F.array(F.lit(0), *runs), F.lit(0).cast("long"), lambda so_far, run: so_far + run)
+        return total(F.array(F.lit(0), *runs))
 
     rank = earlier_points_below(high) - earlier_points_below(low)
     return cells.select("pool", rank.alias("block"), earlier_points_below(F.lit(interval.size)).alias("slot"))
@@ -154,7 +157,8 @@ def _pieces(placed: DataFrame, block_tokens: int) -> DataFrame:
     passes = placed.where((F.col("size") > 0) & (offset < quota))
     passes = passes.withColumn("begin", F.explode(F.sequence(offset, quota - 1, "source_size")))
     end = F.least(begin + F.col("size"), quota)
-    blocks = passes.withColumn("block", F.explode(F.sequence(quotient(begin, block_tokens), quotient(end - 1, block_tokens))))
+    touched = F.sequence(quotient(begin, block_tokens), quotient(end - 1, block_tokens))
+    blocks = passes.withColumn("block", F.explode(touched))
     floor = F.col("block") * block_tokens
     start = F.greatest(begin, floor)
     return blocks.withColumns(

@@ -57,7 +57,7 @@ def write_tokens(
     with scratch_scope(spark):
         stream = lay_out(in_order, "length", (encode, StructType.fromDDL("doc_id long, ids binary, length long"))).rows
         table = FrequencyTable.from_counts(_count_ids(stream, encoder.id_type, encoder.vocabulary_size))
-        frequencies = pa.table({"id": np.arange(encoder.vocabulary_size), "frequency": table.frequencies.view(np.int64)})
+        frequencies = pa.table({"id": np.arange(encoder.vocabulary_size), "frequency": np.int64(table.frequencies)})
         spark.createDataFrame(frequencies).coalesce(1).write.parquet(f"{path}/frequencies")
         code = partial(
             _coded_blocks,
@@ -118,7 +118,7 @@ def _coded_blocks(
 
 
 def _consecutive_runs(rows: Iterator[dict], block_tokens: int) -> Iterator[list[dict]]:
-    """Group documents into blocks. A task may read parts of the stream that are not adjacent; a block ends there too."""
+    """Group documents into blocks. A block also ends where a task reads on in another part of the stream."""
     run = []
     for row in rows:
         if run and not row["offset"] == run[-1]["offset"] + run[-1]["length"] < run[0]["offset"] + block_tokens:
@@ -141,4 +141,5 @@ def _decoded_documents(
         if len(starts):
             ids = decode_block(block["coded"], table.value, int(starts[0]), int(starts[-1] + lengths[-1]))
             packed = [each.tobytes() for each in np.split(ids.astype("<u4", copy=False), starts[1:] - starts[0])]
-            yield pa.record_batch({"doc_id": doc_ids, "start": block["start"] + starts, "n_tokens": lengths, "ids": packed})
+            starts += block["start"]
+            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": packed})
