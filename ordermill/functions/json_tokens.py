@@ -24,60 +24,54 @@ _MOVES = {
     },
 }
 
+# These are SQL over a variable `json`, because building them call by call would take longer than most jobs run them.
+# Whatever follows the last good token is a single empty token.
+_TOKENS = rf"regexp_extract_all(json, r'(?s)\G[ \t\n\r]*+(?:({TOKEN})|.++)', 1)"
+_FINAL_STACK = f"""
+    aggregate({_TOKENS}, 'V', (stack, token) -> try_element_at(
+        str_to_map('{" ".join(map("=".join, _MOVES.items()))}', ' ', '='),
+        left(stack, 1) || translate(left(token, 1), '-123456789tfn', '0000000000000')
+    ) || substr(stack, 2))
+"""
+# The tokens of each element or member: those between the outer brackets and the commas at depth 1.
+_PARTS = f"""
+    transform(array({_TOKENS}), tokens -> aggregate(
+        tokens,
+        named_struct('depth', 0, 'place', 1, 'cuts', array(1)),
+        (seen, token) -> named_struct(
+            'depth', seen.depth + int(token IN ('[', '{{')) - int(token IN (']', '}}')),
+            'place', seen.place + 1,
+            'cuts', if(seen.depth = 1 AND token IN (',', ']', '}}') AND seen.place > 2,
+                seen.cuts || array(seen.place), seen.cuts)
+        ),
+        seen -> transform(
+            slice(seen.cuts, 2, size(seen.cuts)), (cut, n) -> slice(tokens, seen.cuts[n] + 1, cut - seen.cuts[n] - 1)
+        )
+    ))[0]
+"""
+_ELEMENTS = rf"if(json RLIKE r'\A\s*+\[', transform({_PARTS}, part -> array_join(part, '')), NULL)"
+_MEMBERS = rf"""
+    if(json RLIKE r'\A\s*+\{{', aggregate({_PARTS}, map()::map<string, string>, (found, part) -> map_concat(
+        map_filter(found, (name, other) -> name != string(parse_json(part[0]))),
+        map(string(parse_json(part[0])), array_join(slice(part, 3, size(part)), ''))
+    )), NULL)
+"""
+
 
 def follows_grammar(text: Column) -> Column:
     """Whether the text is exactly one JSON value; false for null."""
-    moves = F.str_to_map(F.lit(" ".join(map("=".join, _MOVES.items()))), F.lit(" "), F.lit("="))
-
-    def move(stack: Column, token: Column) -> Column:
-        kind = F.translate(F.substring(token, 1, 1), "-123456789tfn", "0" * 13)
-        return F.concat(F.try_element_at(moves, F.concat(F.substring(stack, 1, 1), kind)), F.substr(stack, F.lit(2)))
-
-    return F.aggregate(_tokens(text), F.lit("V"), move).eqNullSafe("E")
+    return _applied(_FINAL_STACK, text).eqNullSafe("E")
 
 
 def elements(text: Column) -> Column:
     """The JSON texts of a valid array's elements; null for any other value."""
-    return F.when(_opens_with(text, "["), F.transform(_parts(text), lambda tokens: F.array_join(tokens, "")))
+    return _applied(_ELEMENTS, text)
 
 
 def members(text: Column) -> Column:
     """A valid object as a map from each key to its last value's JSON text; null for any other value."""
+    return _applied(_MEMBERS, text)
 
-    def add(so_far: Column, tokens: Column) -> Column:
-        key, value = F.parse_json(tokens[0]).cast("string"), F.array_join(F.slice(tokens, 3, F.size(tokens)), "")
-        return F.map_concat(F.map_filter(so_far, lambda other, _: other != key), F.create_map(key, value))
-
-    return F.when(_opens_with(text, "{"), F.aggregate(_parts(text), F.create_map().cast("map<string,string>"), add))
-
-
-def _tokens(text: Column) -> Column:
-    """The text's tokens. Whatever follows the last good one is a single empty token."""
-    return F.regexp_extract_all(text, F.lit(rf"(?s)\G[ \t\n\r]*+(?:({TOKEN})|.++)"), 1)
-
-
-def _opens_with(text: Column, bracket: str) -> Column:
-    return text.rlike(rf"\A[ \t\n\r]*+\{bracket}")
-
-
-def _parts(text: Column) -> Column:
-    """The tokens of each element or member of a valid array or object."""
-
-    def read(state: Column, token: Column) -> Column:
-        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        at, start, spans = state["at"] + 1, state["start"], state["spans"]
-        ends_part = ((depth == 0) | (depth == 1) & (token == ",")) & (at > start)
-        return F.struct(
-            depth,
-            at,
-            F.when(ends_part, at + 1).otherwise(start),
-            F.when(ends_part, F.array_append(spans, F.array(start, at - start))).otherwise(spans),
-        ).cast(state_type)
-
-    def cut(tokens: Column) -> Column:
-        spans = F.aggregate(tokens, F.expr("struct(0, 0, 2, array())").cast(state_type), read)["spans"]
-        return F.transform(spans, lambda span: F.slice(tokens, span[0], span[1]))
 
-    state_type = "struct<depth: int, at: int, start: int, spans: array<array<int>>>"
-    # Passing the tokens through an array computes them once, not once per part.
-    return F.transform(F.array(_tokens(text)), cut)[0]
+def _applied(expression: str, text: Column) -> Column:
+    return F.call_function("transform", F.array(text), F.expr(f"json -> {expression}"))[0]
