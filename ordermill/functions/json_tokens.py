@@ -29,7 +29,7 @@ _MOVES = {
 _TOKENS = rf"regexp_extract_all(json, r'(?s)\G[ \t\n\r]*+(?:({TOKEN})|.++)', 1)"
 _FINAL_STACK = f"""
     aggregate({_TOKENS}, 'V', (stack, token) -> try_element_at(
-        str_to_map('{" ".join(map("=".join, _MOVES.items()))}', ' ', '='),
+        map({", ".join(f"'{seen}', '{states}'" for seen, states in _MOVES.items())}),
         left(stack, 1) || translate(left(token, 1), '-123456789tfn', '0000000000000')
     ) || substr(stack, 2))
 """
