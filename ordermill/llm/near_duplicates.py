@@ -6,9 +6,11 @@ once. Verification runs on tiles of bounded size and yields only links that join
 
 1. Each neighbourhood is cut into blocks, and each block is verified together with the leader. That settles every
    neighbourhood of one block, and unites most of a crowded one.
-2. What is still outside its leader's class in a crowded neighbourhood is verified against all the other blocks.
+2. Crowded neighbourhoods that still hold several classes are broken up into the buckets of `rare_shingles`, which
+   leave out the texts that merely share a passage or a template. These buckets are verified as in the first step.
+3. Should even they be crowded, what is outside its leader's class is verified against all the other blocks.
 
-So every two texts that share a bucket are either compared or already connected, however large the bucket.
+So every two texts that share a band are compared, already connected or proven too far apart, however large the bucket.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import row_hash, text_digest, whole_text
 from ordermill.llm.probminhash import Shingles, band_keys, probability_jaccard, shingles_of, signatures
+from ordermill.llm.rare_shingles import rare_shingle_buckets
 from ordermill.llm.tasks import prepare_workers, releasing_shuffles
 from ordermill.operators.components import connected_components
 from ordermill.operators.keyed import join_summary
@@ -90,17 +93,34 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         # From here on a distinct text goes by a short number, its `node`.
         nodes = signed.drop("doc_id").dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id())
         nodes = materialize(nodes)
-        followers, found = materialize_and_measure(_followers(nodes, similarity), most_blocks=F.max("blocks"))
+        members = nodes.select("node", F.explode("buckets").alias("bucket"))
+        followers, most_blocks = _followers(members, nodes, similarity)
         # Copies shrink to one per task before the texts' only shuffle, and the join uses its partitioning.
         distinct = texts.drop("doc_id").dropDuplicates(["digest"])
         candidates = materialize(distinct.join(followers.select("digest", "node").dropDuplicates(["digest"]), "digest"))
-        roots = _components(_verified(_leader_tiles(followers), candidates, similarity))
-        if (found["most_blocks"] or 0) > 1:
-            further = _verified(_remaining_tiles(followers, roots, similarity), candidates, similarity)
-            roots = _components(roots.union(further))
+        seats = _leader_tiles(followers.withColumn("root", F.col("node")))
+        roots = _components(_verified(seats, candidates, similarity))
+        if most_blocks > 1:
+            roots = _settle_crowds(followers, roots, candidates, similarity)
     return signed.select("doc_id", "digest").join(_with_roots(nodes.select("digest", "node"), roots), "digest")
 
 
+def _settle_crowds(followers: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`roots` with the links between different blocks of the crowded neighbourhoods."""
+    crowded = _with_roots(followers.where(F.col("blocks") > 1), roots)
+    divided = crowded.groupBy("leader").agg((F.min("root") != F.max("root")).alias("divided")).where("divided")
+    rivals = join_summary(crowded, divided, "leader", "left_semi").select("node", "root", "digest", "cost")
+    rivals = materialize(rivals.distinct())
+    contents = rivals.select("node", "root").join(texts, "node")
+    members = rare_shingle_buckets(contents, similarity.shingle_words, similarity.threshold - _ROUNDING)
+    followers, most_blocks = _followers(materialize(members), rivals.drop("root"), similarity)
+    if most_blocks > 0:
+        roots = _components(roots.union(_verified(_leader_tiles(_with_roots(followers, roots)), texts, similarity)))
+    if most_blocks > 1:
+        roots = _components(roots.union(_verified(_remaining_tiles(followers, roots, similarity), texts, similarity)))
+    return roots
+
+
 def _buckets(similarity: Similarity) -> Column:
     @F.arrow_udf("array<long>")
     def buckets(texts: pa.Array) -> pa.Array:
@@ -113,18 +133,21 @@ def _buckets(similarity: Similarity) -> Column:
     return buckets("text")
 
 
-def _followers(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes in each `leader`'s neighbourhood, the leader among them, and the number of `blocks` that they fill."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+def _followers(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+    """The nodes in each `leader`'s neighbourhood, the leader among them, with the number of `blocks` that they fill.
+
+    `members` has a row per `node` and `bucket`. Also returns the most blocks that any neighbourhood has.
+    """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    # A node has one row per band at most, so this window is small.
+    # This window holds the buckets of one text.
     centrality = F.sum("size").over(Window.partitionBy("node"))
     shared = materialize(join_summary(members, sizes, "bucket", "inner").withColumn("centrality", centrality))
     leaders = shared.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("leader"))
     followed = join_summary(shared, leaders, "bucket").groupBy("node").agg(F.collect_set("leader").alias("leaders"))
     followers = followed.join(nodes, "node").select(F.explode("leaders").alias("leader"), "node", "digest", "cost")
     blocks = followers.groupBy("leader").agg(_blocks(F.col("cost"), similarity).alias("blocks"))
-    return join_summary(followers, blocks, "leader", "inner")
+    followers, found = materialize_and_measure(join_summary(followers, blocks, "leader", "inner"), most=F.max("blocks"))
+    return followers, found["most"] or 0
 
 
 def _blocks(cost: Column, similarity: Similarity) -> Column:
@@ -135,7 +158,7 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     """Seat each follower in one tile, and the leader in all of them."""
     own, every = F.array(F.pmod(F.xxhash64("digest"), "blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
     seats = followers.withColumn("block", F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(own)))
-    return seats.select(F.xxhash64("leader", "block").alias("tile"), "node", F.col("node").alias("root"))
+    return seats.select(F.xxhash64("leader", "block").alias("tile"), "node", "root")
 
 
 def _remaining_tiles(followers: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -7,6 +7,7 @@ import pytest
 
 from ordermill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from ordermill.llm.probminhash import probability_jaccard, shingles_of, signatures
+from ordermill.llm.rare_shingles import rare_shingle_buckets
 from tests.llm.support import ODD_ROWS, bag, documents, id_order, prose, vocabulary_words
 
 
@@ -74,6 +75,42 @@ def test_classes_equal_brute_force_whatever_the_tile_size(spark, corpus, tile_by
     assert bag(classes) == classes_by_brute_force(corpus)
 
 
+def buckets_by_node(spark, texts, roots, width):
+    rows = spark.createDataFrame(zip(range(len(texts)), roots, texts, strict=True), "node long, root long, text string")
+    buckets = defaultdict(set)
+    for node, bucket in rare_shingle_buckets(rows, width, 0.8 - 1e-9).collect():
+        buckets[node].add(bucket)
+    return buckets
+
+
+def test_rare_shingles_part_no_similar_texts_of_different_classes(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices("abcdefgh", [30, 20, 9, 5, 3, 2, 1, 1], k=rng.randint(0, 25))) for _ in range(200)]
+    roots = [rng.randrange(60) for _ in texts]
+    buckets, shingles = buckets_by_node(spark, texts, roots, 1), [shingles_of(text, 1) for text in texts]
+    links = [
+        (first, second)
+        for first, second in combinations(range(len(texts)), 2)
+        if roots[first] != roots[second] and probability_jaccard(shingles[first], shingles[second]) >= 0.8
+    ]
+    assert len(links) > 500 and all(buckets[first] & buckets[second] for first, second in links)
+
+
+@pytest.mark.parametrize("own_words", [35, 150])
+def test_texts_that_share_only_a_template_get_no_bucket(spark, own_words):
+    texts = [f"{prose('template', 200)} {prose(n, own_words)}" for n in range(100)]
+    texts.append(texts[0] + " more")
+    assert buckets_by_node(spark, texts, range(len(texts)), 5).keys() == {0, 100}
+
+
+def test_classes_equal_brute_force_where_no_shingle_is_rare(spark):
+    rng = random.Random(3)
+    passages = [f"{prose(n, 30)} and so it goes" for n in range(14)]
+    rows = [(n, " ".join(passages[at] for at in sorted(rng.sample(range(14), 10)))) for n in range(70)]
+    classes = near_duplicate_classes(documents(spark, rows), Similarity(tile_bytes=15_000))
+    assert bag(classes) == classes_by_brute_force(rows)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     words = vocabulary_words("near", 200)
     rows = [*ODD_ROWS, (5, " ".join(words)), (4, " ".join(words[:-2])), (6, " ".join(words[:-2]))]
