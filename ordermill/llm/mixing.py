@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import quotient, row_hash, total, whole_text, words_of
 from ordermill.llm.offsets import in_ranges, lay_out
-from ordermill.operators.keyed import join_summary
+from ordermill.operators.keyed import join_summary, restricted_to
 from ordermill.session import shuffle_partitions
 from ordermill.sources.scratch import materialize, materialize_and_measure
 
@@ -93,12 +93,21 @@ def plan_mix(measured: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 def resample(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of the `docs` that were measured for `mix`, whole and with all columns, as often as it takes them.
 
-    The one document per source at which the mix ends counts if half of it is taken.
+    The one document per source at which the mix ends counts if half of it is taken. Every row makes its own repeats,
+    so even a huge group of equal rows is shared out among the tasks.
     """
-    times = F.sum(quotient(2 * F.col("taken") + F.col("size"), 2 * F.col("size"))).alias("times")
-    wanted = mix.usage().where(F.col("taken") > 0).groupBy(F.struct("doc_id", "row_hash").alias("row")).agg(times)
+    row = F.struct("doc_id", "row_hash").alias("row")
+    times = quotient(2 * F.col("taken") + F.col("size"), 2 * F.col("size")).alias("times")
+    uses = materialize(mix.usage().where(F.col("size") > 0).select(row, times))
+    # This has a row per document, so it is never broadcast.
+    least = uses.groupBy("row").agg(F.min("times").alias("least")).hint("merge")
     rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", row_hash(docs).alias("row_hash")).alias("row"))
-    chosen = rows.dropDuplicates(["row"]).join(wanted.where(F.col("times") > 0), "row")
+    alike = join_summary(rows, least.where(F.col("least") > 0), "row", "inner").select("doc", "least")
+    # Where the mix ends among equal rows, it takes some of them once more. That befalls one distinct row per source.
+    surplus = materialize(join_summary(uses, least, "row", "inner").where(F.col("times") > F.col("least")))
+    models = restricted_to(rows, surplus, "row").dropDuplicates(["row"])
+    further = join_summary(surplus, models, "row", "inner").select("doc", F.col("times") - F.col("least"))
+    chosen = alike.union(further).toDF("doc", "times")
     return chosen.select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 

@@ -77,6 +77,12 @@ def test_resampled_documents_are_whole_and_near_the_targets(spark, mix):
         assert abs(sum(len(words_in(row[1])) for row in rows.elements() if row[2] == source) - target) <= 50
 
 
+def test_a_mix_can_end_inside_a_group_of_equal_rows(spark):
+    many, few = (1, prose("many", 10), "a"), (2, prose("few", 10), "b")
+    docs = documents(spark, [many] * 400 + [few] * 300)
+    assert bag(resample(docs, mix_of(docs))) == Counter({many: 500, few: 200})
+
+
 def test_one_source_of_odd_rows_is_taken_exactly_once(spark):
     docs = documents(spark, ODD_ROWS, clashing=True)
     mix = mix_of(docs)
