@@ -6,9 +6,9 @@ once. Verification runs on tiles of bounded size and yields only links that join
 
 1. Each neighbourhood is cut into blocks, and each block is verified together with the leader. That settles every
    neighbourhood of one block, and unites most of a crowded one.
-2. Crowded neighbourhoods that still hold several classes are broken up into the buckets of `rare_shingles`, which
-   leave out the texts that merely share a passage or a template. These buckets are verified as in the first step.
-3. Should even they be crowded, what is outside its leader's class is verified against all the other blocks.
+2. If what is still outside its leader's class fills only a few blocks, these are verified against all the others.
+3. If it fills many, that would take quadratic time. Such a crowd is broken up into the buckets of `rare_shingles`,
+   which leave out the texts that merely share a passage or a template, and those buckets go through the steps above.
 
 So every two texts that share a band are compared, already connected or proven too far apart, however large the bucket.
 """
@@ -45,7 +45,9 @@ class Similarity:
     """When two texts are near duplicates, and how they are found.
 
     With the defaults, a pair exactly at the threshold shares no band once in 16,000 times, and a pair at 0.85 once
-    in four million. `tile_bytes` is the size of a block; a task holds two at a time.
+    in four million. The last two settings only divide the work. `tile_bytes` is the size of a block, of which a task
+    holds two at a time. Up to `paired_blocks` blocks are verified against a whole crowd, which shuffles its texts that
+    many times; beyond that, shuffling its shingles is cheaper.
     """
 
     threshold: float = 0.8
@@ -53,6 +55,7 @@ class Similarity:
     bands: int = 32
     band_registers: int = 6
     tile_bytes: int = 2 << 20
+    paired_blocks: int = 8
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -107,18 +110,21 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _settle_crowds(followers: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`roots` with the links between different blocks of the crowded neighbourhoods."""
-    crowded = _with_roots(followers.where(F.col("blocks") > 1), roots)
-    divided = crowded.groupBy("leader").agg((F.min("root") != F.max("root")).alias("divided")).where("divided")
-    rivals = join_summary(crowded, divided, "leader", "left_semi").select("node", "root", "digest", "cost")
-    rivals = materialize(rivals.distinct())
-    contents = rivals.select("node", "root").join(texts, "node")
+
+    def extended(known: DataFrame, seats: DataFrame) -> DataFrame:
+        return _components(known.union(_verified(seats, texts, similarity)))
+
+    crowds, found = materialize_and_measure(_divided_crowds(followers, roots, similarity), outer=F.max("outer"))
+    scattered = F.col("outer") > similarity.paired_blocks
+    roots = extended(roots, _paired_tiles(crowds.where(~scattered)))
+    if (found["outer"] or 0) <= similarity.paired_blocks:
+        return roots
+    rivals = materialize(crowds.where(scattered).select("node", "digest", "cost").distinct())
+    contents = _with_roots(rivals.select("node"), roots).join(texts, "node")
     members = rare_shingle_buckets(contents, similarity.shingle_words, similarity.threshold - _ROUNDING)
-    followers, most_blocks = _followers(materialize(members), rivals.drop("root"), similarity)
-    if most_blocks > 0:
-        roots = _components(roots.union(_verified(_leader_tiles(_with_roots(followers, roots)), texts, similarity)))
-    if most_blocks > 1:
-        roots = _components(roots.union(_verified(_remaining_tiles(followers, roots, similarity), texts, similarity)))
-    return roots
+    followers, most_blocks = _followers(materialize(members), rivals, similarity)
+    roots = extended(roots, _leader_tiles(_with_roots(followers, roots)))
+    return extended(roots, _paired_tiles(_divided_crowds(followers, roots, similarity))) if most_blocks > 1 else roots
 
 
 def _buckets(similarity: Similarity) -> Column:
@@ -161,18 +167,25 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     return seats.select(F.xxhash64("leader", "block").alias("tile"), "node", "root")
 
 
-def _remaining_tiles(followers: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair up the blocks of crowded neighbourhoods, except those that both lie inside the leader's class."""
+def _divided_crowds(followers: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """The followers in crowded neighbourhoods of several classes, and whether each is `outside` its leader's class.
+
+    Those outside fill `outer` blocks, and the others `inner` blocks.
+    """
     crowded = _with_roots(followers.where(F.col("blocks") > 1), roots)
     crowded = crowded.join(roots.toDF("leader", "leader_root"), "leader", "left")
     crowded = materialize(crowded.withColumn("outside", F.col("root") != F.coalesce("leader_root", "leader")))
-    outside, outer, inner = F.col("outside"), F.col("outer"), F.col("inner")
     counts = crowded.groupBy("leader").agg(
-        _blocks(F.when(outside, F.col("cost")), similarity).alias("outer"),
-        _blocks(F.when(~outside, F.col("cost")), similarity).alias("inner"),
+        _blocks(F.when(F.col("outside"), F.col("cost")), similarity).alias("outer"),
+        _blocks(F.when(~F.col("outside"), F.col("cost")), similarity).alias("inner"),
     )
-    spread = F.xxhash64("digest")
-    seats = join_summary(crowded, counts.where(outer > 0), "leader", "inner").select(
+    return join_summary(crowded, counts.where(F.col("outer") > 0), "leader", "inner")
+
+
+def _paired_tiles(crowds: DataFrame) -> DataFrame:
+    """Pair up the blocks of `_divided_crowds`, except those that both lie inside the leader's class."""
+    outside, outer, inner, spread = F.col("outside"), F.col("outer"), F.col("inner"), F.xxhash64("digest")
+    seats = crowds.select(
         "leader",
         "node",
         "root",

@@ -69,9 +69,13 @@ def test_a_signature_does_not_depend_on_the_texts_signed_with_it():
     assert (signatures(shingles, 192) == np.vstack([signatures([each], 192) for each in shingles])).all()
 
 
-@pytest.mark.parametrize("tile_bytes", [2 << 20, 30_000])
-def test_classes_equal_brute_force_whatever_the_tile_size(spark, corpus, tile_bytes):
-    classes = near_duplicate_classes(documents(spark, corpus, clashing=True), Similarity(tile_bytes=tile_bytes))
+@pytest.mark.parametrize(
+    "similarity",
+    [Similarity(), Similarity(tile_bytes=30_000, paired_blocks=100), Similarity(tile_bytes=30_000, paired_blocks=1)],
+    ids=["one tile", "paired blocks", "rare shingles"],
+)
+def test_classes_equal_brute_force_however_the_work_is_divided(spark, corpus, similarity):
+    classes = near_duplicate_classes(documents(spark, corpus, clashing=True), similarity)
     assert bag(classes) == classes_by_brute_force(corpus)
 
 
@@ -107,7 +111,7 @@ def test_classes_equal_brute_force_where_no_shingle_is_rare(spark):
     rng = random.Random(3)
     passages = [f"{prose(n, 30)} and so it goes" for n in range(14)]
     rows = [(n, " ".join(passages[at] for at in sorted(rng.sample(range(14), 10)))) for n in range(70)]
-    classes = near_duplicate_classes(documents(spark, rows), Similarity(tile_bytes=15_000))
+    classes = near_duplicate_classes(documents(spark, rows), Similarity(tile_bytes=15_000, paired_blocks=0))
     assert bag(classes) == classes_by_brute_force(rows)
 
 
