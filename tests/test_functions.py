@@ -1,6 +1,7 @@
 """Parsing of text and JSON, ids and calendar arithmetic. Broken inputs here are made up for the tests."""
 
 import json
+import re
 from decimal import Decimal
 from random import Random
 
@@ -94,6 +95,12 @@ def test_fields_keep_the_spelling_of_numbers_and_tell_null_from_omitted(spark):
     assert evaluate(spark, lambda text: json_fields(text, ["specs"]), expected) == expected
 
 
+def test_a_string_that_starts_with_the_number_tag_of_an_earlier_parse_stays_whole(spark):
+    (tag,) = set(re.findall(r"#[0-9a-f]{16}:", str(json_fields(F.col("text")))))
+    expected = {json.dumps({"a": f"{tag}12", "b": 12}): {"a": f"{tag}12", "b": "12"}}
+    assert evaluate(spark, json_fields, expected) == expected
+
+
 def test_only_a_top_level_string_is_read_as_one(spark):
     expected = {'{"k":"a","k":"b"}': "b", **dict.fromkeys(['{"k":1}', '{"K":"a"}', '[{"k":"a"}]', '"k"', None])}
     assert evaluate(spark, lambda text: json_string(text, "k"), expected) == expected
