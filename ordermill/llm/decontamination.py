@@ -1,9 +1,10 @@
 """Finding benchmark items inside documents, with built-in functions only.
 
-1. Items are grouped by length. Each gets the widest window size that fits in it together with that size's stride,
-   more than half the item up to 190 words, and is indexed by the SimHash of its windows at every word.
-2. Documents are fingerprinted in windows of those sizes, a stride apart. Wherever an item stands, one of these windows
-   lies within it.
+1. Items are grouped by length. A copy that reaches the threshold keeps a run of the item's words intact. Each item gets
+   the widest window size that fits in that run together with that size's stride, and is indexed by the SimHash of its
+   windows at every word.
+2. Documents are fingerprinted in windows of those sizes, a stride apart. Wherever a copy stands, one of these windows
+   escapes its edits.
 3. Multi-index keys bring together all fingerprints within the Hamming radius.
 4. A hit tells where the item would start. The passage of the item's length at that place is compared with the whole
    item by the exact weighted Jaccard similarity of their word shingles.
@@ -25,6 +26,8 @@ from ordermill.sources.scratch import materialize
 # Case, punctuation and spacing do not hide an item.
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _SHORT_WORD_CHARS = 3
+# Keeps a bound that is a whole number from being rounded to the wrong side.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,8 @@ class Matching:
     def __post_init__(self):
         if self.shingle_words < 2:
             raise ValueError("A shingle has at least two words")
+        if not 0 < self.threshold <= 1:
+            raise ValueError("The threshold is above 0 and at most 1")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -47,7 +52,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     `benchmark` has an `item_id` and a `text`. `leaks` lists each item found, by `item_id`, with the `similarity` and
     the `first_word` (from 0) of its best passage. Words are lower-cased runs of letters and digits. An unchanged item
-    is always found, and a changed one if one of its windows stays within `radius` bits.
+    is always found, and so is an edited one that reaches the threshold. Only where an item repeats itself and is cut
+    at those repeats may it depend on a changed window staying within `radius` bits.
 
     An item with fewer words than a shingle, a null one included, has nothing to compare and matches nothing; so does
     a null or empty document. Repeated rows get the same answer, items that share an id count as one, and further
@@ -112,11 +118,25 @@ def _features() -> Column:
     return F.transform("words", feature)
 
 
+def _intact_words(length: Column, matching: Matching) -> Column:
+    """How many words in a row a passage that reaches the threshold shares with an item of `length` words, at least.
+
+    The shingles across a cut are foreign to the item, so the threshold limits the number of cuts. The shared shingles
+    fall into one run more than there are cuts.
+    """
+    across = matching.shingle_words - 1
+    shingles = length - across
+    cuts = F.floor((shingles / matching.threshold - shingles) / across + _ROUNDING)
+    per_run = matching.threshold * F.least(shingles, (shingles + cuts * across) / (cuts + 1))
+    return F.ceil(per_run - _ROUNDING) + across
+
+
 def _index(items: DataFrame, matching: Matching) -> DataFrame:
     """A row per `key` of each item's window, with the window's `width`, its place `at` and its fingerprint `wanted`."""
     length, width = F.size("words"), F.col("width")
-    # The last word's feature depends on what follows the item, so no window includes it.
-    fitting = [F.when(length >= size + stride, size) for size, stride in simhash.STRIDES.items()]
+    # The last word's feature depends on what follows the run or the item, so no window includes it.
+    intact = _intact_words(length, matching)
+    fitting = [F.when(intact >= size + stride, size) for size, stride in simhash.STRIDES.items()]
     sized = items.dropDuplicates(["item"]).withColumn("width", F.greatest(*fitting))
     prints = F.transform(bind(_features(), lambda features: _runs(features, width)), simhash.fingerprint)
     prints = F.slice(prints, 1, length - width)

@@ -21,10 +21,10 @@ def shingles(words):
     return Counter(zip(*[words[at:] for at in range(5)], strict=False))
 
 
-def leaks_by_brute_force(text):
+def leaks_by_brute_force(text, items=ITEMS):
     """The best similarity of each item with any passage of its length, where that reaches the threshold."""
     words, found = re.findall(r"[^\W_]+", (text or "").lower()), {}
-    for item_id, item in ITEMS:
+    for item_id, item in items:
         item_words = re.findall(r"[^\W_]+", (item or "").lower())
         wanted, length = shingles(item_words), len(item_words)
         if wanted & shingles(words):
@@ -33,6 +33,26 @@ def leaks_by_brute_force(text):
     return tuple((item_id, similarity) for item_id, similarity in sorted(found.items()) if similarity >= 0.8)
 
 
+def leaks_by_id(spark, texts, items, matching=Matching()):
+    rows = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, items), matching).collect()
+    return {row.doc_id: tuple(leak[:2] for leak in row.leaks) for row in rows}
+
+
+def assert_every_single_edit_equals_brute_force(spark, lengths, removed, added):
+    items, texts, expected = [(count, prose(f"edited {count}", count)) for count in lengths], [], []
+    for item in items:
+        words = item[1].split()
+        for at in range(len(words)):
+            # The damaged copies are made up for the test.
+            copy = " ".join(["before"] * 5 + words[:at] + added + words[at + removed :] + ["after"] * 5)
+            texts += ["padding " * shift + copy for shift in range(16)]
+            expected += [leaks_by_brute_force(copy, [item])] * 16
+    found = leaks_by_id(spark, texts, items)
+    missed = sum(bool(leaks) and not found[doc_id] for doc_id, leaks in enumerate(expected))
+    assert not missed, f"{missed} of {sum(map(bool, expected))} leaks missed"
+    assert [doc_id for doc_id, leaks in enumerate(expected) if found[doc_id] != leaks] == []
+
+
 @pytest.fixture(scope="module")
 def corpus():
     texts = [f"{prose(n, n)} {item} {prose(-n, n % 3 * 9)}" for _, item in ITEMS for n in (0, 1, 2, 3, 29, 62)]
@@ -84,6 +104,10 @@ def test_leaks_equal_brute_force_however_the_work_is_divided(spark, corpus, matc
     assert [row.leaks[0].first_word for row in rows if row.doc_id == 59] == [62]
 
 
+def test_a_changed_word_hides_no_item_at_any_position_or_alignment(spark):
+    assert_every_single_edit_equals_brute_force(spark, range(49, 60), removed=1, added=["changed"])
+
+
 def test_only_clean_rows_stay(spark, corpus):
     docs = documents(spark, corpus, clashing=True)
     clean = decontaminate(docs, benchmark(spark))
