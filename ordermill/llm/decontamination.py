@@ -6,8 +6,8 @@
 2. Documents are fingerprinted in windows of those sizes, a stride apart. Wherever a copy stands, one of these windows
    escapes its edits.
 3. Multi-index keys bring together all fingerprints within the Hamming radius.
-4. A hit tells where the item would start. The passage of the item's length at that place is compared with the whole
-   item by the exact weighted Jaccard similarity of their word shingles.
+4. A hit tells where the item would start. The passages around that place, of every length that can reach the threshold,
+   are compared with the whole item by the exact weighted Jaccard similarity of their word shingles.
 
 The windows are never shuffled: the index is broadcast, in as many parts of bounded size as it needs.
 """
@@ -90,10 +90,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     parts = max(ceil(rows / matching.max_broadcast_rows), 1)
     part = F.pmod(F.xxhash64("item", "at", "key"), F.lit(parts))
     found = [_candidates(windows, index.where(part == number), matching.radius, page_words) for number in range(parts)]
-    passages = stack(map(materialize, found))
-    similarity = _weighted_jaccard(F.col("passage"), F.col("words"), matching.shingle_words)
-    scored = passages.join(items, "item").select("digest", "item_id", "first_word", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= matching.threshold)
+    stretches = stack(map(materialize, found)).join(items, "item")
+    best = _best_passage(F.col("stretch"), F.col("words"), matching)
+    # Through a generator the search runs once, and not again for the filter and for each field.
+    scored = stretches.select("digest", "item_id", "stretch_start", F.inline(F.array(best)))
+    first_word = (F.col("stretch_start") - F.col("earliness")).alias("first_word")
+    return scored.where(F.col("similarity") >= matching.threshold).select("digest", "item_id", first_word, "similarity")
 
 
 def _word_hashes() -> Column:
@@ -132,7 +134,11 @@ def _intact_words(length: Column, matching: Matching) -> Column:
 
 
 def _index(items: DataFrame, matching: Matching) -> DataFrame:
-    """A row per `key` of each item's window, with the window's `width`, its place `at` and its fingerprint `wanted`."""
+    """A row per `key` of each item's window, with the window's `width` and its fingerprint `wanted`.
+
+    `at` is the window's place in a stretch of `length` words: the item, and on both sides as many words as a passage
+    that holds one of its windows can extend beyond it and still reach the threshold.
+    """
     length, width = F.size("words"), F.col("width")
     # The last word's feature depends on what follows the run or the item, so no window includes it.
     intact = _intact_words(length, matching)
@@ -140,7 +146,11 @@ def _index(items: DataFrame, matching: Matching) -> DataFrame:
     sized = items.dropDuplicates(["item"]).withColumn("width", F.greatest(*fitting))
     prints = F.transform(bind(_features(), lambda features: _runs(features, width)), simhash.fingerprint)
     prints = F.slice(prints, 1, length - width)
-    windows = sized.select("item", length.alias("length"), width, F.posexplode(prints).alias("at", "wanted"))
+    across = matching.shingle_words - 1
+    margin = (F.floor((length - across) / matching.threshold + _ROUNDING) + across - width).cast("int")
+    windows = sized.select("*", F.posexplode(prints).alias("at", "wanted")).select(
+        "item", (length + 2 * margin).alias("length"), width, (F.col("at") + margin).alias("at"), "wanted"
+    )
     blocks = windows.withColumn("key", F.explode(simhash.block_keys(F.col("wanted"), width)))
     return blocks.withColumn("key", F.explode(simhash.nearby_keys(F.col("key"), matching.radius)))
 
@@ -157,34 +167,61 @@ def _pages(docs: DataFrame, page_words: int, overlap: int) -> DataFrame:
 
 
 def _candidates(windows: DataFrame, index: DataFrame, radius: int, page_words: int) -> DataFrame:
-    """The distinct passages that a close fingerprint aligns with an item. Each is taken from the page it starts on."""
+    """The distinct stretches that a close fingerprint aligns with an item, each from the page it starts on."""
     keyed = windows.withColumn("key", F.explode(simhash.block_keys(F.col("fingerprint"), F.col("width"))))
     hits = keyed.join(F.broadcast(index.drop("width")), "key")
     begin = F.col("start") - F.col("at")
     starts_on_page = ((begin >= 0) | (F.col("page_start") == 0)) & (begin < page_words)
     hits = hits.where((simhash.distance(F.col("fingerprint"), F.col("wanted")) <= radius) & starts_on_page)
     first = F.greatest(begin, F.lit(0))
-    passage = F.slice("words", first + 1, begin + F.col("length") - first).alias("passage")
-    return hits.select("item", "digest", (F.col("page_start") + first).alias("first_word"), passage).distinct()
+    stretch = F.slice("words", first + 1, begin + F.col("length") - first).alias("stretch")
+    return hits.select("item", "digest", (F.col("page_start") + first).alias("stretch_start"), stretch).distinct()
 
 
-def _weighted_jaccard(first: Column, second: Column, width: int) -> Column:
-    """The sum of the lesser counts of all shingles over the sum of the greater counts."""
+def _best_passage(stretch: Column, item: Column, matching: Matching) -> Column:
+    """The `similarity` of the stretch's passage that is most like the item, and its negated offset as `earliness`.
+
+    Similarity is the sum of the lesser counts of all shingles over the sum of the greater counts. A foreign shingle at
+    either end only lowers it, so passages run from one shared shingle to another. Null if too few are shared.
+    """
+
+    def shingles(words: Column) -> Column:
+        return F.transform(_runs(words, matching.shingle_words), lambda shingle: F.xxhash64(shingle))
 
-    def occurrences(words: Column) -> Column:
-        """One distinct value per shingle: its words, and how many equal shingles precede it."""
-        return bind(F.sort_array(F.transform(_runs(words, width), lambda shingle: F.xxhash64(shingle))), numbered)
+    def best_from(shared: Column, number: Column) -> Column:
+        start = shared[number]["at"]
 
-    def numbered(ordered: Column) -> Column:
-        def earlier(shingle: Column, at: Column) -> Column:
-            return F.when(F.get(ordered, at - 1) == shingle, at + 1 - F.array_position(ordered, shingle)).otherwise(0)
+        def extended(so_far: Column, shingle: Column) -> Column:
+            common = so_far["common"] + (shingle["surplus_until"] < start).cast("int")
+            similarity = common / (count + shingle["at"] - start + 1 - common)
+            return F.struct(common.alias("common"), F.greatest(so_far["best"], similarity).alias("best"))
 
-        return F.transform(ordered, lambda shingle, at: F.xxhash64(shingle, earlier(shingle, at)))
+        nothing = F.struct(F.lit(0).alias("common"), F.lit(0.0).alias("best"))
+        best = F.aggregate(F.slice(shared, number + 1, F.size(shared)), nothing, extended)["best"]
+        return F.struct(best.alias("similarity"), (-start).alias("earliness"))
+
+    def best_of(shared: Column) -> Column:
+        fewest = F.ceil(count * matching.threshold - _ROUNDING).cast("int")
+        return F.array_max(F.transform(indexes(F.size(shared) - fewest + 1), lambda number: best_from(shared, number)))
+
+    count = F.size(item) - matching.shingle_words + 1
+    both = F.array(shingles(stretch), shingles(item))
+    return bind(bind(both, lambda pair: _shared_shingles(pair[0], pair[1])), best_of)
+
+
+def _shared_shingles(found: Column, wanted: Column) -> Column:
+    """The place `at` of each shingle of `found` that is among those `wanted`.
+
+    A passage that starts no later than `surplus_until` already holds that shingle as often as it is wanted.
+    """
 
-    def ratio(pair: Column) -> Column:
-        return F.size(F.array_intersect(pair[0], pair[1])) / F.size(F.array_union(pair[0], pair[1]))
+    def described(at: Column) -> Column:
+        earlier = F.filter(indexes(at), lambda before: found[before] == found[at])
+        times = F.size(F.filter(wanted, lambda shingle: shingle == found[at]))
+        surplus_until = F.when(F.array_position(found, found[at]) <= at, F.try_element_at(earlier, -times))
+        return F.struct(at.alias("at"), F.coalesce(surplus_until, F.lit(-1)).alias("surplus_until"))
 
-    return bind(F.array(occurrences(first), occurrences(second)), ratio)
+    return F.transform(F.filter(indexes(F.size(found)), lambda at: F.array_contains(wanted, found[at])), described)
 
 
 def _runs(values: Column, width: Column | int) -> Column:

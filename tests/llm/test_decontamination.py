@@ -21,15 +21,25 @@ def shingles(words):
     return Counter(zip(*[words[at:] for at in range(5)], strict=False))
 
 
+def similarities(wanted, words):
+    """Of all passages with up to twice the item's shingles; longer ones score under a half."""
+    runs, count = list(zip(*[words[at:] for at in range(5)], strict=False)), wanted.total()
+    for start in range(len(runs)):
+        held, common = Counter(), 0
+        for size, shingle in enumerate(runs[start : start + 2 * count], 1):
+            held[shingle] += 1
+            common += held[shingle] <= wanted[shingle]
+            yield common / (count + size - common)
+
+
 def leaks_by_brute_force(text, items=ITEMS):
-    """The best similarity of each item with any passage of its length, where that reaches the threshold."""
+    """The best similarity of each item with any passage of any length, where that reaches the threshold."""
     words, found = re.findall(r"[^\W_]+", (text or "").lower()), {}
     for item_id, item in items:
         item_words = re.findall(r"[^\W_]+", (item or "").lower())
-        wanted, length = shingles(item_words), len(item_words)
+        wanted = shingles(item_words)
         if wanted & shingles(words):
-            passages = [shingles(words[max(at, 0) : at + length]) for at in range(1 - length, len(words))]
-            found[item_id] = max((wanted & passage).total() / (wanted | passage).total() for passage in passages)
+            found[item_id] = max(similarities(wanted, words))
     return tuple((item_id, similarity) for item_id, similarity in sorted(found.items()) if similarity >= 0.8)
 
 
@@ -108,6 +118,28 @@ def test_a_changed_word_hides_no_item_at_any_position_or_alignment(spark):
     assert_every_single_edit_equals_brute_force(spark, range(49, 60), removed=1, added=["changed"])
 
 
+@pytest.mark.parametrize(("removed", "added"), [(0, ["inserted"]), (1, [])])
+def test_a_copy_with_a_word_more_or_less_is_scored_at_its_own_length(spark, removed, added):
+    assert_every_single_edit_equals_brute_force(spark, [*range(44, 50), 59], removed, added)
+
+
+def test_copies_with_several_edits_equal_brute_force(spark):
+    rng, texts, expected = random.Random(5), [], []
+    items = [(count, prose(f"reworked {count}", count)) for count in (9, 15, 20, 28, 36, 47, 52, 64, 95, 140)]
+    items.append((1, " ".join([prose("refrain", 9), prose("verse", 12)] * 2 + [prose("refrain", 9)])))
+    for item in items * 40:
+        # Made-up damage: words are dropped, replaced, added or said twice, or the two ends swap places.
+        words = item[1].split()
+        for _ in range(rng.randint(1, 3)):
+            at, span = rng.randint(0, len(words)), rng.randint(1, 4)
+            head, tail = words[:at], words[at:]
+            middles = [tail[span:], ["changed", *tail[1:]], ["added"] * span + tail, head[-span:] + tail]
+            words = rng.choice([tail + head, *[head + rest for rest in middles]])
+        texts.append(" ".join(["padding"] * rng.randrange(200) + words + ["padding"] * rng.randrange(9)))
+        expected.append(leaks_by_brute_force(" ".join(words), [item]))
+    assert leaks_by_id(spark, texts, items, Matching(page_words=30)) == dict(enumerate(expected))
+
+
 def test_only_clean_rows_stay(spark, corpus):
     docs = documents(spark, corpus, clashing=True)
     clean = decontaminate(docs, benchmark(spark))
