@@ -9,6 +9,8 @@
 4. A hit tells where the item would start. The passages around that place, of every length that can reach the threshold,
    are compared with the whole item by the exact weighted Jaccard similarity of their word shingles.
 
+Items shorter than a shingle are looked up exactly instead, in a scan that runs only if there are any.
+
 The windows are never shuffled: the index is broadcast, in as many parts of bounded size as it needs.
 """
 
@@ -25,6 +27,13 @@ from ordermill.sources.scratch import materialize
 
 # Case, punctuation and spacing do not hide an item.
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese"
+).split()
+# Unicode assigns the Japanese marks for closing, repeating, lengthening and voicing to no script.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS) + "〆〱-〵ーｰﾞﾟ"
+# The range spares most alphabets the slow lookup of a character's script.
+_WORD_BY_ITSELF = rf"[\x{{0E00}}-\x{{10FFFF}}&&[{_UNSPACED}]]"
 _SHORT_WORD_CHARS = 3
 # Keeps a bound that is a whole number from being rounded to the wrong side.
 _ROUNDING = 1e-9
@@ -55,9 +64,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     is always found, and so is an edited one that reaches the threshold. Only where an item repeats itself and is cut
     at those repeats may it depend on a changed window staying within `radius` bits.
 
-    An item with fewer words than a shingle, a null one included, has nothing to compare and matches nothing; so does
-    a null or empty document. Repeated rows get the same answer, items that share an id count as one, and further
-    columns are ignored. With an empty benchmark every document is clean.
+    In scripts without spaces, such as Chinese, Japanese and Thai, each letter is a word. An item with fewer words than
+    a shingle matches, with similarity 1, wherever exactly its words stand in a row. An item without words, a null one
+    included, matches nothing; so does a null or empty document. Repeated rows get the same answer, items that share an
+    id count as one, and further columns are ignored. With an empty benchmark every document is clean.
     """
     best = _matches(docs, benchmark, matching).groupBy("digest", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best")
@@ -79,8 +89,31 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The verified passages: a text's `digest`, `item_id`, `first_word` and `similarity`."""
-    items = benchmark.select("item_id", _word_hashes().alias("words")).where(F.size("words") >= matching.shingle_words)
+    items = benchmark.select("item_id", _word_hashes().alias("words")).where(F.size("words") > 0)
     items = materialize(items.withColumn("item", F.xxhash64("item_id", "words")))
+    is_short = F.size("words") < matching.shingle_words
+    similar = _similar_passages(docs, items.where(~is_short), matching)
+    return stack([similar, *_equal_passages(docs, items.where(is_short), matching)])
+
+
+def _equal_passages(docs: DataFrame, items: DataFrame, matching: Matching) -> list[DataFrame]:
+    """The passages that equal an item word for word, for each part of the items that one broadcast holds."""
+    rows, lengths = items.agg(F.count("*"), F.collect_set(F.size("words"))).first()
+    if not rows:
+        return []
+    length, at = F.col("length"), F.col("at")
+    pages = _pages(docs, matching.page_words, max(lengths)).withColumn("length", F.explode(F.lit(lengths)))
+    places = pages.withColumn("at", F.explode(indexes(F.size("words") - length + 1))).where(at < matching.page_words)
+    key = F.xxhash64(F.slice("words", at + 1, length)).alias("key")
+    runs = places.select("digest", (F.col("page_start") + at).alias("first_word"), key)
+    wanted = items.select("item", "item_id", F.xxhash64("words").alias("key"), F.lit(1.0).alias("similarity"))
+    parts = ceil(rows / matching.max_broadcast_rows)
+    part = F.pmod("item", F.lit(parts))
+    return [runs.join(F.broadcast(wanted.where(part == number)), "key").drop("key", "item") for number in range(parts)]
+
+
+def _similar_passages(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The passages that reach the threshold, for items of at least one shingle."""
     index = materialize(_index(items, matching))
     rows, widths, longest = index.agg(F.count("*"), F.collect_set("width"), F.max("length")).first()
     # Pages start on a multiple of every stride, so their windows are those of the whole text.
@@ -105,7 +138,8 @@ def _word_hashes() -> Column:
         sign = F.when(F.length(word) <= _SHORT_WORD_CHARS, -1).otherwise(0)
         return F.shiftrightunsigned(F.xxhash64(word), 1).bitwiseXOR(sign)
 
-    return F.transform(F.array_remove(F.split(F.lower(whole_text()), _BETWEEN_WORDS), ""), hashed)
+    spaced = F.regexp_replace(F.lower(whole_text()), _WORD_BY_ITSELF, " $0 ")
+    return F.transform(F.array_remove(F.split(spaced, _BETWEEN_WORDS), ""), hashed)
 
 
 def _features() -> Column:

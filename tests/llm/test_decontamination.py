@@ -40,6 +40,8 @@ def leaks_by_brute_force(text, items=ITEMS):
         wanted = shingles(item_words)
         if wanted & shingles(words):
             found[item_id] = max(similarities(wanted, words))
+        elif item_words and f" {' '.join(item_words)} " in f" {' '.join(words)} ":
+            found[item_id] = 1.0
     return tuple((item_id, similarity) for item_id, similarity in sorted(found.items()) if similarity >= 0.8)
 
 
@@ -140,6 +142,28 @@ def test_copies_with_several_edits_equal_brute_force(spark):
     assert leaks_by_id(spark, texts, items, Matching(page_words=30)) == dict(enumerate(expected))
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_other_text(spark):
+    # The questions and the altered copy are made up for the test.
+    questions = [
+        "小明有五个苹果，他吃掉了两个，请问他还剩下几个苹果？",
+        "駅前の店でいちばん売れている飲み物はコーヒー",
+        "แมวสามตัวมีขารวมกันกี่ขา",
+    ]
+    texts = [f"题目1{question}2答案" for question in questions] + [questions[0][:-2] + "梨", "小明有五本书，他读完了两本。"]
+    found = leaks_by_id(spark, texts, list(enumerate(questions)))
+    assert found == {0: ((0, 1.0),), 1: ((1, 1.0),), 2: ((2, 1.0),), 3: ((0, 18 / 19),), 4: ()}
+
+
+def test_items_shorter_than_a_shingle_match_exactly(spark):
+    items = [(1, "Pi"), (2, "blue moon"), (3, "Why is it?"), (4, "name the tallest tree"), (5, "?!"), (6, None)]
+    places = [(item_id, item, shift) for item_id, item in items[:4] for shift in range(6)]
+    texts = ["padding " * shift + item.upper() + " after" * (shift % 2) for _, item, shift in places]
+    texts += ["pie", "moon blue", "name the tallest old tree", "?!", None]
+    docs, matching = documents(spark, list(enumerate(texts))), Matching(page_words=4, max_broadcast_rows=3)
+    found = {row.doc_id: row.leaks for row in find_leaks(docs, benchmark(spark, items), matching).collect()}
+    assert found == dict(enumerate([[(item_id, 1.0, shift)] for item_id, _, shift in places] + [[]] * 5))
+
+
 def test_only_clean_rows_stay(spark, corpus):
     docs = documents(spark, corpus, clashing=True)
     clean = decontaminate(docs, benchmark(spark))
