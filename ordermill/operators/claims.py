@@ -4,6 +4,7 @@ Only the key columns travel through the joins, and only the faults are joined ba
 """
 
 from collections.abc import Iterator, Sequence
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,10 @@ from ordermill.schema import Field, Table
 from ordermill.shop import Shop
 from ordermill.sources.scratch import materialize, materialize_and_measure
 
+# A pass is slow if it leaves more than this share of its rows. Even so it may clear the way to a hot value.
+_SLOW_PASS_SHARE = 0.75
+_MOST_SLOW_PASSES = 3
+
 
 def with_key_faults(
     shop: Shop, table: Table, rows: DataFrame, unique: Sequence[str], links: Sequence[Field]
@@ -76,16 +81,30 @@ def successful_claims(claims: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A row that loses one value frees its others for later rows, so being first per column does not
     decide it. The rows that are first in every column get in, and those that clash with them drop out.
-    What is left falls into components of rows that share values, and each is settled in order, as a stream.
+    This is repeated while it pays, and settles a hot value without gathering its rows. What is left hangs on
+    chains of conflicts. It falls into components of rows that share values, each settled in order, as a stream.
     """
-    claims = claims.select("seq", *columns)
+    contested, settled = claims.select("seq", *columns), []
+    before, slow_passes = inf, 0
+    while slow_passes < _MOST_SLOW_PASSES:
+        admitted, others = _admit_firsts(contested, columns)
+        settled.append(admitted)
+        contested, left = materialize_and_measure(others, rows=F.count("*"))
+        if not left["rows"]:
+            return stack(settled)
+        slow_passes += left["rows"] > _SLOW_PASS_SHARE * before
+        before = left["rows"]
+    return stack([*settled, materialize(_settled_in_order(contested, columns))])
+
+
+def _admit_firsts(claims: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are first in every column, and the rows that share no value with those."""
     firsts = stack(claims.groupBy(c).agg(F.min("seq").alias("seq")).drop(c) for c in columns)
     first_in_all = firsts.groupBy("seq").count().where(F.col("count") == len(columns))
     admitted = materialize(claims.join(first_in_all, "seq", "left_semi"))
     for column in columns:
         claims = claims.join(admitted, column, "left_anti")
-    contested, left = materialize_and_measure(claims, rows=F.count("*"))
-    return stack([admitted, materialize(_settled_in_order(contested, columns))]) if left["rows"] else admitted
+    return admitted, claims
 
 
 def _settled_in_order(claims: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -92,6 +92,19 @@ def test_a_long_chain_of_conflicts_admits_every_other_row(spark):
     assert sorted(successful_claims(chain, ["a", "b"]).toArrow()["seq"].to_pylist()) == list(range(0, 500_000, 2))
 
 
+@pytest.mark.parametrize("lead", [1, 5])
+def test_a_hot_value_whose_first_claim_loses_is_not_settled_in_one_task(spark, monkeypatch, lead):
+    def in_one_task(rows, columns):
+        pytest.fail(f"{rows.count()} rows were left to a single task")
+
+    monkeypatch.setattr("ordermill.operators.claims._settled_in_order", in_one_task)
+    # A chain of `lead` rows ends by taking `a` from the first of the rows that share one `b`.
+    claims = spark.range(30_000).selectExpr(
+        "id AS seq", f"IF(id <= {lead}, id div 2, id) AS a", f"IF(id < {lead}, (id + 1) div 2, -1) AS b"
+    )
+    assert sorted(row.seq for row in successful_claims(claims, ["a", "b"]).collect()) == list(range(0, lead + 2, 2))
+
+
 def test_a_row_that_loses_one_claim_frees_its_other(spark):
     random = Random(3)
     claims = [(seq, random.randrange(40), random.randrange(40)) for seq in range(120)]
