@@ -18,7 +18,7 @@ from ordermill.llm.near_duplicates import drop_near_duplicates
 from ordermill.llm.quality import filter_by_quality
 from ordermill.llm.queries import SHARDS, SOURCE_WEIGHT_CYCLE
 from ordermill.llm.sharding import assign_shards
-from ordermill.llm.tasks import releasing_shuffles
+from ordermill.session import releasing_shuffles
 from ordermill.sources.scratch import scratch_path, scratch_scope
 
 

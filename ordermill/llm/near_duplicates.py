@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from ordermill.llm.corpus import row_hash, text_digest, whole_text
 from ordermill.llm.probminhash import Shingles, band_keys, probability_jaccard, shingles_of, signatures
 from ordermill.llm.rare_shingles import rare_shingle_buckets
-from ordermill.llm.tasks import prepare_workers, releasing_shuffles
+from ordermill.llm.tasks import prepare_workers
 from ordermill.operators.components import connected_components
 from ordermill.operators.keyed import join_summary
-from ordermill.session import shuffle_partitions
+from ordermill.session import releasing_shuffles, shuffle_partitions
 from ordermill.sources.scratch import materialize, materialize_and_measure
 
 # Texts are signed a few at a time, so that their arrivals stay in the processor's cache.

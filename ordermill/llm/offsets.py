@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.llm.tasks import prepare_workers, releasing_shuffles
-from ordermill.session import shuffle_partitions
+from ordermill.llm.tasks import prepare_workers
+from ordermill.session import releasing_shuffles, shuffle_partitions
 from ordermill.sources.scratch import materialize
 
 Conversion = tuple[Callable[[pa.RecordBatch], pa.RecordBatch], StructType]

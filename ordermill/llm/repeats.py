@@ -26,9 +26,9 @@ from xxhash import xxh3_64_intdigest
 from ordermill.llm import bwt
 from ordermill.llm.corpus import bind, whole_text
 from ordermill.llm.hashing import GOLDEN_STEP, fold_windows, mix, window_hashes
-from ordermill.llm.tasks import batched, prepare_workers, releasing_shuffles
+from ordermill.llm.tasks import batched, prepare_workers
 from ordermill.operators.keyed import join_summary
-from ordermill.session import shuffle_partitions
+from ordermill.session import releasing_shuffles, shuffle_partitions
 from ordermill.sources.scratch import materialize, materialize_and_measure
 
 # Two 64-bit hashes name a text, and two name a segment.

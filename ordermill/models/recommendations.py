@@ -1,17 +1,20 @@
 """Recommending products from what is usually ordered with the ones a customer already has."""
 
+from collections.abc import Callable
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import instant
 from ordermill.mining.baskets import Baskets
 from ordermill.models.runs import publish_run
-from ordermill.operators.keyed import stack
 from ordermill.operators.running import running
+from ordermill.session import releasing_shuffles, shuffle_partitions
 from ordermill.shop import Shop
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, scratch_scope
 from ordermill.sources.store import Store, Version
 
 # The model: each product divides one vote among all its companions by the orders it shares with them. This many
@@ -20,6 +23,10 @@ VOTE_PRIOR = 3
 # Votes are counted in millionths, because sums of integers do not depend on their order.
 WHOLE_VOTE = 1_000_000
 
+# About how much one task scores at once. More data makes more tiles; the result does not depend on these sizes.
+PURCHASES_PER_TILE = 250_000
+VOTES_PER_TILE = 2_000_000
+
 
 def recommend_products(shop: Shop, cutoff: datetime, output: Store, places: int = 10) -> Version:
     """Recommend to each customer with a line before `cutoff` products that they had not ordered by then.
@@ -28,63 +35,61 @@ def recommend_products(shop: Shop, cutoff: datetime, output: Store, places: int
     purchases, so popular products fill the list where the votes run out. The evaluation counts the
     recommendations ordered from the cut-off on, beside the hits of popularity alone.
     """
-    sales = shop.lines.join(shop.orders, "order_id").select("order_id", "customer_id", "product_id", "order_date")
-    sales, is_training = materialize(sales), F.col("order_date") < instant(cutoff)
-    owned = materialize(sales.where(is_training).select("customer_id", "product_id").distinct())
-    popularity = _popularity(owned)
-    companions = _companions(sales.where(is_training))
-
-    def evaluate(recommended: DataFrame) -> DataFrame:
-        popular = _best_candidates(owned, popularity, companions.limit(0), places)
-        lists = stack([recommended.withColumn("is_model", F.lit(True)), popular.withColumn("is_model", F.lit(False))])
-        hits = lists.join(sales.where(~is_training), ["customer_id", "product_id"], "left_semi")
-        return hits.agg(F.count_if("is_model").alias("hits"), F.count_if(~hits.is_model).alias("hits_of_popularity"))
-
-    return publish_run(output, _best_candidates(owned, popularity, companions, places), evaluate)
-
-
-def _best_candidates(owned: DataFrame, popularity: DataFrame, companions: DataFrame, places: int) -> DataFrame:
-    """Each customer's best products that they do not own, with `place` and `score`.
-
-    Products go by their rank in popularity, and only the owned ones are shuffled, a catalogue's worth per
-    customer at most. The votes, many times as numerous, are cast and counted within the customer's task.
-    """
-    ranks = popularity.select("product_id", "rank")
-    ballots = materialize(
-        companions.join(ranks.toDF("companion", "rank"), "companion")
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("rank", "vote")).alias("ballot"))
-        .join(ranks, "product_id", "right")
+    with scratch_scope(output.spark), releasing_shuffles(output.spark):
+        sold = shop.lines.select("product_id").distinct()
+        codes = materialize(sold.withColumn("code", F.monotonically_increasing_id()))
+        sales = _sales(shop, codes, cutoff)
+        purchases = _purchases(sales)
+        popularity = _popularity(purchases.where("is_training"), codes)
+        customers = _customers(purchases, popularity)
+        companions = _companions(sales.where("is_training").select("order_id", F.explode("codes").alias("product_id")))
+        best = _best_candidates(customers, popularity, companions, places)
+        return publish_run(output, best, lambda recommended: _hits(recommended, customers, popularity, places))
+
+
+def _sales(shop: Shop, codes: DataFrame, cutoff: datetime) -> DataFrame:
+    """One row per order with the `codes` of its products. Numbers replace ids, which would be most of the bytes."""
+    baskets = (
+        shop.lines.join(codes, "product_id")
+        .groupBy("order_id")
+        .agg(F.collect_set("code").alias("codes"))
+        .sortWithinPartitions("order_id")  # A task that runs again gives the same numbers.
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    by_customer = Window.partitionBy("customer_id")
-    # Whoever owns n products finds `places` others among the n + `places` most popular.
-    nth = F.col("nth").cast("bigint")
-    fillers = F.sequence(F.when(nth == 1, 1).otherwise(nth + places), nth + places)
-    entries = F.concat(
-        F.array(F.struct("rank", F.lit(None).alias("vote"))),
-        F.transform(fillers, lambda rank: F.struct(rank.alias("rank"), F.lit(0).alias("vote"))),
-        F.coalesce("ballot", F.array()),
-    )
-    return (
-        owned.withColumn("nth", F.row_number().over(by_customer.orderBy("product_id")))
-        .join(ballots, "product_id")
-        .select("customer_id", F.inline(entries))
-        .groupBy("customer_id", "rank")
-        .agg(F.sum("vote").alias("votes"), F.bool_or(F.col("vote").isNull()).alias("is_owned"))
-        .where(~F.col("is_owned"))
-        .join(popularity, "rank")
-        .withColumn("score", F.col("votes") / WHOLE_VOTE + F.col("share"))
-        .withColumn("place", F.row_number().over(by_customer.orderBy(F.desc("score"), "rank")))
-        .where(F.col("place") <= places)
-        .select("customer_id", "place", "product_id", "score")
+    orders = shop.orders.withColumn("is_training", F.col("order_date") < instant(cutoff))
+    sales = baskets.join(orders, "order_id")
+    return materialize(sales.select(F.col("number").alias("order_id"), "customer_id", "is_training", "codes"))
+
+
+def _purchases(sales: DataFrame) -> DataFrame:
+    """Each distinct `customer_id`, `code` and `is_training`. Gathering them first shuffles far fewer customer ids."""
+    return materialize(
+        sales.withColumn("code", F.explode("codes"))
+        .groupBy("customer_id")
+        .agg(F.collect_set(F.struct("code", "is_training")).alias("purchases"))
+        .select("customer_id", F.inline("purchases"))
     )
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
+def _popularity(owned: DataFrame, codes: DataFrame) -> DataFrame:
     """Each product's `rank` by distinct buyers and its `share` of all purchases."""
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    buyers = owned.groupBy("code").agg(F.count("*").alias("buyers")).join(codes, "code")
     ranked = running(buyers, [], [F.desc("buyers"), "product_id"], number="rank", totals={"all": F.col("buyers")})
-    return materialize(ranked.select("product_id", "rank", (F.col("buyers") / F.col("all")).alias("share")))
+    share = (F.col("buyers") / F.col("all")).alias("share")
+    # In many tiny files, a small catalogue would look too large to broadcast.
+    return materialize(ranked.select("product_id", "code", F.col("rank").cast("int"), share).hint("rebalance"))
+
+
+def _customers(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each customer with a training line, and the ranks of the products they `owned` then and ordered `later`."""
+    is_training, rank = F.col("is_training"), F.col("rank")
+    owned, later = (F.collect_list(F.when(period, rank)) for period in (is_training, ~is_training))
+    return materialize(
+        purchases.join(popularity, "code")
+        .groupBy("customer_id")
+        .agg(owned.alias("owned"), later.alias("later"))
+        .where(F.size("owned") > 0)
+    )
 
 
 def _companions(lines: DataFrame) -> DataFrame:
@@ -96,3 +101,103 @@ def _companions(lines: DataFrame) -> DataFrame:
     vote = F.col("order_count") / (F.sum("order_count").over(by_product) + VOTE_PRIOR)
     directed = pairs.select("order_count", F.inline(F.array(ends)))
     return materialize(directed.select("product_id", "companion", F.ceil(vote * WHOLE_VOTE).alias("vote")))
+
+
+def _best_candidates(customers: DataFrame, popularity: DataFrame, companions: DataFrame, places: int) -> DataFrame:
+    """Each customer's best products that they do not own, with `place` and `score`.
+
+    Every purchase casts a vote for each companion of its product, which is far too many to make rows of.
+    Customers are therefore dealt into blocks, and candidates into stripes by their rank. The tile of a block
+    and a stripe gets the ballot of each product owned in the block once, adds up all votes in arrays and
+    returns each customer's best of the stripe. The overall best are among those.
+    """
+    products = popularity.count()
+    blocks = customers.select(F.explode("owned")).count() // PURCHASES_PER_TILE + 1
+    stripes = (companions.count() + products) // VOTES_PER_TILE + 1
+    # Products with equally many buyers have one share, so n purchases give fewer than sqrt(2n) rows.
+    share_steps = sorted(map(tuple, popularity.groupBy("share").min("rank").select("min(rank)", "share").collect()))
+
+    voters = customers.select("customer_id", "owned", F.pmod(F.hash("customer_id"), F.lit(blocks)).alias("block"))
+    wanted = voters.select("block", F.explode("owned").alias("voter")).distinct()
+    # An explicit number keeps Spark from merging partitions whose input looks small.
+    partitions = shuffle_partitions(customers.sparkSession)
+    ballots = _ballots(companions, popularity, stripes).repartition(partitions, "voter").join(wanted, "voter")
+    voters = voters.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
+    tile = F.col("block") * stripes + F.col("stripe")
+    voters_by_tile, ballots_by_tile = (
+        rows.withColumn("tile", tile).drop("block").repartitionById(partitions, "tile").groupBy("tile")
+        for rows in (voters, ballots)
+    )
+    score_tile = _tile_scorer(products, stripes, share_steps, places)
+    return (
+        voters_by_tile.cogroup(ballots_by_tile)
+        .applyInArrow(score_tile, "customer_id string, rank int, score double")
+        .withColumn("place", F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")))
+        .where(F.col("place") <= places)
+        .join(popularity, "rank")
+        .select("customer_id", "place", "product_id", "score")
+    )
+
+
+def _ballots(companions: DataFrame, popularity: DataFrame, stripes: int) -> DataFrame:
+    """By `stripe` and the rank of the `voter` product, its `votes` and their candidates' `slots` in the stripe."""
+    ranks, index = popularity.select("code", "rank"), F.col("rank") - 1
+    entry = F.struct(F.col("vote").cast("int").alias("votes"), F.floor(index / stripes).cast("int").alias("slots"))
+    return (
+        companions.join(ranks.toDF("companion", "rank"), "companion")
+        .groupBy("product_id", (index % stripes).alias("stripe"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("ballot"))  # Runs of equal votes compress well.
+        .join(ranks.toDF("product_id", "voter"), "product_id")
+        .select("stripe", "voter", "ballot.slots", "ballot.votes")
+    )
+
+
+def _tile_scorer(products: int, stripes: int, share_steps: list[tuple[int, float]], places: int) -> Callable:
+    """The function that scores a tile. `share_steps` has, in order, the first rank with each share and that share."""
+
+    def best_of(slots: np.ndarray, votes: np.ndarray, own: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, ...]:
+        # Scoring the whole stripe is fastest, unless it is much larger than the customer's votes.
+        if len(shares) <= 8 * len(slots):
+            candidates, voted = np.arange(len(shares)), slots
+        else:
+            # Whoever owns n products finds `places` others among the n + `places` most popular.
+            candidates = np.unique(np.concatenate([slots, own, np.arange(min(len(own) + places, len(shares)))]))
+            voted = candidates.searchsorted(slots)
+        scores = np.bincount(voted, votes, len(candidates)) / WHOLE_VOTE + shares[candidates]
+        scores[candidates.searchsorted(own)] = -np.inf
+        count = min(places, len(candidates) - len(own))
+        best = np.flatnonzero(scores >= np.partition(scores, -count)[-count]) if count else own[:0]
+        best = best[np.argsort(-scores[best], kind="stable")[:count]]
+        return candidates[best], scores[best]
+
+    def arrays(lists: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
+        return [each.values.to_numpy().astype(dtype) for each in lists]
+
+    def score_tile(customers: pa.Table, ballots: pa.Table) -> pa.Table:
+        stripe = customers["stripe"][0].as_py()
+        ranks = np.arange(stripe + 1, products + 1, stripes, dtype=np.int32)
+        first_ranks, step_shares = map(np.array, zip(*share_steps, strict=True))
+        shares = step_shares[first_ranks.searchsorted(ranks, "right") - 1]
+        entries = zip(arrays(ballots["slots"], int), arrays(ballots["votes"], float), strict=True)
+        ballot_of, blank = dict(zip(ballots["voter"].to_pylist(), entries, strict=True)), (np.arange(0), np.zeros(0))
+        found = []
+        for owned in arrays(customers["owned"], int):
+            cast = zip(*[ballot_of.get(rank, blank) for rank in owned.tolist()], strict=True)
+            slot, in_stripe = np.divmod(owned - 1, stripes)
+            found.append(best_of(*map(np.concatenate, cast), slot[in_stripe == stripe], shares))
+        slots, scores = zip(*found, strict=True)
+        ids = customers["customer_id"].take(np.arange(len(found)).repeat(list(map(len, slots))))
+        return pa.table({"customer_id": ids, "rank": ranks[np.concatenate(slots)], "score": np.concatenate(scores)})
+
+    return score_tile
+
+
+def _hits(recommended: DataFrame, customers: DataFrame, popularity: DataFrame, places: int) -> DataFrame:
+    """How many of the recommendations were ordered later, and how many of each customer's most popular candidates."""
+    lists = recommended.join(popularity, "product_id").groupBy("customer_id").agg(F.collect_list("rank").alias("ranks"))
+    popular = F.slice(F.array_except(F.sequence(F.lit(1), F.size("owned") + places), "owned"), 1, places)
+    counts = [
+        F.zeroifnull(F.sum(F.size(F.array_intersect(ranks, "later")))).alias(name)
+        for name, ranks in {"hits": "ranks", "hits_of_popularity": popular}.items()
+    ]
+    return customers.where(F.size("later") > 0).join(lists, "customer_id").agg(*counts)
