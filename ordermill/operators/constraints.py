@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.logic import any_of, first_that_applies
-from ordermill.operators.keyed import join_summary, stack
+from ordermill.operators.keyed import flag_matches, join_summary, stack
 from ordermill.schema import TABLES, Field, Table
 from ordermill.shop import Shop
+from ordermill.sources.scratch import materialize_and_measure
+from ordermill.sources.tables import no_rows
 
 
 class RuleViolation(ValueError):
@@ -79,17 +81,22 @@ def link_violations(rows: DataFrame, table: Table, link: Field, shop: Shop, row_
     return parentless.select(_violation(table, "foreign_key", link.name, row_key))
 
 
-def orphans(shop: Shop, parents: Collection[Table] = TABLES) -> DataFrame:
-    """The rows of all tables that lack their parent in one of the tables `parents`."""
+def orphans(shop: Shop, parents: Collection[Table] = TABLES, among: Shop | None = None) -> DataFrame:
+    """The rows of all tables, or only those in `among`, that lack their parent in one of the shop's `parents`."""
     links = [(table, link) for table in TABLES for link in table.links if link.parent in parents]
-    return stack(link_violations(shop[table], table, link, shop) for table, link in links)
+    return stack(link_violations((among or shop)[table], table, link, shop) for table, link in links)
 
 
 def audit(shop: Shop) -> DataFrame:
-    """Every violation of any rule in the five tables."""
-    values = [value_violations(shop[table], table) for table in TABLES]
-    keys = [key_violations(shop[t], t, column) for t in TABLES for column in t.unique_columns]
-    return stack([*values, *keys, orphans(shop)])
+    """Every violation of any rule in the five tables.
+
+    The call itself reads each table once for its keys and values, once for its links, and again only if a fault may lie
+    in it. The single rules then look at the faulty rows and at the keys of their parents.
+    """
+    faulty = _faulty_rows(shop)
+    values = [value_violations(faulty[table], table) for table in TABLES]
+    keys = [key_violations(faulty[t], t, column) for t in TABLES for column in t.unique_columns]
+    return stack([*values, *keys, orphans(shop, among=faulty)])
 
 
 def require_none(violations: DataFrame, problem: str) -> None:
@@ -104,6 +111,48 @@ def require_parents(shop: Shop, parents: Collection[Table] = TABLES) -> None:
     require_none(orphans(shop, parents), "Rows lack their parent")
 
 
+def _faulty_rows(shop: Shop) -> Shop:
+    """The rows that break any rule.
+
+    One count settles keys and links together: every value that occurs in either must have exactly one owner.
+    """
+    values = stack(_checked_values(shop[table], table) for table in TABLES)
+    counted = values.groupBy("subject", "value").agg(F.count_if("is_owner").alias("owners"))
+    faults = counted.where(F.col("owners") != 1).select("subject", (F.col("owners") > 1).alias("is_repeated"), "value")
+    faults, found = materialize_and_measure(faults, kinds=F.collect_set(F.struct("subject", "is_repeated")))
+
+    def of(table: Table) -> DataFrame:
+        rows, flags = shop[table], []
+        broken = [field for field in table.fields if (field.name, field.unique) in found["kinds"]]
+        if not broken and (table.name, False) not in found["kinds"]:
+            return no_rows(rows.sparkSession, table.schema)
+        for field in broken:
+            own = faults.where((F.col("subject") == field.name) & (F.col("is_repeated") == field.unique))
+            flags.append(f"_faulty_{field.name}")
+            rows = flag_matches(rows, own.withColumnRenamed("value", field.name), field.name, flags[-1])
+        is_faulty = any_of([value_fault(table.fields).isNotNull(), *map(F.col, flags)])
+        faulty, size = materialize_and_measure(rows.where(is_faulty).select(_ruled_columns(table)), rows=F.count("*"))
+        return faulty if size["rows"] else no_rows(rows.sparkSession, table.schema)
+
+    return Shop(of)
+
+
+def _checked_values(rows: DataFrame, table: Table) -> DataFrame:
+    """Each non-null `value` of a unique column, which its row owns, or of a link. The column is its `subject`.
+
+    A row's `value_fault` is listed too, as a value without an owner whose subject is the table.
+    """
+    rows = rows.withColumn(table.name, value_fault(table.fields))
+    # Links get a scan of their own, or the tasks that count the keys would have to hold them as well.
+    scans = [[*table.unique_columns, table.name], [link.name for link in table.links]]
+    values = stack(rows.unpivot([], subjects, "subject", "value") for subjects in scans if subjects)
+    return values.where(F.col("value").isNotNull()).withColumn("is_owner", F.col("subject").isin(table.unique_columns))
+
+
+def _ruled_columns(table: Table) -> list[str]:
+    return sorted({column for name, _, column in declared_rules() if name == table.name})
+
+
 def _violation(table: Table, rule: str, column: str, row_key: str | None) -> list[Column]:
     return [
         F.lit(table.name).alias("table_name"),
