@@ -119,7 +119,7 @@ def _similar_passages(docs: DataFrame, items: DataFrame, matching: Matching) ->
     # Pages start on a multiple of every stride, so their windows are those of the whole text.
     widest_stride = max(simhash.STRIDES.values())
     page_words = ceil(matching.page_words / widest_stride) * widest_stride
-    windows = simhash.with_window_fingerprints(_pages(docs, page_words, longest or 0), _features(), widths or [1])
+    windows = simhash.with_window_fingerprints(_pages(docs, page_words, longest or 0), "words", widths or [1], _feature)
     parts = max(ceil(rows / matching.max_broadcast_rows), 1)
     part = F.pmod(F.xxhash64("item", "at", "key"), F.lit(parts))
     found = [_candidates(windows, index.where(part == number), matching.radius, page_words) for number in range(parts)]
@@ -143,15 +143,16 @@ def _word_hashes() -> Column:
 
 
 def _features() -> Column:
-    """What each of the `words` contributes to a fingerprint.
+    """What each of the `words` contributes to a fingerprint."""
+    return F.transform("words", _feature)
 
-    Short words are so common that they would draw all fingerprints together, so each counts jointly with the next word.
-    """
 
-    def feature(word: Column, at: Column) -> Column:
-        return F.when(word < 0, F.xxhash64(word, F.get("words", at + 1))).otherwise(word)
+def _feature(word: Column, at: Column) -> Column:
+    """What the word at this place of `words` contributes to a fingerprint.
 
-    return F.transform("words", feature)
+    Short words are so common that they would draw all fingerprints together, so each counts jointly with the next word.
+    """
+    return F.when(word < 0, F.xxhash64(word, F.get("words", at + 1))).otherwise(word)
 
 
 def _intact_words(length: Column, matching: Matching) -> Column:

@@ -5,10 +5,10 @@ Search in Hamming Space with Multi-Index Hashing" (2012).
 
 A fingerprint's bit is set if it is set in most of the window's word hashes. The 63 votes are counted side by side in
 7 longs of 9 counters each, so adding two tallies takes 7 additions. A text is tallied in chunks of 1, 2, 4, ... words,
-each size from the one before, and a window is two or three chunks long and starts at every chunk.
+and a window is two or three chunks long and starts at every chunk.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 from itertools import combinations
 from operator import add
@@ -27,17 +27,25 @@ _LONGS = 7
 _ONES = sum(1 << (_LONGS * counter) for counter in range(9))
 _LARGEST_DIRECT_CHUNK = 4
 
+Feature = Callable[[Column, Column], Column]
 
-def with_window_fingerprints(rows: DataFrame, hashes: Column, widths: Collection[int]) -> DataFrame:
-    """A row per window of these widths over the array `hashes`, with its `width`, `start` and `fingerprint`."""
-    tallied = _with_chunk_tallies(rows, hashes, widths)
-    # From here on no lambda is used, so Spark compiles the steps into one loop and copies no array.
-    tallies, number, chunks = F.col("tallies"), F.col("number"), F.col("chunks")
-    windows = tallied.withColumn("number", F.explode(indexes(F.size(tallies) - chunks + 1)))
-    parts = {f"part{n}": F.when(chunks > n, tallies[number + n]).otherwise(_no_votes()) for n in range(3)}
-    votes = [reduce(add, [F.col(part)[lane] for part in parts]) for lane in range(_LONGS)]
-    start, found = number * F.col("stride"), _majority(votes, F.col("width"))
-    return windows.withColumns(parts).select(*rows.columns, "width", start.alias("start"), found.alias("fingerprint"))
+
+def with_window_fingerprints(
+    rows: DataFrame, hashes: Column | str, widths: Collection[int], feature: Feature = lambda word, at: word
+) -> DataFrame:
+    """A row per window of these widths over the array `hashes`, with its `width`, `start` and `fingerprint`.
+
+    `feature` gives what a word votes with, from its hash and its place in the array.
+    """
+    hashes = F.col(hashes) if isinstance(hashes, str) else hashes
+    tallied = _with_chunk_tallies(rows.withColumn("_hashes", hashes), widths, feature)
+    start, width = F.col("start"), F.col("width")
+    windows = tallied.withColumn("width", F.explode("widths")).where(start + width <= F.size("_hashes"))
+    votes = [
+        reduce(add, [F.when(width > n * F.col("stride"), F.col(f"part{n}")[lane]).otherwise(0) for n in range(3)])
+        for lane in range(_LONGS)
+    ]
+    return windows.select(*rows.columns, width, start, _majority(votes, width).alias("fingerprint"))
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -66,9 +74,35 @@ def distance(first: Column, second: Column) -> Column:
     return F.bit_count(first.bitwiseXOR(second))
 
 
-def _with_chunk_tallies(rows: DataFrame, hashes: Column, widths: Collection[int]) -> DataFrame:
-    """A row per `width`, with its `stride`, its length in `chunks`, and the `tallies` of the chunks of that size."""
-    strides = [STRIDES[width] for width in widths]
+def _with_chunk_tallies(rows: DataFrame, widths: Collection[int], feature: Feature) -> DataFrame:
+    """A row per `stride` and `start` in `_hashes`, with the stride's `widths` and three chunks' tallies from there on.
+
+    Spark interprets lambdas but compiles other expressions, so a small chunk is tallied faster three times over than
+    once into an array. Written out for large chunks, the code would be too long for the JVM to compile.
+    """
+    strides = sorted({STRIDES[width] for width in widths})
+    hashes, stride, number = F.col("_hashes"), F.col("stride"), F.col("number")
+    is_direct = max(strides) <= _LARGEST_DIRECT_CHUNK
+
+    def from_words(chunk: Column) -> Column:
+        places = [chunk * stride + offset for offset in range(max(strides))]
+        words = [F.when(stride > offset, feature(F.get(hashes, at), at)) for offset, at in enumerate(places)]
+        return _tally([F.coalesce(word, F.lit(0)) for word in words])
+
+    def from_levels(chunk: Column) -> Column:
+        return F.coalesce(*[F.when(stride == size, F.get(f"level{size}", chunk)) for size in strides])
+
+    if not is_direct:
+        rows = _with_levels(rows, F.transform(hashes, feature), strides)
+    shapes = [F.struct(F.lit(size), F.lit([width for width in widths if STRIDES[width] == size])) for size in strides]
+    shaped = rows.select("*", F.inline(F.array(shapes)).alias("stride", "widths"))
+    starts = shaped.withColumn("number", F.explode(indexes(quotient(F.size(hashes), stride).cast("int"))))
+    tally = from_words if is_direct else from_levels
+    return starts.withColumns({"start": number * stride} | {f"part{n}": tally(number + n) for n in range(3)})
+
+
+def _with_levels(rows: DataFrame, hashes: Column, strides: Collection[int]) -> DataFrame:
+    """Add `levelN`, the tallies of all chunks of N words, for each stride N. Each size is made from the one before."""
     chunk = min(_LARGEST_DIRECT_CHUNK, *strides)
 
     def chunks(values: Column) -> Column:
@@ -83,11 +117,7 @@ def _with_chunk_tallies(rows: DataFrame, hashes: Column, widths: Collection[int]
     levels, size = rows.withColumn(f"level{chunk}", finest), chunk
     while size < max(strides):
         levels, size = levels.withColumn(f"level{2 * size}", doubled(F.col(f"level{size}"))), 2 * size
-    shapes = [
-        F.struct(F.lit(width), F.lit(stride), F.lit(width // stride), F.col(f"level{stride}").alias("tallies"))
-        for width, stride in zip(widths, strides, strict=True)
-    ]
-    return levels.select(*rows.columns, F.inline(F.array(shapes)).alias("width", "stride", "chunks", "tallies"))
+    return levels
 
 
 def _tally(hashes: list[Column]) -> Column:

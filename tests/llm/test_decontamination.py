@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import simhash
 from ordermill.llm.decontamination import Matching, decontaminate, find_leaks
-from tests.llm.support import ODD_ROWS, bag, documents, prose
+from tests.llm.support import ODD_ROWS, bag, documents, plan_of, prose
 
 ITEMS = [(count, prose(f"item {count}", count)) for count in (5, 7, 10, 11, 14, 15, 26, 40, 59, 130)]
 ITEMS += [(200, "one two three " * 9), (201, "Too few words"), (202, None), (40, ITEMS[7][1])]
@@ -98,6 +98,31 @@ def test_window_fingerprints_are_the_majority_of_the_word_hashes(spark):
     assert bag(windows) == expected
 
 
+@pytest.mark.parametrize("widths", [[1], [3, 6], [12], [8, 12], [1, 2, 3, 4, 6, 8, 12], [6, 16, 24]])
+def test_windows_vote_with_features_in_texts_of_every_length(spark, widths):
+    rng = random.Random(3)
+    texts = [[rng.randrange(-(2**63), 2**63) for _ in range(count)] for count in range(35)] + [None, [-1] * 24] * 2
+    rows = spark.createDataFrame([(words,) for words in texts], "words array<long>")
+    windows = simhash.with_window_fingerprints(rows, "words", widths, lambda word, at: word.bitwiseXOR(at))
+    expected = Counter()
+    for words in filter(None, texts):
+        features = [word ^ at for at, word in enumerate(words)]
+        for width in widths:
+            for at in range(0, len(words) - width + 1, simhash.STRIDES[width]):
+                votes = [sum(feature >> bit & 1 for feature in features[at : at + width]) for bit in range(63)]
+                expected[width, at, sum(1 << bit for bit, count in enumerate(votes) if 2 * count > width)] += 1
+    assert bag(windows, "width", "start", "fingerprint") == expected
+
+
+def test_narrow_windows_are_fingerprinted_in_code_that_the_jvm_compiles(spark, capsys):
+    rows = spark.createDataFrame([([1, 2, 3],)], "words array<long>")
+    windows = simhash.with_window_fingerprints(rows, "words", [1, 2, 3, 4, 6, 8, 12])
+    assert "lambdafunction" not in plan_of(windows)
+    windows.explain("codegen")
+    # The JVM leaves methods of more than 8,000 bytes to its interpreter.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("radius", [3, 7, 8])
 def test_all_fingerprints_within_the_radius_share_a_key(spark, radius):
     first = second = F.shiftrightunsigned(F.xxhash64("id"), 1)
